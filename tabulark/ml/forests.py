@@ -60,6 +60,9 @@ class RandomForest(Learner):
 
         def fit(trial: Trial) -> ForestModel:
             forest = trial.learner.estimator().fit(rows.where(F.col("fold") != trial.held_out))
+            if learner.classes:
+                # The training summary refers to the session, which cannot be sent to executors with the model.
+                forest._java_obj.setSummary(df.sparkSession._jvm.scala.Option.empty())
             return ForestModel(learner.features, learner.classes, forest)
 
         rows.persist()

@@ -10,22 +10,24 @@ fit makes about a thousand of them.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tabulark.functions.randomness import uniform
 from tabulark.functions.vectors import point, to_matrix
 from tabulark.ml.layout import lay_out
 from tabulark.ml.learner import Predictor, Trial
+from tabulark.sources.files import discard_checkpoint
 from tabulark.workspace import shared_folder
 
 # A function of a partition's rows and a model's per-row state there. As a measure it returns something that adds
@@ -36,8 +38,8 @@ Trainer = Generator[Sequence[RowFunction], Sequence[Any], Predictor]
 
 _MERGE_FAN_IN = 32
 _MAX_PENDING_UPDATES = 12
-_MAX_PENDING_ROW_UPDATES = 200_000
-_GENERATIONS_PER_CHECKPOINT = 16
+_MAX_PENDING_ROW_UPDATES = 400_000
+_GENERATIONS_PER_CHECKPOINT = 8
 
 
 class Block(NamedTuple):
@@ -102,7 +104,8 @@ class _TrainingData:
     """
 
     def __init__(self, df: DataFrame, trials: Sequence[Trial], prepare: Callable[[Block, int], Any]) -> None:
-        shared_folder(df.sparkSession)
+        self._spark = df.sparkSession
+        shared_folder(self._spark)
         learner, folds, rows = trials[0].learner, {trial.held_out for trial in trials}, df.count()
         laid_out = lay_out(df, learner.row_id, rows).select(
             point(learner.features), learner.label, "fold", uniform("training", learner.seed, learner.row_id)
@@ -112,6 +115,7 @@ class _TrainingData:
         self._task_rows = rows / max(self._tasks, 1)
         self._generations = 0
         self._cached = [blocks.map(partial(_unpack, prepare, folds)).persist(StorageLevel.MEMORY_AND_DISK)]
+        self._checkpointed: list[RDD] = []
 
     def measure(self, fits: dict[int, _Fit]) -> dict[int, list]:
         pending = [len(fit.updates) for fit in fits.values()]
@@ -127,15 +131,19 @@ class _TrainingData:
         return sums
 
     def release(self, keep: int = 0) -> None:
+        """Drop all but the newest ``keep`` of the caches and of the checkpoints that this training made."""
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            discard_checkpoint(self._spark, self._checkpointed.pop(0))
 
     def _apply_updates(self, fits: dict[int, _Fit]) -> None:
         work = {number: (fit.held_out, list(fit.updates)) for number, fit in fits.items()}
         generation = self._cached[-1].map(partial(_advance, work)).persist(StorageLevel.MEMORY_AND_DISK)
-        self._generations += 1
         if self._generations % _GENERATIONS_PER_CHECKPOINT == 0:
             generation.checkpoint()
+            self._checkpointed.append(generation)
+        self._generations += 1
         self._cached.append(generation)
         for fit in fits.values():
             fit.updates.clear()
@@ -162,7 +170,14 @@ def _advance(work: dict, partition: tuple[dict, dict]) -> tuple[dict, dict]:
     return rows, states
 
 
+@cache
+def _settle_worker() -> None:
+    """A worker collects garbage after every task, and walking the imported libraries takes longer than a pass."""
+    gc.freeze()
+
+
 def _measure(work: dict, partition: tuple[dict, dict]) -> dict[int, list]:
+    _settle_worker()
     rows, states = _advance(work, partition)
     return {
         number: [measure(rows[fold], states[number]) for measure in measures]

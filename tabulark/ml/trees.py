@@ -6,6 +6,7 @@ import heapq
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -201,16 +202,18 @@ def _histograms(
     statistics: Callable, plans: list, slots: int, offsets: np.ndarray, rows: BinnedRows, state: np.ndarray
 ) -> np.ndarray:
     """Sums by statistic, slot and bin. A plan holds a tree's splits and each leaf's slot, or -1 to skip the leaf."""
-    per_tree, width = statistics(rows, state), offsets[-1]
-    sums = np.zeros((per_tree.shape[1], slots * width))
-    for (splits, leaf_slots), values in zip(plans, per_tree):
+    found = []
+    for (splits, leaf_slots), values in zip(plans, statistics(rows, state)):
         slot = np.take(leaf_slots, leaves_of(splits, rows.codes))
         chosen = np.flatnonzero((slot >= 0) & values.any(axis=0))
-        cells = offsets[:-1, None] + slot[chosen] * width
-        cells += rows.codes.take(chosen, axis=1)
+        found.append((slot.take(chosen), rows.codes.take(chosen, axis=1), values.take(chosen, axis=1)))
+    slot, codes, values = (np.concatenate(parts, axis=-1) for parts in zip(*found))
+    sums = np.empty((len(values), slots, offsets[-1]))
+    for code, (start, end) in zip(codes, pairwise(offsets.tolist())):
+        cells = slot * (end - start) + code
         for total, value in zip(sums, values):
-            total += np.bincount(cells.ravel(), np.tile(value[chosen], len(cells)), len(total))
-    return sums.reshape(-1, slots, width)
+            total[:, start:end] = np.bincount(cells, value, slots * (end - start)).reshape(slots, -1)
+    return sums
 
 
 def _choose_splits(nodes: Sequence[_Node], histograms: np.ndarray, bins: Bins, rule: NewtonRule | GiniRule) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -44,3 +45,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
     return system.makeQualified(location).toString()
+
+
+def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Delete the checkpoint that this run wrote for ``rdd``. The library deletes nothing else."""
+    if rdd.isCheckpointed():
+        system, location = _open(spark, rdd.getCheckpointFile())
+        system.delete(location, True)
