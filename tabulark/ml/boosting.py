@@ -1,4 +1,4 @@
-"""The boosted-tree learners that MLlib lacks: AdaBoost, and gradient boosting with many classes, penalties and patience."""
+"""The boosting that MLlib lacks: AdaBoost, and gradient boosting with many classes, penalties and patience."""
 
 from __future__ import annotations
 

@@ -52,7 +52,8 @@ def k_means(
         found |= {k: [exact] for k in ks if k >= distinct}
 
     # Rounding keeps the layout, and with it the random start, free of noise in the last digits.
-    vectors = lay_out(points, F.transform("point", lambda value: F.round(value, 6)), distinct)
+    keyed = points.withColumn("key", F.xxhash64(F.transform("point", lambda value: F.rint(value * 1e6))))
+    vectors = lay_out(keyed, "key", distinct)
     vectors = vectors.select(array_to_vector(F.col("point")).alias("features"), "weight").persist()
 
     def run(k: int, restart: int) -> Clustering:

@@ -81,7 +81,7 @@ class Learner(Fittable):
     @staticmethod
     @abstractmethod
     def fit_together(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
-        """One model per trial. The trials agree in features, label and row id."""
+        """One model per trial. The trials agree in features, label and row id, and each has rows to train on."""
 
     def settings(self) -> dict:
         """The hyperparameters, without the fields that describe the data."""
@@ -89,6 +89,8 @@ class Learner(Fittable):
         return {field.name: getattr(self, field.name) for field in fields(self) if field.name not in common}
 
     def _fit(self, df: DataFrame) -> Predictor:
+        if df.isEmpty():
+            raise ValueError("There are no rows to train on")
         return fit_trials(df.withColumn("fold", F.lit(0)), [Trial(self)])[0]
 
 

@@ -53,8 +53,6 @@ class ElasticNet(Learner):
     def fit_together(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
         learner = trials[0].learner
         by_fold = _product_sums(df, [*learner.features, learner.label])
-        if any(by_fold.keys() <= {trial.held_out} for trial in trials):
-            raise ValueError("There are no rows to train on")
         sums = np.array([sum(each for fold, each in by_fold.items() if fold != trial.held_out) for trial in trials])
         moments = sums / sums[:, -1:, -1:]
         means = moments[:, -1, :-1]
@@ -77,7 +75,8 @@ def _product_sums(df: DataFrame, columns: Sequence[str]) -> dict[int, np.ndarray
             for fold in np.unique(folds):
                 totals[fold] = totals.get(fold, 0) + values[folds == fold].T @ values[folds == fold]
         for fold, total in totals.items():
-            yield pa.record_batch({"fold": np.full(total.size, fold), "cell": np.arange(total.size), "sum": total.ravel()})
+            cells = np.arange(total.size)
+            yield pa.record_batch({"fold": np.full(len(cells), fold), "cell": cells, "sum": total.ravel()})
 
     rows = df.select("fold", point(columns).alias("point"))
     cells = rows.mapInArrow(per_partition, "fold int, cell long, sum double").groupBy("fold", "cell").sum("sum")
@@ -125,8 +124,6 @@ class LogisticRegression(Learner):
     def descend(self) -> Trainer:
         (counts,) = yield [partial(_class_counts, self.classes)]
         labels = np.flatnonzero(counts)
-        if not len(labels):
-            raise ValueError("There are no rows to train on")
         is_weight = np.tile(np.arange(len(self.features) + 1) < len(self.features), len(labels))
         # A common shift of the intercepts changes nothing, so their sum is penalised to pin it at zero.
         penalty = (np.diag(is_weight) + np.outer(~is_weight, ~is_weight)).astype(float)

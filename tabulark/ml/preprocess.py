@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,9 @@ class Logarithm(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({name: floored_log(F.col(name), self.floor) for name in self.columns})
 
+    def inverse(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({name: F.exp(name) for name in self.columns})
+
 
 @stage
 class Cube(Fitted):
@@ -48,6 +51,9 @@ class Cube(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({name: cube(F.col(name)) for name in self.columns})
 
+    def inverse(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({name: F.cbrt(name) for name in self.columns})
+
 
 @stage
 class Fill(Fitted):
@@ -198,10 +204,12 @@ def _column_quantiles(df: DataFrame, columns: Sequence[str], points: Sequence[fl
     return {name: values for name, *values in quantiles.collect()}
 
 
-def _fit_rescale(df: DataFrame, columns: Sequence[str], origin, unit) -> Rescale:
-    values = {name: F.col(name).cast("double") for name in columns}
+def _fit_rescale(
+    df: DataFrame, columns: Sequence[str], origin: Callable[[Column], Column], unit: Callable[[Column], Column]
+) -> Rescale:
+    values = [F.col(name).cast("double") for name in columns]
     scales = [
-        F.when(varies(value), F.array(origin(value), unit(value))).otherwise(F.array(F.min(value), F.lit(1.0))).alias(name)
-        for name, value in values.items()
+        F.when(varies(value), F.array(origin(value), unit(value))).otherwise(F.array(F.min(value), F.lit(1.0)))
+        for value in values
     ]
-    return Rescale(df.agg(*scales).first().asDict())
+    return Rescale(dict(zip(columns, df.agg(*scales).first())))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import NamedTuple
 
@@ -37,11 +37,25 @@ class Fitted(_Persistent, Model):
 
 
 class Features(NamedTuple):
-    """Fitted preprocessing, the rows that it produced, and the names of the columns that a model should learn from."""
+    """Fitted preprocessing, the rows that it produced, its numeric columns, and its 0/1 columns with their labels."""
 
     model: PipelineModel
     rows: DataFrame
-    names: list[str]
+    numbers: Sequence[str]
+    indicators: Mapping[str, str]
+
+    @property
+    def names(self) -> list[str]:
+        """The columns that a model should learn from."""
+        return [*self.numbers, *self.indicators]
+
+    @property
+    def labels(self) -> list[str]:
+        """The same for reports, with each category value spelled exactly."""
+        return [*self.numbers, *self.indicators.values()]
+
+    def followed_by(self, *steps: Transformer) -> PipelineModel:
+        return PipelineModel([*self.model.stages, *steps])
 
 
 def fit_transform(

@@ -26,7 +26,7 @@ _ROUNDING_NOISE = 1e-9
 
 
 class Tree(NamedTuple):
-    """All rows start in leaf 0. Split ``i``, a (leaf, feature, threshold), moves the rows above it to leaf ``i + 1``."""
+    """All rows start in leaf 0. Split ``i``, a (leaf, feature, threshold), moves those above it to leaf ``i + 1``."""
 
     splits: Sequence[tuple[int, int, float]]
     values: Sequence
@@ -118,8 +118,6 @@ def quantile_bins(df: DataFrame, learner: Learner, held_out: Sequence[int]) -> d
     )
     edges = values.groupBy("held_out", "pos").agg(F.percentile("col", [step / BINS for step in range(1, BINS)]))
     found = sorted(edges.collect())
-    if len(found) < len(held_out) * len(learner.features):
-        raise ValueError("There are no rows to train on")
     return {fold: Bins([each for owner, _, each in found if owner == fold]) for fold in held_out}
 
 

@@ -97,9 +97,14 @@ class CellTree:
 def nearest_in_tile(
     queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, donor row and distance of each query's ``k`` nearest donors within its radius; earlier rows win ties."""
+    """Query row, donor row and distance of each query's ``k`` nearest donors in its radius; earlier rows win ties."""
     tree = CellTree(donors, ~np.isnan(queries).all(axis=0), _LEAF_ROWS)
     members = dict(_groups(tree.locate(donors)))
+    for leaf, rows in members.items():
+        if len(rows) > _LEAF_ROWS:
+            # These donors could not be split, so to these queries they differ only in which coordinates they have.
+            _, patterns = np.unique(np.isnan(donors[rows]), axis=0, return_inverse=True)
+            members[leaf] = np.sort(np.concatenate([rows[alike[:k]] for _, alike in _groups(patterns)]))
     contents = [
         (np.fmin.reduce(donors[rows]), np.fmax.reduce(donors[rows]), _presence(donors[rows]).sum(axis=0))
         for rows in members.values()
@@ -111,7 +116,7 @@ def nearest_in_tile(
         visitors, leaves = tree.visits(queries, needs, k, reach)
         found = [best]
         for leaf, visits in _groups(leaves):
-            held = members.get(leaf, [])
+            held = members[leaf]
             for rows in np.array_split(visitors[visits], min(len(visits), 1 + len(visits) * len(held) // _SCAN_PAIRS)):
                 query, donor, distance = _scan(queries[rows], needs[rows], radius[rows], donors[held], k)
                 found.append((rows[query], held[donor], distance))
@@ -135,11 +140,7 @@ def _scan(queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np
     limit = np.minimum(radius, np.finfo(float).max)
     if len(donors) > k:
         limit = np.fmin(limit, np.partition(distance, k - 1, axis=1)[:, k - 1])
-    close = distance <= limit[:, None]
-    if np.count_nonzero(close) > 2 * k * len(queries):
-        tied = distance == limit[:, None]
-        close &= ~tied | (tied.cumsum(axis=1) <= k)
-    query, donor = np.nonzero(close)
+    query, donor = np.nonzero(distance <= limit[:, None])
     return query, donor, distance[query, donor]
 
 

@@ -88,10 +88,11 @@ class Timeline:
         """
         owner = [*self.scope, entity]
         counts = self._per_step(placed.where(F.col(value).isNotNull()), entity, F.col(value).alias("value")).count()
+        items = F.sort_array(F.collect_list(F.struct("value", "step", "count")))
         chunks = checkpoint(
             _with_chunk(checkpoint(counts), owner, chunk_values)
             .groupBy(*owner, "last_step", "_chunk")
-            .agg(F.min("step").alias("step"), F.sort_array(F.collect_list(F.struct("value", "step", "count"))).alias("_items"))
+            .agg(F.min("step").alias("step"), items.alias("_items"))
         )
         seen = F.filter("_items", lambda item: item.step <= F.col("step"))
         seen_count = F.aggregate(seen, F.lit(0).cast("long"), lambda total, item: total + item["count"])

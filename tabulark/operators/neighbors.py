@@ -63,7 +63,9 @@ def nearest_donors(
     """
     spark = asking.sparkSession
     ship_package(spark)
-    (queries, members), donors = concurrently(spark, [lambda: _distinct_queries(asking), lambda: checkpoint(donors)])
+    # Of many equal donors, only the k lowest ids can ever be chosen.
+    eligible = top_rows(donors, ["point"], ["id"], k).drop("place")
+    (queries, members), donors = concurrently(spark, [lambda: _distinct_queries(asking), lambda: checkpoint(eligible)])
     cells = _Cells(queries, donors, width, k, seed, tile_rows)
 
     def best(candidates: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def nearest_donors(
 def nearest_points(
     df: DataFrame, row_id: str, columns: Sequence[str], k: int, slack: float = 0.0, seed: int = DEFAULT_SEED
 ) -> Neighbors:
-    """The ``k`` rows nearest to each distinct complete point of ``df``, its own copies included, by Euclidean distance."""
+    """The ``k`` rows nearest to each distinct point of ``df`` by Euclidean distance, its own copies included."""
     rows = checkpoint(df.select(F.col(row_id).cast("long").alias("id"), point(columns).alias("point")))
     members, nearest = nearest_donors(rows.withColumn("need", F.lit(NO_NEED)), rows, len(columns), k, slack, seed)
     distance = F.sqrt(F.col("distance") * len(columns)).alias("distance")
@@ -100,7 +102,8 @@ def nearest_neighbors(
 
 def _distinct_queries(asking: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct question under the lowest id that asks it, and the mapping of all ids to those."""
-    queries = checkpoint(asking.groupBy("need", "point").agg(F.min("id").alias("query_id"), F.count("*").alias("copies")))
+    questions = asking.groupBy("need", "point")
+    queries = checkpoint(questions.agg(F.min("id").alias("query_id"), F.count("*").alias("copies")))
     repeated = broadcast_if_small(queries.where(F.col("copies") > 1))
     members = asking.join(repeated, ["need", "point"], "left")
     return queries.drop("copies"), members.select("id", "need", F.coalesce("query_id", "id").alias("query_id"))
@@ -154,7 +157,7 @@ class _Cells:
         return counts.max(initial=0)
 
     def search(self, queries: DataFrame, reach: float | None) -> DataFrame:
-        """Candidates from the queries' home cells or, given ``reach``, from the others within that share of the radius."""
+        """Candidates from the home cells or, given ``reach``, from the others within that share of the radius."""
         width, k, shared_trees = self.width, self.k, self.trees
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +169,8 @@ class _Cells:
                     rows = np.flatnonzero(choice == number)
                     radius = None if reach is None else reach * batch["radius"].to_numpy()[rows]
                     visitors, cells = tree.visits(points[rows], needs[rows], k, radius)
-                    visits = batch.take(rows[visitors]).append_column("tree", pa.array(np.full(len(cells), number, np.int32)))
+                    numbers = np.full(len(cells), number, np.int32)
+                    visits = batch.take(rows[visitors]).append_column("tree", pa.array(numbers))
                     yield visits.append_column("cell", pa.array(cells))
 
         def search_tile(visits: pa.Table, donors: pa.Table) -> pa.Table:

@@ -32,5 +32,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def numeric_columns(df: DataFrame, without: Sequence[str] = ()) -> list[str]:
-    return [each.name for each in df.schema if isinstance(each.dataType, NumericType) and each.name not in without]
+def numeric_columns(df: DataFrame, without: Sequence[str] = (), containing: str = "") -> list[str]:
+    """The numeric columns in table order, optionally only those with a given part in their name."""
+    numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if containing in name and name not in without]

@@ -22,7 +22,9 @@ def random_split(df: DataFrame, row_id: str, test_share: float, seed: int = DEFA
     return _with_split(df, uniform("split", seed, row_id) < test_share)
 
 
-def stratified_split(df: DataFrame, row_id: str, stratum: str, test_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_split(
+    df: DataFrame, row_id: str, stratum: str, test_share: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``split``, holding out a random ``test_share`` of every stratum, exact to within one row.
 
     A fractional quota is rounded up or down at random, so rows of tiny strata have the same chance as all others.

@@ -45,7 +45,7 @@ def archive_month_load(
     path: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Append one month of the CSV archive, for the catalog's stations, to the readings table as the load of ``run_date``."""
+    """Append one month of the CSV archive, for the catalog's stations, to the readings as the load of ``run_date``."""
     warehouse = Warehouse(spark, path or fresh_folder(spark, "air_warehouse"))
     catalog = station_catalog(spark, data_dir, path=catalog_path)
     loaded = warehouse.append(archive.month_as_load(archive_dir, catalog, year, month, run_date))
@@ -102,7 +102,9 @@ def latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(enrich(history, lookup, mode).select(F.lit(mode).alias("mode"), "*") for mode in modes)
 
 
-def region_scores(spark: SparkSession, data_dir: str, mode: str = "Mean", start: Day = None, end: Day = None) -> DataFrame:
+def region_scores(
+    spark: SparkSession, data_dir: str, mode: str = "Mean", start: Day = None, end: Day = None
+) -> DataFrame:
     """Compare regions by their mean (or, with mode 'Median', median) pollution in the newest load."""
     readings = _snapshot(spark, data_dir, start, end)
     return scores.pollution_scores(readings if mode == "Mean" else checkpoint(readings), ["region"], mode)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tabulark.sources.jdbc import Database
 from tabulark.sources.merge_table import MergeTable
 from tabulark.workspace import checkpoint
 
+_APPEND_ATTEMPTS = 3
+
 
 class Warehouse:
     """The history of loads as a Parquet table partitioned by ``load_date``, with a view of the newest load.
@@ -59,34 +62,42 @@ class SqlWarehouse:
         if not database.has_schema(spark, schema):
             database.execute(spark, f"CREATE SCHEMA {schema}")
         if not database.has_table(spark, self.table):
-            measures = ", ".join(f"{name} DOUBLE PRECISION" for name in POLLUTANTS)
-            database.execute(
-                spark,
-                f"CREATE TABLE {self.table} (location_id BIGINT, sensors_id BIGINT, location {database.text_type}, "
-                f"datetime {database.timestamp_type}, lat DECIMAL(9,6), lon DECIMAL(9,6), {measures}, load_date INT)",
-                f"CREATE INDEX readings_by_load ON {self.table} (load_date)",
-            )
+            self._create_table(self.table)
+            database.execute(spark, f"CREATE INDEX readings_by_load ON {self.table} (load_date)")
         if not database.has_table(spark, self.view):
             database.execute(spark, f"CREATE VIEW {self.view} AS {_newest_load_query(self.table)}")
 
     def append(self, loads: DataFrame) -> None:
-        """Add wide rows load by load, oldest first.
-
-        A task that is lost after committing inserts its rows again, so each load is counted once it is stored.
-        """
+        """Add wide rows load by load, oldest first. Each load appears whole or not at all."""
         loads = checkpoint(loads.select(*WIDE_COLUMNS))
-        for load_date, expected in sorted(loads.groupBy("load_date").count().collect()):
-            held = self._row_count(load_date)
-            self.database.append(loads.where(F.col("load_date") == load_date), self.table)
-            if (stored := self._row_count(load_date) - held) != expected:
-                raise RuntimeError(f"Load {load_date} has {expected} rows, but {self.table} received {stored}")
+        for load_date, rows in sorted(loads.groupBy("load_date").count().collect()):
+            load = loads.where(F.col("load_date") == load_date)
+            if not any(self._try_append(load, rows) for _ in range(_APPEND_ATTEMPTS)):
+                raise RuntimeError(f"The database kept receiving other than the {rows} rows of load {load_date}")
 
     def newest_load(self) -> DataFrame:
         return self.database.read(self.spark, self.view, split_by="datetime").toDF(*WIDE_COLUMNS)
 
-    def _row_count(self, load_date: int) -> int:
-        query = f"SELECT COUNT(*) FROM {self.table} WHERE load_date = {load_date}"
-        return int(self.database.first_row(self.spark, query)[0])
+    def _try_append(self, load: DataFrame, rows: int) -> bool:
+        """Go through a new staging table, since a task that is lost after committing inserts its rows again."""
+        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
+        self._create_table(staging)
+        try:
+            self.database.append(load, staging)
+            is_exact = self.database.first_row(self.spark, f"SELECT COUNT(*) FROM {staging}") == [str(rows)]
+            if is_exact:
+                self.database.execute(self.spark, f"INSERT INTO {self.table} SELECT * FROM {staging}")
+            return is_exact
+        finally:
+            self.database.execute(self.spark, f"DROP TABLE {staging}")
+
+    def _create_table(self, name: str) -> None:
+        measures = ", ".join(f"{pollutant} DOUBLE PRECISION" for pollutant in POLLUTANTS)
+        self.database.execute(
+            self.spark,
+            f"CREATE TABLE {name} (location_id BIGINT, sensors_id BIGINT, location {self.database.text_type}, "
+            f"datetime {self.database.timestamp_type}, lat DECIMAL(9,6), lon DECIMAL(9,6), {measures}, load_date INT)",
+        )
 
 
 class CurrentReadings:

@@ -35,8 +35,9 @@ def fetched_season_files(payloads: DataFrame, seasons: Sequence[str]) -> DataFra
 def stored_season_files(spark: SparkSession, manifest: Mapping[str, str]) -> DataFrame:
     """The same columns from a manifest of season to path. A file's name, without extension, is its league."""
     league = F.substring_index("_metadata.file_name", ".", 1).alias("league")
+    body = F.col("value").alias("body")
     return stack(
-        spark.read.text(path, wholetext=True).select(F.lit(season).alias("season"), league, F.col("value").alias("body"))
+        spark.read.text(path, wholetext=True).select(F.lit(season).alias("season"), league, body)
         for season, path in manifest.items()
     )
 

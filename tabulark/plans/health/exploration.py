@@ -61,7 +61,9 @@ def skew_transforms(panel: DataFrame) -> DataFrame:
 
 def status_summary(panel: DataFrame) -> DataFrame:
     correlation = F.bround(pearson(F.col("alcohol"), F.col(TARGET)), 3)
-    alcohol = panel.groupBy("status").agg(F.avg("alcohol").alias("alcohol_mean"), correlation.alias("alcohol_life_corr"))
+    alcohol = panel.groupBy("status").agg(
+        F.avg("alcohol").alias("alcohol_mean"), correlation.alias("alcohol_life_corr")
+    )
     medians = exact_quantiles(panel, ["status"], "alcohol", {"alcohol_median": 0.5})
     summary = shares(panel, "status").join(alcohol, "status").join(medians, "status", "left")
     return summary.select("status", "row_count", "share_percent", "alcohol_mean", "alcohol_median", "alcohol_life_corr")

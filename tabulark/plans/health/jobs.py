@@ -1,14 +1,13 @@
 """Life-expectancy jobs over the tables in ``data_dir``.
 
 A job with an ``output`` leaves its models, tables and reports in a new folder below it, by default in the shared
-folder. A regressor job trains its default setting, or with ``tune`` searches its full grid first.
+folder. A regressor job trains its default setting, or first searches a ``grid`` such as one of ``FULL_GRIDS``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +18,21 @@ from tabulark.ml.outliers import IsolationForest
 from tabulark.ml.stage import Features
 from tabulark.ml.tuning import Grid, SearchResult, score_table
 from tabulark.operators import inference, profiling
-from tabulark.operators.reshape import melt, stack
+from tabulark.operators.reshape import melt, pivot_means, stack
 from tabulark.operators.splits import is_train
 from tabulark.plans.health import exploration, recipes, regressors
-from tabulark.plans.health.panel import CSV_SCHEMA, MEASURES, ROW_ID, STATUSES, TARGET, TWO_PEAKED, WITH_GAPS, split_panel
+from tabulark.plans.health.panel import (
+    CSV_SCHEMA,
+    MEASURES,
+    ROW_ID,
+    STATUSES,
+    TARGET,
+    TWO_PEAKED,
+    WITH_GAPS,
+    split_panel,
+)
 from tabulark.plans.health.regressors import FULL_GRIDS, LINEAR_FOLDS, QUICK_GRIDS, TREE_FOLDS, labelled, regressor
+from tabulark.plans.health.workflow import compare_regressors
 from tabulark.sources.csv_files import read_csv
 from tabulark.sources.tables import literal_table, read_table
 from tabulark.workspace import Run, checkpoint
@@ -34,6 +43,11 @@ def csv_load(spark: SparkSession, csv_dir: str) -> DataFrame:
     return read_csv(spark, csv_dir, CSV_SCHEMA)
 
 
+def gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column, text ones too, and how much of it is missing."""
+    return profiling.gap_profile(_panel(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, moments, exact quartiles and skew of every measure."""
     return exploration.column_profile(_panel(spark, data_dir))
@@ -66,6 +80,14 @@ def correlated_pairs(
     )
 
 
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, threshold: float = 0.0, columns: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The same correlations laid out for a heat map: the upper triangle, with one column per later measure."""
+    pairs = correlated_pairs(spark, data_dir, threshold, columns)
+    return pivot_means(pairs, ["feature_1"], "feature_2", "correlation", columns[1:])
+
+
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight lines between life expectancy and the disease, immunisation and alcohol measures."""
     return inference.trend_lines(_panel(spark, data_dir), exploration.TREND_PAIRS)
@@ -98,7 +120,9 @@ def ols_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.status_interactions(_panel(spark, data_dir))
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Hold out a random 30% of every development status."""
     split = split_panel(_panel(spark, data_dir).select(ROW_ID, "status"), seed)
     run = Run(spark, "stratified_split", output)
@@ -123,7 +147,7 @@ def knn_impute(
 def knn_impute_approx(
     spark: SparkSession, data_dir: str, slack: float = 0.5, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
-    """Fill the gaps from rows at most ``1 + slack`` times as far as the most similar, which spares most of the search."""
+    """Fill the gaps from rows at most ``1 + slack`` times as far as the most similar, which shortens the search."""
     return knn_impute(spark, data_dir, slack, seed, output).drop("donor_count")
 
 
@@ -131,9 +155,9 @@ def cluster_similarity(
     spark: SparkSession, data_dir: str, weight: str | None = None, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Each row's similarity to three clusters of the thinness measures, optionally weighting rows by a column."""
-    similarities = recipes.thinness_similarities(_panel(spark, data_dir), weight, seed)
-    similarities.model.save(Run(spark, "cluster_similarity", output).path("model"))
-    return similarities.rows
+    model, similarities = recipes.thinness_similarities(_panel(spark, data_dir), weight, seed)
+    model.save(Run(spark, "cluster_similarity", output).path("model"))
+    return similarities
 
 
 def tree_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
@@ -141,16 +165,20 @@ def tree_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
     return _store(recipes.tree_features(_panel(spark, data_dir), seed), Run(spark, "tree_features", output))
 
 
-def linear_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def linear_features(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Store the de-skewed and standardised features for linear models, and the fitted recipe."""
     return _store(recipes.linear_features(_panel(spark, data_dir), seed), Run(spark, "linear_features", output))
 
 
-def isolation_filter(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def isolation_filter(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Flag the tenth of rows that an isolation forest finds most unusual, and store the others."""
-    run, features = Run(spark, "isolation_filter", output), recipes.tree_features(_panel(spark, data_dir), seed)
+    run, features = Run(spark, "isolation_filter", output), recipes.tree_inputs(_panel(spark, data_dir), seed)
     forest = IsolationForest(ROW_ID, features.names, seed=seed).fit(features.rows)
-    PipelineModel([*features.model.stages, forest]).save(run.path("model"))
+    features.followed_by(forest).save(run.path("model"))
     scored = checkpoint(forest.transform(features.rows.select(ROW_ID, TARGET, *features.names)))
     run.write("kept", scored.where(~F.col("is_outlier")).drop("is_outlier"))
     return scored.select(ROW_ID, "anomaly_score", F.lit(forest.threshold).alias("threshold"), "is_outlier")
@@ -195,7 +223,7 @@ def lasso_weights(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> Da
     """The weights of a lasso model, in ascending order, and the features that it drops."""
     features = recipes.linear_features(_panel(spark, data_dir), DEFAULT_SEED)
     model = regressor("lasso", features.names, DEFAULT_SEED, {"alpha": alpha}).fit(labelled(features.rows))
-    ranked = sorted(zip(model.weights[0], recipes.feature_labels(features)))
+    ranked = sorted(zip(model.weights[0], features.labels))
     rows = [(label, weight, weight == 0, place) for place, (weight, label) in enumerate(ranked, start=1)]
     rows.append(("intercept", model.intercepts[0], False, None))
     return literal_table(spark, rows, "feature string, weight double, is_dropped boolean, place int")
@@ -205,48 +233,48 @@ def forest_feature_selection(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Rank the features by a random forest's importances, drop those it hardly uses and fit it again."""
-    run, features = Run(spark, "feature_selection", output), recipes.tree_features(_panel(spark, data_dir), seed)
+    run, features = Run(spark, "feature_selection", output), recipes.tree_inputs(_panel(spark, data_dir), seed)
     rows = checkpoint(labelled(features.rows).select(ROW_ID, TARGET, *features.names))
     before = regressor("random_forest", features.names, seed).fit(rows)
     importances = before.importances()
     selected = [name for name, importance in importances.items() if regressors.is_important(importance)]
     after = regressor("random_forest", selected, seed).fit(rows) if selected else before
-    after.save(run.path("model"))
+    features.followed_by(after).save(run.path("model"))
     run.report("selected_features", selected)
     forests = {"before": before, "after": after}
     run.report("rmse", {when: forest.transform(rows).agg(rmse(TARGET)).first()[0] for when, forest in forests.items()})
 
-    ranked = sorted(zip(recipes.feature_labels(features), importances.values()), key=lambda pair: (-pair[1], pair[0]))
+    ranked = sorted(zip(features.labels, importances.values()), key=lambda pair: (-pair[1], pair[0]))
     table = [(label, share, regressors.is_important(share), place) for place, (label, share) in enumerate(ranked, 1)]
     return literal_table(spark, table, "feature string, importance double, is_selected boolean, place int")
 
 
 def forest_regression(
-    spark: SparkSession, data_dir: str, tune: bool = False, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession, data_dir: str, grid: Grid | None = None, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Predict life expectancy with a random forest."""
-    return _train_and_predict(spark, data_dir, "random_forest", tune, seed, output)
+    return _train_and_predict(spark, data_dir, "random_forest", grid, seed, output)
 
 
 def adaboost_regression(
-    spark: SparkSession, data_dir: str, tune: bool = False, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession, data_dir: str, grid: Grid | None = None, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Predict life expectancy with adaptively boosted trees."""
-    return _train_and_predict(spark, data_dir, "adaboost", tune, seed, output)
+    return _train_and_predict(spark, data_dir, "adaboost", grid, seed, output)
 
 
 def gradient_boosting(
-    spark: SparkSession, data_dir: str, tune: bool = False, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession, data_dir: str, grid: Grid | None = None, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Predict life expectancy with gradient-boosted trees that stop early."""
-    return _train_and_predict(spark, data_dir, "gradient_boosting", tune, seed, output)
+    return _train_and_predict(spark, data_dir, "gradient_boosting", grid, seed, output)
 
 
 def regularized_boosting(
-    spark: SparkSession, data_dir: str, tune: bool = False, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession, data_dir: str, grid: Grid | None = None, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Predict life expectancy with boosted trees that penalise leaves and splits."""
-    return _train_and_predict(spark, data_dir, "regularized_boosting", tune, seed, output)
+    return _train_and_predict(spark, data_dir, "regularized_boosting", grid, seed, output)
 
 
 def regression_workflow(
@@ -257,7 +285,7 @@ def regression_workflow(
     output: str | None = None,
 ) -> DataFrame:
     """From the raw panel to six tuned regressors, compared on train and test rows. ``FULL_GRIDS`` searches wider."""
-    return regressors.compare_regressors(_panel(spark, data_dir), grids, seed, Run(spark, "regression_workflow", output))
+    return compare_regressors(_panel(spark, data_dir), grids, seed, Run(spark, "regression_workflow", output))
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +297,7 @@ def _store(features: Features, run: Run) -> DataFrame:
     features.model.save(run.path("recipe"))
     slots = [f"{name}_slot" for name in recipes.CATEGORIES]
     stored = run.write("features", features.rows.select(ROW_ID, TARGET, *features.names, *slots))
-    return stored.drop(*features.model.stages[-1].labels)
+    return stored.drop(*features.indicators)
 
 
 def _linear_search(
@@ -280,24 +308,24 @@ def _linear_search(
     results = regressors.tune(features.rows, features.names, {name: grid}, folds, DEFAULT_SEED)
     if results:
         run.write("fold_scores", score_table(spark, results))
-        PipelineModel([*features.model.stages, results[name].model]).save(run.path("model"))
+        features.followed_by(results[name].model).save(run.path("model"))
     return list(results.values())
 
 
 def _train_and_predict(
-    spark: SparkSession, data_dir: str, name: str, tune: bool, seed: int, output: str | None
+    spark: SparkSession, data_dir: str, name: str, grid: Grid | None, seed: int, output: str | None
 ) -> DataFrame:
     run = Run(spark, name, output)
-    features = recipes.tree_features(split_panel(_panel(spark, data_dir), seed), seed, is_train())
+    features = recipes.tree_inputs(split_panel(_panel(spark, data_dir), seed), seed, is_train())
     train = labelled(features.rows.where(is_train()))
-    if tune:
-        results = regressors.tune(train, features.names, {name: FULL_GRIDS[name]}, TREE_FOLDS, seed)
+    if grid:
+        results = regressors.tune(train, features.names, {name: grid}, TREE_FOLDS, seed)
         run.write("fold_scores", score_table(spark, results))
         learner, model = results[name].best, results[name].model
     else:
         learner = regressor(name, features.names, seed)
         model = learner.fit(train)
-    PipelineModel([*features.model.stages, model]).save(run.path("model"))
+    features.followed_by(model).save(run.path("model"))
     predictions = run.write("predictions", model.transform(features.rows).select(ROW_ID, "split", TARGET, "prediction"))
     run.report("setting", learner.settings() | {"trees_grown": model.tree_count()})
     run.report_table("metrics", regression_metrics(predictions, TARGET, "split"))

@@ -51,7 +51,9 @@ WITH_GAPS = (
 )
 
 # The year is read as text because it serves as a category.
-CSV_SCHEMA = "row_id long, country string, year string, status string, " + ", ".join(map(" ".join, MEASURE_TYPES.items()))
+CSV_SCHEMA = "row_id long, country string, year string, status string, " + ", ".join(
+    f"{name} {kind}" for name, kind in MEASURE_TYPES.items()
+)
 
 
 def split_panel(panel: DataFrame, seed: int) -> DataFrame:

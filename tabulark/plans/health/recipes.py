@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.ml.clustering import ClusterSimilarity
 from tabulark.ml.imputation import NeighborImputer
-from tabulark.ml.preprocess import ColumnBlock, Cube, Logarithm, MeanImputer, OneHotEncoder, StandardScaler
+from tabulark.ml.preprocess import ColumnBlock, Cube, Fill, Logarithm, MeanImputer, OneHotEncoder, StandardScaler
 from tabulark.ml.stage import Features, fit_transform
 from tabulark.plans.health.panel import ROW_ID
 
@@ -33,13 +34,14 @@ def linear_features(panel: DataFrame, seed: int, fit_on: Column | None = None) -
     return _prepare(panel, blocks, [Logarithm(logged.outputs), Cube(cubed.outputs), scaler], seed, fit_on)
 
 
-def feature_labels(features: Features) -> list[str]:
-    """The features' names for reports, with each category value spelled exactly."""
-    labels = features.model.stages[-1].labels
-    return [labels.get(name, name) for name in features.names]
+def tree_inputs(panel: DataFrame, seed: int, fit_on: Column | None = None) -> Features:
+    """The tree features as a model needs them: a measure without any value is 0 instead of null."""
+    features = tree_features(panel, seed, fit_on)
+    zeros = Fill(dict.fromkeys(features.numbers, 0.0))
+    return features._replace(model=features.followed_by(zeros), rows=zeros.transform(features.rows))
 
 
-def thinness_similarities(panel: DataFrame, weight: str | None, seed: int) -> Features:
+def thinness_similarities(panel: DataFrame, weight: str | None, seed: int) -> tuple[PipelineModel, DataFrame]:
     """One row per panel row and cluster of the two thinness measures, with the centre and the row's similarity."""
     stages = [MeanImputer(THINNESS), ClusterSimilarity(THINNESS, weight=weight, seed=seed)]
     model, rows = fit_transform(stages, panel)
@@ -53,10 +55,12 @@ def thinness_similarities(panel: DataFrame, weight: str | None, seed: int) -> Fe
         )
         for number, (centre, name) in enumerate(zip(fitted.centres, fitted.outputs))
     ]
-    return Features(model, rows.select(ROW_ID, F.inline(F.array(*clusters))), ["similarity"])
+    return model, rows.select(ROW_ID, F.inline(F.array(*clusters)))
 
 
-def _prepare(panel: DataFrame, blocks: Sequence[ColumnBlock], shaping: list, seed: int, fit_on: Column | None) -> Features:
+def _prepare(
+    panel: DataFrame, blocks: Sequence[ColumnBlock], shaping: list, seed: int, fit_on: Column | None
+) -> Features:
     thinness = THINNESS[:1]
     stages = [
         *blocks,
@@ -69,4 +73,4 @@ def _prepare(panel: DataFrame, blocks: Sequence[ColumnBlock], shaping: list, see
     model, rows = fit_transform(stages, panel, fit_on)
     *_, similarity, encoder = model.stages
     measures = [name for block in blocks for name in block.outputs]
-    return Features(model, rows, [*measures, *similarity.outputs, *encoder.labels])
+    return Features(model, rows, [*measures, *similarity.outputs], encoder.labels)

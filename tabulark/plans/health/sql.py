@@ -56,10 +56,18 @@ SELECT a.column_name AS feature_1, b.column_name AS feature_2, count(a.value + b
 FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.place < b.place
 GROUP BY ALL HAVING abs(corr(a.value, b.value)) BETWEEN 0.6 AND 2"""
 
+CORRELATION_MATRIX = f"""{_CELLS},
+pairs AS (
+    SELECT a.column_name AS feature_1, b.column_name AS feature_2, round_even(corr(a.value, b.value), 3) AS r
+    FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.place < b.place GROUP BY ALL HAVING NOT isnan(r))
+SELECT feature_1, {", ".join(f"max(r) FILTER (feature_2 = '{name}') AS {name}" for name in MEASURES[1:])}
+FROM pairs GROUP BY feature_1"""
+
 TREND_LINES = " UNION ALL ".join(
     f"""
-    SELECT '{x}' AS x_column, '{y}' AS y_column, count({x} + {y}) AS pair_count, regr_slope({y}, {x}) AS slope,
-           regr_intercept({y}, {x}) AS intercept, pow(corr({y}, {x}), 2) AS r2
+    SELECT '{x}' AS x_column, '{y}' AS y_column, count({x} + {y}) AS pair_count,
+           nullif(regr_slope({y}, {x}), 'NaN') AS slope, regr_intercept({y}, {x}) AS intercept,
+           nullif(pow(corr({y}, {x}), 2), 'NaN') AS r2
     FROM country_health"""
     for x, y in TREND_PAIRS
 )
@@ -67,7 +75,7 @@ TREND_LINES = " UNION ALL ".join(
 STATUS_SUMMARY = """
 SELECT status, count(*) AS row_count, 100 * count(*) / sum(count(*)) OVER () AS share_percent,
        avg(alcohol) AS alcohol_mean, quantile_cont(alcohol, 0.5) AS alcohol_median,
-       round_even(corr(alcohol, life_expectancy), 3) AS alcohol_life_corr
+       round_even(nullif(corr(alcohol, life_expectancy), 'NaN'), 3) AS alcohol_life_corr
 FROM country_health GROUP BY status"""
 
 STATUS_YEAR_MEANS = """

@@ -14,7 +14,9 @@ from tabulark.sources.http import Fetcher
 from tabulark.sources.json_documents import record_count
 
 SEASON_ENDPOINTS = ("sessions", "drivers", "session_result", "starting_grid", "pit", "overtakes")
-PAYLOAD_SCHEMA = "payload_id long, endpoint string, request_key string, fetched_at timestamp, http_status int, body string"
+PAYLOAD_SCHEMA = (
+    "payload_id long, endpoint string, request_key string, fetched_at timestamp, http_status int, body string"
+)
 
 
 def request_key(*columns: str) -> Column:
@@ -23,7 +25,7 @@ def request_key(*columns: str) -> Column:
 
 
 def plan_requests(tables: RacingTables) -> DataFrame:
-    """The ``endpoint`` and ``request_key`` of every request: laps per driver, weather per session, the rest per season."""
+    """Every request's ``endpoint`` and ``request_key``: laps per driver, weather per session, the rest per season."""
 
     def requests(endpoints: Sequence[str], rows: DataFrame, *keys: str) -> DataFrame:
         endpoint = F.explode(F.lit(list(endpoints)))

@@ -18,7 +18,14 @@ from tabulark.operators.splits import is_train
 from tabulark.plans.racing import form, modelling, payloads, standings, summaries
 from tabulark.plans.racing.features import CATEGORIES, TITLES, build_features, refresh_features, titles_lookup
 from tabulark.plans.racing.fetch import fetch_payloads, plan_requests
-from tabulark.plans.racing.tables import CURRENT_SEASON_START, ENTRY, QUALIFYING, RacingTables, publish_star, star_inventory
+from tabulark.plans.racing.tables import (
+    CURRENT_SEASON_START,
+    ENTRY,
+    QUALIFYING,
+    RacingTables,
+    publish_star,
+    star_inventory,
+)
 from tabulark.sources.http import Fetcher
 from tabulark.sources.merge_table import publish
 from tabulark.sources.tables import read_table
@@ -158,7 +165,7 @@ def feature_table(
 def feature_refresh(
     spark: SparkSession, data_dir: str, cut: date | str = "2025-06-28", path: str | None = None
 ) -> DataFrame:
-    """Bring a stored feature table up to date and list what changed. A new table first gets the sessions up to ``cut``."""
+    """Bring a stored feature table up to date and list what changed. A new one starts from the sessions to ``cut``."""
     tables, titles = RacingTables.from_parquet(spark, data_dir), titles_lookup(spark)
     return refresh_features(
         build_features(tables, titles),
@@ -181,7 +188,9 @@ def driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.driver_profiles(tables, modelling.split_by_date(features).where(is_train()))
 
 
-def driver_segments(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def driver_segments(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Group the drivers into three segments by their profile, and place them on a two-dimensional map."""
     segments, explained = modelling.driver_segments(driver_profiles(spark, data_dir), seed)
     Run(spark, "driver_segments", output).report("explained_variance", dict(zip(modelling.MAP_AXES, explained)))
@@ -200,10 +209,12 @@ def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None
     matrix.model.save(run.path("encoding"))
     slots = [f"{name}_slot" for name in CATEGORIES]
     stored = run.write("matrix", matrix.rows.select(*ENTRY, "split", *matrix.names, *slots))
-    return stored.drop(*matrix.model.stages[-1].labels)
+    return stored.drop(*matrix.indicators)
 
 
-def winner_forecast(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def winner_forecast(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+) -> DataFrame:
     """Train and save a random forest on earlier events, and predict every race's winner from its qualifying."""
     run, features = Run(spark, "winner_forecast", output), _split_features(spark, data_dir)
     model = modelling.train_forecaster(features, seed)

@@ -87,7 +87,8 @@ def load_fact(
     if request_keys is not None:
         payloads = payloads.where(F.col("request_key").isin(list(request_keys)))
     good = payloads.where(_good_record_count().isNotNull())
-    current = top_rows(good, ["request_key"], [F.desc(name) for name in _VERSION]).select("request_key", *_VERSION, "body")
+    current = top_rows(good, ["request_key"], [F.desc(name) for name in _VERSION])
+    current = current.select("request_key", *_VERSION, "body")
 
     bucket = hash_bucket(buckets, "request_key")
     table = MergeTable(payloads.sparkSession, path, _fact_rows(current, fact).schema, bucket)

@@ -1,6 +1,12 @@
 """The racing results stated in DuckDB SQL, which the tests compare the jobs with."""
 
-from tabulark.plans.racing.features import CATEGORIES, DRIVER_FEATURES, FORM_FEATURES, NUMERIC_FEATURES, WEEKEND_FEATURES
+from tabulark.plans.racing.features import (
+    CATEGORIES,
+    DRIVER_FEATURES,
+    FORM_FEATURES,
+    NUMERIC_FEATURES,
+    WEEKEND_FEATURES,
+)
 from tabulark.plans.racing.summaries import WEATHER_MEASURES
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ class RacingTables:
     """The sources named in ``SOURCE_SCHEMAS``, each opened on first use, and the views that jobs share."""
 
     def __init__(self, source: Callable[[str], DataFrame], season_start: date | str = CURRENT_SEASON_START) -> None:
-        self.source = source
+        self.source = cache(source)
         self.season_start = season_start
 
     @classmethod

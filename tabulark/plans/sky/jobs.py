@@ -7,18 +7,14 @@ Unless a job says otherwise it uses the *usable* objects, those with all six fea
 from __future__ import annotations
 
 import statistics
-from itertools import accumulate
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.randomness import DEFAULT_SEED
-from tabulark.ml.clustering import Clusters, PrincipalComponents
 from tabulark.ml.learner import ABSENT_CLASS_SCORE, Learner
 from tabulark.ml.metrics import accuracy
-from tabulark.ml.oversampling import smote
-from tabulark.ml.preprocess import StandardScaler
 from tabulark.ml.stacking import BaseLayer
 from tabulark.ml.stage import fit_transform
 from tabulark.ml.tuning import Grid, SearchResult, cross_predict, expand, grid_search, score_table
@@ -26,7 +22,7 @@ from tabulark.operators.neighbors import nearest_neighbors
 from tabulark.operators.profiling import approximate_fences
 from tabulark.operators.reshape import melt, stack
 from tabulark.operators.splits import is_train
-from tabulark.plans.sky import objects
+from tabulark.plans.sky import components, objects
 from tabulark.plans.sky.classifiers import (
     BASE_MODELS,
     BOOSTING_FOLDS,
@@ -34,15 +30,15 @@ from tabulark.plans.sky.classifiers import (
     QUICK_GRIDS,
     SEARCH_FOLDS,
     classifier,
-    compare_classifiers,
     with_folds,
 )
 from tabulark.plans.sky.objects import CLASS_NAMES, FEATURES, NEIGHBORS, OBJECT_ID
+from tabulark.plans.sky.workflow import compare_classifiers
 from tabulark.sources.csv_files import read_csv
 from tabulark.sources.tables import literal_table, read_table
 from tabulark.workspace import Run, checkpoint
 
-_COMPONENTS = ("pc1", "pc2", "pc3")
+_IMPORTANCE_SCHEMA = "feature string, importance double"
 
 
 def csv_load(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
@@ -84,10 +80,10 @@ def lof_filter(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def smote_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """Balance the classes with synthetic objects between neighbours of the same class."""
-    balanced = checkpoint(smote(_usable(spark, data_dir), OBJECT_ID, "label", FEATURES, NEIGHBORS, seed=seed))
+    balanced = objects.balance(_usable(spark, data_dir), seed)
     versions = {"before": balanced.where(~F.col("is_synthetic")), "after": balanced}
     both = stack(rows.withColumn("version", F.lit(name)) for name, rows in versions.items())
-    figures = [F.count("*").alias("rows"), *[F.expr(f"{name}(value)").alias(name) for name in ("mean", "std", "min", "max")]]
+    figures = [F.expr(f"{name}(value)").alias(name) for name in ("count", "mean", "std", "min", "max")]
     summary = melt(both, ["version", "label"], FEATURES, "feature").groupBy("version", "label", "feature").agg(*figures)
     Run(spark, "smote_balance", output).report_table("class_statistics", summary)
     return balanced
@@ -95,24 +91,18 @@ def smote_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading principal components of the standardised features, and the variance that they explain."""
-    stages = [StandardScaler(FEATURES), PrincipalComponents(FEATURES, _COMPONENTS)]
-    projection = fit_transform(stages, _usable(spark, data_dir))[0].stages[-1]
-    ratios = projection.variance_ratios
-    rows = [
-        (number, ratio, min(so_far, 1.0), *direction)
-        for number, (ratio, so_far, direction) in enumerate(zip(ratios, accumulate(ratios), projection.directions), 1)
-    ]
-    loadings = ", ".join(f"loading_{name} double" for name in FEATURES)
-    return literal_table(spark, rows, f"component int, variance_ratio double, cumulative_ratio double, {loadings}")
+    return components.explained_variance(_usable(spark, data_dir))
+
+
+def balanced_pca_variance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The leading components of what the classifiers learn from: the train split, without outliers and balanced."""
+    train = objects.with_split(_usable(spark, data_dir), seed).where(is_train())
+    return components.explained_variance(objects.balance(objects.without_outliers(train), seed))
 
 
 def pca_clusters(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The objects on the three leading principal components, grouped into three clusters."""
-    clusters = Clusters(_COMPONENTS, order_by=_COMPONENTS[0], seed=seed)
-    stages = [StandardScaler(FEATURES), PrincipalComponents(FEATURES, _COMPONENTS), clusters]
-    model, projected = fit_transform(stages, _usable(spark, data_dir))
-    has_directions = bool(model.stages[1].variance_ratios)
-    return projected.select(OBJECT_ID, *_COMPONENTS, "cluster").where(F.lit(has_directions))
+    return components.clustered_scores(_usable(spark, data_dir), seed)
 
 
 def preprocessing(
@@ -134,7 +124,7 @@ def forest_search(
     """Rank random-forest settings by cross-validated accuracy, and store the best forest with its importances."""
     run = Run(spark, "forest_search", output)
     result = _search(_usable(spark, data_dir), classifier("random_forest", seed), grid, SEARCH_FOLDS, run)
-    run.write("importances", literal_table(spark, result.model.importances().items(), "feature string, importance double"))
+    run.write("importances", literal_table(spark, result.model.importances().items(), _IMPORTANCE_SCHEMA))
     rows = [
         (
             *candidate.learner.settings().values(),
@@ -149,11 +139,13 @@ def forest_search(
     return literal_table(spark, rows, f"{schema}, place int")
 
 
-def forest_training(spark: SparkSession, data_dir: str, model_path: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train a random forest on the train split and save it for scoring; returns its feature importances."""
+def forest_training(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train a random forest on the train split and save it for scoring; returns how much it relies on each feature."""
     model = classifier("random_forest", seed).fit(objects.with_split(_usable(spark, data_dir), seed).where(is_train()))
-    PipelineModel([model]).save(model_path)
-    return literal_table(spark, model.importances().items(), "feature string, importance double")
+    PipelineModel([model]).save(model_path or Run(spark, "forest_training").path("model"))
+    return literal_table(spark, model.importances().items(), _IMPORTANCE_SCHEMA)
 
 
 def logistic_search(
@@ -183,14 +175,30 @@ def logistic_weights(spark: SparkSession, data_dir: str, c: float = 100.0) -> Da
     return literal_table(spark, rows, "label int, class_name string, feature string, weight double")
 
 
-def adaboost_cv(spark: SparkSession, data_dir: str, output: str | None = None, **setting: float) -> DataFrame:
-    """Cross-validate adaptive boosting of shallow trees. Takes ``rounds``, ``learning_rate`` and ``max_depth``."""
-    learner = classifier("adaboost", DEFAULT_SEED, **setting)
+def adaboost_cv(
+    spark: SparkSession,
+    data_dir: str,
+    rounds: int = 500,
+    learning_rate: float = 0.2,
+    max_depth: int = 2,
+    output: str | None = None,
+) -> DataFrame:
+    """Cross-validate adaptive boosting of shallow trees; one row per object, predicted without its fold."""
+    learner = classifier("adaboost", DEFAULT_SEED, rounds=rounds, learning_rate=learning_rate, max_depth=max_depth)
     return _cross_validate(_usable(spark, data_dir), learner, Run(spark, "adaboost_cv", output))
 
 
-def gradient_boosting_cv(spark: SparkSession, data_dir: str, output: str | None = None, **setting: float) -> DataFrame:
-    """Cross-validate gradient boosting that stops early. Takes ``rounds``, ``learning_rate``, ``max_depth``, ``patience``."""
+def gradient_boosting_cv(
+    spark: SparkSession,
+    data_dir: str,
+    rounds: int = 500,
+    learning_rate: float = 0.1,
+    max_depth: int = 2,
+    patience: int = 20,
+    output: str | None = None,
+) -> DataFrame:
+    """Cross-validate gradient boosting that stops early; one row per object, predicted without its fold."""
+    setting = {"rounds": rounds, "learning_rate": learning_rate, "max_depth": max_depth, "patience": patience}
     learner = classifier("gradient_boosting", DEFAULT_SEED, **setting)
     return _cross_validate(_usable(spark, data_dir), learner, Run(spark, "gradient_boosting_cv", output))
 
@@ -214,7 +222,8 @@ def regularized_boosting(
 def stacking(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """Classify with boosted trees stacked on the out-of-fold probabilities of three base classifiers."""
     run, rows = Run(spark, "stacking", output), objects.with_split(_usable(spark, data_dir), seed)
-    bases = BaseLayer(with_folds(rows.where(is_train()), SEARCH_FOLDS), [classifier(name, seed) for name in BASE_MODELS])
+    train = with_folds(rows.where(is_train()), SEARCH_FOLDS)
+    bases = BaseLayer(train, [classifier(name, seed) for name in BASE_MODELS])
     model = bases.stack(classifier("regularized_boosting", seed))
     model.save(run.path("model"))
     return _classify(rows, model, run)
@@ -228,7 +237,8 @@ def classification_workflow(
     output: str | None = None,
 ) -> DataFrame:
     """From raw rows to six classifiers, compared on held-out rows. ``FULL_GRIDS`` searches wider."""
-    return compare_classifiers(_labelled(spark, data_dir), grids, seed, Run(spark, "classification_workflow", output))
+    run = Run(spark, "classification_workflow", output)
+    return compare_classifiers(_labelled(spark, data_dir), QUICK_GRIDS | grids, seed, run)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

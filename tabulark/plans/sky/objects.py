@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tabulark.functions.numeric import all_of, label_code
 from tabulark.ml.clustering import Clusters, PrincipalComponents
 from tabulark.ml.outliers import local_outlier_factors
+from tabulark.ml.oversampling import smote
 from tabulark.ml.preprocess import MinMaxScaler, QuartileFences
 from tabulark.operators.profiling import QUARTILES, describe, shares
 from tabulark.operators.reshape import melt
 from tabulark.operators.splits import random_split
+from tabulark.workspace import checkpoint
 
 OBJECT_ID = "spec_obj_id"
 FEATURES = ("u", "g", "r", "i", "z", "redshift")
@@ -48,8 +50,9 @@ def with_split(objects: DataFrame, seed: int) -> DataFrame:
 def class_profile(usable: DataFrame) -> DataFrame:
     """The size and share of each label, with the distribution of every feature within it."""
     features = describe(melt(usable, ["label"], FEATURES, "feature"), ["label", "feature"])
+    statistics = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
     return features.join(shares(usable, "label"), "label").select(
-        "label", "feature", "row_count", "share_percent", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
+        "label", "feature", "row_count", "share_percent", *statistics
     )
 
 
@@ -59,6 +62,14 @@ def outlier_factors(usable: DataFrame) -> DataFrame:
     return factors.withColumn("is_kept", F.coalesce(F.col("lof") < MAX_OUTLIER_FACTOR, F.lit(True)))
 
 
+def without_outliers(usable: DataFrame) -> DataFrame:
+    return checkpoint(usable.join(outlier_factors(usable).where(~F.col("is_kept")), OBJECT_ID, "left_anti"))
+
+
+def balance(usable: DataFrame, seed: int) -> DataFrame:
+    return checkpoint(smote(usable, OBJECT_ID, "label", FEATURES, NEIGHBORS, seed=seed))
+
+
 def scaling_stages(multiplier: float = 1.5) -> list[Estimator]:
     """Scale the features to the unit range and mark, in ``is_kept``, the rows inside the quartile fences."""
     return [MinMaxScaler(FEATURES), QuartileFences(FEATURES, multiplier)]

@@ -48,7 +48,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
 
 
 def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
-    """Delete the checkpoint that this run wrote for ``rdd``. The library deletes nothing else."""
+    """Delete the checkpoint that this run wrote for ``rdd``. The library deletes no other files."""
     if rdd.isCheckpointed():
         system, location = _open(spark, rdd.getCheckpointFile())
         system.delete(location, True)

@@ -90,8 +90,7 @@ class MergeTable:
     def _write(self, rows: DataFrame, previous: dict, replaced: set[str], batch_id: str | None = None) -> None:
         version = previous["version"] + 1
         folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.select(*self.schema.names, self._partition).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        rows.select(*self.schema.names, self._partition).write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = [path.rpartition("=")[2] for path in files.glob(self.spark, f"{self.path}/{folder}/part=*")]
         kept = {part: path for part, path in previous["folders"].items() if part not in replaced}
         commit = {

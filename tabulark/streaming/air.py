@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.addresses import is_street_address
@@ -18,7 +18,6 @@ from tabulark.functions.randomness import hash_bucket
 from tabulark.operators.ranking import top_rows
 from tabulark.plans.air.enrichment import with_region
 from tabulark.plans.air.readings import (
-    FETCHED_SCHEMA,
     MEASUREMENT,
     POLLUTANTS,
     SENSOR,
@@ -29,16 +28,16 @@ from tabulark.plans.air.readings import (
     stamp_loads,
 )
 from tabulark.sources.merge_table import MergeTable
-from tabulark.streaming.runner import drain_batches, read_inbox
+from tabulark.streaming.runner import drain_batches
 
 
-def stream_loads(spark: SparkSession, inbox: str, path: str, days_per_partition: int = 28) -> DataFrame:
+def maintain_loads(raw: DataFrame, path: str, days_per_partition: int = 28) -> DataFrame:
     """Keep the wide table of all loads. Readings of one row that arrive in different batches still average together."""
     amounts = {}
     for name in POLLUTANTS:
         amounts[f"{name}_sum"] = F.when(F.col("parameter") == name, F.col("value"))
         amounts[f"{name}_count"] = indicator(F.col("parameter") == name)
-    readings = loadable(stamp_loads(read_inbox(spark, inbox, FETCHED_SCHEMA)))
+    readings = loadable(stamp_loads(raw))
 
     def reduce(rows: DataFrame) -> DataFrame:
         means = {name: F.coalesce(F.try_divide(f"{name}_sum", f"{name}_count"), F.lit(0.0)) for name in POLLUTANTS}
@@ -48,24 +47,25 @@ def stream_loads(spark: SparkSession, inbox: str, path: str, days_per_partition:
     return _maintain(readings.withColumns(amounts), reduce, path, partition).select(*WIDE_COLUMNS)
 
 
-def stream_latest_per_sensor(spark: SparkSession, inbox: str, path: str, buckets: int = 4) -> DataFrame:
+def maintain_latest_per_sensor(raw: DataFrame, path: str, buckets: int = 4) -> DataFrame:
     """Keep each sensor's newest reading of each pollutant. Of equal times, the later fetch wins."""
     series = [*SENSOR, "parameter"]
-    readings = read_inbox(spark, inbox, FETCHED_SCHEMA).where(is_pollutant() & is_number("value"))
+    readings = raw.where(is_pollutant() & is_number("value"))
 
     def reduce(rows: DataFrame) -> DataFrame:
         versions = rows.groupBy(*series, "datetime", "fetched_on").agg(*_sums("total", "row_count"))
         newest = top_rows(versions, series, [F.desc("datetime"), F.desc("fetched_on")]).drop("place")
-        return newest.withColumn("value", F.col("total") / F.col("row_count")).withColumn("is_valid", F.col("value") >= 0)
+        value = F.col("total") / F.col("row_count")
+        return newest.withColumns({"value": value, "is_valid": value >= 0})
 
     return _maintain(_countable(readings), reduce, path, hash_bucket(buckets, *SENSOR)).drop("total", "row_count")
 
 
-def stream_daily_region_means(spark: SparkSession, inbox: str, lookup: DataFrame, path: str) -> DataFrame:
+def maintain_daily_region_means(raw: DataFrame, lookup: DataFrame, path: str) -> DataFrame:
     """Keep the count, mean and maximum of the valid readings per region, day and pollutant."""
     keys = ["region", "reading_date", "parameter"]
     is_valid = is_pollutant() & is_number("value") & (F.col("value") >= 0) & is_street_address("location")
-    readings = with_region(read_inbox(spark, inbox, FETCHED_SCHEMA).where(is_valid), lookup).na.drop(subset=["region"])
+    readings = with_region(raw.where(is_valid), lookup).na.drop(subset=["region"])
     readings = _countable(readings).withColumns({"reading_date": utc_date("datetime"), "max_value": F.col("value")})
 
     def reduce(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.randomness import hash_bucket
 from tabulark.operators.ranking import with_gap_to_best
-from tabulark.plans.racing.tables import ENTRY, RACE, SOURCE_SCHEMAS, is_session
+from tabulark.plans.racing.tables import ENTRY, RACE, is_session
 from tabulark.sources.merge_table import MergeTable
-from tabulark.streaming.runner import drain_batches, read_inbox
+from tabulark.streaming.runner import drain_batches
 from tabulark.workspace import checkpoint
 
 SEASON = ["series_id", "year"]
@@ -18,17 +18,17 @@ STANDINGS_SCHEMA = (
 )
 
 
-def stream_season_points(spark: SparkSession, inbox: str, sessions: DataFrame, path: str, buckets: int = 2) -> DataFrame:
+def maintain_season_points(arriving: DataFrame, sessions: DataFrame, path: str, buckets: int = 2) -> DataFrame:
     """Keep each driver's races, wins, points and gap to the leader per season.
 
     The distinct results are stored too, so one that is delivered again counts once however late it comes. Both
     tables are partitioned by year and a bucket of series, and a batch recomputes only the partitions it touches.
     """
     races = sessions.where(is_session(RACE)).select("session_key", *SEASON)
-    stream = read_inbox(spark, inbox, SOURCE_SCHEMAS["results"]).join(races, "session_key")
+    stream = arriving.join(races, "session_key")
     partition = F.concat_ws("-", "year", hash_bucket(buckets, "series_id"))
-    results = MergeTable(spark, f"{path}/results", stream.schema, partition)
-    standings = MergeTable(spark, f"{path}/standings", STANDINGS_SCHEMA, partition)
+    results = MergeTable(stream.sparkSession, f"{path}/results", stream.schema, partition)
+    standings = MergeTable(stream.sparkSession, f"{path}/standings", STANDINGS_SCHEMA, partition)
 
     def recount(_: DataFrame, batch: DataFrame) -> DataFrame:
         drivers = results.read_partitions_of(batch).groupBy(*SEASON, "driver_number")

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import DEFAULT_SEED
-from tabulark.plans.sky.objects import FEATURES, OBJECT_ID, SCHEMA, is_usable, with_label, with_split
-from tabulark.streaming.runner import drain, read_inbox
+from tabulark.plans.sky.objects import FEATURES, OBJECT_ID, is_usable, with_label, with_split
+from tabulark.streaming.runner import drain
 
 
-def stream_scoring(spark: SparkSession, inbox: str, model_path: str, path: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Append each arriving object with the saved model's prediction, which is null if a feature is unusable.
+def score_arrivals(objects: DataFrame, model: Model, path: str, seed: int) -> DataFrame:
+    """Append each arriving object with the model's prediction, which is null if a feature is unusable.
 
     Spark's file sink logs the batches that it has written, so a replayed batch adds nothing.
     """
-    arriving = with_split(with_label(read_inbox(spark, inbox, SCHEMA)), seed).withColumn("is_usable", is_usable())
-    scored = PipelineModel.load(model_path).transform(arriving.na.fill(0.0, list(FEATURES)))
+    arriving = with_split(with_label(objects), seed).withColumn("is_usable", is_usable())
+    scored = model.transform(arriving.na.fill(0.0, list(FEATURES)))
     prediction = F.when(F.col("is_usable"), F.col("prediction")).alias("prediction")
     rows = scored.select(OBJECT_ID, "split", "label", "is_usable", prediction)
     drain(rows.writeStream.format("parquet").option("path", f"{path}/predictions"), path)
-    return spark.read.schema(rows.schema).parquet(f"{path}/predictions")
+    return objects.sparkSession.read.schema(rows.schema).parquet(f"{path}/predictions")
