@@ -26,6 +26,7 @@ def date_number(day: Column | str) -> Column:
 
 def parse_iso_timestamp(text: Column) -> Column:
     """An ISO 8601 timestamp of any precision, taken as UTC if it names no zone; null if it is not one."""
+    text = F.regexp_replace(text, r"^(.{10})$", "$1T00:00")
     text = F.regexp_replace(text, r"^(.{10}[T ]\d\d:\d\d)(?!:)", "$1:00")
     zoned = F.when(text.rlike(f"{_ISO_LOCAL_TIME}{_ISO_ZONE}$"), text)
     return zoned.when(text.rlike(f"{_ISO_LOCAL_TIME}$"), F.concat(text, F.lit("Z"))).try_cast("timestamp")

@@ -33,12 +33,12 @@ class NeighborImputerModel(Fitted):
         questions = F.inline(F.array(*map(self._question, self.blocks)))
         asking = df.select(F.col(self.row_id).cast("long").alias("id"), questions)
         asking = asking.select("id", "point", F.explode("needs").alias("need"))
-        members, nearest = nearest_donors(asking, self.donors, len(self.columns), self.k, self.slack, self.seed)
+        found = nearest_donors(asking, self.donors, len(self.columns), self.k, self.slack, self.seed)
         # Rounding must not push the mean of equal values outside their range.
         mean = F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value"))
-        answers = nearest.groupBy(*QUERY).agg(F.count("*").cast("int").alias("donors"), mean.alias("mean"))
+        answers = found.nearest.groupBy(*QUERY).agg(F.count("*").cast("int").alias("donors"), mean.alias("mean"))
         column_means = F.array(*[F.lit(value).cast("double") for value in self.means])
-        return members.join(answers, QUERY, "left").select(
+        return found.for_each_row(answers).select(
             F.col("id").alias(self.row_id),
             F.get(F.lit(self.columns), "need").alias("column_name"),
             F.coalesce("donors", F.lit(0)).alias("donor_count"),

@@ -37,6 +37,7 @@ RowFunction = Callable[[Any, Any], Any]
 Trainer = Generator[Sequence[RowFunction], Sequence[Any], Predictor]
 
 _MERGE_FAN_IN = 32
+_TRIALS_PER_FULL_TASK = 16
 _MAX_PENDING_UPDATES = 12
 _MAX_PENDING_ROW_UPDATES = 400_000
 _GENERATIONS_PER_CHECKPOINT = 8
@@ -107,7 +108,8 @@ class _TrainingData:
         self._spark = df.sparkSession
         shared_folder(self._spark)
         learner, folds, rows = trials[0].learner, {trial.held_out for trial in trials}, df.count()
-        laid_out = lay_out(df, learner.row_id, rows).select(
+        # Every trial keeps state per row, so a wide search needs smaller partitions.
+        laid_out = lay_out(df, learner.row_id, rows * math.ceil(len(trials) / _TRIALS_PER_FULL_TASK)).select(
             point(learner.features), learner.label, "fold", uniform("training", learner.seed, learner.row_id)
         )
         blocks = laid_out.toDF(*Block._fields).mapInArrow(partial(_pack, len(learner.features)), "block binary").rdd

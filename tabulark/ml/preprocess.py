@@ -32,6 +32,16 @@ class ColumnBlock(Fitted):
         return df.withColumns({new: F.col(old).cast("double") for new, old in zip(self.outputs, self.columns)})
 
 
+@stage
+class AsText(Fitted):
+    """Turns numbers that stand for categories, such as years, into text."""
+
+    columns: Sequence[str]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({name: F.col(name).cast("string") for name in self.columns})
+
+
 @stage
 class Logarithm(Fitted):
     columns: Sequence[str]

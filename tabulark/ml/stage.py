@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 
+from tabulark.session import concurrently
 from tabulark.sources.files import read_bytes, write_bytes
 
 stage = dataclass(eq=False)
@@ -74,6 +76,18 @@ def fit_transform(
     return PipelineModel(models), df
 
 
+def fit_branches(
+    branches: Sequence[Sequence[Estimator | Transformer]], df: DataFrame, fit_on: Column | None = None
+) -> tuple[PipelineModel, DataFrame]:
+    """``fit_transform`` for lists of stages that work on different columns and can be fitted side by side.
+
+    Only the first branch's transformed rows are reused, so put the costly one there.
+    """
+    fitted = concurrently(df.sparkSession, [partial(fit_transform, stages, df, fit_on) for stages in branches])
+    (first, rows), later = fitted[0], [step for model, _ in fitted[1:] for step in model.stages]
+    return PipelineModel(first.stages + later), PipelineModel(later).transform(rows)
+
+
 class _Writer(MLWriter):
     """Stores tables as Parquet, nested stages in their own format, and all other fields as JSON."""
 

@@ -12,11 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# Query rows, donor rows and the distances between them.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+NO_MATCHES: Matches = (np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
 NO_NEED = -1
 _LOW, _HIGH, _MISSING = range(3)
-_LEAF_ROWS = 512
-_SCAN_PAIRS = 1 << 16
-_ROUNDING_MARGIN = 1 - 1e-12
+_LEAF_ROWS = 1024
+_QUERY_BATCH = 20_000
+_SCAN_PAIRS = 1 << 17
+_ROUNDING = 1e-13
 
 
 class CellTree:
@@ -91,32 +96,45 @@ class CellTree:
         gaps = np.fmax(np.fmax(self.low[nodes] - queries, queries - self.high[nodes]), 0)
         total = (gaps * gaps * (counts[..., :-1] == counts[..., -1:])).sum(axis=-1)
         shared = (~np.isnan(queries) & (counts[..., :-1] > 0)).sum(axis=-1)
-        return np.where(shared > 0, _ROUNDING_MARGIN * total / np.maximum(shared, 1), np.inf)
+        return np.where(shared > 0, (1 - _ROUNDING) * total / np.maximum(shared, 1), np.inf)
+
+
+def nearest_in_tile(queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int) -> Matches:
+    """Each query's ``k`` nearest donors within its radius; earlier rows win ties."""
+    tree, leaves = _index(donors, ~np.isnan(queries).all(axis=0), k)
+    found = []
+    for start in range(0, len(queries), _QUERY_BATCH):
+        batch = slice(start, start + _QUERY_BATCH)
+        query, donor, distance = _search(tree, leaves, queries[batch], needs[batch], radius[batch].copy(), donors, k)
+        found.append((start + query, donor, distance))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def nearest_in_tile(
-    queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, donor row and distance of each query's ``k`` nearest donors in its radius; earlier rows win ties."""
-    tree = CellTree(donors, ~np.isnan(queries).all(axis=0), _LEAF_ROWS)
-    members = dict(_groups(tree.locate(donors)))
-    for leaf, rows in members.items():
+def _index(donors: np.ndarray, usable: np.ndarray, k: int) -> tuple[CellTree, dict[int, np.ndarray]]:
+    """A tree over the donors, and the donor rows of each of its leaves."""
+    tree = CellTree(donors, usable, _LEAF_ROWS)
+    leaves = dict(_groups(tree.locate(donors)))
+    for leaf, rows in leaves.items():
         if len(rows) > _LEAF_ROWS:
-            # These donors could not be split, so to these queries they differ only in which coordinates they have.
+            # These donors could not be split, so to the queries they differ only in which coordinates they have.
             _, patterns = np.unique(np.isnan(donors[rows]), axis=0, return_inverse=True)
-            members[leaf] = np.sort(np.concatenate([rows[alike[:k]] for _, alike in _groups(patterns)]))
-    contents = [
-        (np.fmin.reduce(donors[rows]), np.fmax.reduce(donors[rows]), _presence(donors[rows]).sum(axis=0))
-        for rows in members.values()
-    ]
-    tree.set_contents(np.array(list(members)), *map(np.array, zip(*contents)))
-
-    radius, best = radius.copy(), (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
+            leaves[leaf] = np.concatenate([rows[alike[:k]] for _, alike in _groups(patterns)])
+    held = [donors[rows] for rows in leaves.values()]
+    contents = [(np.fmin.reduce(each), np.fmax.reduce(each), _presence(each).sum(axis=0)) for each in held]
+    tree.set_contents(np.array(list(leaves)), *map(np.array, zip(*contents)))
+    return tree, leaves
+
+
+def _search(
+    tree: CellTree, leaves: dict, queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int
+) -> Matches:
+    """Search the home leaves, shrink ``radius`` to the k-th distance found there, and search what is left within it."""
+    best = NO_MATCHES
     for reach in (None, radius):
-        visitors, leaves = tree.visits(queries, needs, k, reach)
+        visitors, visited = tree.visits(queries, needs, k, reach)
         found = [best]
-        for leaf, visits in _groups(leaves):
-            held = members[leaf]
+        for leaf, visits in _groups(visited):
+            held = leaves[leaf]
             for rows in np.array_split(visitors[visits], min(len(visits), 1 + len(visits) * len(held) // _SCAN_PAIRS)):
                 query, donor, distance = _scan(queries[rows], needs[rows], radius[rows], donors[held], k)
                 found.append((rows[query], held[donor], distance))
@@ -129,19 +147,22 @@ def nearest_in_tile(
     return best
 
 
-def _scan(queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int) -> tuple:
-    asked, held = ~np.isnan(queries), _presence(donors)
-    total = np.zeros((len(queries), len(donors)))
-    for column in np.flatnonzero(asked.any(axis=0) & held[:, :-1].any(axis=0)):
-        squares = np.square(queries[:, column, None] - donors[:, column].copy())
-        total += squares if asked[:, column].all() and held[:, column].all() else np.fmax(squares, 0)
+def _scan(queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int) -> Matches:
+    """Screen all pairs with one matrix product, allowing for its rounding, and measure the survivors exactly."""
+    asked, held = (~np.isnan(queries)).astype(float), _presence(donors).astype(float)
+    corner = np.fmin.reduce(donors)
+    q, d = np.nan_to_num(queries - corner), np.nan_to_num(donors - corner)
+    estimate = np.abs(np.hstack([q * q, -2 * q, asked]) @ np.hstack([held[:, :-1], d, d * d]).T)
+    error = _ROUNDING * ((q * q).sum(axis=1) + asked @ (d * d).max(axis=0))
     with np.errstate(divide="ignore", invalid="ignore"):
-        distance = total / ((asked.astype(float) @ held[:, :-1].T) * held.T[needs])
+        estimate /= asked.sum(axis=1, keepdims=True) if held.all() else (asked @ held[:, :-1].T) * held.T[needs]
     limit = np.minimum(radius, np.finfo(float).max)
-    if len(donors) > k:
-        limit = np.fmin(limit, np.partition(distance, k - 1, axis=1)[:, k - 1])
-    query, donor = np.nonzero(distance <= limit[:, None])
-    return query, donor, distance[query, donor]
+    if len(donors) > k and np.count_nonzero(estimate <= limit[:, None]) > 2 * k * len(queries):
+        limit = np.fmin(limit, np.partition(estimate, k - 1, axis=1)[:, k - 1] + error)
+    query, donor = np.divmod(np.flatnonzero(estimate <= (limit + error)[:, None]), len(donors))
+    distance = np.nanmean(np.square(queries[query] - donors[donor]), axis=1)
+    within = distance <= radius[query]
+    return query[within], donor[within], distance[within]
 
 
 def _presence(points: np.ndarray) -> np.ndarray:

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabulark.operators.joins import broadcast_if_small
 from tabulark.operators.ranking import top_rows, with_ordinal
 from tabulark.workspace import checkpoint
 
-MAX_CHUNK_VALUES = 2_000
+MAX_CHUNK_VALUES = 500
 # A sketch of this size errs by about 0.15% in rank, and is exact for as many values.
 SKETCH_SIZE = 2_000
 
@@ -88,27 +88,22 @@ class Timeline:
         """
         owner = [*self.scope, entity]
         counts = self._per_step(placed.where(F.col(value).isNotNull()), entity, F.col(value).alias("value")).count()
-        items = F.sort_array(F.collect_list(F.struct("value", "step", "count")))
-        chunks = checkpoint(
-            _with_chunk(checkpoint(counts), owner, chunk_values)
-            .groupBy(*owner, "last_step", "_chunk")
-            .agg(F.min("step").alias("step"), items.alias("_items"))
-        )
-        seen = F.filter("_items", lambda item: item.step <= F.col("step"))
-        seen_count = F.aggregate(seen, F.lit(0).cast("long"), lambda total, item: total + item["count"])
-        tallies = chunks.withColumn("step", F.explode(F.sequence("step", "last_step"))).select(
-            *owner, "step", "_chunk", seen_count.alias("_seen")
-        )
+        chunked = _with_chunk(checkpoint(counts), owner, chunk_values)
+        history = Window.partitionBy(*owner, "_chunk").orderBy("step")
+        tallies = self._per_step(chunked, entity, "_chunk").agg(F.sum(F.sum("count")).over(history).alias("_seen"))
 
         moment = Window.partitionBy(*owner, "step")
         before = F.sum("_seen").over(moment.orderBy("_chunk")) - F.col("_seen")
         middle = F.expr("array_distinct(array((value_count - 1) div 2 - _before, value_count div 2 - _before))")
         holders = (
-            tallies.withColumns({"value_count": F.sum("_seen").over(moment), "_before": before})
+            _carry_forward(tallies, history)
+            .withColumns({"value_count": F.sum("_seen").over(moment), "_before": before})
             .withColumn("_rank", F.explode(middle))
             .where(F.col("_rank").between(0, F.col("_seen") - 1))
         )
-        middles = holders.join(chunks.drop("step"), [*owner, "_chunk"]).select(
+        items = F.sort_array(F.collect_list(F.struct("value", "step", "count"))).alias("_items")
+        seen = F.filter("_items", lambda item: item.step <= F.col("step"))
+        middles = holders.join(chunked.groupBy(*owner, "_chunk").agg(items), [*owner, "_chunk"]).select(
             *owner, "step", "value_count", _value_at(seen, F.col("_rank")).alias("_middle")
         )
         return (
@@ -122,7 +117,7 @@ class Timeline:
         chosen = self._calendar.where(events & (step <= F.col("last_step")))
         return chosen.select(self.key, *self.scope, *carry, step.alias("step"), "last_step")
 
-    def _per_step(self, placed: DataFrame, *keys: Column | str):
+    def _per_step(self, placed: DataFrame, *keys: Column | str) -> GroupedData:
         return placed.groupBy(*self.scope, *keys, "step", "last_step")
 
     def _at_anchors(self, by_step: DataFrame) -> DataFrame:

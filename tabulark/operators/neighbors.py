@@ -12,16 +12,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import DEFAULT_SEED, uniform
+from tabulark.functions.randomness import DEFAULT_SEED, hash_bucket, uniform
 from tabulark.functions.vectors import point, to_matrix
-from tabulark.operators.cells import NO_NEED, CellTree, nearest_in_tile
+from tabulark.operators.cells import NO_MATCHES, NO_NEED, CellTree, nearest_in_tile
 from tabulark.operators.joins import broadcast_if_small, tile
 from tabulark.operators.ranking import top_rows
 from tabulark.session import concurrently, ship_package
@@ -33,13 +34,25 @@ _MIN_CELL_ROWS = 1_024
 _MAX_CELLS = 1 << 15
 _SAMPLE_ROWS_PER_CELL = 32
 _MAX_TREES = 16
+_COPIES_PER_SALT = 500
 
 
 class Neighbors(NamedTuple):
-    """``members`` maps each asking row's ``id`` and ``need`` to the ``query_id`` under which ``nearest`` answers."""
+    """The answers to the distinct queries, and the means to hand them back to the rows that asked.
+
+    ``members`` maps each row's ``id`` and ``need`` to the ``query_id`` under which ``nearest`` answers, and
+    ``repeated`` counts the ``copies`` of the queries that several rows share.
+    """
 
-    members: DataFrame
     nearest: DataFrame
+    members: DataFrame
+    repeated: DataFrame
+
+    def for_each_row(self, answers: DataFrame) -> DataFrame:
+        """Every asking row with its query's row of ``answers``, if any. Much-repeated queries are salted."""
+        salts = F.explode(F.sequence(F.lit(0), _salt_count() - 1)).alias("salt")
+        salted = answers.join(self.repeated, QUERY, "left").select(*answers.columns, salts)
+        return self.members.join(salted, [*QUERY, "salt"], "left")
 
 
 def nearest_donors(
@@ -65,7 +78,8 @@ def nearest_donors(
     ship_package(spark)
     # Of many equal donors, only the k lowest ids can ever be chosen.
     eligible = top_rows(donors, ["point"], ["id"], k).drop("place")
-    (queries, members), donors = concurrently(spark, [lambda: _distinct_queries(asking), lambda: checkpoint(eligible)])
+    distinct = asking.groupBy("need", "point").agg(F.min("id").alias("query_id"), F.count("*").alias("copies"))
+    queries, donors = concurrently(spark, [partial(checkpoint, distinct), partial(checkpoint, eligible)])
     cells = _Cells(queries, donors, width, k, seed, tile_rows)
 
     def best(candidates: DataFrame) -> DataFrame:
@@ -75,7 +89,12 @@ def nearest_donors(
     farthest = at_home.where(F.col("place") == k).select(*QUERY, F.col("distance").alias("radius"))
     bounded = queries.join(farthest, QUERY, "left").na.fill(math.inf, ["radius"])
     elsewhere = cells.search(bounded, reach=(1 + slack) ** -2)
-    return Neighbors(members, best(at_home.drop("place").unionByName(elsewhere)))
+
+    repeated = broadcast_if_small(queries.where(F.col("copies") > 1))
+    members = asking.join(repeated, ["need", "point"], "left").select(
+        "id", "need", F.coalesce("query_id", "id").alias("query_id"), hash_bucket(_salt_count(), "id").alias("salt")
+    )
+    return Neighbors(best(at_home.drop("place").unionByName(elsewhere)), members, repeated)
 
 
 def nearest_points(
@@ -83,30 +102,25 @@ def nearest_points(
 ) -> Neighbors:
     """The ``k`` rows nearest to each distinct point of ``df`` by Euclidean distance, its own copies included."""
     rows = checkpoint(df.select(F.col(row_id).cast("long").alias("id"), point(columns).alias("point")))
-    members, nearest = nearest_donors(rows.withColumn("need", F.lit(NO_NEED)), rows, len(columns), k, slack, seed)
+    found = nearest_donors(rows.withColumn("need", F.lit(NO_NEED)), rows, len(columns), k, slack, seed)
     distance = F.sqrt(F.col("distance") * len(columns)).alias("distance")
-    return Neighbors(members.drop("need"), nearest.select("query_id", "donor_id", distance))
+    return found._replace(nearest=found.nearest.select(*QUERY, "donor_id", distance))
 
 
 def nearest_neighbors(
     df: DataFrame, row_id: str, columns: Sequence[str], k: int, slack: float = 0.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows, as ``place``, ``neighbor_id`` and Euclidean ``distance``."""
-    members, nearest = nearest_points(df, row_id, columns, k + 1, slack, seed)
+    found = nearest_points(df, row_id, columns, k + 1, slack, seed)
     candidate = F.struct("distance", F.col("donor_id").alias("neighbor_id"))
-    lists = nearest.groupBy("query_id").agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+    lists = found.nearest.groupBy(*QUERY).agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
     others = F.slice(F.filter("candidates", lambda each: each.neighbor_id != F.col("id")), 1, k)
-    pairs = members.join(lists, "query_id").select("id", F.posexplode(others))
+    pairs = found.for_each_row(lists).select("id", F.posexplode(others))
     return pairs.select(F.col("id").alias(row_id), (F.col("pos") + 1).alias("place"), "col.neighbor_id", "col.distance")
 
 
-def _distinct_queries(asking: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each distinct question under the lowest id that asks it, and the mapping of all ids to those."""
-    questions = asking.groupBy("need", "point")
-    queries = checkpoint(questions.agg(F.min("id").alias("query_id"), F.count("*").alias("copies")))
-    repeated = broadcast_if_small(queries.where(F.col("copies") > 1))
-    members = asking.join(repeated, ["need", "point"], "left")
-    return queries.drop("copies"), members.select("id", "need", F.coalesce("query_id", "id").alias("query_id"))
+def _salt_count() -> Column:
+    return F.coalesce(F.ceil(F.col("copies") / _COPIES_PER_SALT), F.lit(1)).cast("int")
 
 
 class _Cells:
@@ -123,9 +137,10 @@ class _Cells:
         common, self.query_count, donor_count = concurrently(
             spark, [patterns.orderBy(F.desc("count"), "has").limit(_MAX_TREES).collect, queries.count, donors.count]
         )
-        self.tasks = max(spark.sparkContext.defaultParallelism, (self.query_count + donor_count) // MAX_TILE_ROWS)
-
         cell_rows = max(_MIN_CELL_ROWS, 8 * math.isqrt(donor_count), donor_count // _MAX_CELLS)
+        task_rows = min(4 * cell_rows, MAX_TILE_ROWS)
+        self.tasks = max(spark.sparkContext.defaultParallelism, (self.query_count + donor_count) // task_rows)
+
         sample = donors.where(uniform("cells", seed, "id") < _SAMPLE_ROWS_PER_CELL / cell_rows).toArrow().sort_by("id")
         usable = [np.array(row.has) for place, row in enumerate(common) if place == 0 or row["count"] > cell_rows]
         trees = _grow_trees(to_matrix(sample["point"], width), usable or [np.ones(width, dtype=bool)])
@@ -176,7 +191,7 @@ class _Cells:
         def search_tile(visits: pa.Table, donors: pa.Table) -> pa.Table:
             donors = donors.sort_by("id")
             points, needs = to_matrix(donors["point"], width), visits["need"].to_numpy()
-            query, donor, distance = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
+            query, donor, distance = NO_MATCHES
             if len(visits) and len(donors):
                 asked = to_matrix(visits["point"], width)
                 query, donor, distance = nearest_in_tile(asked, needs, visits["radius"].to_numpy(), points, k)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabulark.ml.clustering import ClusterSimilarity
 from tabulark.ml.imputation import NeighborImputer
 from tabulark.ml.preprocess import ColumnBlock, Cube, Fill, Logarithm, MeanImputer, OneHotEncoder, StandardScaler
-from tabulark.ml.stage import Features, fit_transform
+from tabulark.ml.stage import Features, fit_branches, fit_transform
 from tabulark.plans.health.panel import ROW_ID
 
 RIGHT_SKEWED = ("hiv_aids", "gdp", "measles", "under_five_deaths")
@@ -62,15 +62,12 @@ def _prepare(
     panel: DataFrame, blocks: Sequence[ColumnBlock], shaping: list, seed: int, fit_on: Column | None
 ) -> Features:
     thinness = THINNESS[:1]
-    stages = [
-        *blocks,
-        NeighborImputer(ROW_ID, [block.outputs for block in blocks], seed=seed),
-        *shaping,
-        MeanImputer(thinness),
-        ClusterSimilarity(thinness, seed=seed),
-        OneHotEncoder(CATEGORIES),
+    branches = [
+        [*blocks, NeighborImputer(ROW_ID, [block.outputs for block in blocks], seed=seed), *shaping],
+        [MeanImputer(thinness), ClusterSimilarity(thinness, seed=seed)],
+        [OneHotEncoder(CATEGORIES)],
     ]
-    model, rows = fit_transform(stages, panel, fit_on)
+    model, rows = fit_branches(branches, panel, fit_on)
     *_, similarity, encoder = model.stages
     measures = [name for block in blocks for name in block.outputs]
     return Features(model, rows, [*measures, *similarity.outputs], encoder.labels)

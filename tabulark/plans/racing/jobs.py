@@ -1,7 +1,8 @@
 """Racing jobs over the tables in ``data_dir``.
 
 A job with a ``path`` keeps a table there from run to run; without one it starts a new table in the shared folder.
-A job with an ``output`` leaves its models, tables and reports in a new folder below it.
+A job with an ``output`` leaves its models, tables and reports in a new folder below it. A job with a
+``features_path`` can start from the table that ``feature_table`` stored there instead of building it again.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tabulark.plans.racing.tables import (
     star_inventory,
 )
 from tabulark.sources.http import Fetcher
-from tabulark.sources.merge_table import publish
+from tabulark.sources.merge_table import MergeTable, publish
 from tabulark.sources.tables import read_table
 from tabulark.workspace import Run, checkpoint, fresh_folder
 
@@ -202,10 +203,12 @@ def segment_elbow(spark: SparkSession, data_dir: str, max_segments: int = 12, se
     return modelling.segment_elbow(driver_profiles(spark, data_dir), max_segments, seed)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, data_dir: str, features_path: str | None = None, output: str | None = None
+) -> DataFrame:
     """Store the model-ready matrix and its fitted encoding; return it with each category as a slot number."""
     run = Run(spark, "feature_matrix", output)
-    matrix = modelling.feature_matrix(_split_features(spark, data_dir))
+    matrix = modelling.feature_matrix(_split_features(spark, data_dir, features_path))
     matrix.model.save(run.path("encoding"))
     slots = [f"{name}_slot" for name in CATEGORIES]
     stored = run.write("matrix", matrix.rows.select(*ENTRY, "split", *matrix.names, *slots))
@@ -213,23 +216,31 @@ def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def winner_forecast(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    features_path: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Train and save a random forest on earlier events, and predict every race's winner from its qualifying."""
-    run, features = Run(spark, "winner_forecast", output), _split_features(spark, data_dir)
+    run, features = Run(spark, "winner_forecast", output), _split_features(spark, data_dir, features_path)
     model = modelling.train_forecaster(features, seed)
     model.save(run.path("model"))
     return run.write("predictions", modelling.forecast(model, features, keep=["split", "target"]))
 
 
 def next_day_forecast(
-    spark: SparkSession, data_dir: str, as_of: date | str = "2025-11-30", model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | str = "2025-11-30",
+    model_path: str | None = None,
+    features_path: str | None = None,
 ) -> DataFrame:
     """Rank the drivers of the races due on ``as_of``, the day after their qualifying, with a saved model.
 
     Without ``model_path``, a model is first trained and saved as ``winner_forecast`` does.
     """
-    features = _split_features(spark, data_dir)
+    features = _split_features(spark, data_dir, features_path)
     if model_path is None:
         model_path = Run(spark, "next_day_forecast").path("model")
         modelling.train_forecaster(features, DEFAULT_SEED).save(model_path)
@@ -240,6 +251,8 @@ def next_day_forecast(
     return ranked.select(*ENTRY, *race, "proba", "place", "is_winner")
 
 
-def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_features(spark: SparkSession, data_dir: str, features_path: str | None) -> DataFrame:
+    if features_path:
+        return modelling.split_by_date(MergeTable(spark, features_path).read())
     features = build_features(RacingTables.from_parquet(spark, data_dir), titles_lookup(spark))
     return modelling.split_by_date(checkpoint(features))

@@ -25,11 +25,16 @@ class MergeTable:
     letters, digits and hyphens. Rows that a merge must see together have to agree in it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, partition: Column | None = None
+    ) -> None:
+        """A table that exists can be opened for reading by its path alone."""
+        self.spark, self.path = spark, path
         self._partition = (F.lit("all") if partition is None else partition).cast("string").alias("part")
+        if schema is None and not self.exists():
+            raise FileNotFoundError(f"There is no table at {path}")
+        schema = schema or self._last_commit()["schema"]
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them after later writes."""
@@ -37,8 +42,8 @@ class MergeTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``rows`` fall in."""
-        touched = self._partitions_of(rows)
-        return self._scan(folder for part, folder in self._last_commit()["folders"].items() if part in touched)
+        commit = self._last_commit()
+        return self._scan(map(commit["folders"].get, self._partitions_of(rows, commit) & commit["folders"].keys()))
 
     def exists(self) -> bool:
         return self._last_commit()["version"] > 0
@@ -62,7 +67,7 @@ class MergeTable:
         if batch_id in commit["batches"]:
             return
         batch = checkpoint(batch)
-        touched = self._partitions_of(batch)
+        touched = self._partitions_of(batch, commit)
         if touched or batch_id is not None:
             held = self._scan(folder for part, folder in commit["folders"].items() if part in touched)
             self._write(combine(held, batch), commit, touched, batch_id)
@@ -72,8 +77,10 @@ class MergeTable:
         current = tuple(self._last_commit()["folders"].values())
         return [path for path in files.glob(self.spark, f"{self.path}/data/*/part=*") if not path.endswith(current)]
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {row.part for row in rows.select(self._partition).distinct().collect()}
+    def _partitions_of(self, rows: DataFrame, commit: dict) -> set[str]:
+        """If the table was partitioned differently, say into fewer buckets, any partition may hold related rows."""
+        touched = {row.part for row in rows.select(self._partition).distinct().collect()}
+        return touched if commit.get("partition") == str(self._partition) else touched | commit["folders"].keys()
 
     def _last_commit(self) -> dict:
         commits = files.glob(self.spark, f"{self.path}/commits/*.json")
@@ -95,6 +102,8 @@ class MergeTable:
         kept = {part: path for part, path in previous["folders"].items() if part not in replaced}
         commit = {
             "version": version,
+            "schema": self.schema.toDDL(),
+            "partition": str(self._partition),
             "folders": kept | {part: f"{folder}/part={part}" for part in written},
             "batches": previous["batches"] + ([] if batch_id is None else [batch_id]),
         }

@@ -41,6 +41,7 @@ def test_station_names(table, name, accepted, city, street):
         ("2024-03-02T00:30+01", date(2024, 3, 1)),
         ("1969-12-31T23:59:59.5Z", date(1969, 12, 31)),
         ("2024-02-30T10:00:00Z", None),
+        ("2024-03-02", date(2024, 3, 2)),
         ("2024", None),
         (None, None),
     ],

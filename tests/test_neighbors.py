@@ -1,7 +1,6 @@
 """The neighbour join and what is built on it, against brute force."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -106,6 +106,15 @@ def test_a_merge_that_stops_before_its_commit_leaves_no_trace(spark, table, tmp_
     assert rows(totals.read()) == [(1, 6)]
 
 
+def test_a_table_can_be_repartitioned_and_opened_by_its_path(spark, table, tmp_path):
+    schema = "key int, total long"
+    with pytest.raises(FileNotFoundError):
+        MergeTable(spark, str(tmp_path))
+    MergeTable(spark, str(tmp_path), schema, F.col("key") % 2).replace(table(schema, [3, 5], [4, 5]))
+    MergeTable(spark, str(tmp_path), schema, F.col("key") % 4).merge(table(schema, [3, 1]), add_up)
+    assert rows(MergeTable(spark, str(tmp_path)).read()) == [(3, 6), (4, 5)]
+
+
 def test_publishing_replaces_the_rows_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "bystander.txt").write_text("kept")
     for size in (3, 0, 2):
