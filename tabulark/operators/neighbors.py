@@ -62,7 +62,7 @@ def nearest_donors(
     k: int,
     slack: float = 0.0,
     seed: int = DEFAULT_SEED,
-    tile_rows: int = MAX_TILE_ROWS,
+    max_tile_rows: int = MAX_TILE_ROWS,
 ) -> Neighbors:
     """Find the ``k`` nearest donors of each asking row; ties go to the lower id.
 
@@ -80,7 +80,7 @@ def nearest_donors(
     eligible = top_rows(donors, ["point"], ["id"], k).drop("place")
     distinct = asking.groupBy("need", "point").agg(F.min("id").alias("query_id"), F.count("*").alias("copies"))
     queries, donors = concurrently(spark, [partial(checkpoint, distinct), partial(checkpoint, eligible)])
-    cells = _Cells(queries, donors, width, k, seed, tile_rows)
+    cells = _Cells(queries, donors, width, k, seed, max_tile_rows)
 
     def best(candidates: DataFrame) -> DataFrame:
         return top_rows(candidates, QUERY, ["distance", "donor_id"], k)
@@ -130,14 +130,17 @@ class _Cells:
     coordinates that no earlier tree serves gets its own. Trees, cells and sample are bounded by constants.
     """
 
-    def __init__(self, queries: DataFrame, donors: DataFrame, width: int, k: int, seed: int, tile_rows: int) -> None:
+    def __init__(
+        self, queries: DataFrame, donors: DataFrame, width: int, k: int, seed: int, max_tile_rows: int
+    ) -> None:
         spark = queries.sparkSession
-        self.width, self.k, self.tile_rows = width, k, tile_rows
+        self.width, self.k = width, k
         patterns = queries.groupBy(F.transform("point", lambda value: value.isNotNull()).alias("has")).count()
         common, self.query_count, donor_count = concurrently(
             spark, [patterns.orderBy(F.desc("count"), "has").limit(_MAX_TREES).collect, queries.count, donors.count]
         )
         cell_rows = max(_MIN_CELL_ROWS, 8 * math.isqrt(donor_count), donor_count // _MAX_CELLS)
+        self.tile_rows = min(32 * cell_rows, max_tile_rows)
         task_rows = min(4 * cell_rows, MAX_TILE_ROWS)
         self.tasks = max(spark.sparkContext.defaultParallelism, (self.query_count + donor_count) // task_rows)
 
@@ -155,6 +158,8 @@ class _Cells:
         self.trees = spark.sparkContext.broadcast(trees)
 
     def _record_contents(self, trees: list[CellTree]) -> int:
+        """Tell the trees the bounds and counts of their cells, and return the size of the largest."""
+
         def per_coordinate(aggregate: str) -> str:
             return ", ".join(f"{aggregate}(point[{index}])" for index in range(self.width))
 
@@ -232,4 +237,4 @@ def _grow_trees(sample: np.ndarray, patterns: Sequence[np.ndarray]) -> list[Cell
 
 def _unresolved(has: np.ndarray, trees: Sequence[CellTree]) -> np.ndarray:
     """The squared extent of each tree's typical cell along the coordinates that a query has."""
-    return has @ np.square([tree.cell_spread for tree in trees]).T
+    return (has[..., None, :] * np.square([tree.cell_spread for tree in trees])).sum(axis=-1)

@@ -1,6 +1,7 @@
 """Air-quality jobs over the tables in ``data_dir``.
 
 A job with a ``path`` keeps a table there from run to run; without one it starts a new table in the shared folder.
+A job with a ``history_path`` can read the loads that ``load_history`` stored there instead of the raw readings.
 ``start`` and ``end`` bound the reading dates, both included. ``scope`` ('country', 'region' or 'city') and
 ``name`` narrow a chart that otherwise covers every scope.
 """
@@ -85,9 +86,11 @@ def readings_upsert(spark: SparkSession, data_dir: str, path: str | None = None)
     return current.read()
 
 
-def enriched_readings(spark: SparkSession, data_dir: str, mode: str = "all") -> DataFrame:
+def enriched_readings(
+    spark: SparkSession, data_dir: str, mode: str = "all", history_path: str | None = None
+) -> DataFrame:
     """Valid readings with city, street and region: of all loads or the newest, and all or each sensor's latest."""
-    return enrich(_history(spark, data_dir), _lookup(spark, data_dir), mode)
+    return enrich(_history(spark, data_dir, history_path), _lookup(spark, data_dir), mode)
 
 
 def enriched_newest_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -95,29 +98,37 @@ def enriched_newest_load(spark: SparkSession, data_dir: str, path: str | None =
     return enrich(_fill_warehouse(spark, data_dir, path).newest_load(), _lookup(spark, data_dir))
 
 
-def latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_per_sensor(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """Each sensor's newest enriched reading, over all loads and within the newest load."""
-    history, lookup = _history(spark, data_dir), _lookup(spark, data_dir)
+    history, lookup = _history(spark, data_dir, history_path), _lookup(spark, data_dir)
     modes = ("all_latest_datetime", "view_latest_datetime")
     return stack(enrich(history, lookup, mode).select(F.lit(mode).alias("mode"), "*") for mode in modes)
 
 
 def region_scores(
-    spark: SparkSession, data_dir: str, mode: str = "Mean", start: Day = None, end: Day = None
+    spark: SparkSession,
+    data_dir: str,
+    mode: str = "Mean",
+    start: Day = None,
+    end: Day = None,
+    history_path: str | None = None,
 ) -> DataFrame:
     """Compare regions by their mean (or, with mode 'Median', median) pollution in the newest load."""
-    readings = _snapshot(spark, data_dir, start, end)
-    return scores.pollution_scores(readings if mode == "Mean" else checkpoint(readings), ["region"], mode)
+    readings = _snapshot(spark, data_dir, history_path, start, end, read_twice=mode == "Median")
+    return scores.pollution_scores(readings, ["region"], mode)
 
 
-def region_median_scores(spark: SparkSession, data_dir: str, start: Day = None, end: Day = None) -> DataFrame:
+def region_median_scores(
+    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, history_path: str | None = None
+) -> DataFrame:
     """Compare regions by the exact medians of their non-zero readings in the newest load."""
-    return region_scores(spark, data_dir, "Median", start, end)
+    return region_scores(spark, data_dir, "Median", start, end, history_path)
 
 
 def region_measured_scores(spark: SparkSession, data_dir: str, start: Day = None, end: Day = None) -> DataFrame:
     """Compare regions by the mean of what was really measured, undiluted by zeros for absent pollutants."""
-    return scores.pollution_scores(_snapshot(spark, data_dir, start, end, fill=None), ["region"], "Mean")
+    readings = enrich(_newest_load(spark, data_dir, fill=None), _lookup(spark, data_dir))
+    return scores.pollution_scores(dashboard.between_dates(readings, start, end), ["region"], "Mean")
 
 
 def region_median_approx(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -130,32 +141,41 @@ def region_median_approx(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def region_map_layer(
-    spark: SparkSession, data_dir: str, mode: str = "Mean", start: Day = None, end: Day = None
+    spark: SparkSession,
+    data_dir: str,
+    mode: str = "Mean",
+    start: Day = None,
+    end: Day = None,
+    history_path: str | None = None,
 ) -> DataFrame:
     """The regions' GeoJSON shapes with their pollution scores, ready to be drawn as a shaded map."""
     shapes = scores.region_shapes(read_table(spark, data_dir, "web_payloads"))
-    return shapes.join(region_scores(spark, data_dir, mode, start, end), "region").select(
+    return shapes.join(region_scores(spark, data_dir, mode, start, end, history_path), "region").select(
         "feature_index", "region", "geometry_type", "geometry", *POLLUTANTS, "score"
     )
 
 
-def site_scores(spark: SparkSession, data_dir: str, start: Day = None, end: Day = None) -> DataFrame:
+def site_scores(
+    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, history_path: str | None = None
+) -> DataFrame:
     """Mean and median pollution of every measuring site, for a point map."""
-    readings = checkpoint(_snapshot(spark, data_dir, start, end))
+    readings = _snapshot(spark, data_dir, history_path, start, end, read_twice=True)
     return stack(
         scores.pollution_scores(readings, scores.SITE, mode).select(F.lit(mode).alias("mode"), "*")
         for mode in scores.SCORE_MODES
     )
 
 
-def city_standard_scores(spark: SparkSession, data_dir: str, start: Day = None, end: Day = None) -> DataFrame:
+def city_standard_scores(
+    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, history_path: str | None = None
+) -> DataFrame:
     """Score each city against its own region, with the pollutants on a common standard scale."""
-    return scores.city_standard_scores(checkpoint(_snapshot(spark, data_dir, start, end)))
+    return scores.city_standard_scores(_snapshot(spark, data_dir, history_path, start, end, read_twice=True))
 
 
-def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_domains(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """The regions, cities and date bounds that the dashboard's filters can offer."""
-    return dashboard.filter_domains(dashboard.in_scopes(_snapshot(spark, data_dir)))
+    return dashboard.filter_domains(dashboard.in_scopes(_snapshot(spark, data_dir, history_path)))
 
 
 def scope_statistics(
@@ -165,9 +185,11 @@ def scope_statistics(
     end: Day = None,
     scope: str | None = None,
     name: str | None = None,
+    history_path: str | None = None,
 ) -> DataFrame:
     """Mean, deviation and maximum of each pollutant per scope."""
-    return dashboard.statistics(dashboard.in_scopes(_snapshot(spark, data_dir, start, end), scope, name))
+    readings = _snapshot(spark, data_dir, history_path, start, end)
+    return dashboard.statistics(dashboard.in_scopes(readings, scope, name))
 
 
 def histograms(
@@ -177,9 +199,11 @@ def histograms(
     end: Day = None,
     scope: str | None = None,
     name: str | None = None,
+    history_path: str | None = None,
 ) -> DataFrame:
     """Histograms of each pollutant's positive readings per scope."""
-    return dashboard.histograms(dashboard.in_scopes(checkpoint(_snapshot(spark, data_dir, start, end)), scope, name))
+    readings = _snapshot(spark, data_dir, history_path, start, end, read_twice=True)
+    return dashboard.histograms(dashboard.in_scopes(readings, scope, name))
 
 
 def daily_correlation(
@@ -189,9 +213,11 @@ def daily_correlation(
     end: Day = None,
     scope: str | None = None,
     name: str | None = None,
+    history_path: str | None = None,
 ) -> DataFrame:
     """How the pollutants' daily means move together, per scope."""
-    return dashboard.daily_correlations(dashboard.in_scopes(_snapshot(spark, data_dir, start, end), scope, name))
+    readings = _snapshot(spark, data_dir, history_path, start, end)
+    return dashboard.daily_correlations(dashboard.in_scopes(readings, scope, name))
 
 
 def normalized_trend(
@@ -202,20 +228,27 @@ def normalized_trend(
     scope: str | None = None,
     name: str | None = None,
     pollutants: Sequence[str] = POLLUTANTS,
+    history_path: str | None = None,
 ) -> DataFrame:
     """The daily trend of above-average readings on a scale that all pollutants share, per scope."""
-    scoped = dashboard.in_scopes(checkpoint(_snapshot(spark, data_dir, start, end)), scope, name)
-    return dashboard.normalized_trend(scoped, pollutants)
+    readings = _snapshot(spark, data_dir, history_path, start, end, read_twice=True)
+    return dashboard.normalized_trend(dashboard.in_scopes(readings, scope, name), pollutants)
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_regions(read_table(spark, data_dir, "air_cities"), read_table(spark, data_dir, "air_regions"))
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    if history_path:
+        return Warehouse.existing(spark, history_path).history()
     return widen(stamp_loads(read_table(spark, data_dir, "air_readings")))
 
 
+def _newest_load(spark: SparkSession, data_dir: str, fill: float | None = 0.0) -> DataFrame:
+    return widen(stamp_loads(newest_fetch(read_table(spark, data_dir, "air_readings"))), fill)
+
+
 def _each_load(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
     fetched = stamp_loads(read_table(spark, data_dir, "air_readings"))
     for load_date, day in sorted(fetched.select("load_date", F.col("fetched_on").cast("string")).distinct().collect()):
@@ -229,9 +262,15 @@ def _fill_warehouse(spark: SparkSession, data_dir: str, path: str | None) -> War
 
 
 def _snapshot(
-    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, fill: float | None = 0.0
+    spark: SparkSession,
+    data_dir: str,
+    history_path: str | None,
+    start: Day = None,
+    end: Day = None,
+    read_twice: bool = False,
 ) -> DataFrame:
-    """The enriched newest load, built from its own fetch alone."""
-    load = widen(stamp_loads(newest_fetch(read_table(spark, data_dir, "air_readings"))), fill)
+    """The enriched newest load. A stored one is cheap to scan again; one built from its fetch is worth a checkpoint."""
+    load = Warehouse.existing(spark, history_path).newest_load() if history_path else _newest_load(spark, data_dir)
     readings = enrich(load, _lookup(spark, data_dir)).select("region", *scores.SITE, "reading_date", *POLLUTANTS)
-    return dashboard.between_dates(readings, start, end)
+    readings = dashboard.between_dates(readings, start, end)
+    return checkpoint(readings) if read_twice and not history_path else readings

@@ -40,6 +40,12 @@ class Warehouse:
                 spark.catalog.recoverPartitions(self.table)
         spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view} AS {_newest_load_query(self.table)}")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Warehouse:
+        if not files.exists(spark, f"{path}/readings"):
+            raise FileNotFoundError(f"No loads are stored at {path}")
+        return cls(spark, path)
+
     def append(self, loads: DataFrame) -> int:
         """Add wide rows, each under its ``load_date``, and return their number. Earlier loads are untouched."""
         written = Observation()

@@ -1,15 +1,20 @@
-"""Football jobs over the tables in ``data_dir``."""
+"""Football jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulark.plans.football.seasons import SEASONS, fetched_season_files, matches
+from tabulark.plans.football.seasons import SEASONS, fetched_season_files, matches, stored_season_files
 from tabulark.sources.tables import read_table
 
 
 def season_matches(spark: SparkSession, data_dir: str, seasons: Sequence[str] = SEASONS) -> DataFrame:
-    """The matches of every league in the listed seasons, read from the fetched CSV files."""
+    """The matches of every league in the listed seasons, from the CSV responses stored in ``data_dir``."""
     return matches(fetched_season_files(read_table(spark, data_dir, "web_payloads"), seasons))
+
+
+def manifest_matches(spark: SparkSession, manifest: Mapping[str, str]) -> DataFrame:
+    """The matches in the CSV files that a manifest lists, as a path or glob pattern per season."""
+    return matches(stored_season_files(spark, manifest))

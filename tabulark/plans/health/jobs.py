@@ -18,7 +18,7 @@ from tabulark.ml.outliers import IsolationForest
 from tabulark.ml.stage import Features
 from tabulark.ml.tuning import Grid, SearchResult, score_table
 from tabulark.operators import inference, profiling
-from tabulark.operators.reshape import melt, pivot_means, stack
+from tabulark.operators.reshape import melt, numeric_columns, pivot_means, stack
 from tabulark.operators.splits import is_train
 from tabulark.plans.health import exploration, recipes, regressors
 from tabulark.plans.health.panel import (
@@ -53,9 +53,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.column_profile(_panel(spark, data_dir))
 
 
-def histograms(spark: SparkSession, data_dir: str, bins: int = 30, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """A histogram of every measure, to see its shape before choosing a transform."""
-    return profiling.histogram(melt(_panel(spark, data_dir), [], columns), ["column_name"], bins)
+def histograms(spark: SparkSession, data_dir: str, bins: int = 30, containing: str = "") -> DataFrame:
+    """A histogram of every measure, or of those with ``containing`` in their name, to see which need a transform."""
+    panel = _panel(spark, data_dir)
+    measures = numeric_columns(panel, without=[ROW_ID, "year"], containing=containing)
+    return profiling.histogram(melt(panel, [], measures), ["column_name"], bins)
 
 
 def density_curves(spark: SparkSession, data_dir: str, columns: Sequence[str] = TWO_PEAKED) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.dates import parse_iso_timestamp, utc_date
 from tabulark.functions.randomness import hash_bucket
 from tabulark.operators.ranking import top_rows
+from tabulark.operators.reshape import stack
 from tabulark.sources.json_documents import parse_records, record_count
 from tabulark.sources.merge_table import MergeTable
 from tabulark.workspace import checkpoint
@@ -70,39 +71,34 @@ def judge_payloads(payloads: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_fact(
-    payloads: DataFrame,
-    fact: Fact,
-    path: str,
-    request_keys: Sequence[str] | None = None,
-    buckets: int = 8,
-    commits: int = 1,
+    payloads: DataFrame, fact: Fact, path: str, request_keys: Sequence[str] | None = None, commits: int = 1
 ) -> DataFrame:
     """Bring the fact table at ``path`` up to date with these responses, and return its rows.
 
     Every row remembers the response it came from. A request's rows are replaced only by a newer good response, so
-    responses may be loaded in any order and more than once. The work is committed in ``commits`` slices of the
-    table's ``buckets``, and a run that follows an interrupted one loads only what is still missing.
+    responses may be loaded in any order and more than once. The table is partitioned by the month of the fetch, and
+    an old month is rewritten only if one of its responses is replaced. The requests are committed in ``commits``
+    slices; a run that follows an interrupted one loads only what is still missing.
     """
     payloads = payloads.where(F.col("endpoint") == fact.endpoint)
     if request_keys is not None:
         payloads = payloads.where(F.col("request_key").isin(list(request_keys)))
-    good = payloads.where(_good_record_count().isNotNull())
+    good = payloads.where(_good_record_count().isNotNull()).select("request_key", *_VERSION, "body")
     current = top_rows(good, ["request_key"], [F.desc(name) for name in _VERSION])
-    current = current.select("request_key", *_VERSION, "body")
 
-    bucket = hash_bucket(buckets, "request_key")
-    table = MergeTable(payloads.sparkSession, path, _fact_rows(current, fact).schema, bucket)
+    month = F.trunc(utc_date("fetched_at"), "month")
+    table = MergeTable(payloads.sparkSession, path, _fact_rows(current, fact).schema, month)
     held = table.read().groupBy("request_key").agg(F.max(F.struct(*_VERSION)).alias("held"))
     is_newer = F.col("held").isNull() | (F.struct(*_VERSION) > F.col("held"))
-    pending = current.join(held, "request_key", "left").where(is_newer).drop("held")
-    if commits > 1:
-        pending = checkpoint(pending)
+    incoming = checkpoint(current.join(held, "request_key", "left").where(is_newer))
+    outgoing = incoming.where(F.col("held").isNotNull()).select("request_key", "held.*")
 
     def replace_requests(rows: DataFrame, responses: DataFrame) -> DataFrame:
-        return rows.join(responses, "request_key", "left_anti").unionByName(_fact_rows(responses, fact))
+        added = _fact_rows(responses.where(F.col("body").isNotNull()), fact)
+        return rows.join(responses, "request_key", "left_anti").unionByName(added)
 
     for part in range(commits):
-        table.merge(pending.where(bucket % commits == part), replace_requests)
+        table.merge(stack([incoming, outgoing]).where(hash_bucket(commits, "request_key") == part), replace_requests)
     return table.read().where(F.col("record_number").isNotNull()).drop(*_VERSION, "record_number")
 
 

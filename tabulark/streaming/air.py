@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tabulark.functions.addresses import is_street_address
 from tabulark.functions.dates import period_number, utc_date
 from tabulark.functions.numeric import indicator
-from tabulark.functions.randomness import hash_bucket
 from tabulark.operators.ranking import top_rows
 from tabulark.plans.air.enrichment import with_region
 from tabulark.plans.air.readings import (
@@ -47,7 +46,7 @@ def maintain_loads(raw: DataFrame, path: str, days_per_partition: int = 28) -> D
     return _maintain(readings.withColumns(amounts), reduce, path, partition).select(*WIDE_COLUMNS)
 
 
-def maintain_latest_per_sensor(raw: DataFrame, path: str, buckets: int = 4) -> DataFrame:
+def maintain_latest_per_sensor(raw: DataFrame, path: str) -> DataFrame:
     """Keep each sensor's newest reading of each pollutant. Of equal times, the later fetch wins."""
     series = [*SENSOR, "parameter"]
     readings = raw.where(is_pollutant() & is_number("value"))
@@ -58,7 +57,7 @@ def maintain_latest_per_sensor(raw: DataFrame, path: str, buckets: int = 4) -> D
         value = F.col("total") / F.col("row_count")
         return newest.withColumns({"value": value, "is_valid": value >= 0})
 
-    return _maintain(_countable(readings), reduce, path, hash_bucket(buckets, *SENSOR)).drop("total", "row_count")
+    return _maintain(_countable(readings), reduce, path).drop("total", "row_count")
 
 
 def maintain_daily_region_means(raw: DataFrame, lookup: DataFrame, path: str) -> DataFrame:
@@ -76,7 +75,9 @@ def maintain_daily_region_means(raw: DataFrame, lookup: DataFrame, path: str) ->
     return stored.select(*keys, "row_count", "mean_value", "max_value")
 
 
-def _maintain(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], path: str, partition: Column) -> DataFrame:
+def _maintain(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], path: str, partition: Column | None = None
+) -> DataFrame:
     """Keep ``reduce`` of all rows so far at ``path``. ``reduce`` must accept its own output as input."""
     table = MergeTable(stream.sparkSession, path, reduce(stream).schema, partition)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import hash_bucket
+from tabulark.functions.dates import utc_date
+from tabulark.functions.numeric import indicator
 from tabulark.operators.ranking import with_gap_to_best
+from tabulark.operators.reshape import stack
 from tabulark.plans.racing.tables import ENTRY, RACE, is_session
 from tabulark.sources.merge_table import MergeTable
 from tabulark.streaming.runner import drain_batches
@@ -18,31 +20,34 @@ STANDINGS_SCHEMA = (
 )
 
 
-def maintain_season_points(arriving: DataFrame, sessions: DataFrame, path: str, buckets: int = 2) -> DataFrame:
+def maintain_season_points(arriving: DataFrame, sessions: DataFrame, path: str) -> DataFrame:
     """Keep each driver's races, wins, points and gap to the leader per season.
 
-    The distinct results are stored too, so one that is delivered again counts once however late it comes. Both
-    tables are partitioned by year and a bucket of series, and a batch recomputes only the partitions it touches.
+    The keys of the counted results are stored by month, so a result that is delivered again counts once however
+    late it comes, and a batch reads only the months and seasons that it touches.
     """
-    races = sessions.where(is_session(RACE)).select("session_key", *SEASON)
-    stream = arriving.join(races, "session_key")
-    partition = F.concat_ws("-", "year", hash_bucket(buckets, "series_id"))
-    results = MergeTable(stream.sparkSession, f"{path}/results", stream.schema, partition)
-    standings = MergeTable(stream.sparkSession, f"{path}/standings", STANDINGS_SCHEMA, partition)
-
-    def recount(_: DataFrame, batch: DataFrame) -> DataFrame:
-        drivers = results.read_partitions_of(batch).groupBy(*SEASON, "driver_number")
-        totals = drivers.agg(
-            F.count("*").alias("race_count"),
-            F.count_if(F.col("position") == 1).alias("wins"),
-            F.sum(F.coalesce("points", F.lit(0.0))).alias("points"),
-        )
-        return with_gap_to_best(totals, SEASON, "points", "gap_to_leader")
+    spark, month = sessions.sparkSession, F.trunc(utc_date("date_end"), "month").alias("month")
+    stream = arriving.join(sessions.where(is_session(RACE)).select("session_key", *SEASON, month), "session_key")
+    counted = MergeTable(spark, f"{path}/counted", "session_key long, driver_number long, month date", F.col("month"))
+    standings = MergeTable(spark, path, STANDINGS_SCHEMA, F.col("year"))
 
     def merge(batch: DataFrame, batch_id: str) -> None:
-        batch = checkpoint(batch.dropDuplicates(ENTRY))
-        results.merge(batch, lambda held, added: held.unionByName(added).dropDuplicates(ENTRY), batch_id)
-        standings.merge(batch, recount, batch_id)
+        results = checkpoint(batch.dropDuplicates(ENTRY))
+        fresh = results.join(counted.read_partitions_of(results), ENTRY, "left_anti")
+        # In this order, a stop between the two merges leaves the same results fresh when the batch is replayed.
+        standings.merge(fresh, _add_results, batch_id)
+        counted.merge(fresh, lambda held, added: stack([held, added]), batch_id)
 
     drain_batches(stream, path, merge)
     return standings.read()
+
+
+def _add_results(standings: DataFrame, results: DataFrame) -> DataFrame:
+    amounts = {
+        "race_count": F.lit(1),
+        "wins": indicator(F.col("position") == 1),
+        "points": F.coalesce("points", F.lit(0.0)),
+    }
+    drivers = stack([standings, results.withColumns(amounts)]).groupBy(*SEASON, "driver_number")
+    totals = drivers.agg(*[F.sum(name).alias(name) for name in amounts])
+    return with_gap_to_best(totals, SEASON, "points", "gap_to_leader")

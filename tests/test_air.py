@@ -155,6 +155,14 @@ def test_the_newest_load_view_follows_appends_and_outlives_the_catalog(spark, fe
     assert_same_rows(Warehouse(spark, str(tmp_path), database="reopened").history(), first.union(second))
 
 
+def test_charts_can_start_from_the_stored_history(spark, tiny_data, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.histograms(spark, tiny_data, history_path=str(tmp_path))
+    jobs.load_history(spark, tiny_data, str(tmp_path))
+    for job, statement in ((jobs.histograms, sql.HISTOGRAMS), (jobs.latest_per_sensor, sql.LATEST_PER_SENSOR)):
+        assert_matches_sql(job(spark, tiny_data, history_path=str(tmp_path)), statement, tiny_data)
+
+
 def test_a_sql_database_returns_what_it_was_given(spark, fetched):
     database = embedded_database(spark)
     assert SqlWarehouse(spark, database).newest_load().isEmpty()

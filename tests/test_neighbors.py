@@ -67,7 +67,7 @@ def test_cutting_cells_into_tiles_changes_nothing(spark):
     df, columns = from_matrix(spark, awkward_points(2, 600, 3, missing=0.2))
     donors = df.select("id", point(columns).alias("point"))
     asking = donors.withColumn("need", F.lit(1))
-    whole, tiled = (nearest_donors(asking, donors, 3, 4, tile_rows=size).nearest for size in (10_000, 70))
+    whole, tiled = (nearest_donors(asking, donors, 3, 4, max_tile_rows=size).nearest for size in (10_000, 70))
     assert rows(tiled) == rows(whole)
 
 

@@ -161,7 +161,7 @@ def lap_responses(table):
         (7, "b", 1, 200, "[]"),
         *[(10 + number, f"c{number}", 1, 200, '[{"lap_number": 5}]') for number in range(8)],
     ]
-    stamped = [(number, "laps", key, datetime(2025, 1, day), *reply) for number, key, day, *reply in responses]
+    stamped = [(number, "laps", key, datetime(2025, month, 9), *reply) for number, key, month, *reply in responses]
     return table(PAYLOAD_SCHEMA, *stamped)
 
 
@@ -201,7 +201,7 @@ def test_an_interrupted_load_resumes(lap_responses, tmp_path, monkeypatch):
     partial = payloads.load_fact(lap_responses, payloads.LAPS, str(tmp_path), request_keys=[])
     resumed = payloads.load_fact(lap_responses, payloads.LAPS, str(tmp_path), commits=2)
     assert 0 < partial.count() < resumed.count() == 10
-    assert set(partial.inputFiles()) < set(resumed.inputFiles())
+    assert len(list(tmp_path.glob("commits/*.json"))) == 2
 
 
 def test_bad_responses_go_to_quarantine_with_their_bodies(spark, small_data, tmp_path):
