@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.aggregates import pearson, sample_skew
 from tabulark.functions.numeric import cube, indicator, log_or_zero
+from tabulark.ml.clustering import ClusterSimilarity
+from tabulark.ml.imputation import NeighborImputer
 from tabulark.operators.inference import least_squares
 from tabulark.operators.profiling import describe, shares
 from tabulark.operators.ranking import exact_quantiles
 from tabulark.operators.reshape import melt
-from tabulark.plans.health.panel import MEASURES, TARGET, TWO_PEAKED
+from tabulark.plans.health.panel import MEASURES, ROW_ID, TARGET, TWO_PEAKED, WITH_GAPS
+from tabulark.plans.health.recipes import THINNESS
 from tabulark.sources.tables import literal_table
 
 STRONG_SKEW = 1
@@ -59,6 +62,15 @@ def skew_transforms(panel: DataFrame) -> DataFrame:
     )
 
 
+def with_trial_features(panel: DataFrame, seed: int) -> DataFrame:
+    """The panel with its gaps filled and, beside the measures, every feature that might be derived from them."""
+    filled = NeighborImputer(ROW_ID, [WITH_GAPS], seed=seed).fit(panel).transform(panel)
+    transforms = {"log": log_or_zero, "cube": cube}
+    skewed = sorted(skew_transforms(filled).select("transform", "column_name").collect())
+    derived = filled.withColumns({f"{kind}_{name}": transforms[kind](F.col(name)) for kind, name in skewed})
+    return ClusterSimilarity(THINNESS, seed=seed).fit(filled).transform(derived)
+
+
 def status_summary(panel: DataFrame) -> DataFrame:
     correlation = F.bround(pearson(F.col("alcohol"), F.col(TARGET)), 3)
     alcohol = panel.groupBy("status").agg(

@@ -90,6 +90,15 @@ def correlation_matrix(
     return pivot_means(pairs, ["feature_1"], "feature_2", "correlation", columns[1:])
 
 
+def trial_feature_correlations(
+    spark: SparkSession, data_dir: str, threshold: float = 0.0, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Correlate the filled train rows' measures, logarithms, cubes and cluster similarities, to choose among them."""
+    train = split_panel(_panel(spark, data_dir), seed).where(is_train())
+    candidates = exploration.with_trial_features(train, seed)
+    return inference.correlated_pairs(candidates, numeric_columns(candidates, without=[ROW_ID, "year"]), threshold)
+
+
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight lines between life expectancy and the disease, immunisation and alcohol measures."""
     return inference.trend_lines(_panel(spark, data_dir), exploration.TREND_PAIRS)

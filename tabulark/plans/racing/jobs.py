@@ -108,6 +108,11 @@ def total_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.total_wins(RacingTables.from_parquet(spark, data_dir))
 
 
+def weighted_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's race wins, weighted so that a win counts for more the later in its season it came."""
+    return summaries.weighted_race_wins(RacingTables.from_parquet(spark, data_dir))
+
+
 def qualifying_to_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each qualifying session with the results of its event's races."""
     return summaries.qualifying_to_race(RacingTables.from_parquet(spark, data_dir))

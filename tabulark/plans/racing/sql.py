@@ -41,6 +41,11 @@ TOTAL_WINS = f"""{_TABLES}
 SELECT series_id, session_name, driver_number, count(*) FILTER (position = 1) AS wins
 FROM results JOIN calendar USING (session_key) WHERE session_name IN ('Race', 'Qualifying') GROUP BY ALL"""
 
+WEIGHTED_WINS = f"""{_TABLES}
+SELECT series_id, driver_number, count(*) FILTER (position = 1) AS weighted_wins
+FROM anchors a JOIN races r USING (series_id, year) JOIN results ON results.session_key = r.session_key
+WHERE a.date_end < r.date_end GROUP BY ALL"""
+
 QUALIFYING_TO_RACE = f"""{_TABLES}
 SELECT a.session_key AS session_key_quali, r.session_key AS session_key_race, a.date_end AS date_end_quali,
        r.date_end AS date_end_race, driver_number, coalesce(position, 21) AS position

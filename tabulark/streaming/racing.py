@@ -27,18 +27,18 @@ def maintain_season_points(arriving: DataFrame, sessions: DataFrame, path: str)
     late it comes, and a batch reads only the months and seasons that it touches.
     """
     spark, month = sessions.sparkSession, F.trunc(utc_date("date_end"), "month").alias("month")
-    stream = arriving.join(sessions.where(is_session(RACE)).select("session_key", *SEASON, month), "session_key")
+    races = sessions.where(is_session(RACE)).select("session_key", *SEASON, month)
     counted = MergeTable(spark, f"{path}/counted", "session_key long, driver_number long, month date", F.col("month"))
     standings = MergeTable(spark, path, STANDINGS_SCHEMA, F.col("year"))
 
     def merge(batch: DataFrame, batch_id: str) -> None:
-        results = checkpoint(batch.dropDuplicates(ENTRY))
+        results = checkpoint(batch.dropDuplicates(ENTRY).join(races, "session_key"))
         fresh = results.join(counted.read_partitions_of(results), ENTRY, "left_anti")
         # In this order, a stop between the two merges leaves the same results fresh when the batch is replayed.
         standings.merge(fresh, _add_results, batch_id)
         counted.merge(fresh, lambda held, added: stack([held, added]), batch_id)
 
-    drain_batches(stream, path, merge)
+    drain_batches(arriving, path, merge)
     return standings.read()
 
 

@@ -34,6 +34,7 @@ from tests.helpers import (
         (jobs.session_weather, sql.SESSION_WEATHER),
         (jobs.pit_stop_summary, sql.PIT_STOP_SUMMARY),
         (jobs.total_wins, sql.TOTAL_WINS),
+        (jobs.weighted_wins, sql.WEIGHTED_WINS),
         (jobs.qualifying_to_race, sql.QUALIFYING_TO_RACE),
         (jobs.running_points, sql.RUNNING_POINTS),
         (jobs.race_form, sql.RACE_FORM),
@@ -98,6 +99,11 @@ def test_standings_and_gaps(season):
     assert at_last_qualifying(gaps) == [(1, 2, "X", 21), (2, 1, "X", -21)]
 
 
+def test_wins_count_once_or_by_how_late_they_came(season):
+    assert rows(summaries.total_wins(season), "driver_number", "wins") == [(1, 1), (2, 1), (3, 1), (4, 0)]
+    assert rows(summaries.weighted_race_wins(season).drop("series_id")) == [(1, 2), (2, 1), (3, 3), (4, 0)]
+
+
 def test_running_points_stay_null_until_a_driver_has_any(season):
     found = summaries.running_points(season).where("session_key = 31")
     expected = [(1, 58, 95), (2, 37, 95), (3, 61, 61), (4, None, None)]
@@ -154,7 +160,7 @@ def lap_responses(table):
     """Made-up responses; their ids are not in time order."""
     responses = [
         (5, "a", 1, 200, '[{"lap_number": 1}]'),
-        (4, "a", 2, 200, '[{"lap_number": 2, "lap_duration": 90, "extra": {}}, {}]'),
+        (4, "a", 2, 200, '[{"lap_number": 2, "lap_duration": 90, "extra": {}}, {"lap_number": "x"}]'),
         (3, "a", 3, 200, '[{"lap_number": 3}, {"lap_n'),
         (2, "a", 4, 503, "[]"),
         (6, "b", 1, 200, '[{"lap_number": 4}]'),
