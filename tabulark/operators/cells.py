@@ -29,6 +29,7 @@ class CellTree:
 
     def __init__(self, sample: np.ndarray, usable: np.ndarray, leaf_rows: int) -> None:
         """Split on the ``usable`` coordinates until no cell holds over ``leaf_rows`` distinct sample points."""
+        self.usable, self.width = usable, len(usable)
         nodes, spreads, waiting = [], [], deque([sample])
         while waiting:
             points = waiting.popleft()
@@ -67,19 +68,18 @@ class CellTree:
 
     def visits(
         self, queries: np.ndarray, needs: np.ndarray, k: int, radius: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query row and cell to search.
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query rows, the cells to search for them, and whether each is one of the query's *home* cells.
 
-        Without ``radius``, these are a query's home cells: the closest ones, enough to hold ``k`` donors. With it,
-        they are all other cells that may hold a donor within the radius.
+        Home cells are the closest ones, enough to hold ``k`` donors. Without ``radius`` only they are returned;
+        with it, every cell that may hold a donor within the radius.
         """
         rows = np.arange(len(queries))
         nodes, is_home = np.zeros_like(rows), np.ones(len(rows), dtype=bool)
-        found = [(rows[:0], nodes[:0])]
+        found = [(rows[:0], nodes[:0], is_home[:0])]
         while len(rows):
             inner = self.column[nodes] >= 0
-            wanted = ~inner & (is_home if radius is None else ~is_home)
-            found.append((rows[wanted], nodes[wanted]))
+            found.append((rows[~inner], nodes[~inner], is_home[~inner]))
             rows, children = rows[inner], self.first_child[nodes[inner], None] + np.arange(3)
             donors = self.counts[children, needs[rows, None]]
             bounds = np.where(donors > 0, self._least_distance(queries[rows, None], children), np.inf)
@@ -131,7 +131,8 @@ def _search(
     """Search the home leaves, shrink ``radius`` to the k-th distance found there, and search what is left within it."""
     best = NO_MATCHES
     for reach in (None, radius):
-        visitors, visited = tree.visits(queries, needs, k, reach)
+        *visits, is_home = tree.visits(queries, needs, k, reach)
+        visitors, visited = (each[is_home == (reach is None)] for each in visits)
         found = [best]
         for leaf, visits in _groups(visited):
             held = leaves[leaf]

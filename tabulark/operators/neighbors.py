@@ -1,39 +1,33 @@
 """An exact k-nearest-neighbour join that never compares all pairs.
 
-1. A k-d tree grown on a bounded sample cuts the donors into cells, and one aggregate records each cell's bounds.
+1. K-d trees grown on bounded samples cut the donors into cells, and an aggregate records each cell's bounds.
 2. Every distinct query is sent to its home cells. The k-th distance found there bounds its true k-th distance.
 3. It is then sent only to the other cells that lie within that distance, and the best k of both searches are kept.
 
 Equal queries are searched once, and an overfull cell is cut into tiles, so neither copies nor dense spots can
-overload a task. The sample affects only the cost, not the result.
+overload a task. The samples affect only the cost, not the result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import DEFAULT_SEED, hash_bucket, uniform
-from tabulark.functions.vectors import point, to_matrix
-from tabulark.operators.cells import NO_MATCHES, NO_NEED, CellTree, nearest_in_tile
-from tabulark.operators.joins import broadcast_if_small, tile
+from tabulark.functions.randomness import DEFAULT_SEED, hash_bucket
+from tabulark.functions.vectors import point
+from tabulark.operators.cell_index import CellIndex, CellLimits
+from tabulark.operators.cells import NO_NEED
+from tabulark.operators.joins import broadcast_if_small
 from tabulark.operators.ranking import top_rows
 from tabulark.session import concurrently, ship_package
 from tabulark.workspace import checkpoint
 
 QUERY = ["query_id", "need"]
-MAX_TILE_ROWS = 500_000
-_MIN_CELL_ROWS = 1_024
-_MAX_CELLS = 1 << 15
-_SAMPLE_ROWS_PER_CELL = 32
-_MAX_TREES = 16
 _COPIES_PER_SALT = 500
 
 
@@ -62,7 +56,7 @@ def nearest_donors(
     k: int,
     slack: float = 0.0,
     seed: int = DEFAULT_SEED,
-    max_tile_rows: int = MAX_TILE_ROWS,
+    limits: CellLimits = CellLimits(),
 ) -> Neighbors:
     """Find the ``k`` nearest donors of each asking row; ties go to the lower id.
 
@@ -80,15 +74,15 @@ def nearest_donors(
     eligible = top_rows(donors, ["point"], ["id"], k).drop("place")
     distinct = asking.groupBy("need", "point").agg(F.min("id").alias("query_id"), F.count("*").alias("copies"))
     queries, donors = concurrently(spark, [partial(checkpoint, distinct), partial(checkpoint, eligible)])
-    cells = _Cells(queries, donors, width, k, seed, max_tile_rows)
+    cells = CellIndex(queries, donors, width, seed, limits)
 
     def best(candidates: DataFrame) -> DataFrame:
         return top_rows(candidates, QUERY, ["distance", "donor_id"], k)
 
-    at_home = checkpoint(best(cells.search(queries.withColumn("radius", F.lit(math.inf)), reach=None)))
+    at_home = checkpoint(best(cells.search(queries.withColumn("radius", F.lit(math.inf)), k, reach=None)))
     farthest = at_home.where(F.col("place") == k).select(*QUERY, F.col("distance").alias("radius"))
     bounded = queries.join(farthest, QUERY, "left").na.fill(math.inf, ["radius"])
-    elsewhere = cells.search(bounded, reach=(1 + slack) ** -2)
+    elsewhere = cells.search(bounded, k, reach=(1 + slack) ** -2)
 
     repeated = broadcast_if_small(queries.where(F.col("copies") > 1))
     members = asking.join(repeated, ["need", "point"], "left").select(
@@ -121,120 +115,3 @@ def nearest_neighbors(
 
 def _salt_count() -> Column:
     return F.coalesce(F.ceil(F.col("copies") / _COPIES_PER_SALT), F.lit(1)).cast("int")
-
-
-class _Cells:
-    """Donors placed in the cells of one or more trees.
-
-    A tree is useless to a query that lacks the coordinates it splits on, so each common pattern of missing
-    coordinates that no earlier tree serves gets its own. Trees, cells and sample are bounded by constants.
-    """
-
-    def __init__(
-        self, queries: DataFrame, donors: DataFrame, width: int, k: int, seed: int, max_tile_rows: int
-    ) -> None:
-        spark = queries.sparkSession
-        self.width, self.k = width, k
-        patterns = queries.groupBy(F.transform("point", lambda value: value.isNotNull()).alias("has")).count()
-        common, self.query_count, donor_count = concurrently(
-            spark, [patterns.orderBy(F.desc("count"), "has").limit(_MAX_TREES).collect, queries.count, donors.count]
-        )
-        cell_rows = max(_MIN_CELL_ROWS, 8 * math.isqrt(donor_count), donor_count // _MAX_CELLS)
-        self.tile_rows = min(32 * cell_rows, max_tile_rows)
-        task_rows = min(4 * cell_rows, MAX_TILE_ROWS)
-        self.tasks = max(spark.sparkContext.defaultParallelism, (self.query_count + donor_count) // task_rows)
-
-        sample = donors.where(uniform("cells", seed, "id") < _SAMPLE_ROWS_PER_CELL / cell_rows).toArrow().sort_by("id")
-        usable = [np.array(row.has) for place, row in enumerate(common) if place == 0 or row["count"] > cell_rows]
-        trees = _grow_trees(to_matrix(sample["point"], width), usable or [np.ones(width, dtype=bool)])
-
-        @F.arrow_udf("array<long>")
-        def locate(points: pa.Array) -> pa.Array:
-            cells = np.column_stack([tree.locate(to_matrix(points, width)) for tree in trees])
-            return pa.FixedSizeListArray.from_arrays(cells.ravel(), len(trees)).cast(pa.list_(pa.int64()))
-
-        self.donors = checkpoint(donors.select("id", "point", F.posexplode(locate("point")).alias("tree", "cell")))
-        self.largest_cell = self._record_contents(trees)
-        self.trees = spark.sparkContext.broadcast(trees)
-
-    def _record_contents(self, trees: list[CellTree]) -> int:
-        """Tell the trees the bounds and counts of their cells, and return the size of the largest."""
-
-        def per_coordinate(aggregate: str) -> str:
-            return ", ".join(f"{aggregate}(point[{index}])" for index in range(self.width))
-
-        contents = self.donors.groupBy("tree", "cell").agg(
-            F.expr(f"array({per_coordinate('min')})").alias("low"),
-            F.expr(f"array({per_coordinate('max')})").alias("high"),
-            F.expr(f"array({per_coordinate('count')}, count(*))").alias("counts"),
-        )
-        contents = contents.toArrow()
-        low, high = (to_matrix(contents[name], self.width) for name in ("low", "high"))
-        cells, counts = contents["cell"].to_numpy(), to_matrix(contents["counts"], self.width + 1)
-        for number, tree in enumerate(trees):
-            own = contents["tree"].to_numpy() == number
-            tree.set_contents(cells[own], low[own], high[own], counts[own])
-        return counts.max(initial=0)
-
-    def search(self, queries: DataFrame, reach: float | None) -> DataFrame:
-        """Candidates from the home cells or, given ``reach``, from the others within that share of the radius."""
-        width, k, shared_trees = self.width, self.k, self.trees
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trees = shared_trees.value
-            for batch in batches:
-                points, needs = to_matrix(batch["point"], width), batch["need"].to_numpy()
-                choice = _unresolved(~np.isnan(points), trees).argmin(axis=1)
-                for number, tree in enumerate(trees):
-                    rows = np.flatnonzero(choice == number)
-                    radius = None if reach is None else reach * batch["radius"].to_numpy()[rows]
-                    visitors, cells = tree.visits(points[rows], needs[rows], k, radius)
-                    numbers = np.full(len(cells), number, np.int32)
-                    visits = batch.take(rows[visitors]).append_column("tree", pa.array(numbers))
-                    yield visits.append_column("cell", pa.array(cells))
-
-        def search_tile(visits: pa.Table, donors: pa.Table) -> pa.Table:
-            donors = donors.sort_by("id")
-            points, needs = to_matrix(donors["point"], width), visits["need"].to_numpy()
-            query, donor, distance = NO_MATCHES
-            if len(visits) and len(donors):
-                asked = to_matrix(visits["point"], width)
-                query, donor, distance = nearest_in_tile(asked, needs, visits["radius"].to_numpy(), points, k)
-            found = {"donor_id": donors["id"].take(donor), "distance": distance, "value": points[donor, needs[query]]}
-            return pa.table({name: visits[name].take(query) for name in QUERY} | found)
-
-        schema = "query_id long, need int, point array<double>, radius double, tree int, cell long"
-        visits = queries.select(*QUERY, "point", "radius").repartition(self.tasks, *QUERY).mapInArrow(route, schema)
-        sides, keys = [visits, self.donors], ["tree", "cell"]
-        if max(self.query_count, self.largest_cell) > self.tile_rows:
-            sides, keys = self._tiled(checkpoint(visits)), [*keys, "tile_row", "tile_column"]
-        left, right = (side.repartition(self.tasks, *keys).groupBy(*keys) for side in sides)
-        schema = "query_id long, need int, donor_id long, distance double, value double"
-        return left.cogroup(right).applyInArrow(search_tile, schema)
-
-    def _tiled(self, visits: DataFrame) -> list[DataFrame]:
-        cell = ["tree", "cell"]
-        rows, columns = (
-            side.groupBy(*cell).agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
-            for side, name in ((visits, "tile_row"), (self.donors, "tile_column"))
-        )
-        grids = broadcast_if_small(rows.join(columns, cell))
-        return [
-            tile(visits.join(grids, cell), "query_id", split="tile_row", repeat="tile_column"),
-            tile(self.donors.join(grids, cell), "id", split="tile_column", repeat="tile_row"),
-        ]
-
-
-def _grow_trees(sample: np.ndarray, patterns: Sequence[np.ndarray]) -> list[CellTree]:
-    """A tree per pattern, kept only if it at least halves the cells' extent as that pattern sees it."""
-    trees: list[CellTree] = []
-    for has in patterns:
-        candidate = CellTree(sample, has, _SAMPLE_ROWS_PER_CELL)
-        if not trees or 4 * _unresolved(has, [candidate])[0] < _unresolved(has, trees).min():
-            trees.append(candidate)
-    return trees
-
-
-def _unresolved(has: np.ndarray, trees: Sequence[CellTree]) -> np.ndarray:
-    """The squared extent of each tree's typical cell along the coordinates that a query has."""
-    return (has[..., None, :] * np.square([tree.cell_spread for tree in trees])).sum(axis=-1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,12 @@ def with_region(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     return located.join(broadcast_if_small(places), place_key("city") == F.col("_place"), "left").drop("_place")
 
 
-def enrich(stored: DataFrame, lookup: DataFrame, mode: str = "all") -> DataFrame:
+def enrich(stored: DataFrame, lookup: DataFrame, mode: str = "all", keep: Sequence[str] = ()) -> DataFrame:
     """The stored rows that have a street address and no negative value, placed in their city and region.
 
     The 'view' modes read only the newest load. The 'latest_datetime' modes keep each sensor's newest rows, and do
     so before negative values are dropped: a sensor that is failing now shows nothing, not an outdated value.
+    ``keep`` names further stored columns to pass through.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -52,4 +55,5 @@ def enrich(stored: DataFrame, lookup: DataFrame, mode: str = "all") -> DataFrame
         "lon",
         *POLLUTANTS,
         "region",
+        *keep,
     )

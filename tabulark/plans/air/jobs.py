@@ -8,7 +8,7 @@ A job with a ``history_path`` can read the loads that ``load_history`` stored th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from tabulark.operators.reshape import stack
 from tabulark.plans.air import archive, dashboard, scores
 from tabulark.plans.air.enrichment import city_regions, enrich
-from tabulark.plans.air.readings import POLLUTANTS, count_outcomes, newest_fetch, stamp_loads, widen, with_outcome
+from tabulark.plans.air.readings import (
+    POLLUTANTS,
+    count_outcomes,
+    fetch_days,
+    fetched_on,
+    newest_fetch,
+    stamp_loads,
+    widen,
+    with_outcome,
+)
 from tabulark.plans.air.warehouse import CurrentReadings, SqlWarehouse, Warehouse
 from tabulark.sources.jdbc import Database, embedded_database
 from tabulark.sources.merge_table import publish
@@ -81,8 +90,9 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: Database |
 def readings_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge the loads into a table of current readings, in which corrections replace what they correct."""
     current = CurrentReadings(spark, path or fresh_folder(spark, "current_readings"))
-    for load_date, load in _each_load(spark, data_dir):
-        current.apply(load, load_date)
+    fetched = read_table(spark, data_dir, "air_readings")
+    for load_date, day in fetch_days(fetched).items():
+        current.apply(widen(stamp_loads(fetched_on(fetched, day))), load_date)
     return current.read()
 
 
@@ -134,9 +144,9 @@ def region_measured_scores(spark: SparkSession, data_dir: str, start: Day = None
 def region_median_approx(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Approximate regional medians over the whole history, from one small stored summary per load."""
     summaries = scores.MedianSummaries(spark, path or fresh_folder(spark, "median_summaries"))
-    lookup = checkpoint(_lookup(spark, data_dir))
-    for load_date, load in _each_load(spark, data_dir):
-        summaries.add(enrich(load, lookup), load_date)
+    fetched, summarised = read_table(spark, data_dir, "air_readings"), summaries.loads()
+    pending = fetched_on(fetched, *[day for load, day in fetch_days(fetched).items() if load not in summarised])
+    summaries.add(enrich(widen(stamp_loads(pending)), _lookup(spark, data_dir), keep=["load_date"]))
     return summaries.medians()
 
 
@@ -249,12 +259,6 @@ def _newest_load(spark: SparkSession, data_dir: str, fill: float | None = 0.0) -
     return widen(stamp_loads(newest_fetch(read_table(spark, data_dir, "air_readings"))), fill)
 
 
-def _each_load(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, DataFrame]]:
-    fetched = stamp_loads(read_table(spark, data_dir, "air_readings"))
-    for load_date, day in sorted(fetched.select("load_date", F.col("fetched_on").cast("string")).distinct().collect()):
-        yield load_date, widen(fetched.where(F.col("fetched_on") == F.lit(day).cast("date")))
-
-
 def _fill_warehouse(spark: SparkSession, data_dir: str, path: str | None) -> Warehouse:
     warehouse = Warehouse(spark, path or fresh_folder(spark, "air_warehouse"))
     warehouse.append(_history(spark, data_dir))

@@ -59,10 +59,21 @@ def widen(stamped: DataFrame, fill: float | None = 0.0) -> DataFrame:
     return wide.select(*WIDE_COLUMNS)
 
 
+def fetch_days(fetched: DataFrame) -> dict[int, str]:
+    """Each load's ``load_date`` with the day of its fetch, oldest first."""
+    days = fetched.select("fetched_on").distinct()
+    return dict(sorted(days.select(date_number("fetched_on"), F.col("fetched_on").cast("string")).collect()))
+
+
+def fetched_on(fetched: DataFrame, *days: str | None) -> DataFrame:
+    """The readings fetched on these days. The days are literals, so the scan can skip the files of other fetches."""
+    return fetched.where(F.col("fetched_on").isin([F.lit(day).cast("date") for day in days]))
+
+
 def newest_fetch(fetched: DataFrame) -> DataFrame:
-    """The readings of the last fetch that has anything to load. Its date is a literal, so the scan can skip files."""
+    """The readings of the last fetch that has anything to load."""
     newest = fetched.where(is_pollutant() & is_complete()).agg(F.max("fetched_on").cast("string")).first()[0]
-    return fetched.where(F.col("fetched_on") == F.lit(newest).cast("date"))
+    return fetched_on(fetched, newest)
 
 
 def with_outcome(raw: DataFrame) -> DataFrame:

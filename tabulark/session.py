@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Boosting runs thousands of short tasks, and loopback TCP stalls many of them for 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",

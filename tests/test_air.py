@@ -12,6 +12,7 @@ from tabulark.plans.air.enrichment import enrich
 from tabulark.plans.air.readings import FETCHED_SCHEMA, POLLUTANTS, newest_fetch, stamp_loads, widen
 from tabulark.plans.air.warehouse import CurrentReadings, SqlWarehouse, Warehouse
 from tabulark.sources.jdbc import Database, embedded_database
+from tabulark.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.helpers import report, rows, run_folder
 
@@ -213,6 +214,16 @@ def test_sketched_medians_are_within_one_percent_in_rank(spark, small_data):
         assert low <= median <= high
 
 
+def test_a_later_load_is_summarised_without_the_earlier_readings(spark, tiny_data, tmp_path):
+    readings = read_table(spark, tiny_data, "air_readings")
+    for name, fetches in (("early", "fetched_on < '2025-01-10'"), ("late", "fetched_on >= '2025-01-01'")):
+        readings.where(fetches).write.parquet(f"{tmp_path}/{name}/air_readings.parquet")
+        for lookup in ("air_cities", "air_regions"):
+            read_table(spark, tiny_data, lookup).write.parquet(f"{tmp_path}/{name}/{lookup}.parquet")
+        combined = jobs.region_median_approx(spark, f"{tmp_path}/{name}", f"{tmp_path}/summaries")
+    assert_same_rows(combined, jobs.region_median_approx(spark, tiny_data))
+
+
 def test_the_map_layer_joins_shapes_to_scores(spark, small_data):
     bodies = "SELECT body FROM web_payloads WHERE endpoint = 'region_shapes' AND http_status = 200 ORDER BY fetched_at"
     shapes = json.loads(run_sql(bodies, small_data)["body"][-1].as_py())["features"]

@@ -1,6 +1,7 @@
 """The neighbour join and what is built on it, against brute force."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tabulark.functions.vectors import point
 from tabulark.ml.imputation import NeighborImputer, NeighborImputerModel
 from tabulark.ml.outliers import local_outlier_factors
 from tabulark.ml.oversampling import smote
+from tabulark.operators.cell_index import CellLimits
 from tabulark.operators.cells import NO_NEED, CellTree, nearest_in_tile
 from tabulark.operators.neighbors import nearest_donors, nearest_neighbors
 from tests.helpers import brute_force_impute, brute_force_neighbors, from_matrix, rows, to_pandas
@@ -50,8 +52,8 @@ def test_a_query_visits_few_of_many_cells():
     held = [points[homes == cell] for cell in np.unique(homes)]
     low, high = (np.array([extreme(each, axis=0) for each in held]) for extreme in (np.min, np.max))
     tree.set_contents(np.unique(homes), low, high, np.array([[len(each)] * 4 for each in held]))
-    visitors, _ = tree.visits(points[:500], np.full(500, NO_NEED), 10, radius=np.full(500, 0.04**2 / 3))
-    assert len(held) > 400 and len(visitors) / 500 < 4
+    _, _, is_home = tree.visits(points[:500], np.full(500, NO_NEED), 10, radius=np.full(500, 0.04**2 / 3))
+    assert len(held) > 400 and (~is_home).sum() / 500 < 4
 
 
 def test_neighbors_are_exact_across_cells(spark):
@@ -63,12 +65,17 @@ def test_neighbors_are_exact_across_cells(spark):
     np.testing.assert_allclose(found.distance, distances.ravel())
 
 
-def test_cutting_cells_into_tiles_changes_nothing(spark):
-    df, columns = from_matrix(spark, awkward_points(2, 600, 3, missing=0.2))
+@pytest.mark.parametrize(
+    "limits",
+    [CellLimits(tile_rows=200), CellLimits(max_rows=60, cells_per_tree=6), CellLimits(60, 60, 3, tile_rows=300)],
+    ids=["tiles", "two levels", "three levels and tiles"],
+)
+def test_the_layout_for_huge_tables_gives_the_same_neighbors(spark, limits):
+    df, columns = from_matrix(spark, awkward_points(2, 2000, 3, missing=0.1))
     donors = df.select("id", point(columns).alias("point"))
     asking = donors.withColumn("need", F.lit(1))
-    whole, tiled = (nearest_donors(asking, donors, 3, 4, max_tile_rows=size).nearest for size in (10_000, 70))
-    assert rows(tiled) == rows(whole)
+    plain = nearest_donors(asking, donors, 3, 4).nearest
+    assert rows(nearest_donors(asking, donors, 3, 4, limits=limits).nearest) == rows(plain)
 
 
 def test_slack_bounds_the_error_of_approximate_neighbors(spark):
