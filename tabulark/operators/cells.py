@@ -161,7 +161,9 @@ def _scan(queries: np.ndarray, needs: np.ndarray, radius: np.ndarray, donors: np
     if len(donors) > k and np.count_nonzero(estimate <= limit[:, None]) > 2 * k * len(queries):
         limit = np.fmin(limit, np.partition(estimate, k - 1, axis=1)[:, k - 1] + error)
     query, donor = np.divmod(np.flatnonzero(estimate <= (limit + error)[:, None]), len(donors))
-    distance = np.nanmean(np.square(queries[query] - donors[donor]), axis=1)
+    squares = np.square(queries[query] - donors[donor]).T
+    # Summed coordinate by coordinate, near-ties round as they do in the formula written out.
+    distance = sum(np.fmax(squares, 0)) / (~np.isnan(squares)).sum(axis=0)
     within = distance <= radius[query]
     return query[within], donor[within], distance[within]
 
