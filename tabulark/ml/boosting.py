@@ -33,6 +33,8 @@ _LEAST_IMPROVEMENT = 1e-4
 
 
 class _Booster(Learner):
+    max_together = 20
+
     @staticmethod
     def fit_together(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
         bins = quantile_bins(df, trials[0].learner, sorted({trial.held_out for trial in trials}))

@@ -6,6 +6,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, fields
 from functools import partial
+from itertools import batched, chain
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -77,6 +78,8 @@ class Learner(Fittable):
 
     # Whether further trials ride along in the same passes over the data, at little extra cost.
     shares_passes: ClassVar[bool] = True
+    # How many may do so, which bounds the state that a task keeps and the sums that a pass returns.
+    max_together: ClassVar[int] = 500
 
     @staticmethod
     @abstractmethod
@@ -102,16 +105,15 @@ class Trial(NamedTuple):
 
 
 def fit_trials(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
-    """Train all trials, those of one family together and the families side by side."""
+    """Train all trials: those of one family in groups that share their passes, and the groups side by side."""
     ship_package(df.sparkSession)
     families: dict[tuple, list[Trial]] = {}
     for trial in trials:
         learner = trial.learner
         families.setdefault((learner.fit_together, learner.label, learner.row_id, *learner.features), []).append(trial)
-    fits = [partial(family[0].learner.fit_together, df, family) for family in families.values()]
-    models = {}
-    for family, fitted in zip(families.values(), concurrently(df.sparkSession, fits)):
-        models.update(zip(family, fitted))
+    groups = [group for family in families.values() for group in batched(family, family[0].learner.max_together)]
+    fitted = concurrently(df.sparkSession, [partial(group[0].learner.fit_together, df, group) for group in groups])
+    models = dict(zip(chain(*groups), chain(*fitted)))
     return [models[trial] for trial in trials]
 
 

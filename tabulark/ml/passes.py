@@ -1,7 +1,7 @@
 """Iterative training as repeated sums over cached partitions, shared by many models.
 
 Boosting needs a pass over the data for every level of every tree, and tuning multiplies that by folds and settings.
-Here all models advance in lockstep, so a whole search costs as many Spark jobs as its longest fit. Rows stay on the
+Here a group of models advances in lockstep and costs as many Spark jobs as its longest fit. Rows stay on the
 executors; only sums of a size fixed by the model, such as histograms, come back.
 
 This is the one module that uses the RDD API. Planning a DataFrame query takes longer than such a pass does, and a
@@ -37,7 +37,6 @@ RowFunction = Callable[[Any, Any], Any]
 Trainer = Generator[Sequence[RowFunction], Sequence[Any], Predictor]
 
 _MERGE_FAN_IN = 32
-_TRIALS_PER_FULL_TASK = 16
 _MAX_PENDING_UPDATES = 12
 _MAX_PENDING_ROW_UPDATES = 400_000
 _GENERATIONS_PER_CHECKPOINT = 8
@@ -108,8 +107,7 @@ class _TrainingData:
         self._spark = df.sparkSession
         shared_folder(self._spark)
         learner, folds, rows = trials[0].learner, {trial.held_out for trial in trials}, df.count()
-        # Every trial keeps state per row, so a wide search needs smaller partitions.
-        laid_out = lay_out(df, learner.row_id, rows * math.ceil(len(trials) / _TRIALS_PER_FULL_TASK)).select(
+        laid_out = lay_out(df, learner.row_id, rows).select(
             point(learner.features), learner.label, "fold", uniform("training", learner.seed, learner.row_id)
         )
         blocks = laid_out.toDF(*Block._fields).mapInArrow(partial(_pack, len(learner.features)), "block binary").rdd

@@ -14,7 +14,7 @@ from tabulark.plans.air.readings import POLLUTANTS, SENSOR, WIDE_COLUMNS, WIDE_S
 from tabulark.sources import files
 from tabulark.sources.jdbc import Database
 from tabulark.sources.merge_table import MergeTable
-from tabulark.workspace import checkpoint
+from tabulark.workspace import fresh_folder
 
 _APPEND_ATTEMPTS = 3
 
@@ -75,7 +75,9 @@ class SqlWarehouse:
 
     def append(self, loads: DataFrame) -> None:
         """Add wide rows load by load, oldest first. Each load appears whole or not at all."""
-        loads = checkpoint(loads.select(*WIDE_COLUMNS))
+        folder = fresh_folder(self.spark, "outgoing_loads")
+        loads.write.partitionBy("load_date").parquet(folder)
+        loads = self.spark.read.schema(WIDE_SCHEMA).parquet(folder)
         for load_date, rows in sorted(loads.groupBy("load_date").count().collect()):
             load = loads.where(F.col("load_date") == load_date)
             if not any(self._try_append(load, rows) for _ in range(_APPEND_ATTEMPTS)):
