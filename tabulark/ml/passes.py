@@ -10,12 +10,11 @@ fit makes about a thousand of them.
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cache, partial
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -27,6 +26,7 @@ from tabulark.functions.randomness import uniform
 from tabulark.functions.vectors import point, to_matrix
 from tabulark.ml.layout import lay_out
 from tabulark.ml.learner import Predictor, Trial
+from tabulark.ml.workers import expect_short_tasks
 from tabulark.sources.files import discard_checkpoint
 from tabulark.workspace import shared_folder
 
@@ -122,7 +122,7 @@ class _TrainingData:
         if max(pending) > _MAX_PENDING_UPDATES or sum(pending) * self._task_rows > _MAX_PENDING_ROW_UPDATES:
             self._apply_updates(fits)
         work = {number: (fit.held_out, fit.updates, fit.measures) for number, fit in fits.items()}
-        answers = self._cached[-1].map(partial(_measure, work))
+        answers = self._cached[-1].mapPartitions(partial(_measure, work))
         if self._tasks > _MERGE_FAN_IN:
             sums = answers.treeReduce(_add, math.ceil(math.log(self._tasks, _MERGE_FAN_IN)))
         else:
@@ -170,19 +170,14 @@ def _advance(work: dict, partition: tuple[dict, dict]) -> tuple[dict, dict]:
     return rows, states
 
 
-@cache
-def _settle_worker() -> None:
-    """A worker collects garbage after every task, and walking the imported libraries takes longer than a pass."""
-    gc.freeze()
-
-
-def _measure(work: dict, partition: tuple[dict, dict]) -> dict[int, list]:
-    _settle_worker()
-    rows, states = _advance(work, partition)
-    return {
-        number: [measure(rows[fold], states[number]) for measure in measures]
-        for number, (fold, _, measures) in work.items()
-    }
+def _measure(work: dict, partitions: Iterator[tuple[dict, dict]]) -> Iterator[dict[int, list]]:
+    expect_short_tasks()
+    for partition in partitions:
+        rows, states = _advance(work, partition)
+        yield {
+            number: [measure(rows[fold], states[number]) for measure in measures]
+            for number, (fold, _, measures) in work.items()
+        }
 
 
 def _add(left: dict[int, list], right: dict[int, list]) -> dict[int, list]:

@@ -1,0 +1,28 @@
+"""Keeping the fixed cost of a Python task low, for training passes that do a millisecond of work each."""
+
+from __future__ import annotations
+
+import gc
+import socket
+from contextlib import suppress
+from functools import cache
+
+
+def expect_short_tasks() -> None:
+    """Call at the start of a task. It affects only speed.
+
+    A worker talks to its executor over loopback TCP, where delayed acknowledgements hold up a small message for
+    40 ms in each direction, which triples the time of a fit. Sockets and systems without these options are skipped.
+    """
+    for connection in _prepare_worker():
+        with suppress(OSError, AttributeError):
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+            connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 1)
+
+
+@cache
+def _prepare_worker() -> list[socket.socket]:
+    """Find this process's connections, and spare the garbage collection after each task the imported libraries."""
+    connections = [each for each in gc.get_objects() if type(each) is socket.socket]
+    gc.freeze()
+    return connections

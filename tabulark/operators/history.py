@@ -135,9 +135,10 @@ def _carry_forward(df: DataFrame, order: WindowSpec, lifetime: int = 1) -> DataF
 
 def _with_chunk(counts: DataFrame, owner: list[str], chunk_values: int) -> DataFrame:
     """Number runs of ``chunk_values`` rows in value order. Only owners with more rows than that are sorted."""
-    large = broadcast_if_small(counts.groupBy(*owner).count().where(F.col("count") > chunk_values).select(*owner))
+    large = checkpoint(counts.groupBy(*owner).count().where(F.col("count") > chunk_values).select(*owner))
     if large.isEmpty():
         return counts.withColumn("_chunk", F.lit(0))
+    large = broadcast_if_small(large)
     numbered = with_ordinal(counts.join(large, owner, "left_semi"), owner, ["value", "step"])
     chunked = numbered.select(*counts.columns, F.expr(f"ordinal div {chunk_values}").alias("_chunk"))
     return counts.join(large, owner, "left_anti").withColumn("_chunk", F.lit(0)).unionByName(chunked)
