@@ -61,7 +61,8 @@ class MergeTable:
     ) -> None:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``.
 
-        Other partitions are neither read nor written. A ``batch_id`` that was applied before is skipped.
+        Other partitions are neither read nor written. ``combine`` must pass on the held rows that the batch does
+        not concern. A ``batch_id`` that was applied before is skipped.
         """
         commit = self._last_commit()
         if batch_id in commit["batches"]:

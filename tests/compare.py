@@ -34,7 +34,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].equals(expected[name].cast(actual[name].type)), name
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, run_sql(sql, data_dir))
 
 

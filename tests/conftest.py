@@ -1,6 +1,10 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from tabulark.session import build_session
@@ -43,3 +47,29 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def table(spark):
     return lambda schema, *rows: literal_table(spark, rows, schema)
+
+
+class Outcome(NamedTuple):
+    rows: pa.Table
+    output: Path
+
+
+@pytest.fixture
+def outcome(job, module_outcomes) -> Outcome:
+    """What the test's ``job`` returns on the small tables, and the folder that it wrote to."""
+    return module_outcomes[job].result()
+
+
+@pytest.fixture(scope="module")
+def module_outcomes(request, spark, small_data, tmp_path_factory) -> dict[object, Future]:
+    """Jobs on small tables mostly wait, so those of a module's selected tests run side by side."""
+
+    def run(job, output: Path) -> Outcome:
+        arguments = {"output": str(output)} if "output" in inspect.signature(job).parameters else {}
+        return Outcome(job(spark, small_data, **arguments).toArrow(), output)
+
+    tests = [test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames]
+    # The longest jobs come last in a module, and start first.
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in reversed(tests))
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp("output")) for job in jobs}

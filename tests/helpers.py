@@ -17,8 +17,9 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def to_pandas(df: DataFrame, *order: str) -> pd.DataFrame:
-    return df.toArrow().to_pandas().sort_values(list(order)).reset_index(drop=True)
+def to_pandas(df: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    table = df.toArrow() if isinstance(df, DataFrame) else df
+    return table.to_pandas().sort_values(list(order)).reset_index(drop=True)
 
 
 def from_matrix(spark: SparkSession, points: np.ndarray, **others: np.ndarray) -> tuple[DataFrame, list[str]]:

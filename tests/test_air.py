@@ -42,8 +42,8 @@ from tests.helpers import report, rows, run_folder
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_job_equals_its_sql(spark, small_data, job, statement):
-    assert_matches_sql(job(spark, small_data), statement, small_data)
+def test_job_equals_its_sql(outcome, statement, small_data):
+    assert_matches_sql(outcome.rows, statement, small_data)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def fetched(table):
     """Raw readings from (sensor, hour, parameter, value, day of the fetch)."""
     midnight = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
-    def build(*readings, location=" Łąka, ul. \"Polna\" "):
+    def build(*readings, location=' Łąka, ul. "Polna" '):
         full = [
             (1, sensor, location, midnight + timedelta(hours=hour), 50.0000005, 20.0, *measured, date(2025, 1, day))
             for sensor, hour, *measured, day in readings
@@ -72,9 +72,8 @@ def loads(raw):
 
 def test_widening_averages_repeats_and_skips_unusable_values(fetched):
     raw = fetched((1, 0, "o3", 1.0, 2), (1, 0, "o3", 1.0, 2), (1, 0, "o3", -5.0, 2), (1, 0, "so2", float("nan"), 2))
-    raw = raw.union(fetched((2, 0, "PM10", 9.0, 3), (3, 0, "o3", None, 3))).union(
-        fetched((4, 0, "o3", 1.0, 3), location=None)
-    )
+    raw = raw.union(fetched((2, 0, "PM10", 9.0, 3), (3, 0, "o3", None, 3)))
+    raw = raw.union(fetched((4, 0, "o3", 1.0, 3), location=None))
     assert rows(loads(raw), "lat", *POLLUTANTS, "load_date") == [(Decimal("50.000001"), -1.0, 0.0, 0.0, 0.0, 20250102)]
     assert rows(newest_fetch(raw).select("fetched_on").distinct()) == [(date(2025, 1, 2),)]
 

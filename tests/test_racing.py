@@ -51,8 +51,8 @@ from tests.helpers import (
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_job_equals_its_sql(spark, small_data, job, statement):
-    assert_matches_sql(job(spark, small_data), statement, small_data)
+def test_job_equals_its_sql(outcome, statement, small_data):
+    assert_matches_sql(outcome.rows, statement, small_data)
 
 
 @pytest.fixture(scope="module")
