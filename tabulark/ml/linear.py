@@ -17,7 +17,8 @@ from tabulark.ml.stage import stage
 
 _MAX_SWEEPS = 20_000
 _MAX_NEWTON_PASSES = 200
-_TOLERANCE = 1e-9
+_NEWTON_TOLERANCE = 1e-9
+_NEGLIGIBLE_VARIANCE = 1e-14
 
 
 @stage
@@ -90,16 +91,21 @@ def _coordinate_descent(covariances: np.ndarray, l1: np.ndarray, l2: np.ndarray)
     """Solve a stack of problems, each given as the covariance matrix of the features and, last, the target."""
     variances = covariances.diagonal(axis1=1, axis2=2)
     weights = np.zeros_like(variances[:, :-1])
-    curvature = np.where(variances > _TOLERANCE**1.5, variances + l2[:, None], np.inf)
+    curvature = np.where(variances > _NEGLIGIBLE_VARIANCE, variances + l2[:, None], np.inf)
+
+    def is_negligible(amounts: np.ndarray) -> np.ndarray:
+        return np.square(amounts) * variances[:, :-1] <= _NEGLIGIBLE_VARIANCE * np.abs(variances[:, -1:])
+
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
         for column in range(weights.shape[1]):
             weights[:, column] = 0
             pull = covariances[:, column, -1] - np.einsum("pf,pf->p", covariances[:, column, :-1], weights)
             weights[:, column] = (pull - np.clip(pull, -l1, l1)) / curvature[:, column]
-        if (np.square(weights - before) * variances[:, :-1] <= _TOLERANCE**1.5 * np.abs(variances[:, -1:])).all():
+        if is_negligible(weights - before).all():
             break
-    return weights
+    # A column that repeats another can sit exactly on the penalty's threshold, where rounding alone would keep it.
+    return np.where(is_negligible(weights), 0.0, weights)
 
 
 @stage
@@ -138,7 +144,7 @@ class LogisticRegression(Learner):
             gradient = self.c * sums[0, 1:] + penalty @ trying
             position, lowest = trying, objective
             step = -np.linalg.solve(self.c * sums[1:, 1:] + penalty, gradient)
-            if -gradient @ step <= _TOLERANCE * objective:
+            if -gradient @ step <= _NEWTON_TOLERANCE * objective:
                 break
         solution = np.zeros((self.classes, len(self.features) + 1))
         solution[:, -1] = ABSENT_CLASS_SCORE

@@ -65,6 +65,18 @@ class Cube(Fitted):
         return df.withColumns({name: F.cbrt(name) for name in self.columns})
 
 
+@stage
+class Rounding(Fitted):
+    """Removes the noise that the order of summation leaves in the last digits, and that would move a tree's splits."""
+
+    columns: Sequence[str]
+    places: int = 6
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        scale = 10.0**self.places
+        return df.withColumns({name: F.rint(F.col(name) * scale) / scale for name in self.columns})
+
+
 @stage
 class Fill(Fitted):
     """Replaces nulls by a value per column. A column that had no values when fitted keeps its nulls."""

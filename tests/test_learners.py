@@ -177,6 +177,13 @@ def test_elastic_net_meets_its_optimality_conditions(df, alpha, ratio):
     assert (np.abs(pull[weights == 0]) <= alpha * ratio).all() and weights[3] == 0
 
 
+@pytest.mark.parametrize("cut", [1, 3, 5])
+def test_rounding_gives_no_weight_to_the_second_of_two_complementary_columns(df, cut):
+    flags = df.withColumns({"x2": (df.x2 > cut).cast("int"), "x3": (df.x2 <= cut).cast("int")})
+    *_, first, second = regressor(ElasticNet, alpha=0.01).fit(flags).weights[0]
+    assert first > 0 and second == 0
+
+
 @pytest.mark.parametrize("c", [0.001, 100.0])
 def test_logistic_regression_reaches_a_zero_gradient(df, c):
     model = classifier(LogisticRegression, c=c).fit(df)

@@ -287,3 +287,11 @@ def test_later_rows_do_not_influence_the_forecaster(spark, tiny_data):
     assert_same_rows(
         *(modelling.forecast(modelling.train_forecaster(each, 42), features, []) for each in (features, spoiled))
     )
+
+
+def test_noise_in_the_last_digits_does_not_change_the_forecaster(spark, tiny_data):
+    features = modelling.split_by_date(spark.createDataFrame(run_sql(sql.FEATURE_TABLE, tiny_data)))
+    noise = 1 + 2e-16 * F.pmod(F.hash(*ENTRY), F.lit(3))
+    noisy = features.withColumns({name: F.col(name) * noise for name in DRIVER_FEATURES}).repartition(3)
+    models = [modelling.train_forecaster(each, 42) for each in (features, noisy)]
+    assert_same_rows(*[modelling.forecast(model, features, []) for model in models])
