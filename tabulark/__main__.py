@@ -30,6 +30,11 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def describe(name: str, job: Callable[..., DataFrame]) -> str:
+    parameters = ", ".join(list(inspect.signature(job).parameters)[1:])
+    return f"{name}({parameters})\n    {inspect.getdoc(job).splitlines()[0]}"
+
+
 def parse_argument(text: str) -> tuple[str, object]:
     """``name=value``, where the value is JSON if it parses as such and text otherwise."""
     name, separator, value = text.partition("=")
@@ -49,9 +54,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     options = parser.parse_args(command_line)
     if options.job is None:
-        for name, job in jobs.items():
-            parameters = ", ".join(list(inspect.signature(job).parameters)[1:])
-            print(f"{name}({parameters})\n    {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(describe(name, job) for name, job in jobs.items()))
         return
 
     job, arguments = jobs[options.job], dict(options.arguments)

@@ -1,4 +1,8 @@
-"""The boosting that MLlib lacks: AdaBoost, and gradient boosting with many classes, penalties and patience."""
+"""The boosting that MLlib lacks: AdaBoost, and gradient boosting with many classes, penalties and patience.
+
+Each ``boost`` method is a trainer as ``passes`` defines it: every ``yield`` is one Spark pass, and ``update`` changes
+the scores or weights that the executors keep per row. The private functions of ``rows`` are what runs there.
+"""
 
 from __future__ import annotations
 
@@ -120,6 +124,7 @@ def _add_steps(steps: Sequence[Tree], rows: BinnedRows, scores: np.ndarray) -> n
 
 
 def _gradients(validate: bool, subsample: float, seed: tuple, rows: BinnedRows, scores: np.ndarray) -> np.ndarray:
+    """Gradient and Hessian by output and row; zero for rows that are set aside or not drawn in this round."""
     if len(scores) > 1:
         chances = softmax(scores, axis=0)
         pairs = np.stack([chances - _one_hot(rows.label, len(scores)), chances * (1 - chances)], axis=1)
@@ -168,7 +173,7 @@ class AdaBoostClassifier(_Booster):
             trees.append(tree)
             votes.append(self.learning_rate * (math.log((1 - error) / error) + math.log(labels - 1)))
             gain = math.exp(votes[-1])
-            update(partial(_stress_mistakes, tree, np.array([1, gain]) / (1 - error + error * gain)))
+            update(partial(_reweight_mistakes, tree, np.array([1, gain]) / (1 - error + error * gain)))
 
         # The probabilities are the softmax of the vote shares, scaled as in the paper's symmetric coding.
         ballots = np.eye(self.classes) * labels / (labels - 1) ** 2 / sum(votes)
@@ -184,7 +189,7 @@ def _class_weights(classes: int, rows: BinnedRows, weights: np.ndarray) -> np.nd
     return (_one_hot(rows.label, classes) * weights)[None]
 
 
-def _stress_mistakes(tree: Tree, factors: np.ndarray, rows: BinnedRows, weights: np.ndarray) -> np.ndarray:
+def _reweight_mistakes(tree: Tree, factors: np.ndarray, rows: BinnedRows, weights: np.ndarray) -> np.ndarray:
     return weights * factors.take(tree.values.take(leaves_of(tree.splits, rows.codes)) != rows.label)
 
 
@@ -225,11 +230,12 @@ class AdaBoostRegressor(_Booster):
             votes.append(self.learning_rate * math.log((1 - loss) / loss))
             # The common factor keeps the mean weight, and with it the size of the resample, close to the rows'.
             level = size / weight * math.exp(-votes[-1] * loss)
-            update(partial(_stress_losses, tree, power, votes[-1] / worst, level))
+            update(partial(_reweight_by_loss, tree, power, votes[-1] / worst, level))
         return TreeMedian(self.features, 0, [bins.decode(tree) for tree in trees], votes)
 
 
 def _weighted_resample(seed: tuple, rows: BinnedRows, weights: np.ndarray) -> np.ndarray:
+    """Squared-error statistics of a resample that holds each row Poisson(weight) times."""
     copies = np.random.default_rng([*seed, rows.seed]).poisson(weights)
     return np.array([[-rows.label * copies, copies]], dtype=float)
 
@@ -246,5 +252,7 @@ def _worst_loss(tree: Tree, power: int, rows: BinnedRows, _) -> Largest:
     return Largest(_losses(tree, power, rows).max(initial=0))
 
 
-def _stress_losses(tree: Tree, power: int, rate: float, level: float, rows: BinnedRows, weights: np.ndarray):
+def _reweight_by_loss(
+    tree: Tree, power: int, rate: float, level: float, rows: BinnedRows, weights: np.ndarray
+) -> np.ndarray:
     return weights * level * np.exp(rate * _losses(tree, power, rows))
