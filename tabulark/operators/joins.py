@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabulark.functions.numeric import all_of
 from tabulark.functions.randomness import hash_bucket
@@ -20,9 +21,30 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     Spark cannot foresee that an aggregate will be small, and would shuffle the other side before finding out.
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    df = checkpoint(df)
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+    size = F.sum(_bytes_in_memory(F.struct("*"), df.schema)).alias("bytes")
+    observed = Observation()
+    df = checkpoint(df.observe(observed, size))
+    return F.broadcast(df) if (observed.get["bytes"] or 0) <= max_bytes else df
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate, which costs no job. It is true for literal tables, and files count as stored."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
+    """Eight bytes for every value, besides the content of those that vary in length."""
+    if isinstance(kind, T.StructType):
+        content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda n, item: n + _bytes_in_memory(item, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        content = F.octet_length(F.to_json(value))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return F.coalesce(content.cast("long"), F.lit(0)) + 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

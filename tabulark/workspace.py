@@ -42,6 +42,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: compressed, read by column, and of a size that Spark knows.
+
+    Loops need it, because a checkpoint keeps its plan's size estimate, which every further join multiplies.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Run:
     """A new folder for what one run of a job leaves behind: tables, models and reports."""
 
