@@ -42,11 +42,11 @@ def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
-    """Lists as the rows of a matrix, short ones padded with zeros."""
+    """Lists as the rows of a matrix, cut or padded with zeros to its width."""
     values, lengths = flat_lists(lists)
-    rows = np.zeros((len(lengths), width), dtype)
-    rows[np.arange(width) < lengths[:, None]] = values
-    return rows
+    rows = np.zeros((len(lengths), lengths.max(initial=width)), dtype)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
+    return rows[:, :width]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
