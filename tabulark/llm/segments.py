@@ -20,16 +20,7 @@ def anchor_bytes(window: int) -> int:
 
 def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """For texts that lie end to end, each segment's text, start in it, number of windows and anchor."""
-    places, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for start in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        anchors = _anchors(data[start : start + _WINDOWS_AT_ONCE + window - 1], window)
-        changed = np.flatnonzero(changes(anchors))
-        places.append(start + changed)
-        values.append(anchors[changed])
-    places, values = np.concatenate(places), np.concatenate(values)
-    changed = changes(values)
-    places, values = places[changed], values[changed]
-
+    places, values = _anchor_changes(data, window)
     cuts = np.sort(np.append(places, offsets))
     starts = cuts[:-1][cuts[:-1] < len(data)]
     texts = np.searchsorted(offsets, starts, "right") - 1
@@ -42,17 +33,38 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np
     return texts, starts - offsets[texts], np.minimum(ends[runs] - starts, window), anchors
 
 
-def _anchors(data: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of every window. Hashes and minima of short stretches are combined into those of longer ones."""
-    wanted = anchor_bytes(window)
-    hashed = min(8, wanted)
+def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at which a new anchor begins, and those anchors.
+
+    Windows of one run can equal each other only if their anchor's string occurs twice. The first window that takes in
+    that string again also counts as a change, so that such an anchor never passes for unique.
+    """
+    places, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for start in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        hashes = _hashes(data[start : start + _WINDOWS_AT_ONCE + window], anchor_bytes(window))
+        anchors = _sliding_minima(hashes, window - anchor_bytes(window) + 1)
+        changed = np.flatnonzero(changes(anchors) | (anchors == hashes[-len(anchors) :]))[bool(start) :]
+        places.append(start + changed)
+        values.append(anchors[changed])
+    places, values = np.concatenate(places), np.concatenate(values)
+    first_two = changes(values) | np.roll(changes(values), 1)
+    return places[first_two], values[first_two]
+
+
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes, a power of two, made from the hashes of its halves."""
+    hashed = min(8, length)
     values = scramble(eight_bytes(data)[: len(data) - hashed + 1] << np.uint64(64 - 8 * hashed))
-    while hashed < wanted:
+    while hashed < length:
         values = values[:-hashed] * np.uint64(0x9E3779B97F4A7C15) + values[hashed:]
         values ^= values >> np.uint64(29)
         hashed *= 2
-    covered, strings = 1, window - wanted + 1
-    while covered < strings:
-        step = min(covered, strings - covered)
+    return values
+
+
+def _sliding_minima(values: np.ndarray, count: int) -> np.ndarray:
+    covered = 1
+    while covered < count:
+        step = min(covered, count - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values
