@@ -132,22 +132,20 @@ def train_dictionaries(examples: DataFrame, max_entries: int, min_lift: float) -
 def calibrate(levels: list[tuple[int, int, int]]) -> tuple[float, ...]:
     """Isotonic regression of the toxic share on the gain, from sorted (gain, examples, toxic examples).
 
-    Each gain gets one more example, of the overall share. A gain that was never seen counts as the next lower one.
+    Each gain gets one more example, of the overall share. Gains that were never seen are interpolated.
     """
     if not levels:
         return (0.0,)
-    prior = sum(toxic for _, _, toxic in levels) / sum(examples for _, examples, _ in levels)
+    gains, examples, toxic = np.array(levels).T
     pools: list[tuple[int, float, float]] = []
-    for gain, examples, toxic in levels:
-        examples, toxic = examples + 1, toxic + prior
-        while pools and pools[-1][2] / pools[-1][1] >= toxic / examples:
-            gain, more_examples, more_toxic = pools.pop()
-            examples, toxic = examples + more_examples, toxic + more_toxic
-        pools.append((gain, examples, toxic))
-    probabilities = np.full(pools[-1][0] + 1, pools[0][2] / pools[0][1])
-    for gain, examples, toxic in pools:
-        probabilities[gain:] = toxic / examples
-    return tuple(probabilities.tolist())
+    for size, hits in zip(examples + 1, toxic + toxic.sum() / examples.sum()):
+        width = 1
+        while pools and pools[-1][2] / pools[-1][1] >= hits / size:
+            more_width, more_size, more_hits = pools.pop()
+            width, size, hits = width + more_width, size + more_size, hits + more_hits
+        pools.append((width, size, hits))
+    shares = [hits / size for width, size, hits in pools for _ in range(width)]
+    return tuple(np.interp(np.arange(gains[-1] + 1), gains, shares).tolist())
 
 
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
