@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +17,16 @@ def uniform(purpose: str, seed: int, *keys: Column | str) -> Column:
 def hash_bucket(buckets: Column | int, *keys: Column | str) -> Column:
     """A number from 0 to ``buckets - 1`` that depends only on the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def redraw(draws: np.ndarray, number: int) -> np.ndarray:
+    """Further draws from [0, 1) that depend only on each row's first draw and on ``number``, by SplitMix64."""
+    state = draws.view(np.uint64) + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    return (scramble(state) >> np.uint64(11)) / 2.0**53
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a bijection on 64-bit numbers in which every bit affects every other."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
