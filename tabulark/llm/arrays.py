@@ -83,10 +83,3 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from every position as a little-endian number, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection on 64-bit numbers in which every bit affects every other."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.llm.arrays import changes, chunks, flat_lists, offsets_of, owners, ranges, scramble
+from tabulark.functions.randomness import scramble
+from tabulark.llm.arrays import changes, chunks, flat_lists, offsets_of, owners, ranges
 from tabulark.llm.components import LINK_SUMMARY, summarize_links, with_components, with_copies
 from tabulark.llm.frames import one_row_per_id, spread, with_offset
 from tabulark.llm.repeats import repeated_entries

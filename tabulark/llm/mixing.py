@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import DEFAULT_SEED
-from tabulark.llm.arrays import owners, ranges, scramble
+from tabulark.functions.randomness import DEFAULT_SEED, scramble
+from tabulark.llm.arrays import owners, ranges
 from tabulark.llm.frames import let, one_row_per_id, spread, with_offset
 from tabulark.operators.joins import broadcast_if_small, join_null_safe
 from tabulark.session import ship_package

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabulark.llm.arrays import changes, eight_bytes, owners, ranges, scramble
+from tabulark.functions.randomness import scramble
+from tabulark.llm.arrays import changes, eight_bytes, owners, ranges
 
 _WINDOWS_AT_ONCE = 1 << 14
 

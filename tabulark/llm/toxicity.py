@@ -16,8 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import DEFAULT_SEED, uniform
-from tabulark.llm.arrays import chunks, owners, scramble
+from tabulark.functions.randomness import DEFAULT_SEED, scramble, uniform
+from tabulark.llm.arrays import chunks, owners
 from tabulark.llm.frames import spread
 from tabulark.llm.words import Words
 from tabulark.operators.joins import broadcast_if_small

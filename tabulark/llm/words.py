@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tabulark.llm.arrays import eight_bytes, flat_bytes, scramble
+from tabulark.functions.randomness import scramble
+from tabulark.llm.arrays import eight_bytes, flat_bytes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
