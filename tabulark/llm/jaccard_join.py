@@ -35,6 +35,8 @@ from tabulark.workspace import checkpoint, store
 
 BLOCK_ROWS = 1024
 
+_OWNER = np.dtype([("doc_id", np.int64)])
+
 
 def jaccard_duplicates(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, block_entries: int = 1 << 19
@@ -97,15 +99,14 @@ def _sharing_enough(docs: DataFrame, rows: DataFrame, n: int, share: Fraction) -
 
     def entries(chunk):
         grams, sizes = shingle_sets(chunk["text"], n)
-        return grams, np.repeat(chunk["doc_id"].to_numpy(), sizes)
+        return grams, np.repeat(chunk["doc_id"].to_numpy(), sizes).view(_OWNER)
 
-    def count(ids):
-        return pa.table(list(np.unique(ids, return_counts=True)), ["doc_id", "shared"])
+    def count(repeated):
+        return pa.table(list(np.unique(repeated["doc_id"], return_counts=True)), ["doc_id", "shared"])
 
     distinct = docs.join(broadcast_if_small(rows.where("doc_id <> node").select("doc_id")), "doc_id", "left_anti")
     total = rows.where("doc_id = node").agg(F.sum("size")).first()[0] or 0
-    shared = repeated_entries(distinct, entries, np.dtype(np.int64), total, count, "doc_id long, shared long")
-    shared = shared.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    shared = repeated_entries(distinct, entries, _OWNER, total, count, "doc_id long, shared long")
     return rows.join(shared, "doc_id").where(_reaches("shared", "size", share)).select("doc_id", "copies")
 
 

@@ -1,7 +1,7 @@
 """Finding the entries of a corpus whose fingerprint occurs more than once, when there are hundreds to a document.
 
-Most are unique, and a Spark row for each would cost many times its content. Entries therefore travel as packed
-arrays, one row for each chunk of text and bucket of fingerprints.
+Most are unique, and a Spark row for each would cost many times its content. Entries therefore travel as packed arrays:
+first to the bucket of their fingerprint, and then, if they repeat, to the bucket of their document.
 """
 
 from __future__ import annotations
@@ -10,14 +10,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
+from tabulark.functions.randomness import scramble
 from tabulark.llm.arrays import binary_column, changes, chunks, flat_bytes, in_company
 from tabulark.llm.frames import spread, task_count
 from tabulark.session import ship_package
 
-ENTRIES_PER_BUCKET = 1 << 20
+BUCKET_BYTES = 12 << 20
 
+_KEY_TYPE = np.dtype(np.uint32)
 _KNOWN_TO_REPEAT = 0
 
 
@@ -29,38 +31,52 @@ def repeated_entries(
     report: Callable[[np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """``report`` on each bucket's repeated entries, out of about ``expected`` in all.
+    """``report`` on the repeated entries, out of about ``expected``. A call sees all those of some documents.
 
-    ``extract`` gives the 64-bit fingerprints and the entries of a chunk of ``docs``. No repeated entry is missed. Only
-    32 bits of a fingerprint are sent, so about one unique entry in 4,000 is reported too. A chunk sends two entries of
-    a fingerprint to its bucket and deals out the others marked as repeats, so that a frequent one loads no bucket.
+    ``extract`` gives the 64-bit fingerprints of a chunk of ``docs`` and its entries, records with a ``doc_id``. No
+    repeated entry is missed. Only 32 bits of a fingerprint are sent, so about one unique entry in 4,000 is reported
+    too. A chunk sends two entries of a fingerprint to its bucket and deals out the others marked as repeats, so that a
+    frequent one loads no bucket.
     """
     ship_package(docs.sparkSession)
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, expected // ENTRIES_PER_BUCKET)
+    size = expected * (entry_type.itemsize + _KEY_TYPE.itemsize)
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, size // BUCKET_BYTES)
 
-    def deal(batches):
+    def by_fingerprint(batches):
         for chunk in chunks(batches, "text"):
             prints, entries = extract(chunk)
-            keys = prints.astype(np.uint32)
-            targets = ((prints >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            keys, targets = prints.astype(_KEY_TYPE), (prints >> np.uint64(32)).view(np.int64)
             order = np.argsort(prints)
             ordered = prints[order]
             surplus = order[2:][ordered[2:] == ordered[:-2]]
-            keys[surplus], targets[surplus] = _KNOWN_TO_REPEAT, (targets[surplus] + surplus) % buckets
+            keys[surplus], targets[surplus] = _KNOWN_TO_REPEAT, targets[surplus] + surplus
+            yield _packed(targets, buckets, keys=keys, entries=entries)
 
-            order = np.argsort(targets, kind="stable")
-            firsts = np.flatnonzero(changes(targets[order]))
-            borders = np.append(firsts, len(order))
-            packed = {"keys": binary_column(keys[order], borders), "entries": binary_column(entries[order], borders)}
-            yield pa.record_batch({"bucket": targets[order[firsts]].astype(np.int64), **packed})
-
-    def find(bucket):
-        keys, entries = flat_bytes(bucket["keys"])[0].view(np.uint32), flat_bytes(bucket["entries"])[0].view(entry_type)
+    def by_document(bucket):
+        keys, entries = flat_bytes(bucket["keys"])[0].view(_KEY_TYPE), unpacked(bucket)
         order = np.argsort(keys)
         repeated = keys == _KNOWN_TO_REPEAT
         repeated[order[in_company(changes(keys[order]))]] = True
-        return report(entries[repeated])
+        entries = entries[repeated]
+        return pa.table(_packed(scramble(entries["doc_id"].astype(np.uint64)), buckets, entries=entries))
+
+    def unpacked(bucket):
+        return flat_bytes(bucket["entries"])[0].view(entry_type)
+
+    def gathered(df: DataFrame) -> GroupedData:
+        return df.repartition(task_count(docs, buckets, groups_per_task=1), "bucket").groupBy("bucket")
 
     # Where an entry goes depends on its chunk, so a task that is run again must form the same chunks.
-    dealt = spread(docs).sortWithinPartitions("doc_id").mapInArrow(deal, "bucket long, keys binary, entries binary")
-    return dealt.repartition(task_count(docs, buckets, 2), "bucket").groupBy("bucket").applyInArrow(find, schema)
+    in_order = spread(docs).sortWithinPartitions("doc_id")
+    dealt = gathered(in_order.mapInArrow(by_fingerprint, "bucket long, keys binary, entries binary"))
+    found = gathered(dealt.applyInArrow(by_document, "bucket long, entries binary"))
+    return found.applyInArrow(lambda bucket: report(unpacked(bucket)), schema)
+
+
+def _packed(targets: np.ndarray, buckets: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that the targets fall in, with its part of every array as bytes."""
+    targets = (targets % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    firsts = np.flatnonzero(changes(targets[order]))
+    parts = {name: binary_column(values.take(order), np.append(firsts, len(order))) for name, values in arrays.items()}
+    return pa.record_batch({"bucket": targets[order[firsts]].astype(np.int64), **parts})

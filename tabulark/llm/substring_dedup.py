@@ -66,8 +66,12 @@ def _candidate_segments(docs: DataFrame, window: int) -> DataFrame:
         columns = [chunk["doc_id"].to_numpy()[texts], starts, windows + window - 1, anchors.view(np.int64)]
         return anchors, np.rec.fromarrays(columns, dtype=_PLACE)
 
-    def as_table(found):
-        return pa.table({name: found[name].copy() for name in _PLACE.names})
+    def listed(found):
+        found = found[np.lexsort((found["start"], found["doc_id"]))]
+        firsts = np.flatnonzero(changes(found["doc_id"]))
+        records = pa.StructArray.from_arrays([found[name].copy() for name in _PLACE.names], _PLACE.names)
+        lists = pa.ListArray.from_arrays(np.append(firsts, len(found)), records)
+        return pa.table({"doc_id": found["doc_id"][firsts], "places": lists})
 
     def with_bytes(batches):
         for chunk in chunks(batches, "text"):
@@ -80,9 +84,8 @@ def _candidate_segments(docs: DataFrame, window: int) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 2 * total // (window - anchor_bytes(window) + 2)
     schema = "doc_id long, start int, length int, anchor long"
-    found = repeated_entries(docs, places, _PLACE, expected, as_table, schema)
-    by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("places"))
-    return spread(docs).join(by_document, "doc_id").mapInArrow(with_bytes, f"{schema}, bytes binary")
+    found = repeated_entries(docs, places, _PLACE, expected, listed, f"doc_id long, places array<struct<{schema}>>")
+    return docs.join(found, "doc_id").mapInArrow(with_bytes, f"{schema}, bytes binary")
 
 
 def _split_crowded(segments: DataFrame, window: int, max_bytes: int) -> DataFrame:
