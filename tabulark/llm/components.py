@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.llm.frames import join_summary
 from tabulark.workspace import store
 
 LINK_SUMMARY = "node long, peer long, links long"
@@ -38,14 +39,14 @@ def with_copies(df: DataFrame, id_column: str) -> DataFrame:
     classes = df.where(F.col("content").isNotNull()).groupBy("content")
     classes = classes.agg(F.min(id_column).alias("node"), F.count("*").alias("copies")).where("copies > 1")
     filled = {"node": F.coalesce("node", id_column), "copies": F.coalesce("copies", F.lit(1))}
-    return df.join(classes, "content", "left").withColumns(filled).drop("content")
+    return join_summary(df, classes, "content", "left").withColumns(filled).drop("content")
 
 
 def with_components(rows: DataFrame, summaries: DataFrame) -> DataFrame:
     """Give the rows of ``with_copies`` their ``n_links`` and ``component_id``, from all tasks' link summaries."""
     summaries = store(summaries, "links")
     links = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    rows = rows.join(links.join(connected_components(summaries), "node", "left"), "node", "left")
+    rows = join_summary(rows, links.join(connected_components(summaries), "node", "left"), "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     added = {"n_links": n_links, "component_id": F.coalesce("root", "node")}
     return rows.withColumns(added).drop("node", "copies", "links", "root")
@@ -59,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     labels = edges.select("node", F.col("peer").alias("root")).limit(0)
     while not (edges := store(_downward(edges), "edges")).isEmpty():
-        roots = _roots(edges.groupBy("node").agg(F.min("peer").alias("root")))
+        roots = _roots(store(edges.groupBy("node").agg(F.min("peer").alias("root")), "parents"))
         labels = _replace(labels, "root", roots).unionByName(roots)
         edges = _replace(_replace(edges, "node", roots), "peer", roots)
     return labels

@@ -48,6 +48,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, any share of which may have one ``key``, to an aggregate by that key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, so the aggregate is computed first.
+    """
+    return rows.join(checkpoint(summary), key, how)
+
+
 def with_offset(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
     """Add ``offset``, the sum of the non-negative ``weight`` over the earlier rows of a group of any size.
 

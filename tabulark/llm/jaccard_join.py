@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.randomness import scramble
 from tabulark.llm.arrays import changes, chunks, flat_lists, offsets_of, owners, ranges
 from tabulark.llm.components import LINK_SUMMARY, summarize_links, with_components, with_copies
-from tabulark.llm.frames import one_row_per_id, spread, with_offset
+from tabulark.llm.frames import join_summary, one_row_per_id, spread, with_offset
 from tabulark.llm.repeats import repeated_entries
 from tabulark.llm.sparse_product import overlaps
 from tabulark.llm.words import Words
@@ -125,8 +125,8 @@ def _block_pairs(sets: DataFrame, share: Fraction, block_entries: int) -> DataFr
     entries = sets.select("doc_id", "size", F.explode("grams").alias("gram"))
     columns = entries.groupBy("gram").agg(F.count("*").alias("frequency")).where("frequency > 1")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("gram")))
-    prefixes = entries.join(columns, "gram").withColumn("place", place).where(_reaches("place", "size", share))
-    prefixes = store(prefixes.drop("frequency"), "prefixes")
+    placed = join_summary(entries, columns, "gram").withColumn("place", place)
+    prefixes = store(placed.where(_reaches("place", "size", share)).drop("frequency"), "prefixes")
 
     # Rows that have the same most frequent prefix column lie side by side, and mostly meet within their own block.
     rows = prefixes.groupBy("doc_id", "size").agg(F.min_by("gram", "place").alias("lead"))
@@ -136,7 +136,8 @@ def _block_pairs(sets: DataFrame, share: Fraction, block_entries: int) -> DataFr
 
     present = prefixes.groupBy("gram", F.col("block").alias("other"))
     present = present.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    met = prefixes.join(present, "gram").where(_reaches("size", "smallest", share) & _reaches("largest", "size", share))
+    sizes_fit = _reaches("size", "smallest", share) & _reaches("largest", "size", share)
+    met = join_summary(prefixes, present, "gram").where(sizes_fit)
     pair = [F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper")]
     return met.select("doc_id", "block", *pair).distinct()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.llm.frames import digest, let, one_row_per_id, spread
+from tabulark.llm.frames import digest, join_summary, let, one_row_per_id, spread
 from tabulark.llm.suffix_array import longest_earlier_copies
 from tabulark.operators.joins import broadcast_if_small
 from tabulark.workspace import store
@@ -59,7 +59,7 @@ def _repeating_lines(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("pos").cast("long").alias("line"), digest("col").alias("symbol"), F.length("col").alias("chars")
     )
     lines = store(lines, "lines")
-    lines = lines.join(lines.groupBy("symbol").count().where("count > 1"), "symbol", "left_semi")
+    lines = join_summary(lines, lines.groupBy("symbol").count().where("count > 1"), "symbol", "left_semi")
 
     in_order = Window.partitionBy("doc_id").orderBy("line")
     string = F.col("line") - F.row_number().over(in_order)
