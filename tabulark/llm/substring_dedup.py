@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.randomness import hash_bucket
 from tabulark.llm.arrays import changes, chunks, eight_bytes, flat_bytes, owners, ranges
 from tabulark.llm.bwt import Shard, merge
-from tabulark.llm.frames import digest, let, one_row_per_id, spread, task_count
+from tabulark.llm.frames import digest, let, one_row_per_id, task_count
 from tabulark.llm.repeats import repeated_entries
 from tabulark.llm.segments import anchor_bytes, cut_segments
 from tabulark.operators.joins import broadcast_if_small
