@@ -15,6 +15,11 @@ def varies(value: Column, tolerance: float = 0.0) -> Column:
     return F.max(value) - F.min(value) > tolerance * F.abs(F.max(value))
 
 
+def bounded_mean(value: Column | str) -> Column:
+    """The mean, which rounding cannot push outside the range of the values."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
 def sample_deviation(value: Column) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 

@@ -20,9 +20,9 @@ from tabulark.functions.vectors import dot, point, squared_distance
 from tabulark.ml.layout import lay_out
 from tabulark.ml.stage import Fittable, Fitted, stage
 from tabulark.session import concurrently
-from tabulark.workspace import checkpoint
+from tabulark.workspace import checkpoint, log
 
-_MAX_ITERATIONS = 100
+MAX_ITERATIONS = 100
 # K-means has converged when no centre moves by more than this share of the points' deviation.
 _TOLERANCE = 1e-3
 
@@ -33,11 +33,18 @@ class Clustering(NamedTuple):
 
 
 def k_means(
-    df: DataFrame, columns: Sequence[str], ks: Sequence[int], restarts: int, seed: int, weight: str | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    ks: Sequence[int],
+    restarts: int,
+    seed: int,
+    weight: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
     """The best of ``restarts`` k-means runs for each k, with sorted centres; fewer if there are few distinct points.
 
-    Equal points are merged into one weighted point first, so copies cost nothing in the iterations.
+    Equal points are merged into one weighted point first, so copies cost nothing in the iterations. A warning is
+    logged for a run that uses up ``max_iterations``.
     """
     total_weight = F.sum(weight) if weight else F.count("*")
     points = df.groupBy(point(columns).alias("point")).agg(total_weight.cast("double").alias("weight"))
@@ -57,8 +64,10 @@ def k_means(
     vectors = vectors.select(array_to_vector(F.col("point")).alias("features"), "weight").persist()
 
     def run(k: int, restart: int) -> Clustering:
-        settings = {"maxIter": _MAX_ITERATIONS, "tol": _TOLERANCE * deviation, "seed": seed * restarts + restart}
+        settings = {"maxIter": max_iterations, "tol": _TOLERANCE * deviation, "seed": seed * restarts + restart}
         model = KMeans(k=k, weightCol="weight", **settings).fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            log.warning("K-means with k = %d was stopped after %d iterations", k, max_iterations)
         return Clustering(model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     runs = [(k, restart) for k in ks if not found[k] for restart in range(restarts)]
@@ -103,9 +112,11 @@ class Clusters(Fittable):
     output: str = "cluster"
     restarts: int = 4
     seed: int = DEFAULT_SEED
+    max_iterations: int = MAX_ITERATIONS
 
     def _fit(self, df: DataFrame) -> NearestCentre:
-        centres = k_means(df, self.columns, [self.k], self.restarts, self.seed)[self.k].centres
+        found = k_means(df, self.columns, [self.k], self.restarts, self.seed, max_iterations=self.max_iterations)
+        centres = found[self.k].centres
         if self.order_by:
             assigned = NearestCentre(self.columns, centres, self.output).transform(df)
             means = dict(assigned.groupBy(self.output).avg(self.order_by).collect())
@@ -144,11 +155,12 @@ class ClusterSimilarity(Fittable):
     weight: str | None = None
     restarts: int = 8
     seed: int = DEFAULT_SEED
+    max_iterations: int = MAX_ITERATIONS
 
     def _fit(self, df: DataFrame) -> CentreSimilarity:
         complete = df.na.drop(subset=list(self.columns))
-        centres = k_means(complete, self.columns, [self.k], self.restarts, self.seed, self.weight)[self.k].centres
-        centres = centres or [[0.0] * len(self.columns)]
+        found = k_means(complete, self.columns, [self.k], self.restarts, self.seed, self.weight, self.max_iterations)
+        centres = found[self.k].centres or [[0.0] * len(self.columns)]
         return CentreSimilarity(self.columns, centres + centres[-1:] * (self.k - len(centres)), self.gamma)
 
 

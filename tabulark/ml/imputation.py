@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.functions.aggregates import bounded_mean
 from tabulark.functions.randomness import DEFAULT_SEED
 from tabulark.functions.vectors import point
 from tabulark.ml.stage import Fittable, Fitted, stage
@@ -34,8 +35,7 @@ class NeighborImputerModel(Fitted):
         asking = df.select(F.col(self.row_id).cast("long").alias("id"), questions)
         asking = asking.select("id", "point", F.explode("needs").alias("need"))
         found = nearest_donors(asking, self.donors, len(self.columns), self.k, self.slack, self.seed)
-        # Rounding must not push the mean of equal values outside their range.
-        mean = F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value"))
+        mean = bounded_mean("value")
         answers = found.nearest.groupBy(*QUERY).agg(F.count("*").cast("int").alias("donors"), mean.alias("mean"))
         column_means = F.array(*[F.lit(value).cast("double") for value in self.means])
         return found.for_each_row(answers).select(
@@ -68,7 +68,7 @@ class NeighborImputer(Fittable):
 
     Each block of columns is filled on its own: distance is the mean squared difference over the block's columns
     that both rows have. A row that shares none with any donor gets the column's mean. A positive ``slack`` allows
-    donors up to ``1 + slack`` times as far as the nearest.
+    donors up to ``1 + slack`` times as far as the nearest, and ``NEARBY`` takes them from the closest cells alone.
     """
 
     row_id: str
@@ -80,5 +80,5 @@ class NeighborImputer(Fittable):
     def _fit(self, df: DataFrame) -> NeighborImputerModel:
         columns = [name for block in self.blocks for name in block]
         donors = df.select(F.col(self.row_id).cast("long").alias("id"), point(columns).alias("point"))
-        means = list(df.agg(*map(F.avg, columns)).first())
+        means = list(df.agg(*map(bounded_mean, columns)).first())
         return NeighborImputerModel(self.row_id, self.blocks, self.k, self.slack, self.seed, donors, means)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.aggregates import varies
+from tabulark.functions.aggregates import bounded_mean, varies
 from tabulark.functions.numeric import all_of, cube, floored_log, indicator, label_code
 from tabulark.ml.stage import Fittable, Fitted, stage
 from tabulark.operators.ranking import exact_quantiles, most_frequent
 from tabulark.operators.reshape import melt
 
-MAX_CATEGORIES = 10_000
+# Values that differ by less than this share differ by rounding alone, as a mean of equal values may.
+_CONSTANT_WITHIN = 1e-12
 
 
 @stage
@@ -92,7 +93,7 @@ class MeanImputer(Fittable):
     columns: Sequence[str]
 
     def _fit(self, df: DataFrame) -> Fill:
-        return Fill(df.agg(*[F.avg(name).alias(name) for name in self.columns]).first().asDict())
+        return Fill(df.agg(*[bounded_mean(name).alias(name) for name in self.columns]).first().asDict())
 
 
 @stage
@@ -115,17 +116,21 @@ class ModeImputer(Fittable):
 
 @stage
 class Rescale(Fitted):
-    """Maps a value to ``(value - origin) / unit``, without clipping. A column fitted on no values becomes 0."""
+    """Maps a value to ``(value - origin) / unit``, without clipping. A column fitted on no values becomes 0.
+
+    A third number, if given, is the rounding noise of a constant column: values that near the origin become exactly 0.
+    """
 
     origin_and_unit: Mapping[str, Sequence[float | None]]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns(
-            {
-                name: F.lit(0.0) if origin is None else (F.col(name) - origin) / unit
-                for name, (origin, unit) in self.origin_and_unit.items()
-            }
-        )
+        def rescaled(value: Column, origin: float | None, unit: float, noise: float = 0.0) -> Column:
+            if origin is None:
+                return F.lit(0.0)
+            scaled = (value - origin) / unit
+            return F.when(F.abs(value - origin) <= noise, 0.0).otherwise(scaled) if noise else scaled
+
+        return df.withColumns({name: rescaled(F.col(name), *scale) for name, scale in self.origin_and_unit.items()})
 
 
 @stage
@@ -162,6 +167,10 @@ class OneHotModel(Fitted):
         """The name of each 0/1 column, with the exact text ``cat__column_value`` that it stands for."""
         return {name: label for name, label, _, _ in self._indicators()}
 
+    def flags_of(self, column: str) -> dict[str, str]:
+        """The names of one column's 0/1 columns, with the exact text ``column_value`` that each stands for."""
+        return {name: label.removeprefix("cat__") for name, label, owner, _ in self._indicators() if owner == column}
+
     def _transform(self, df: DataFrame) -> DataFrame:
         slots = {f"{name}_slot": label_code(F.col(name), values) for name, values in self.vocabularies.items()}
         flags = {name: indicator(F.col(f"{column}_slot") == slot) for name, _, column, slot in self._indicators()}
@@ -182,16 +191,17 @@ class OneHotModel(Fitted):
 
 @stage
 class OneHotEncoder(Fittable):
-    """Learns each column's sorted distinct values. More than ``MAX_CATEGORIES`` of them is an error."""
+    """Learns each column's sorted distinct values. More than ``max_categories`` of them is an error."""
 
     columns: Sequence[str]
+    max_categories: int = 10_000
 
     def _fit(self, df: DataFrame) -> OneHotModel:
         vocabularies = {}
         for name in self.columns:
-            found = df.select(name).na.drop().distinct().orderBy(name).limit(MAX_CATEGORIES + 1).collect()
-            if len(found) > MAX_CATEGORIES:
-                raise ValueError(f"{name} has more than {MAX_CATEGORIES} values, too many for one column each")
+            found = df.select(name).na.drop().distinct().orderBy(name).limit(self.max_categories + 1).collect()
+            if len(found) > self.max_categories:
+                raise ValueError(f"{name} has more than {self.max_categories} values, too many for one column each")
             vocabularies[name] = [value for (value,) in found]
         return OneHotModel(vocabularies)
 
@@ -231,7 +241,9 @@ def _fit_rescale(
 ) -> Rescale:
     values = [F.col(name).cast("double") for name in columns]
     scales = [
-        F.when(varies(value), F.array(origin(value), unit(value))).otherwise(F.array(F.min(value), F.lit(1.0)))
+        F.when(varies(value, _CONSTANT_WITHIN), F.array(origin(value), unit(value), F.lit(0.0))).otherwise(
+            F.array(F.min(value), F.lit(1.0), _CONSTANT_WITHIN * F.abs(F.min(value)))
+        )
         for value in values
     ]
     return Rescale(dict(zip(columns, df.agg(*scales).first())))
