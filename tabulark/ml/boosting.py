@@ -1,7 +1,7 @@
 """The boosting that MLlib lacks: AdaBoost, and gradient boosting with many classes, penalties and patience.
 
 Each ``boost`` method is a trainer as ``passes`` defines it: every ``yield`` is one Spark pass, and ``update`` changes
-the scores or weights that the executors keep per row. The private functions of ``rows`` are what runs there.
+the scores or weights that the executors keep per row. ``tree_kernels`` holds what runs there.
 """
 
 from __future__ import annotations
@@ -9,31 +9,22 @@ from __future__ import annotations
 import math
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabulark.ml.learner import ABSENT_CLASS_SCORE, Learner, Predictor, Trial, softmax
-from tabulark.ml.passes import Largest, RowFunction, Trainer, train_in_lockstep
+from tabulark.ml import tree_kernels as kernels
+from tabulark.ml.learner import ABSENT_CLASS_SCORE, Learner, Predictor, Trial
+from tabulark.ml.passes import RowFunction, Trainer, train_in_lockstep
 from tabulark.ml.stage import stage
-from tabulark.ml.trees import (
-    BinnedRows,
-    Bins,
-    GiniRule,
-    NewtonRule,
-    Tree,
-    TreeMedian,
-    TreeSum,
-    grow_trees,
-    leaves_of,
-    quantile_bins,
-)
+from tabulark.ml.tree_kernels import Bins, Tree
+from tabulark.ml.trees import GiniRule, NewtonRule, TreeMedian, TreeSum, grow_trees, quantile_bins
 
 Update = Callable[[RowFunction], None]
 _LOSS_POWERS = {"linear": 1, "square": 2}
 _PERFECT = 1e-12
-_LEAST_IMPROVEMENT = 1e-4
 
 
 class _Booster(Learner):
@@ -53,6 +44,10 @@ class _Booster(Learner):
     def boost(self, bins: Bins, update: Update) -> Trainer:
         """The trainer of this learner."""
 
+    def _has_more_rounds_than(self, other: Learner) -> bool:
+        alike = type(other) is type(self) and (other.classes, other.seed) == (self.classes, self.seed)
+        return alike and other.rounds < self.rounds and other.settings() | {"rounds": self.rounds} == self.settings()
+
 
 @stage
 class GradientBoosting(_Booster):
@@ -61,7 +56,7 @@ class GradientBoosting(_Booster):
     A leaf's value is minus its gradient sum, shrunk toward zero by ``alpha``, over its Hessian sum plus ``lambda_``.
     A split needs a gain above ``gamma`` and a Hessian sum of ``min_leaf_weight`` on both sides, which for squared
     error is a number of rows. With ``patience``, a tenth of the rows is set aside, and boosting stops once their
-    loss has not improved for that many rounds.
+    mean loss has not improved by ``min_improvement`` for that many rounds.
     """
 
     rounds: int = 100
@@ -74,80 +69,45 @@ class GradientBoosting(_Booster):
     gamma: float = 0.0
     subsample: float = 1.0
     patience: int | None = None
+    min_improvement: float = 1e-4
+
+    def extends(self, other: Learner) -> bool:
+        return self._has_more_rounds_than(other)
+
+    def cut_from(self, model: TreeSum) -> TreeSum:
+        return replace(model, trees=model.trees[: self.rounds * len(model.start)])
 
     def boost(self, bins: Bins, update: Update) -> Trainer:
-        (sizes,) = yield [_split_sizes]
+        (sizes,) = yield [kernels.split_sizes]
         validate = bool(self.patience) and sizes.all()
-        (totals,) = yield [partial(_label_totals, self.classes, validate)]
+        (totals,) = yield [partial(kernels.label_totals, self.classes, validate)]
         start = _log_shares(totals) if self.classes else totals[:1] / totals[1]
-        update(partial(_start_scores, start))
+        update(partial(kernels.start_scores, start))
 
         rule = NewtonRule(self.min_leaf_weight, self.alpha, self.lambda_, self.gamma)
-        checks = [_validation_loss] if validate else []
+        checks = [kernels.validation_loss] if validate else []
         trees, best_loss, best_round = [], math.inf, 0
         for round_number in range(self.rounds):
-            gradients = partial(_gradients, validate, self.subsample, (self.seed, round_number))
+            gradients = partial(kernels.gradients, validate, self.subsample, round_number)
             grown, losses = yield from grow_trees(
                 gradients, len(start), bins, rule, self.max_depth, self.max_leaves, checks
             )
             if validate:
-                if (loss := losses[0] / sizes[1]) < best_loss - _LEAST_IMPROVEMENT:
+                if (loss := losses[0] / sizes[1]) < best_loss - self.min_improvement:
                     best_loss, best_round = loss, round_number
                 elif round_number - best_round >= self.patience:
                     break
             steps = [Tree(splits, self.learning_rate * rule.value(sums)) for splits, sums in grown]
-            update(partial(_add_steps, steps))
+            update(partial(kernels.add_steps, steps))
             for (splits, values), output in zip(steps, np.eye(len(start))):
                 trees.append(bins.decode(Tree(splits, np.outer(values, output))))
         return TreeSum(self.features, self.classes, trees, start.tolist())
 
 
-def _split_sizes(rows: BinnedRows, _) -> np.ndarray:
-    return np.bincount(rows.is_validation, minlength=2)
-
-
-def _label_totals(classes: int, validate: bool, rows: BinnedRows, _) -> np.ndarray:
-    labels = rows.label[~rows.is_validation] if validate else rows.label
-    return np.bincount(labels, minlength=classes) if classes else np.array([labels.sum(), len(labels)])
-
-
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, np.log(np.maximum(counts, 1) / counts.sum()), ABSENT_CLASS_SCORE)
 
 
-def _start_scores(start: np.ndarray, rows: BinnedRows, _) -> np.ndarray:
-    return np.repeat(start[:, None], len(rows.label), axis=1)
-
-
-def _add_steps(steps: Sequence[Tree], rows: BinnedRows, scores: np.ndarray) -> np.ndarray:
-    return scores + [values.take(leaves_of(splits, rows.codes)) for splits, values in steps]
-
-
-def _gradients(validate: bool, subsample: float, seed: tuple, rows: BinnedRows, scores: np.ndarray) -> np.ndarray:
-    """Gradient and Hessian by output and row; zero for rows that are set aside or not drawn in this round."""
-    if len(scores) > 1:
-        chances = softmax(scores, axis=0)
-        pairs = np.stack([chances - _one_hot(rows.label, len(scores)), chances * (1 - chances)], axis=1)
-    else:
-        pairs = np.stack([scores - rows.label, np.ones_like(scores)], axis=1)
-    if validate:
-        pairs *= ~rows.is_validation
-    if subsample < 1:
-        pairs *= np.random.default_rng([*seed, rows.seed]).random(len(rows.label)) < subsample
-    return pairs
-
-
-def _validation_loss(rows: BinnedRows, scores: np.ndarray) -> float:
-    labels, scores = rows.label[rows.is_validation], scores[:, rows.is_validation]
-    if len(scores) == 1:
-        return np.square(scores - labels).sum()
-    return -np.log(softmax(scores, axis=0)[_one_hot(labels, len(scores))] + _PERFECT).sum()
-
-
-def _one_hot(labels: np.ndarray, classes: int) -> np.ndarray:
-    return labels == np.arange(classes)[:, None]
-
-
 @stage
 class AdaBoostClassifier(_Booster):
     """SAMME (Zhu et al. 2009). Boosting ends early only at a tree that is perfect or no better than chance."""
@@ -157,12 +117,12 @@ class AdaBoostClassifier(_Booster):
     max_depth: int = 1
 
     def boost(self, bins: Bins, update: Update) -> Trainer:
-        (counts,) = yield [partial(_label_totals, self.classes, False)]
+        (counts,) = yield [partial(kernels.label_totals, self.classes, False)]
         labels = max(np.count_nonzero(counts), 2)
-        update(_unit_weights)
+        update(kernels.unit_weights)
         trees, votes = [], []
         for _ in range(self.rounds):
-            weights = partial(_class_weights, self.classes)
+            weights = partial(kernels.class_weights, self.classes)
             ((splits, sums),), _ = yield from grow_trees(weights, 1, bins, GiniRule(), self.max_depth)
             tree, error = Tree(splits, sums.argmax(axis=0)), 1 - sums.max(axis=0).sum() / sums.sum()
             if not _PERFECT < error < 1 - 1 / labels - _PERFECT:
@@ -173,7 +133,7 @@ class AdaBoostClassifier(_Booster):
             trees.append(tree)
             votes.append(self.learning_rate * (math.log((1 - error) / error) + math.log(labels - 1)))
             gain = math.exp(votes[-1])
-            update(partial(_reweight_mistakes, tree, np.array([1, gain]) / (1 - error + error * gain)))
+            update(partial(kernels.reweight_mistakes, tree, np.array([1, gain]) / (1 - error + error * gain)))
 
         # The probabilities are the softmax of the vote shares, scaled as in the paper's symmetric coding.
         ballots = np.eye(self.classes) * labels / (labels - 1) ** 2 / sum(votes)
@@ -181,23 +141,13 @@ class AdaBoostClassifier(_Booster):
         return TreeSum(self.features, self.classes, voting, np.where(counts > 0, 0.0, ABSENT_CLASS_SCORE).tolist())
 
 
-def _unit_weights(rows: BinnedRows, _) -> np.ndarray:
-    return np.ones(len(rows.label))
-
-
-def _class_weights(classes: int, rows: BinnedRows, weights: np.ndarray) -> np.ndarray:
-    return (_one_hot(rows.label, classes) * weights)[None]
-
-
-def _reweight_mistakes(tree: Tree, factors: np.ndarray, rows: BinnedRows, weights: np.ndarray) -> np.ndarray:
-    return weights * factors.take(tree.values.take(leaves_of(tree.splits, rows.codes)) != rows.label)
-
-
 @stage
 class AdaBoostRegressor(_Booster):
     """AdaBoost.R2 (Drucker 1997). Each tree is grown on a resample that favours the rows missed so far.
 
-    Boosting ends early only when a round's weighted loss is 0 or reaches 0.5.
+    Without ``resample``, a tree is grown on all rows under their weights. It takes the split of greatest gain next
+    until it has ``max_leaves``, and splits no node below ``min_split_rows``. Boosting ends early only when a round's
+    weighted loss is 0 or reaches 0.5.
     """
 
     rounds: int = 50
@@ -205,20 +155,31 @@ class AdaBoostRegressor(_Booster):
     loss: str = "linear"
     max_depth: int = 3
     min_leaf_rows: int = 1
+    max_leaves: int | None = None
+    min_split_rows: int = 2
+    resample: bool = True
+
+    def extends(self, other: Learner) -> bool:
+        return self._has_more_rounds_than(other)
+
+    def cut_from(self, model: TreeMedian) -> TreeMedian:
+        kept = slice(self.rounds)
+        return replace(model, trees=model.trees[kept], votes=model.votes[kept], leaf_sizes=model.leaf_sizes[kept])
 
     def boost(self, bins: Bins, update: Update) -> Trainer:
         if self.loss not in _LOSS_POWERS:
             raise ValueError(f"loss must be one of {tuple(_LOSS_POWERS)}, not {self.loss!r}")
-        power, rule = _LOSS_POWERS[self.loss], NewtonRule(self.min_leaf_rows)
-        update(_unit_weights)
-        trees, votes = [], []
+        power, rule = _LOSS_POWERS[self.loss], NewtonRule(self.min_leaf_rows, min_split_weight=self.min_split_rows)
+        update(kernels.unit_weights)
+        trees, votes, leaf_sizes = [], [], []
         for round_number in range(self.rounds):
-            resample = partial(_weighted_resample, (self.seed, round_number))
-            ((splits, sums),), _ = yield from grow_trees(resample, 1, bins, rule, self.max_depth)
+            statistics = partial(kernels.weighted_resample, round_number) if self.resample else kernels.weighted_rows
+            ((splits, sums),), _ = yield from grow_trees(statistics, 1, bins, rule, self.max_depth, self.max_leaves)
             tree = Tree(splits, rule.value(sums))
+            leaf_sizes.append(sums[[1, -1]].T.tolist())
             (size, weight, weighted_loss), worst = yield [
-                partial(_loss_totals, tree, power),
-                partial(_worst_loss, tree, power),
+                partial(kernels.loss_totals, tree, power),
+                partial(kernels.worst_loss, tree, power),
             ]
             loss = weighted_loss / weight / worst if worst > _PERFECT else 0.0
             if not 0 < loss < 0.5:
@@ -230,29 +191,5 @@ class AdaBoostRegressor(_Booster):
             votes.append(self.learning_rate * math.log((1 - loss) / loss))
             # The common factor keeps the mean weight, and with it the size of the resample, close to the rows'.
             level = size / weight * math.exp(-votes[-1] * loss)
-            update(partial(_reweight_by_loss, tree, power, votes[-1] / worst, level))
-        return TreeMedian(self.features, 0, [bins.decode(tree) for tree in trees], votes)
-
-
-def _weighted_resample(seed: tuple, rows: BinnedRows, weights: np.ndarray) -> np.ndarray:
-    """Squared-error statistics of a resample that holds each row Poisson(weight) times."""
-    copies = np.random.default_rng([*seed, rows.seed]).poisson(weights)
-    return np.array([[-rows.label * copies, copies]], dtype=float)
-
-
-def _losses(tree: Tree, power: int, rows: BinnedRows) -> np.ndarray:
-    return np.abs(tree.values.take(leaves_of(tree.splits, rows.codes)) - rows.label) ** power
-
-
-def _loss_totals(tree: Tree, power: int, rows: BinnedRows, weights: np.ndarray) -> np.ndarray:
-    return np.array([len(weights), weights.sum(), weights @ _losses(tree, power, rows)])
-
-
-def _worst_loss(tree: Tree, power: int, rows: BinnedRows, _) -> Largest:
-    return Largest(_losses(tree, power, rows).max(initial=0))
-
-
-def _reweight_by_loss(
-    tree: Tree, power: int, rate: float, level: float, rows: BinnedRows, weights: np.ndarray
-) -> np.ndarray:
-    return weights * level * np.exp(rate * _losses(tree, power, rows))
+            update(partial(kernels.reweight_by_loss, tree, power, votes[-1] / worst, level))
+        return TreeMedian(self.features, 0, [bins.decode(tree) for tree in trees], votes, leaf_sizes[: len(trees)])

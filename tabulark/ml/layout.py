@@ -10,11 +10,11 @@ _MIN_TASK_ROWS = 4_000
 _MAX_TASK_ROWS = 500_000
 
 
-def lay_out(df: DataFrame, key: Column | str, rows: int) -> DataFrame:
+def lay_out(df: DataFrame, key: Column | str, rows: int, row_cost: float = 1.0) -> DataFrame:
     """Partition and order ``rows`` rows by ``key`` alone, so that a seed gives the same model for any input order.
 
     Every task costs some milliseconds in each of many passes, so the number of tasks grows with the square root of
-    the rows until they are full.
+    the rows until they are full. ``row_cost`` is the work on a row relative to that overhead, 1 for MLlib.
     """
-    tasks = max(2, math.ceil(2 * math.sqrt(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS))
+    tasks = max(2, math.ceil(2 * math.sqrt(rows * row_cost / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS))
     return df.repartition(tasks, key).sortWithinPartitions(key)

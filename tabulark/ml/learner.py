@@ -6,7 +6,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, fields
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, product
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.randomness import DEFAULT_SEED
 from tabulark.functions.vectors import point, to_matrix
+from tabulark.ml.kernels import softmax
 from tabulark.ml.stage import Fittable, Fitted, stage
 from tabulark.session import concurrently, ship_package
 
 ALL_ROWS = -1
 # The score of a class that the training rows lack; its probability is exactly 0.
 ABSENT_CLASS_SCORE = -1e6
+# Marks a field that bounds a solver's work and does not define the model.
+LIMIT = {"limit": True}
 
 
 @stage
@@ -86,9 +89,17 @@ class Learner(Fittable):
     def fit_together(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
         """One model per trial. The trials agree in features, label and row id, and each has rows to train on."""
 
+    def extends(self, other: Learner) -> bool:
+        """Whether training this learner passes through the model of ``other``, which ``cut_from`` then recovers."""
+        return False
+
+    def cut_from(self, model: Predictor) -> Predictor:
+        """This learner's model, given that of a learner that extends it."""
+        raise NotImplementedError
+
     def settings(self) -> dict:
-        """The hyperparameters, without the fields that describe the data."""
-        common = {field.name for field in fields(Learner)}
+        """The hyperparameters, without the fields that describe the data or limit a solver."""
+        common = {field.name for field in fields(Learner)} | {field.name for field in fields(self) if field.metadata}
         return {field.name: getattr(self, field.name) for field in fields(self) if field.name not in common}
 
     def _fit(self, df: DataFrame) -> Predictor:
@@ -111,12 +122,21 @@ def fit_trials(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
     for trial in trials:
         learner = trial.learner
         families.setdefault((learner.fit_together, learner.label, learner.row_id, *learner.features), []).append(trial)
-    groups = [group for family in families.values() for group in batched(family, family[0].learner.max_together)]
+    longer = {trial: other for family in families.values() for trial, other in _extended(family).items()}
+    groups = [
+        group
+        for family in families.values()
+        for group in batched((trial for trial in family if trial not in longer), family[0].learner.max_together)
+    ]
     fitted = concurrently(df.sparkSession, [partial(group[0].learner.fit_together, df, group) for group in groups])
     models = dict(zip(chain(*groups), chain(*fitted)))
-    return [models[trial] for trial in trials]
+    return [trial.learner.cut_from(models[longer[trial]]) if trial in longer else models[trial] for trial in trials]
 
 
-def softmax(scores: np.ndarray, axis: int) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=axis, keepdims=True))
-    return odds / odds.sum(axis=axis, keepdims=True)
+def _extended(trials: Sequence[Trial]) -> dict[Trial, Trial]:
+    """The trials that need no training of their own, each with the longest one that extends it."""
+    longest = {}
+    for trial, other in product(trials, trials):
+        if other.held_out == trial.held_out and other.learner.extends(longest.get(trial, trial).learner):
+            longest[trial] = other
+    return longest

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import field
 from functools import partial
 
 import numpy as np
@@ -11,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulark.functions.vectors import dot, point, to_matrix
-from tabulark.ml.learner import ABSENT_CLASS_SCORE, BatchPredictor, Learner, Predictor, Trial, softmax
-from tabulark.ml.passes import Block, Trainer, train_in_lockstep
+from tabulark.ml import kernels
+from tabulark.ml.learner import ABSENT_CLASS_SCORE, LIMIT, BatchPredictor, Learner, Predictor, Trial
+from tabulark.ml.passes import Trainer, train_in_lockstep
 from tabulark.ml.stage import stage
+from tabulark.workspace import log
 
-_MAX_SWEEPS = 20_000
-_MAX_NEWTON_PASSES = 200
 _NEWTON_TOLERANCE = 1e-9
 _NEGLIGIBLE_VARIANCE = 1e-14
 
@@ -44,11 +45,12 @@ class ElasticNet(Learner):
     """Minimises ``MSE / 2 + alpha * (l1_ratio * sum |w| + (1 - l1_ratio) / 2 * sum w^2)``; ratio 1 is the lasso.
 
     One scan yields the co-moments of every fold. All settings and folds are solved from those, where fitting them
-    one by one would scan the data each time.
+    one by one would scan the data each time. A warning is logged if ``max_sweeps`` over the weights do not suffice.
     """
 
     alpha: float = 1.0
     l1_ratio: float = 1.0
+    max_sweeps: int = field(default=20_000, metadata=LIMIT)
 
     @staticmethod
     def fit_together(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
@@ -59,7 +61,8 @@ class ElasticNet(Learner):
         means = moments[:, -1, :-1]
         covariances = moments[:, :-1, :-1] - means[:, :, None] * means[:, None, :]
         alphas, ratios = np.array([(trial.learner.alpha, trial.learner.l1_ratio) for trial in trials]).T
-        weights = _coordinate_descent(covariances, alphas * ratios, alphas * (1 - ratios))
+        sweeps = max(trial.learner.max_sweeps for trial in trials)
+        weights = _coordinate_descent(covariances, alphas * ratios, alphas * (1 - ratios), sweeps)
         intercepts = means[:, -1] - (weights * means[:, :-1]).sum(axis=1)
         return [LinearModel(learner.features, 0, [w], [b]) for w, b in zip(weights.tolist(), intercepts.tolist())]
 
@@ -87,7 +90,7 @@ def _product_sums(df: DataFrame, columns: Sequence[str]) -> dict[int, np.ndarray
     return sums
 
 
-def _coordinate_descent(covariances: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+def _coordinate_descent(covariances: np.ndarray, l1: np.ndarray, l2: np.ndarray, sweeps: int) -> np.ndarray:
     """Solve a stack of problems, each given as the covariance matrix of the features and, last, the target."""
     variances = covariances.diagonal(axis1=1, axis2=2)
     weights = np.zeros_like(variances[:, :-1])
@@ -96,7 +99,7 @@ def _coordinate_descent(covariances: np.ndarray, l1: np.ndarray, l2: np.ndarray)
     def is_negligible(amounts: np.ndarray) -> np.ndarray:
         return np.square(amounts) * variances[:, :-1] <= _NEGLIGIBLE_VARIANCE * np.abs(variances[:, -1:])
 
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(sweeps):
         before = weights.copy()
         for column in range(weights.shape[1]):
             weights[:, column] = 0
@@ -104,6 +107,8 @@ def _coordinate_descent(covariances: np.ndarray, l1: np.ndarray, l2: np.ndarray)
             weights[:, column] = (pull - np.clip(pull, -l1, l1)) / curvature[:, column]
         if is_negligible(weights - before).all():
             break
+    else:
+        log.warning("The elastic net has not converged after %d sweeps", sweeps)
     # A column that repeats another can sit exactly on the penalty's threshold, where rounding alone would keep it.
     return np.where(is_negligible(weights), 0.0, weights)
 
@@ -113,10 +118,12 @@ class LogisticRegression(Learner):
     """Minimises ``c * summed log loss + sum w^2 / 2`` with a weight vector per class, by damped Newton steps.
 
     Newton's method needs about ten passes where a first-order solver needs hundreds. Its Hessian grows with the
-    square of features times classes, so it suits tens of features, not thousands.
+    square of features times classes, so it suits tens of features, not thousands. A warning is logged if
+    ``max_passes`` do not suffice.
     """
 
     c: float = 1.0
+    max_passes: int = field(default=200, metadata=LIMIT)
 
     @staticmethod
     def fit_together(df: DataFrame, trials: Sequence[Trial]) -> list[Predictor]:
@@ -128,15 +135,15 @@ class LogisticRegression(Learner):
         )
 
     def descend(self) -> Trainer:
-        (counts,) = yield [partial(_class_counts, self.classes)]
+        (counts,) = yield [partial(kernels.class_counts, self.classes)]
         labels = np.flatnonzero(counts)
         is_weight = np.tile(np.arange(len(self.features) + 1) < len(self.features), len(labels))
         # A common shift of the intercepts changes nothing, so their sum is penalised to pin it at zero.
         penalty = (np.diag(is_weight) + np.outer(~is_weight, ~is_weight)).astype(float)
         position, step, lowest = np.zeros(len(is_weight)), 0.0, np.inf
-        for _ in range(_MAX_NEWTON_PASSES):
+        for _ in range(self.max_passes):
             trying = position + step
-            (sums,) = yield [partial(_log_loss_expansion, labels, trying.reshape(len(labels), -1))]
+            (sums,) = yield [partial(kernels.log_loss_expansion, labels, trying.reshape(len(labels), -1))]
             objective = self.c * sums[0, 0] + trying @ penalty @ trying / 2
             if objective > lowest:
                 step /= 2
@@ -146,25 +153,9 @@ class LogisticRegression(Learner):
             step = -np.linalg.solve(self.c * sums[1:, 1:] + penalty, gradient)
             if -gradient @ step <= _NEWTON_TOLERANCE * objective:
                 break
+        else:
+            log.warning("Logistic regression with c = %g has not converged after %d passes", self.c, self.max_passes)
         solution = np.zeros((self.classes, len(self.features) + 1))
         solution[:, -1] = ABSENT_CLASS_SCORE
         solution[labels] = position.reshape(len(labels), -1)
         return LinearModel(self.features, self.classes, solution[:, :-1].tolist(), solution[:, -1].tolist())
-
-
-def _class_counts(classes: int, rows: tuple[Block, np.ndarray], _) -> np.ndarray:
-    block, kept = rows
-    return np.bincount(block.label[kept], minlength=classes)
-
-
-def _log_loss_expansion(labels: np.ndarray, weights: np.ndarray, rows: tuple[Block, np.ndarray], _) -> np.ndarray:
-    """The summed loss, its gradient and its Hessian as one bordered matrix."""
-    block, kept = rows
-    points = np.column_stack([block.points[kept], np.ones(kept.sum())])
-    chances, truth = softmax(weights @ points.T, axis=0), labels[:, None] == block.label[kept]
-    loss = -np.log(np.maximum(chances[truth], np.finfo(float).tiny)).sum()
-    gradient = ((chances - truth) @ points).reshape(1, -1)
-    hessian = np.block(
-        [[(points.T * (p * ((a == b) - q))) @ points for b, q in enumerate(chances)] for a, p in enumerate(chances)]
-    )
-    return np.block([[loss, gradient], [gradient.T, hessian]])

@@ -15,18 +15,18 @@ import pickle
 from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tabulark.functions.randomness import uniform
 from tabulark.functions.vectors import point, to_matrix
+from tabulark.ml import kernels
+from tabulark.ml.kernels import Block
 from tabulark.ml.layout import lay_out
 from tabulark.ml.learner import Predictor, Trial
-from tabulark.ml.workers import expect_short_tasks
 from tabulark.sources.files import discard_checkpoint
 from tabulark.workspace import shared_folder
 
@@ -36,28 +36,14 @@ RowFunction = Callable[[Any, Any], Any]
 # Yields the measures it wants next, is sent their sums, and returns the model.
 Trainer = Generator[Sequence[RowFunction], Sequence[Any], Predictor]
 
+# Starting a Python task takes far longer than starting one in the JVM, so the same rows are worth fewer of them.
+_ROW_COST = 0.05
 _MERGE_FAN_IN = 32
 _MAX_PENDING_UPDATES = 12
 _MAX_PENDING_ROW_UPDATES = 400_000
 _GENERATIONS_PER_CHECKPOINT = 8
 
 
-class Block(NamedTuple):
-    """The rows of one partition. ``draw`` is a uniform random number per row."""
-
-    points: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
-    draw: np.ndarray
-
-
-class Largest(float):
-    """A measure that combines across partitions to its maximum."""
-
-    def __add__(self, other: float) -> Largest:
-        return Largest(max(self, other))
-
-
 @dataclass
 class _Fit:
     held_out: int
@@ -107,14 +93,14 @@ class _TrainingData:
         self._spark = df.sparkSession
         shared_folder(self._spark)
         learner, folds, rows = trials[0].learner, {trial.held_out for trial in trials}, df.count()
-        laid_out = lay_out(df, learner.row_id, rows).select(
+        laid_out = lay_out(df, learner.row_id, rows, len(trials) * _ROW_COST).select(
             point(learner.features), learner.label, "fold", uniform("training", learner.seed, learner.row_id)
         )
         blocks = laid_out.toDF(*Block._fields).mapInArrow(partial(_pack, len(learner.features)), "block binary").rdd
         self._tasks = blocks.getNumPartitions()
         self._task_rows = rows / max(self._tasks, 1)
         self._generations = 0
-        self._cached = [blocks.map(partial(_unpack, prepare, folds)).persist(StorageLevel.MEMORY_AND_DISK)]
+        self._cached = [blocks.map(partial(kernels.unpack, prepare, folds)).persist(StorageLevel.MEMORY_AND_DISK)]
         self._checkpointed: list[RDD] = []
 
     def measure(self, fits: dict[int, _Fit]) -> dict[int, list]:
@@ -122,11 +108,11 @@ class _TrainingData:
         if max(pending) > _MAX_PENDING_UPDATES or sum(pending) * self._task_rows > _MAX_PENDING_ROW_UPDATES:
             self._apply_updates(fits)
         work = {number: (fit.held_out, fit.updates, fit.measures) for number, fit in fits.items()}
-        answers = self._cached[-1].mapPartitions(partial(_measure, work))
+        answers = self._cached[-1].mapPartitions(partial(kernels.measure, work))
         if self._tasks > _MERGE_FAN_IN:
-            sums = answers.treeReduce(_add, math.ceil(math.log(self._tasks, _MERGE_FAN_IN)))
+            sums = answers.treeReduce(kernels.add, math.ceil(math.log(self._tasks, _MERGE_FAN_IN)))
         else:
-            sums = answers.reduce(_add)
+            sums = answers.reduce(kernels.add)
         self.release(keep=1)
         return sums
 
@@ -139,7 +125,7 @@ class _TrainingData:
 
     def _apply_updates(self, fits: dict[int, _Fit]) -> None:
         work = {number: (fit.held_out, list(fit.updates)) for number, fit in fits.items()}
-        generation = self._cached[-1].map(partial(_advance, work)).persist(StorageLevel.MEMORY_AND_DISK)
+        generation = self._cached[-1].map(partial(kernels.advance, work)).persist(StorageLevel.MEMORY_AND_DISK)
         if self._generations % _GENERATIONS_PER_CHECKPOINT == 0:
             generation.checkpoint()
             self._checkpointed.append(generation)
@@ -154,31 +140,3 @@ def _pack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         points, *others = pa.Table.from_batches(batches).columns
         block = Block(to_matrix(points, width), *[column.to_numpy() for column in others])
         yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def _unpack(prepare: Callable[[Block, int], Any], folds: set[int], packed: tuple) -> tuple[dict, dict]:
-    block = pickle.loads(packed[0])
-    return {fold: prepare(block, fold) for fold in folds}, {}
-
-
-def _advance(work: dict, partition: tuple[dict, dict]) -> tuple[dict, dict]:
-    rows, before = partition
-    states = {number: before.get(number) for number in work}
-    for number, (fold, updates, *_) in work.items():
-        for update in updates:
-            states[number] = update(rows[fold], states[number])
-    return rows, states
-
-
-def _measure(work: dict, partitions: Iterator[tuple[dict, dict]]) -> Iterator[dict[int, list]]:
-    expect_short_tasks()
-    for partition in partitions:
-        rows, states = _advance(work, partition)
-        yield {
-            number: [measure(rows[fold], states[number]) for measure in measures]
-            for number, (fold, _, measures) in work.items()
-        }
-
-
-def _add(left: dict[int, list], right: dict[int, list]) -> dict[int, list]:
-    return {number: [a + b for a, b in zip(sums, right[number])] for number, sums in left.items()}

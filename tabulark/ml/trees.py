@@ -3,42 +3,36 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.functions.randomness import uniform
 from tabulark.functions.vectors import point
+from tabulark.ml import tree_kernels
 from tabulark.ml.learner import BatchPredictor, Learner
-from tabulark.ml.passes import Block, RowFunction
+from tabulark.ml.passes import RowFunction
 from tabulark.ml.stage import stage
+from tabulark.ml.tree_kernels import BinnedRows, Bins, Tree, leaves_of
+from tabulark.operators.ranking import equal_frequency_edges
 
 BINS = 64
-_BIN_SAMPLE_ROWS = 20_000
-_VALIDATION_SHARE = 0.1
 _ROUNDING_NOISE = 1e-9
 
 
-class Tree(NamedTuple):
-    """All rows start in leaf 0. Split ``i``, a (leaf, feature, threshold), moves those above it to leaf ``i + 1``."""
-
-    splits: Sequence[tuple[int, int, float]]
-    values: Sequence
-
-
-def leaves_of(splits: Sequence[tuple[int, int, float]], columns: np.ndarray) -> np.ndarray:
-    """The leaf of each row, given a matrix with one row per feature."""
-    leaves = np.zeros(columns.shape[1], dtype=np.min_scalar_type(len(splits)))
-    for new_leaf, (leaf, feature, threshold) in enumerate(splits, start=1):
-        moved = (leaves == leaf) & (columns[feature] > threshold)
-        leaves += moved.view(np.uint8) * leaves.dtype.type(new_leaf - leaf)
-    return leaves
+class TreeNode(NamedTuple):
+    tree_no: int
+    node_no: int
+    parent_no: int | None
+    feature: str | None
+    threshold: float | None
+    row_count: int
+    value: float
+    vote_weight: float
 
 
 @stage
@@ -64,9 +58,27 @@ class TreeSum(_Ensemble):
 
 @stage
 class TreeMedian(_Ensemble):
-    """The weighted median of the trees' predictions."""
+    """The weighted median of the trees' predictions. ``leaf_sizes`` has each leaf's training weight and rows."""
 
     votes: Sequence[float]
+    leaf_sizes: Sequence[Sequence[Sequence[float]]] = ()
+
+    def nodes(self) -> Iterator[TreeNode]:
+        """Every node, with trees numbered from 1. The k-th split makes nodes ``2k - 1``, the low side, and ``2k``."""
+        for tree, ((splits, values), sizes, vote) in enumerate(zip(self.trees, self.leaf_sizes, self.votes), start=1):
+            node_of_leaf, parents, questions = [0], [None], {}
+            for leaf, feature, threshold in splits:
+                questions[node_of_leaf[leaf]] = (self.features[feature], threshold)
+                parents += [node_of_leaf[leaf]] * 2
+                node_of_leaf[leaf] = len(parents) - 2
+                node_of_leaf.append(len(parents) - 1)
+            sums = np.zeros((len(parents), 3))
+            sums[node_of_leaf] = [(value * weight, weight, rows) for value, (weight, rows) in zip(values, sizes)]
+            for node in range(len(parents) - 1, 0, -1):
+                sums[parents[node]] += sums[node]
+            for node, (total, weight, rows) in enumerate(sums.tolist()):
+                feature, threshold = questions.get(node, (None, None))
+                yield TreeNode(tree, node, parents[node], feature, threshold, round(rows), total / weight, vote)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(points.T)
@@ -76,68 +88,41 @@ class TreeMedian(_Ensemble):
         return np.take_along_axis(guesses, np.take_along_axis(order, middle, axis=1), axis=1)
 
 
-class BinnedRows(NamedTuple):
-    """A partition's training rows, with a row of bin numbers per feature and a seed of their own."""
-
-    codes: np.ndarray
-    label: np.ndarray
-    is_validation: np.ndarray
-    seed: int
-
-
-class Bins:
-    """The candidate thresholds of each feature. Histograms lay the bins of all features end to end."""
-
-    def __init__(self, edges: Sequence[Sequence[float]]) -> None:
-        self.edges = [np.unique(each) for each in edges]
-        sizes = [len(each) + 1 for each in self.edges]
-        self.offsets = np.cumsum([0, *sizes])
-        self.feature = np.repeat(np.arange(len(sizes)), sizes)
-
-    def encode(self, block: Block, held_out: int) -> BinnedRows:
-        kept = block.fold != held_out
-        codes = [np.searchsorted(edges, values) for edges, values in zip(self.edges, block.points[kept].T)]
-        draws = block.draw[kept]
-        seed = int(draws[:1].sum() * 2**53)
-        return BinnedRows(np.array(codes, dtype=np.uint8), block.label[kept], draws < _VALIDATION_SHARE, seed)
-
-    def decode(self, tree: Tree) -> Tree:
-        """A tree that splits on bin numbers as one that splits on feature values."""
-        splits = [(leaf, feature, float(self.edges[feature][code])) for leaf, feature, code in tree.splits]
-        return Tree(splits, np.asarray(tree.values).tolist())
-
-
 def quantile_bins(df: DataFrame, learner: Learner, held_out: Sequence[int]) -> dict[int, Bins]:
-    """Bins of equal frequency for each held-out fold, placed by a bounded random sample of the other folds."""
-    share = _BIN_SAMPLE_ROWS / max(df.count(), 1)
-    sample = df.where(uniform("bins", learner.seed, learner.row_id) < share)
+    """Bins of equal frequency for each held-out fold, cut at the exact quantiles of all rows of the other folds."""
     values = (
-        sample.select(F.posexplode(point(learner.features)), "fold")
+        df.select(F.posexplode(point(learner.features)), "fold")
         .withColumn("held_out", F.explode(F.lit(list(held_out))))
         .where(F.col("fold") != F.col("held_out"))
     )
-    edges = values.groupBy("held_out", "pos").agg(F.percentile("col", [step / BINS for step in range(1, BINS)]))
-    found = sorted(edges.collect())
-    return {fold: Bins([each for owner, _, each in found if owner == fold]) for fold in held_out}
+    edges = {fold: [[] for _ in learner.features] for fold in held_out}
+    for fold, feature, _, edge in equal_frequency_edges(values, ["held_out", "pos"], "col", BINS).collect():
+        edges[fold][feature].append(edge)
+    return {fold: Bins(each) for fold, each in edges.items()}
 
 
 @dataclass(frozen=True)
 class NewtonRule:
-    """Splits and leaf values from the sums of gradient and Hessian (Chen and Guestrin 2016)."""
+    """Splits and leaf values from the sums of gradient and Hessian (Chen and Guestrin 2016).
+
+    The limits on weight apply to the last sum: the Hessian, or a count of rows if one follows it.
+    """
 
     min_weight: float
     l1: float = 0.0
     l2: float = 0.0
     min_gain: float = 0.0
+    min_split_weight: float = 0.0
 
     def weight(self, sums: np.ndarray) -> np.ndarray:
-        return sums[1]
+        return sums[-1]
 
     def value(self, sums: np.ndarray) -> np.ndarray:
         return (np.clip(sums[0], -self.l1, self.l1) - sums[0]) / np.maximum(sums[1] + self.l2, _ROUNDING_NOISE)
 
     def score(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(self.value(sums)) * (sums[1] + self.l2)
+        pull = np.maximum(np.abs(sums[0]) - self.l1, 0) if self.l1 else sums[0]
+        return np.square(pull) / np.maximum(sums[1] + self.l2, _ROUNDING_NOISE)
 
 
 @dataclass(frozen=True)
@@ -146,6 +131,7 @@ class GiniRule:
 
     min_weight: float = 0.0
     min_gain: float = 0.0
+    min_split_weight: float = 0.0
 
     def weight(self, sums: np.ndarray) -> np.ndarray:
         return sums.sum(axis=0)
@@ -178,7 +164,7 @@ def grow_trees(
     are returned too. Only the lighter child of a split is measured: its sibling is the rest of their parent.
     """
     plans = [([], [number]) for number in range(count)]
-    histograms, *extras = yield [partial(_histograms, statistics, plans, count, bins.offsets), *also]
+    histograms, *extras = yield [partial(tree_kernels.histograms, statistics, plans, count, bins.offsets), *also]
     roots = nodes = [_Node(sums) for sums in histograms[:, :, : bins.offsets[1]].sum(axis=2).T]
     for depth in range(1, max_depth + 1):
         _choose_splits(nodes, histograms, bins, rule)
@@ -191,29 +177,11 @@ def grow_trees(
         lighter, heavier = zip(*pairs)
         slots = {node: slot for slot, node in enumerate(lighter)}
         plans = [(splits, [slots.get(leaf, -1) for leaf in leaves]) for splits, leaves in layouts]
-        (measured,) = yield [partial(_histograms, statistics, plans, len(slots), bins.offsets)]
+        (measured,) = yield [partial(tree_kernels.histograms, statistics, plans, len(slots), bins.offsets)]
         nodes, histograms = [*lighter, *heavier], np.concatenate([measured, histograms[:, parents] - measured], axis=1)
     return [Tree(splits, np.column_stack([leaf.sums for leaf in leaves])) for splits, leaves in layouts], extras
 
 
-def _histograms(
-    statistics: Callable, plans: list, slots: int, offsets: np.ndarray, rows: BinnedRows, state: np.ndarray
-) -> np.ndarray:
-    """Sums by statistic, slot and bin. A plan holds a tree's splits and each leaf's slot, or -1 to skip the leaf."""
-    found = []
-    for (splits, leaf_slots), values in zip(plans, statistics(rows, state)):
-        slot = np.take(leaf_slots, leaves_of(splits, rows.codes))
-        chosen = np.flatnonzero((slot >= 0) & values.any(axis=0))
-        found.append((slot.take(chosen), rows.codes.take(chosen, axis=1), values.take(chosen, axis=1)))
-    slot, codes, values = (np.concatenate(parts, axis=-1) for parts in zip(*found))
-    sums = np.empty((len(values), slots, offsets[-1]))
-    for code, (start, end) in zip(codes, pairwise(offsets.tolist())):
-        cells = slot * (end - start) + code
-        for total, value in zip(sums, values):
-            total[:, start:end] = np.bincount(cells, value, slots * (end - start)).reshape(slots, -1)
-    return sums
-
-
 def _choose_splits(nodes: Sequence[_Node], histograms: np.ndarray, bins: Bins, rule: NewtonRule | GiniRule) -> None:
     """Give each node the allowed split of greatest gain, if it has one."""
     running = histograms.cumsum(axis=2)
@@ -224,10 +192,10 @@ def _choose_splits(nodes: Sequence[_Node], histograms: np.ndarray, bins: Bins, r
     allowed = np.minimum(rule.weight(left), rule.weight(right)) >= least_weight
     gains = np.where(allowed, rule.score(left) + rule.score(right) - unsplit * (1 + _ROUNDING_NOISE), 0)
     for index, (node, best) in enumerate(zip(nodes, gains.argmax(axis=1))):
-        if gains[index, best] > rule.min_gain:
+        if gains[index, best] > rule.min_gain and rule.weight(node.sums) >= rule.min_split_weight:
             feature = int(bins.feature[best])
             node.gain, node.split = gains[index, best], (feature, int(best - bins.offsets[feature]))
-            node.children = (_Node(left[:, index, best]), _Node(right[:, index, best]))
+            node.children = (_Node(left[:, index, best].copy()), _Node(right[:, index, best].copy()))
 
 
 def _best_first(root: _Node, max_leaves: int) -> tuple[list[tuple[int, int, int]], list[_Node]]:

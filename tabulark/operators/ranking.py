@@ -51,18 +51,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, points: Mapp
     Values are counted, the distinct ones are spread over ranges, and the totals of the ranges tell which of them
     hold a wanted rank. Only those are sorted. Groups without values have no row.
     """
-    values = df.select(*keys, F.col(value).cast("double").alias("_value")).where(F.col("_value").isNotNull())
-    counts = values.groupBy(*keys, "_value").agg(F.count("*").alias("_count"))
-    counts = checkpoint(counts.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id()))
     indexes = {name: (F.col("group_size") - 1) * point for name, point in points.items()}
     ranks = F.array(*[side(index) for index in indexes.values() for side in (F.floor, F.ceil)])
-
-    spans = _with_offsets(counts.groupBy(*keys, "_range").agg(F.sum("_count").alias("_span")), keys)
-    wanted = spans.where(F.exists(ranks, lambda rank: (rank - F.col("_offset")).between(0, F.col("_span") - 1)))
-    so_far = Window.partitionBy(*keys, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = join_null_safe(counts, broadcast_if_small(wanted), [*keys, "_range"]).withColumn(
-        "_end", F.col("_offset") + F.sum("_count").over(so_far)
-    )
+    holds_rank = F.exists(ranks, lambda rank: (rank - F.col("_offset")).between(0, F.col("_span") - 1))
+    ranked = _ranked_values(df, keys, value, holds_rank)
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when((F.col("_end") - rank).between(1, F.col("_count")), F.col("_value")))
@@ -74,6 +66,32 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, points: Mapp
     return ranked.groupBy(*keys).agg(*[interpolated(index).alias(name) for name, index in indexes.items()])
 
 
+def equal_frequency_edges(df: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
+    """The exact quantiles at ``step / bins`` for every ``step`` from 1 to ``bins - 1``, each as a row with its ``edge``.
+
+    A distinct value is handed to the steps whose index lies less than one rank from its own ranks.
+    """
+    last = "greatest(group_size - 1, 1)"
+    first_step = F.expr(f"greatest(_end - _count - 1, 0) * {bins} div {last} + 1")
+    last_step = F.expr(f"least((_end * {bins} - 1) div {last}, {bins - 1})")
+    near = _ranked_values(df, keys, value, F.lit(True)).where(first_step <= last_step)
+    near = near.withColumn("step", F.explode(F.sequence(first_step, last_step)))
+    below, above = F.min("_value"), F.max("_value")
+    fraction = F.max(F.col("step") * (F.col("group_size") - 1) % bins) / bins
+    return near.groupBy(*keys, "step").agg((below + (above - below) * fraction).alias("edge"))
+
+
+def _ranked_values(df: DataFrame, keys: Sequence[str], value: str, is_wanted_range: Column) -> DataFrame:
+    """The distinct values of the wanted ranges, with their ``_count`` and the rows of the group up to their ``_end``."""
+    values = df.select(*keys, F.col(value).cast("double").alias("_value")).where(F.col("_value").isNotNull())
+    counts = values.groupBy(*keys, "_value").agg(F.count("*").alias("_count"))
+    counts = checkpoint(counts.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id()))
+    spans = _with_offsets(counts.groupBy(*keys, "_range").agg(F.sum("_count").alias("_span")), keys)
+    so_far = Window.partitionBy(*keys, "_range").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    wanted = join_null_safe(counts, broadcast_if_small(spans.where(is_wanted_range)), [*keys, "_range"])
+    return wanted.withColumn("_end", F.col("_offset") + F.sum("_count").over(so_far))
+
+
 def _with_offsets(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the size of the group and of its earlier ranges. A group has at most one span per partition."""
     group = Window.partitionBy(*keys)

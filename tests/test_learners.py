@@ -7,14 +7,17 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tabulark.ml import passes
+from tabulark.ml import layout, passes
 from tabulark.ml.boosting import AdaBoostClassifier, AdaBoostRegressor, GradientBoosting
 from tabulark.ml.forests import RandomForest
-from tabulark.ml.learner import Trial, fit_trials, softmax
+from tabulark.ml.kernels import softmax
+from tabulark.ml.learner import Trial, fit_trials
 from tabulark.ml.linear import ElasticNet, LogisticRegression
 from tabulark.ml.metrics import accuracy, r_squared, rmse
+from tabulark.ml.outliers import IsolationForest
 from tabulark.ml.stacking import BaseLayer
-from tabulark.ml.trees import Tree, TreeMedian
+from tabulark.ml.tree_kernels import Tree, leaves_of, poisson_counts
+from tabulark.ml.trees import BINS, TreeMedian, quantile_bins
 from tabulark.ml.tuning import cross_predict, expand, grid_search
 from tests.helpers import from_matrix, rows, to_pandas
 
@@ -254,3 +257,63 @@ def test_a_stack_learns_from_out_of_fold_probabilities(df, tmp_path):
     model = PipelineModel.load(str(tmp_path / "stack"))
     assert len(model.stages[-1].features) == 9
     assert model.transform(df).agg(accuracy("label")).first()[0] > 0.88
+
+
+def test_bin_edges_are_the_quantiles_of_all_training_rows(spark):
+    draw = np.random.default_rng(1)
+    points = np.column_stack([draw.lognormal(size=45_000), draw.poisson(3, 45_000), np.ones(45_000)])
+    folds = (np.arange(45_000) % 3).astype(np.int32)
+    many, names = from_matrix(spark, points, fold=folds)
+    for fold, bins in quantile_bins(many, GradientBoosting(names, "y", "id"), [-1, 1]).items():
+        for edges, values in zip(bins.edges, points[folds != fold].T, strict=True):
+            np.testing.assert_allclose(edges, np.unique(np.quantile(values, np.arange(1, BINS) / BINS)), rtol=1e-12)
+
+
+def test_every_isolation_tree_draws_from_the_whole_table(spark):
+    many = spark.range(400_000).withColumn("x", F.col("id").cast("double"))
+    drawn = IsolationForest("id", ["x"]).samples(many).toArrow().to_pandas()
+    assert set(drawn.groupby("tree").id.nunique()) == {256} and drawn.tree.nunique() == 100
+    # Trees that drew from a common pool would share many more rows than independent ones do.
+    assert drawn.id.nunique() == pytest.approx(400_000 * (1 - (1 - 256 / 400_000) ** 100), abs=150)
+
+
+@pytest.mark.parametrize(("kind", "setting"), [(GradientBoosting, {"subsample": 0.5}), (AdaBoostRegressor, {})])
+def test_random_draws_do_not_depend_on_the_number_of_tasks(df, monkeypatch, kind, setting):
+    learner = regressor(kind, rounds=3, max_depth=2, **setting)
+    in_few_tasks = learner.fit(df)
+    monkeypatch.setattr(layout, "_MIN_TASK_ROWS", 10)
+    np.testing.assert_allclose(learner.fit(df).scores(POINTS), in_few_tasks.scores(POINTS))
+
+
+@pytest.mark.parametrize("kind", [GradientBoosting, AdaBoostRegressor])
+def test_fewer_rounds_are_read_off_the_longest_fit(df, kind):
+    short, long = (regressor(kind, rounds=rounds, max_depth=2) for rounds in (2, 4))
+    assert long.extends(short) and not short.extends(long) and not regressor(kind, rounds=4).extends(short)
+    cut, _ = fit_trials(df, [Trial(short), Trial(long)])
+    np.testing.assert_allclose(cut.scores(POINTS), short.fit(df).scores(POINTS))
+
+
+@pytest.mark.parametrize("mean", [0.01, 1, 30, 5000])
+def test_resampling_counts_are_poisson(mean):
+    counts = poisson_counts(np.full(200_000, float(mean)), np.random.default_rng(0).random(200_000))
+    assert (counts.mean(), counts.var()) == pytest.approx((mean, mean), rel=0.06)
+
+
+def test_walking_down_the_levels_reaches_the_same_leaves_as_replaying_the_splits():
+    draw = np.random.default_rng(2)
+    splits, columns = [(draw.integers(n + 1), draw.integers(4), draw.random()) for n in range(60)], draw.random((4, 500))
+    leaves = np.zeros(500, int)
+    for new_leaf, (leaf, feature, threshold) in enumerate(splits, start=1):
+        leaves[(leaves == leaf) & (columns[feature] > threshold)] = new_leaf
+    assert leaves_of(splits, columns).tolist() == leaves.tolist()
+
+
+def test_nodes_below_the_least_split_size_stay_leaves(df):
+    nodes = list(regressor(AdaBoostRegressor, rounds=1, max_depth=6, min_split_rows=300, resample=False).fit(df).nodes())
+    assert len(nodes) > 5 and all((node.row_count >= 300) == (node.feature is not None) for node in nodes)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(df, caplog):
+    regressor(ElasticNet, alpha=0.01, max_sweeps=1).fit(df)
+    classifier(LogisticRegression, max_passes=2).fit(df)
+    assert caplog.text.count("has not converged") == 2
