@@ -76,12 +76,15 @@ class CellIndex:
         for rows in deeper_rows:
             self._add_level(_JoinedLevel(self._grow_in_cells(rows, seed, limits), self._shuffle, width))
 
-    def search(self, queries: DataFrame, k: int, reach: float | None) -> DataFrame:
-        """Candidates from the home cells or, given ``reach``, from the others within that share of ``radius``."""
+    def search(self, queries: DataFrame, k: int, reach: float | None, max_cells: int | None = None) -> DataFrame:
+        """Candidates from the home cells or, given ``reach``, from the others within that share of ``radius``.
+
+        With ``max_cells``, a tree sends a query to no more than that many of those others, the closest.
+        """
         visits = queries.select("query_id", "need", "point", "radius", self._best_view(), F.lit(True).alias("is_home"))
         visits = _at_root(visits).repartition(self._shuffle.tasks, "query_id", "need")
         for level in self._levels:
-            visits = level.descend(visits, "query_id", partial(_route, k, reach))
+            visits = level.descend(visits, "query_id", partial(_route, k, reach, max_cells))
         visits = visits.where(F.col("is_home") == (reach is None))
         search_tile = partial(_search_tile, self._width, k)
         return self._shuffle.meet(visits, "query_id", self._donors, "id", search_tile, _CANDIDATE_SCHEMA)
@@ -228,11 +231,15 @@ def _place(tree: CellTree, donors: pa.Table) -> pa.Table:
     return _in_children(donors, tree.locate(to_matrix(donors["point"], tree.width)))
 
 
-def _route(k: int, reach: float | None, tree: CellTree, visits: pa.Table) -> pa.Table:
+def _route(k: int, reach: float | None, max_cells: int | None, tree: CellTree, visits: pa.Table) -> pa.Table:
     points, needs = to_matrix(visits["point"], tree.width), visits["need"].to_numpy()
     radius = None if reach is None else reach * visits["radius"].to_numpy()
     rows, nodes, is_home = tree.visits(points, needs, k, radius)
     is_home &= visits["is_home"].to_numpy()[rows]
+    if max_cells is not None:
+        away = np.flatnonzero(~is_home)
+        kept = np.append(np.flatnonzero(is_home), away[tree.closest_visits(points, rows[away], nodes[away], max_cells)])
+        rows, nodes, is_home = rows[kept], nodes[kept], is_home[kept]
     return _in_children(visits.drop_columns("is_home").take(rows).append_column("is_home", pa.array(is_home)), nodes)
 
 

@@ -90,6 +90,11 @@ class CellTree:
             rows, nodes, is_home = rows[np.nonzero(follow)[0]], children[follow], is_home[follow]
         return tuple(map(np.concatenate, zip(*found)))
 
+    def closest_visits(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, limit: int) -> np.ndarray:
+        """The places in ``rows`` and ``nodes`` of each query's ``limit`` visits to the cells that may be closest."""
+        order = np.lexsort((nodes, self._least_distance(queries[rows], nodes), rows))
+        return order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < limit]
+
     def _least_distance(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """A lower bound: only coordinates that all donors have add to it, while any that some have divide it."""
         counts = self.counts[nodes]

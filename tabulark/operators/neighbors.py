@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -28,6 +29,9 @@ from tabulark.session import concurrently, ship_package
 from tabulark.workspace import checkpoint
 
 QUERY = ["query_id", "need"]
+# In place of a slack: search only a fixed number of cells beyond the home cells.
+NEARBY = math.inf
+NEARBY_CELLS = 3
 _COPIES_PER_SALT = 500
 
 
@@ -66,7 +70,9 @@ def nearest_donors(
     coordinates.
 
     A positive ``slack`` skips cells that could improve little: the n-th donor found is then at most ``1 + slack``
-    times as far away, in Euclidean terms, as the true n-th nearest.
+    times as far away, in Euclidean terms, as the true n-th nearest. ``NEARBY`` gives up that bound for a cost in
+    proportion to the rows: cells keep their least size however many donors there are, and besides its home
+    cells a query visits only the ``NEARBY_CELLS`` closest.
     """
     spark = asking.sparkSession
     ship_package(spark)
@@ -74,6 +80,9 @@ def nearest_donors(
     eligible = top_rows(donors, ["point"], ["id"], k).drop("place")
     distinct = asking.groupBy("need", "point").agg(F.min("id").alias("query_id"), F.count("*").alias("copies"))
     queries, donors = concurrently(spark, [partial(checkpoint, distinct), partial(checkpoint, eligible)])
+    reach, max_cells = (1 + slack) ** -2, None
+    if slack == NEARBY:
+        reach, max_cells, limits = 1.0, NEARBY_CELLS, replace(limits, max_rows=limits.min_rows)
     cells = CellIndex(queries, donors, width, seed, limits)
 
     def best(candidates: DataFrame) -> DataFrame:
@@ -82,7 +91,7 @@ def nearest_donors(
     at_home = checkpoint(best(cells.search(queries.withColumn("radius", F.lit(math.inf)), k, reach=None)))
     farthest = at_home.where(F.col("place") == k).select(*QUERY, F.col("distance").alias("radius"))
     bounded = queries.join(farthest, QUERY, "left").na.fill(math.inf, ["radius"])
-    elsewhere = cells.search(bounded, k, reach=(1 + slack) ** -2)
+    elsewhere = cells.search(bounded, k, reach, max_cells)
 
     repeated = broadcast_if_small(queries.where(F.col("copies") > 1))
     members = asking.join(repeated, ["need", "point"], "left").select(

@@ -10,9 +10,10 @@ from tabulark.functions.vectors import point
 from tabulark.ml.imputation import NeighborImputer, NeighborImputerModel
 from tabulark.ml.outliers import local_outlier_factors
 from tabulark.ml.oversampling import smote
+from tabulark.operators import cell_index
 from tabulark.operators.cell_index import CellLimits
 from tabulark.operators.cells import NO_NEED, CellTree, nearest_in_tile
-from tabulark.operators.neighbors import nearest_donors, nearest_neighbors
+from tabulark.operators.neighbors import NEARBY, nearest_donors, nearest_neighbors
 from tests.helpers import brute_force_impute, brute_force_neighbors, from_matrix, rows, to_pandas
 
 
@@ -142,3 +143,21 @@ def test_smote_interpolates_between_near_classmates(spark):
         allowed = dict(zip(members, members[brute_force_neighbors(points[members], 5)[0]].tolist()))
         assert all(other in (allowed[own] or [own]) for own, other in zip(group.base_id, group.neighbor_id))
     assert found.equals(to_pandas(smote(df.repartition(3), "id", "label", columns, k=5), "label", "sample_no"))
+
+
+def test_the_nearby_search_grows_in_proportion_to_the_rows(spark, monkeypatch):
+    meet, pairs = cell_index._CellShuffle.meet, []
+
+    def counting(shuffle, visits, visit_id, donors, *others):
+        sizes = dict(donors.groupBy("cell").count().collect())
+        pairs.append(sum(sizes[cell] * count for cell, count in visits.groupBy("cell").count().collect()))
+        return meet(shuffle, visits, visit_id, donors, *others)
+
+    monkeypatch.setattr(cell_index._CellShuffle, "meet", counting)
+    for size in (1_000, 10_000):
+        df, names = from_matrix(spark, np.random.default_rng(0).normal(size=(size, 12)))
+        donors = df.select("id", point(names).alias("point"))
+        asking = donors.where("id % 10 = 0").withColumn("need", F.lit(NO_NEED))
+        nearest_donors(asking, donors, 12, 7, NEARBY, limits=CellLimits(min_rows=128))
+    # An exact search prunes almost nothing in twelve even dimensions, and compares nearly 100 times the pairs.
+    assert sum(pairs[2:]) < 14 * sum(pairs[:2])
