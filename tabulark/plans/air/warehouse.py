@@ -49,7 +49,8 @@ class Warehouse:
     def append(self, loads: DataFrame) -> int:
         """Add wide rows, each under its ``load_date``, and return their number. Earlier loads are untouched."""
         written = Observation()
-        loads.select(*WIDE_COLUMNS).observe(written, F.count("*").alias("rows")).write.insertInto(self.table)
+        loads = loads.select(*WIDE_COLUMNS).hint("rebalance", "load_date")
+        loads.observe(written, F.count("*").alias("rows")).write.insertInto(self.table)
         return written.get["rows"]
 
     def history(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -29,7 +30,7 @@ class MergeTable:
         self, spark: SparkSession, path: str, schema: StructType | str | None = None, partition: Column | None = None
     ) -> None:
         """A table that exists can be opened for reading by its path alone."""
-        self.spark, self.path = spark, path
+        self.spark, self.path, self._version = spark, path, 0
         self._partition = (F.lit("all") if partition is None else partition).cast("string").alias("part")
         if schema is None and not self.exists():
             raise FileNotFoundError(f"There is no table at {path}")
@@ -49,13 +50,19 @@ class MergeTable:
         return self._last_commit()["version"] > 0
 
     def applied_batches(self) -> list[str]:
-        return self._last_commit()["batches"]
+        return [batch for entry in self._last_commit()["batches"] for batch in _spelled_out(entry)]
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         commit = self._last_commit()
         self._write(rows, commit, replaced=set(commit["folders"]))
 
+    def add_partition(self, rows: DataFrame, batch_id: str) -> None:
+        """Store rows as the whole content of their partition, unless ``batch_id`` was applied before."""
+        commit = self._last_commit()
+        if not _is_applied(batch_id, commit["batches"]):
+            self._write(rows, commit, set(), batch_id)
+
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: str | None = None
     ) -> None:
@@ -65,7 +72,7 @@ class MergeTable:
         not concern. A ``batch_id`` that was applied before is skipped.
         """
         commit = self._last_commit()
-        if batch_id in commit["batches"]:
+        if _is_applied(batch_id, commit["batches"]):
             return
         batch = checkpoint(batch)
         touched = self._partitions_of(batch, commit)
@@ -84,10 +91,19 @@ class MergeTable:
         return touched if commit.get("partition") == str(self._partition) else touched | commit["folders"].keys()
 
     def _last_commit(self) -> dict:
-        commits = files.glob(self.spark, f"{self.path}/commits/*.json")
-        if not commits:
+        """Versions have no gaps, so the newest is found by doubling and halving a step, without listing them."""
+        step = 1
+        while files.exists(self.spark, self._commit_path(self._version + step)):
+            self._version, step = self._version + step, 2 * step
+        while step := step // 2:
+            if files.exists(self.spark, self._commit_path(self._version + step)):
+                self._version += step
+        if not self._version:
             return {"version": 0, "folders": {}, "batches": []}
-        return json.loads(files.read_bytes(self.spark, commits[-1]))
+        return json.loads(files.read_bytes(self.spark, self._commit_path(self._version)))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:08d}.json"
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -98,7 +114,8 @@ class MergeTable:
     def _write(self, rows: DataFrame, previous: dict, replaced: set[str], batch_id: str | None = None) -> None:
         version = previous["version"] + 1
         folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*self.schema.names, self._partition).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        rows = rows.select(*self.schema.names, self._partition).hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = [path.rpartition("=")[2] for path in files.glob(self.spark, f"{self.path}/{folder}/part=*")]
         kept = {part: path for part, path in previous["folders"].items() if part not in replaced}
         commit = {
@@ -106,9 +123,9 @@ class MergeTable:
             "schema": self.schema.toDDL(),
             "partition": str(self._partition),
             "folders": kept | {part: f"{folder}/part={part}" for part in written},
-            "batches": previous["batches"] + ([] if batch_id is None else [batch_id]),
+            "batches": _with_batch(previous["batches"], batch_id),
         }
-        files.write_bytes(self.spark, f"{self.path}/commits/{version:08d}.json", json.dumps(commit).encode())
+        files.write_bytes(self.spark, self._commit_path(version), json.dumps(commit).encode())
 
 
 def publish(rows: DataFrame, path: str, partition: Column | None = None) -> DataFrame:
@@ -116,3 +133,26 @@ def publish(rows: DataFrame, path: str, partition: Column | None = None) -> Data
     table = MergeTable(rows.sparkSession, path, rows.schema, partition)
     table.replace(rows)
     return table.read()
+
+
+def _with_batch(applied: list, batch_id: str | None) -> list:
+    """Ids that count up, as a stream's do, are kept as one [first, last], so that commits do not grow with them."""
+    if not _is_number(batch_id):
+        return applied if batch_id is None else [*applied, batch_id]
+    number = int(batch_id)
+    if applied and isinstance(applied[-1], list) and applied[-1][1] + 1 == number:
+        return [*applied[:-1], [applied[-1][0], number]]
+    return [*applied, [number, number]]
+
+
+def _is_applied(batch_id: str | None, applied: list) -> bool:
+    runs = [entry for entry in applied if isinstance(entry, list)] if _is_number(batch_id) else []
+    return batch_id in applied or any(first <= int(batch_id) <= last for first, last in runs)
+
+
+def _spelled_out(entry: str | list[int]) -> Iterable[str]:
+    return [entry] if isinstance(entry, str) else map(str, range(entry[0], entry[1] + 1))
+
+
+def _is_number(batch_id: str | None) -> bool:
+    return bool(re.fullmatch("0|[1-9][0-9]*", batch_id or ""))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabulark.functions.addresses import is_street_address
 from tabulark.functions.dates import period_number, utc_date
 from tabulark.functions.numeric import indicator
+from tabulark.functions.randomness import hash_bucket
 from tabulark.operators.ranking import top_rows
 from tabulark.plans.air.enrichment import with_region
 from tabulark.plans.air.readings import (
@@ -46,8 +47,11 @@ def maintain_loads(raw: DataFrame, path: str, days_per_partition: int = 28) -> D
     return _maintain(readings.withColumns(amounts), reduce, path, partition).select(*WIDE_COLUMNS)
 
 
-def maintain_latest_per_sensor(raw: DataFrame, path: str) -> DataFrame:
-    """Keep each sensor's newest reading of each pollutant. Of equal times, the later fetch wins."""
+def maintain_latest_per_sensor(raw: DataFrame, path: str, buckets: int = 16) -> DataFrame:
+    """Keep each sensor's newest reading of each pollutant. Of equal times, the later fetch wins.
+
+    Sensors are dealt into ``buckets`` partitions, and a batch rewrites only those of its own sensors.
+    """
     series = [*SENSOR, "parameter"]
     readings = raw.where(is_pollutant() & is_number("value"))
 
@@ -57,7 +61,7 @@ def maintain_latest_per_sensor(raw: DataFrame, path: str) -> DataFrame:
         value = F.col("total") / F.col("row_count")
         return newest.withColumns({"value": value, "is_valid": value >= 0})
 
-    return _maintain(_countable(readings), reduce, path).drop("total", "row_count")
+    return _maintain(_countable(readings), reduce, path, hash_bucket(buckets, *SENSOR)).drop("total", "row_count")
 
 
 def maintain_daily_region_means(raw: DataFrame, lookup: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.dates import utc_date
 from tabulark.functions.numeric import indicator
+from tabulark.functions.randomness import hash_bucket
 from tabulark.operators.ranking import with_gap_to_best
 from tabulark.operators.reshape import stack
 from tabulark.plans.racing.tables import ENTRY, RACE, is_session
@@ -20,16 +21,16 @@ STANDINGS_SCHEMA = (
 )
 
 
-def maintain_season_points(arriving: DataFrame, sessions: DataFrame, path: str) -> DataFrame:
+def maintain_season_points(arriving: DataFrame, sessions: DataFrame, path: str, buckets: int = 8) -> DataFrame:
     """Keep each driver's races, wins, points and gap to the leader per season.
 
     The keys of the counted results are stored by month, so a result that is delivered again counts once however
-    late it comes, and a batch reads only the months and seasons that it touches.
+    late it comes, and a batch reads only the months, and the years of the ``buckets`` of series, that it touches.
     """
     spark, month = sessions.sparkSession, F.trunc(utc_date("date_end"), "month").alias("month")
     races = sessions.where(is_session(RACE)).select("session_key", *SEASON, month)
     counted = MergeTable(spark, f"{path}/counted", "session_key long, driver_number long, month date", F.col("month"))
-    standings = MergeTable(spark, path, STANDINGS_SCHEMA, F.col("year"))
+    standings = MergeTable(spark, path, STANDINGS_SCHEMA, F.concat_ws("-", "year", hash_bucket(buckets, "series_id")))
 
     def merge(batch: DataFrame, batch_id: str) -> None:
         results = checkpoint(batch.dropDuplicates(ENTRY).join(races, "session_key"))
