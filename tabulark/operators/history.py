@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabulark.operators.joins import broadcast_if_small
+from tabulark.operators.joins import broadcast_if_small, measured
 from tabulark.operators.ranking import top_rows, with_ordinal
 from tabulark.workspace import checkpoint
 
@@ -40,15 +40,17 @@ class Timeline:
                 "last_step": F.sum("_has_anchor").over(whole_scope),
             }
         )
-        self._calendar = checkpoint(calendar.join(steps, [*scope, day]))
-        self._anchors = broadcast_if_small(self._calendar.where(is_anchor).select(key, *scope, "step"))
+        self._calendar, is_small = measured(calendar.join(steps, [*scope, day]))
+        # What is true of the whole calendar's size is true of any part of it.
+        self._hinted = F.broadcast if is_small else lambda part: part
+        self._anchors = self._hinted(self._calendar.where(is_anchor).select(key, *scope, "step"))
 
     def place(self, facts: DataFrame, events: Column, same_day: bool, carry: Sequence[str] = ()) -> DataFrame:
         """Give the facts of the chosen events their scope and step, and the calendar's ``carry`` columns.
 
         With ``same_day``, an anchor sees the events of its own date. Facts that no anchor sees are dropped.
         """
-        return facts.join(broadcast_if_small(self._visible(events, same_day, carry)), self.key)
+        return facts.join(self._hinted(self._visible(events, same_day, carry)), self.key)
 
     def last_events(self, events: Column, n: int) -> DataFrame:
         """Each anchor with the ``past_key`` and ``past_day`` of the last ``n`` chosen events of earlier days."""

@@ -13,6 +13,7 @@ from tabulark.functions.randomness import hash_bucket
 from tabulark.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
+_TILES_PER_TASK = 16
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -21,10 +22,15 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     Spark cannot foresee that an aggregate will be small, and would shuffle the other side before finding out.
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    size = F.sum(_bytes_in_memory(F.struct("*"), df.schema)).alias("bytes")
+    df, is_small = measured(df, max_bytes)
+    return F.broadcast(df) if is_small else df
+
+
+def measured(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """A checkpoint of ``df``, and whether its size, observed during that one write, allows a broadcast."""
     observed = Observation()
-    df = checkpoint(df.observe(observed, size))
-    return F.broadcast(df) if (observed.get["bytes"] or 0) <= max_bytes else df
+    df = checkpoint(df.observe(observed, F.sum(_bytes_in_memory(F.struct("*"), df.schema)).alias("bytes")))
+    return df, (observed.get["bytes"] or 0) <= max_bytes
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -63,3 +69,24 @@ def tile(df: DataFrame, row_id: str, split: str, repeat: str) -> DataFrame:
     """
     every_place = F.explode(F.sequence(F.lit(0), F.col(repeat).cast("int") - 1))
     return df.withColumn(split, hash_bucket(F.col(split), row_id)).withColumn(repeat, every_place)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1_000) -> DataFrame:
+    """A many-to-many inner join in which no task pairs much more than ``tile_rows`` rows of a group from each side.
+
+    Adaptive execution goes by the bytes that a task reads, and would leave a small group with a huge output whole.
+    """
+    tiles = F.ceil(F.count("*") / tile_rows)
+    grids = left.groupBy(*keys).agg(tiles.alias("_down")).join(right.groupBy(*keys).agg(tiles.alias("_across")), keys)
+    grids = broadcast_if_small(grids.where("_down * _across > 1"))
+    large_tiles = grids.agg(F.sum(F.expr("_down * _across"))).first()[0]
+    if not large_tiles:
+        return left.join(right, keys)
+    tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), large_tiles // _TILES_PER_TASK)
+    places = [*keys, "_down", "_across"]
+
+    def dealt(df: DataFrame, split: str, repeat: str) -> DataFrame:
+        df = df.withColumn("_row", F.xxhash64(*df.columns)).join(grids, keys, "left").na.fill(1, [split, repeat])
+        return tile(df, "_row", split, repeat).drop("_row").repartition(tasks, *places)
+
+    return dealt(left, "_down", "_across").join(dealt(right, "_across", "_down"), places).drop("_down", "_across")

@@ -18,6 +18,7 @@ from tabulark.session import concurrently
 from tabulark.sources.json_documents import read_record_files
 from tabulark.sources.merge_table import publish
 from tabulark.sources.tables import read_table
+from tabulark.workspace import checkpoint
 
 RACE, QUALIFYING = "Race", "Qualifying"
 SESSION_MODES = ("All", RACE, QUALIFYING)
@@ -108,6 +109,12 @@ class RacingTables:
         """History that starts anew each year."""
         return self._timeline(["series_id", "year"])
 
+    def compute_shared(self) -> None:
+        """Compute the results, teams and timelines now and once, for a job that reads each of them several times."""
+        steps = [partial(checkpoint, self.results), partial(checkpoint, self.teams)]
+        steps += [lambda: self.series_timeline, lambda: self.season_timeline]
+        self.results, self.teams, *_ = concurrently(self.calendar.sparkSession, steps)
+
     def sessions(self, *names: str) -> DataFrame:
         return self.calendar.where(is_session(*names))
 
