@@ -2,61 +2,98 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.functions.randomness import hash_bucket
+from tabulark.operators.ranking import top_rows
 from tabulark.operators.reshape import stack
 from tabulark.plans.racing.tables import QUALIFYING, RACE, RacingTables
 from tabulark.sources import files
 from tabulark.sources.http import Fetcher
 from tabulark.sources.json_documents import record_count
+from tabulark.workspace import checkpoint
 
-SEASON_ENDPOINTS = ("sessions", "drivers", "session_result", "starting_grid", "pit", "overtakes")
-PAYLOAD_SCHEMA = (
-    "payload_id long, endpoint string, request_key string, fetched_at timestamp, http_status int, body string"
+SERIES_ENDPOINTS = ("sessions", "drivers", "session_result", "starting_grid", "pit", "overtakes")
+REQUEST = ["series_id", "endpoint", "request_key"]
+EVERYTHING = "all"
+ATTEMPT_SCHEMA = (
+    "series_id long, endpoint string, request_key string, attempt int, fetched_at timestamp, "
+    "http_status int, body string, record_count long"
 )
 
 
-def request_key(*columns: str) -> Column:
-    """The query string that asks for a row's values of these numeric columns."""
-    return F.concat_ws("&", *[F.format_string(f"{name}=%d", name) for name in columns]).alias("request_key")
-
-
 def plan_requests(tables: RacingTables) -> DataFrame:
-    """Every request's ``endpoint`` and ``request_key``: laps per driver, weather per session, the rest per season."""
+    """The requests of every series: laps for each driver, weather for each race and qualifying, the rest at once."""
 
-    def requests(endpoints: Sequence[str], rows: DataFrame, *keys: str) -> DataFrame:
-        endpoint = F.explode(F.lit(list(endpoints)))
-        return rows.select(*keys).distinct().select(endpoint.alias("endpoint"), request_key(*keys))
+    def requests(endpoints: Sequence[str], rows: DataFrame, key: Column) -> DataFrame:
+        keyed = rows.select("series_id", key.alias("request_key")).distinct()
+        return keyed.withColumn("endpoint", F.explode(F.lit(list(endpoints)))).select(*REQUEST)
 
     entries = tables.source("drivers").join(tables.calendar, "session_key")
     return stack(
         [
-            requests(SEASON_ENDPOINTS, tables.calendar, "series_id", "year"),
-            requests(["laps"], entries, "series_id", "driver_number"),
-            requests(["weather"], tables.sessions(RACE, QUALIFYING), "session_key"),
+            requests(SERIES_ENDPOINTS, tables.calendar, F.lit(EVERYTHING)),
+            requests(["laps"], entries, F.format_string("driver_number=%d", "driver_number")),
+            requests(["weather"], tables.sessions(RACE, QUALIFYING), F.format_string("session_key=%d", "session_key")),
         ]
     )
 
 
 def fetch_payloads(
-    requests: DataFrame, base_url: str, path: str, fetcher: Fetcher = Fetcher(), refresh: bool = False
+    requests: DataFrame,
+    base_url: str,
+    path: str,
+    fetcher: Fetcher = Fetcher(),
+    refresh: bool = False,
+    commit_seconds: float = 300,
 ) -> DataFrame:
     """Append the response to every attempt to the payload table at ``path``, and return that table.
 
-    Requests that have a good response there are not made again unless ``refresh`` is set, so a rerun makes up for
-    the failures of the last one.
+    A response has a ``record_count`` if it is good. Requests are stored in slices that take about ``commit_seconds``,
+    and those with a good response are not made again unless ``refresh`` is set. So a stop loses one slice at most, and
+    a rerun also makes up for the failures of the last one.
     """
-    spark = requests.sparkSession
-    stored = spark.read.schema(PAYLOAD_SCHEMA)
+    spark, fetcher = requests.sparkSession, replace(fetcher, is_complete=_is_record_array)
+    stored = spark.read.schema(ATTEMPT_SCHEMA)
     if not refresh and files.exists(spark, path):
-        good = stored.parquet(path).where((F.col("http_status") == 200) & record_count(F.col("body")).isNotNull())
-        requests = requests.join(good, ["endpoint", "request_key"], "left_anti")
-    url = F.concat(F.lit(f"{base_url.rstrip('/')}/"), "endpoint", F.lit("?"), "request_key")
-    responses = fetcher.fetch(requests.select("endpoint", "request_key", url.alias("url")))
-    payload_id = F.xxhash64("url", "fetched_at", "attempt").alias("payload_id")
-    payloads = responses.select(payload_id, "endpoint", "request_key", "fetched_at", "http_status", "body")
-    payloads.write.parquet(path, mode="append")
+        requests = requests.join(stored.parquet(path).where("record_count IS NOT NULL"), REQUEST, "left_anti")
+    address = F.format_string("%s/%s?series_id=%d", F.lit(base_url.rstrip("/")), "endpoint", "series_id")
+    requests = checkpoint(requests.withColumn("url", F.concat_ws("&", address, F.nullif("request_key", F.lit(EVERYTHING)))))
+
+    slices = max(1, math.ceil(requests.count() / (fetcher.requests_per_second * commit_seconds)))
+    for part in range(slices):
+        responses = fetcher.fetch(requests.where(hash_bucket(slices, "url") == part)).drop("url")
+        good_records = F.when(F.col("http_status") == 200, record_count(F.col("body")))
+        responses.withColumn("record_count", good_records).write.parquet(path, mode="append")
     return stored.parquet(path)
+
+
+def fetch_log(payloads: DataFrame) -> DataFrame:
+    """One row per request: its ``attempts``, and the status, ``outcome`` and ``record_count`` of the last."""
+    last = F.max(F.struct("fetched_at", "attempt", "http_status", "record_count"))
+    outcome = F.when(last.http_status != 200, "http_error").when(last.record_count.isNull(), "malformed").otherwise("ok")
+    return payloads.groupBy(*REQUEST).agg(
+        F.count("*").cast("int").alias("attempts"),
+        last.http_status.alias("http_status"),
+        outcome.alias("outcome"),
+        last.record_count.alias("record_count"),
+    )
+
+
+def good_responses(payloads: DataFrame) -> DataFrame:
+    """The newest good response to each request."""
+    return top_rows(payloads.where("record_count IS NOT NULL"), REQUEST, [F.desc("fetched_at")]).drop("place")
+
+
+def _is_record_array(body: str | None) -> bool:
+    try:
+        records = json.loads(body or "")
+    except ValueError:
+        return False
+    return isinstance(records, list) and all(isinstance(record, dict) for record in records)

@@ -7,6 +7,7 @@ A job with an ``output`` leaves its models, tables and reports in a new folder b
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.randomness import DEFAULT_SEED
 from tabulark.operators.splits import is_train
-from tabulark.plans.racing import form, modelling, payloads, standings, summaries
+from tabulark.plans.racing import fetch, form, modelling, payloads, standings, summaries
+from tabulark.plans.racing.backtest import backtest
 from tabulark.plans.racing.features import CATEGORIES, TITLES, build_features, refresh_features, titles_lookup
-from tabulark.plans.racing.fetch import fetch_payloads, plan_requests
+from tabulark.plans.racing.refresh import refresh_sources
 from tabulark.plans.racing.tables import (
     CURRENT_SEASON_START,
     ENTRY,
@@ -27,24 +29,43 @@ from tabulark.plans.racing.tables import (
     publish_star,
     star_inventory,
 )
-from tabulark.sources.http import Fetcher
+from tabulark.sources.http import Fetcher, recorded_get, with_recorded_answers
 from tabulark.sources.merge_table import MergeTable, publish
-from tabulark.sources.tables import read_table
-from tabulark.workspace import Run, checkpoint, fresh_folder
+from tabulark.sources.tables import literal_table, read_table
+from tabulark.workspace import Run, checkpoint, fresh_folder, store
+
+_RANKING_SCHEMA = (
+    "session_key long, driver_number long, series_id long, event_key string, race_date date, "
+    "proba double, place int, is_winner int"
+)
 
 
 def live_fetch(
     spark: SparkSession,
     data_dir: str,
-    base_url: str,
+    base_url: str | None = None,
     requests_per_second: float = Fetcher.requests_per_second,
     refresh: bool = False,
     path: str | None = None,
 ) -> DataFrame:
-    """Fetch all endpoints for the known sessions and drivers, store the responses and say what became of each."""
-    requests = plan_requests(RacingTables.from_parquet(spark, data_dir))
-    path = path or fresh_folder(spark, "payloads")
-    return payloads.judge_payloads(fetch_payloads(requests, base_url, path, Fetcher(requests_per_second), refresh))
+    """Fetch all endpoints for the known sessions and drivers, store the responses and say what became of each.
+
+    Without ``base_url``, the answers recorded in the table ``race_responses`` stand in for the service, unpaced.
+    """
+    return fetch.fetch_log(_fetch(spark, data_dir, base_url, requests_per_second, refresh, path))
+
+
+def source_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    payloads_path: str | None = None,
+    path: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Add new and replace corrected sessions in stored copies of the sources, from what ``live_fetch`` stored."""
+    fetched = spark.read.parquet(payloads_path) if payloads_path else _fetch(spark, data_dir)
+    tables, run = RacingTables.from_parquet(spark, data_dir), Run(spark, "source_refresh", output)
+    return refresh_sources(tables, fetched, path or fresh_folder(spark, "race_sources"), run)
 
 
 def payload_ingest(spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None) -> DataFrame:
@@ -246,18 +267,50 @@ def next_day_forecast(
     Without ``model_path``, a model is first trained and saved as ``winner_forecast`` does.
     """
     features = _split_features(spark, data_dir, features_path)
+    dated = features.withColumn("race_date", F.date_add("date_start", 1))
+    due = dated.where(F.col("race_date") == F.lit(str(as_of)).cast("date"))
+    if due.isEmpty():
+        return literal_table(spark, [], _RANKING_SCHEMA)
     if model_path is None:
         model_path = Run(spark, "next_day_forecast").path("model")
         modelling.train_forecaster(features, DEFAULT_SEED).save(model_path)
-    dated = features.withColumn("race_date", F.date_add("date_start", 1))
-    due = dated.where(F.col("race_date") == F.lit(str(as_of)).cast("date"))
     race = ["series_id", "event_key", "race_date"]
     ranked = modelling.with_place(modelling.forecast(PipelineModel.load(model_path), due, keep=race))
     return ranked.select(*ENTRY, *race, "proba", "place", "is_winner")
 
 
-def _split_features(spark: SparkSession, data_dir: str, features_path: str | None) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    features_path: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Judge the forecast season by season, trained on earlier ones only, against picking the fastest qualifier."""
+    return backtest(_features(spark, data_dir, features_path), seed, Run(spark, "forecast_backtest", output))
+
+
+def _fetch(
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str | None = None,
+    requests_per_second: float = Fetcher.requests_per_second,
+    refresh: bool = False,
+    path: str | None = None,
+) -> DataFrame:
+    requests, fetcher = fetch.plan_requests(RacingTables.from_parquet(spark, data_dir)), Fetcher(requests_per_second)
+    if base_url is None:
+        fetcher = Fetcher(math.inf, spark.sparkContext.defaultParallelism, backoff_seconds=0, get=recorded_get)
+        recording = read_table(spark, data_dir, "race_responses")
+        requests = with_recorded_answers(requests, recording, fetch.REQUEST, fetcher.attempts)
+    return fetch.fetch_payloads(requests, base_url or "", path or fresh_folder(spark, "payloads"), fetcher, refresh)
+
+
+def _features(spark: SparkSession, data_dir: str, features_path: str | None) -> DataFrame:
     if features_path:
-        return modelling.split_by_date(MergeTable(spark, features_path).read())
-    features = build_features(RacingTables.from_parquet(spark, data_dir), titles_lookup(spark))
-    return modelling.split_by_date(checkpoint(features))
+        return MergeTable(spark, features_path).read()
+    return store(build_features(RacingTables.from_parquet(spark, data_dir), titles_lookup(spark)), "race-features")
+
+
+def _split_features(spark: SparkSession, data_dir: str, features_path: str | None) -> DataFrame:
+    return modelling.split_by_date(_features(spark, data_dir, features_path))

@@ -16,6 +16,9 @@ from tabulark.sources.json_documents import parse_records, record_count
 from tabulark.sources.merge_table import MergeTable
 from tabulark.workspace import checkpoint
 
+PAYLOAD_SCHEMA = (
+    "payload_id long, endpoint string, request_key string, fetched_at timestamp, http_status int, body string"
+)
 _VERSION = ("fetched_at", "payload_id")
 
 

@@ -3,29 +3,35 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabulark.operators.ranking import top_rows
 from tabulark.session import ship_package
 
 NO_RESPONSE = 0
-_WORTH_RETRYING = {NO_RESPONSE, 408, 429, 500, 502, 503, 504}
+_WORTH_RETRYING = {NO_RESPONSE, 408, 429, *range(500, 600)}
 _RESPONSE_SCHEMA = "attempt int, fetched_at timestamp, http_status int, body string"
-_RESPONSES_PER_BATCH = 100
+_REQUESTS_PER_BATCH = 100
 
+Reply = tuple[int, str | None]
 
-def http_get(url: str, timeout: float) -> tuple[int, str | None]:
+
+def http_get(request: Mapping, timeout: float) -> Reply:
     """The status and body for an ``http``, ``https`` or ``file`` URL; ``NO_RESPONSE`` if nothing answers."""
     try:
-        with urlopen(url, timeout=timeout) as response:
+        with urlopen(request["url"], timeout=timeout) as response:
             return response.status or 200, response.read().decode("utf-8", "replace")
     except HTTPError as error:
         return error.code, error.read().decode("utf-8", "replace")
@@ -33,16 +39,33 @@ def http_get(url: str, timeout: float) -> tuple[int, str | None]:
         return NO_RESPONSE, None
 
 
+def recorded_get(request: Mapping, timeout: float) -> Reply:
+    """In place of the network, the next of the answers that ``with_recorded_answers`` gave a request."""
+    left = (request["answers"] or [])[request["attempt"] - 1 :]
+    return (left[0]["http_status"], left[0]["body"]) if left else (NO_RESPONSE, None)
+
+
+def with_recorded_answers(requests: DataFrame, recording: DataFrame, keys: Sequence[str], attempts: int) -> DataFrame:
+    """Add each request's first ``answers`` from a table of ``response_id``, ``http_status`` and ``body``."""
+    answers = F.sort_array(F.collect_list(F.struct("response_id", "http_status", "body"))).alias("answers")
+    return requests.join(top_rows(recording, keys, ["response_id"], attempts).groupBy(*keys).agg(answers), keys, "left")
+
+
 @dataclass(frozen=True)
 class Fetcher:
-    """At most ``connections`` tasks fetch at once, and together they keep to ``requests_per_second``."""
+    """At most ``connections`` tasks fetch at once, and together they keep to ``requests_per_second``.
+
+    A request is tried again, after ever longer pauses, if it fails in a way that may pass or if its body is not one
+    that ``is_complete`` accepts. ``get`` makes one attempt, given the request's columns and the ``attempt`` number.
+    """
 
     requests_per_second: float = 3.0
     connections: int = 4
     attempts: int = 3
     backoff_seconds: float = 2.0
     timeout_seconds: float = 30.0
-    get: Callable[[str, float], tuple[int, str | None]] = http_get
+    get: Callable[[Mapping, float], Reply] = http_get
+    is_complete: Callable[[str | None], bool] = lambda body: True
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One row per attempt at each request's ``url``, failures included, with the request's columns.
@@ -50,21 +73,24 @@ class Fetcher:
         Every action on the result fetches again, so store it before using it twice.
         """
         ship_package(requests.sparkSession)
-        schema = StructType(requests.schema.fields + StructType.fromDDL(_RESPONSE_SCHEMA).fields)
-        return requests.repartition(self.connections, "url").mapInPandas(self._fetch_batches, schema)
+        schema = StructType(requests.drop("answers").schema.fields + StructType.fromDDL(_RESPONSE_SCHEMA).fields)
+        fetch_batches = partial(self._fetch_batches, to_arrow_schema(schema))
+        return requests.repartition(self.connections, "url").mapInArrow(fetch_batches, schema)
 
-    def _fetch_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _fetch_batches(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _RESPONSES_PER_BATCH):
-                requests = batch.iloc[start : start + _RESPONSES_PER_BATCH].to_dict("records")
-                yield pd.DataFrame(request | reply for request in requests for reply in self._replies(request["url"]))
+            for start in range(0, len(batch), _REQUESTS_PER_BATCH):
+                requests = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
+                yield pa.RecordBatch.from_pylist([row for request in requests for row in self._try(request)], schema)
 
-    def _replies(self, url: str) -> Iterator[dict]:
+    def _try(self, request: dict) -> Iterator[dict]:
         for attempt in range(1, self.attempts + 1):
             next_turn = time.monotonic() + self.connections / self.requests_per_second
-            status, body = self.get(url, self.timeout_seconds)
-            yield {"attempt": attempt, "fetched_at": datetime.now(timezone.utc), "http_status": status, "body": body}
+            request = request | {"attempt": attempt}
+            status, body = self.get(request, self.timeout_seconds)
+            yield request | {"fetched_at": datetime.now(timezone.utc), "http_status": status, "body": body}
             time.sleep(max(0.0, next_turn - time.monotonic()))
-            if status not in _WORTH_RETRYING or attempt == self.attempts:
+            is_final = self.is_complete(body) if status == 200 else status not in _WORTH_RETRYING
+            if is_final or attempt == self.attempts:
                 return
             time.sleep(self.backoff_seconds * 2 ** (attempt - 1))

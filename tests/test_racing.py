@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from tabulark.plans.racing import form, jobs, modelling, payloads, sql, standings, summaries
 from tabulark.plans.racing.features import DRIVER_FEATURES, build_features, refresh_features, titles_lookup
-from tabulark.plans.racing.fetch import PAYLOAD_SCHEMA, fetch_payloads, plan_requests
+from tabulark.plans.racing.payloads import PAYLOAD_SCHEMA
 from tabulark.plans.racing.tables import ENTRY, SOURCE_SCHEMAS, RacingTables, publish_star, star_inventory
 from tabulark.sources import files
-from tabulark.sources.http import Fetcher
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.helpers import (
     assert_good_clustering,
     least_inertia,
     principal_directions,
+    report,
     rows,
     run_folder,
     to_pandas,
@@ -219,26 +219,32 @@ def test_bad_responses_go_to_quarantine_with_their_bodies(spark, small_data, tmp
     )
 
 
-def test_a_second_fetch_asks_only_for_what_failed(season, tmp_path):
-    requests = plan_requests(season)
-    per_endpoint = dict(requests.groupBy("endpoint").count().collect())
-    assert len(per_endpoint) == 8 and (per_endpoint["laps"], per_endpoint["weather"], per_endpoint["pit"]) == (4, 8, 1)
+def test_the_star_job_reads_json_files(spark, season, tmp_path):
+    for name in SOURCE_SCHEMAS:
+        (tmp_path / name).mkdir()
+        records = season.source(name).toArrow().to_pylist()
+        (tmp_path / name / "records.json").write_text(json.dumps(records, default=datetime.isoformat))
+    found = {name: counts for name, *counts in jobs.star_tables(spark, str(tmp_path)).collect()}
+    assert (found["dim_sessions"], found["fact_session_results"], found["fact_pit_stops"]) == ([8, 8, 0], [12, 4, 1], [4, 2, 0])
 
-    def fetch(get):
-        return fetch_payloads(
-            requests, "https://racing.invalid/", f"{tmp_path}/payloads", Fetcher(1000, attempts=1, get=get)
-        )
 
-    assert fetch(lambda url, _: (500, None) if "/laps?series_id=1&driver_number=" in url else (200, "[]")).count() == 18
-    judged = payloads.judge_payloads(fetch(lambda url, _: (200, "[{}]")))
-    assert rows(judged.groupBy("outcome", "record_count").count()) == [
-        ("current", 0, 14),
-        ("current", 1, 4),
-        ("http_error", None, 4),
-    ]
+def test_an_event_with_most_sessions_is_tiled_and_labelled_without_pairs(spark, table):
+    days = [datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(days=key // 3) for key in range(90)]
+    sessions = [(key, 1, "Hot", at, at, "Race" if key % 2 else "Qualifying", None, None, 2024) for key, at in enumerate(days)]
+    results = [(key, driver, 1 + (key + driver) % 3, 1.0) for key in range(1, 90, 2) for driver in range(3)]
+    tables = RacingTables(lambda name: table(SOURCE_SCHEMAS[name], *{"sessions": sessions, "results": results}.get(name, [])))
+
+    pairs = summaries.qualifying_to_race(tables, tile_rows=10).withColumn("task", F.spark_partition_id())
+    expected = sorted((anchor, key, driver) for anchor in range(0, 90, 2) for key, driver, _, _ in results)
+    assert rows(pairs, "session_key_quali", "session_key_race", "driver_number") == expected
+    assert max(count for _, count in pairs.groupBy("task").count().collect()) < len(expected) / 3
+
+    next_race = {key: min(race for race in range(1, 90, 2) if days[race] >= days[key]) for key in range(4, 90, 2)}
+    winners = build_features(tables, titles_lookup(spark), with_weekend=False).where("target = 1")
+    assert rows(winners, *ENTRY) == [(key, -race % 3) for key, race in next_race.items()]
 
 
-def test_segments_and_elbow_against_numpy(spark, small_data):
+def test_segments_and_elbow_against_numpy(spark, small_data, tmp_path):
     profiles = run_sql(sql.DRIVER_PROFILES, small_data).sort_by([(name, "ascending") for name in modelling.DRIVER])
     numbers, teams = profiles.select(DRIVER_FEATURES).to_pandas(), profiles["team_name"].to_pandas()
     numbers = numbers.fillna(numbers.median())
@@ -247,22 +253,47 @@ def test_segments_and_elbow_against_numpy(spark, small_data):
     )
     directions, shares = principal_directions(vectors, 2)
 
-    segments, explained = modelling.driver_segments(spark.createDataFrame(profiles), seed=42)
-    found = to_pandas(segments, *modelling.DRIVER)
-    np.testing.assert_allclose(explained, shares)
+    found = to_pandas(jobs.driver_segments(spark, small_data, output=str(tmp_path)), *modelling.DRIVER)
+    np.testing.assert_allclose(list(report(tmp_path, "explained_variance").values()), shares)
     np.testing.assert_allclose(
         found[["pca_one", "pca_two"]], (vectors - vectors.mean(axis=0)) @ directions.T, atol=1e-8
     )
     assert_good_clustering(vectors, found.cluster.to_numpy())
     assert found.groupby("cluster").pca_one.mean().is_monotonic_increasing
 
-    curve = to_pandas(modelling.segment_elbow(spark.createDataFrame(profiles), 12, seed=42), "k")
+    curve = to_pandas(jobs.segment_elbow(spark, small_data), "k")
     assert curve.inertia[0] == pytest.approx(len(vectors) * vectors.var(axis=0).sum())
     assert all(
         inertia <= 1.15 * least_inertia(vectors, k, restarts=5) for k, inertia in zip(range(1, 13), curve.inertia)
     )
 
 
+def test_a_constant_with_rounding_noise_does_not_move_the_segments(spark, tiny_data):
+    profiles = spark.createDataFrame(run_sql(sql.DRIVER_PROFILES, tiny_data))
+    noisy = F.lit(1 / 3) * (1 + 2e-16 * (F.col("driver_number") % 3))
+    assert_same_rows(
+        *(modelling.driver_segments(profiles.withColumn("gap_to_leader", gap), 42)[0] for gap in (noisy, F.lit(0.0)))
+    )
+
+
+@pytest.mark.parametrize("job", [jobs.forecast_backtest])
+def test_the_backtest_can_be_recomputed_from_its_picks(outcome, small_data):
+    features, picks = run_sql(sql.FEATURE_TABLE, small_data).to_pandas(), pd.read_parquet(run_folder(outcome.output) / "picks")
+    judged = features[features.groupby("session_key").target.transform("max") == 1]
+    found = to_pandas(outcome.rows, "year")
+    assert found.year.tolist() == sorted(set(features.year))[1:]
+    for season in found.itertuples():
+        own = judged[judged.year == season.year].merge(picks[[*ENTRY, "proba"]], on=ENTRY)
+        won, on_pole = own.target == 1, own.current_quali_position == 1
+        picked = own.proba == own.groupby("session_key").proba.transform("max")
+        ahead = np.sign(own.proba[won].to_numpy()[:, None] - own.proba[~won].to_numpy())
+        counts = [(features.year < season.year).sum(), len(own), own.session_key.nunique(), won.sum()]
+        counts += [(picked & won).sum(), (picked & ~won).sum(), (~picked & won).sum(), (~picked & ~won).sum()]
+        ratios = [won[picked].mean(), picked[won].mean(), (ahead.mean() + 1) / 2, won[on_pole].mean(), on_pole[won].mean()]
+        assert list(season[2:]) == pytest.approx(counts + ratios) and len(own) == (judged.year == season.year).sum()
+        assert season.roc_auc >= 0.8 and season.model_precision >= 0.2
+
+
 def test_the_forecast_finds_later_winners_and_a_saved_model_repeats_it(spark, small_data, tmp_path):
     found = to_pandas(jobs.winner_forecast(spark, small_data, output=str(tmp_path)), *ENTRY)
     assert (found.is_winner == (found.proba == found.groupby("session_key").proba.transform("max"))).all()
