@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tabulark.plans import files
 from tabulark.plans.air import jobs as air
 from tabulark.plans.football import jobs as football
 from tabulark.plans.health import jobs as health
@@ -18,7 +19,15 @@ from tabulark.plans.sky import jobs as sky
 from tabulark.session import build_session
 from tabulark.streaming import jobs as stream
 
-DOMAINS = {"air": air, "football": football, "health": health, "racing": racing, "sky": sky, "stream": stream}
+DOMAINS = {
+    "air": air,
+    "files": files,
+    "football": football,
+    "health": health,
+    "racing": racing,
+    "sky": sky,
+    "stream": stream,
+}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

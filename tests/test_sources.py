@@ -7,11 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tabulark.plans.files import csv_profile
+from tabulark.plans.health import jobs as health
+from tabulark.plans.sky import jobs as sky
 from tabulark.sources import files
-from tabulark.sources.csv_files import explode_csv, read_csv, snake_case
+from tabulark.sources.csv_files import explode_csv, read_csv, read_unknown_csv, snake_case
 from tabulark.sources.http import NO_RESPONSE, Fetcher
 from tabulark.sources.json_documents import geojson_features, read_record_files, record_count
 from tabulark.sources.merge_table import MergeTable, publish
+from tabulark.sources.tables import read_table
 from tabulark.workspace import shared_folder
 from tests.helpers import rows
 
@@ -38,6 +42,51 @@ def test_csv_columns_are_found_by_tidied_header(spark, tmp_path):
         read_csv(spark, str(tmp_path), "extra int").collect()
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(("job", "name"), [(health.csv_load, "country_health"), (sky.csv_load, "sky_objects")])
+def test_one_large_csv_file_is_split_between_tasks(spark, tiny_data, tmp_path, small_splits, job, name):
+    read_table(spark, tiny_data, name).coalesce(1).write.csv(str(tmp_path / "csv"), header=True, escape='"')
+    assert len(list(tmp_path.glob("csv/*.csv"))) == 1
+    assert job(spark, str(tmp_path / "csv")).select(F.spark_partition_id()).distinct().count() >= 5
+
+
+def test_quoted_line_breaks_survive_in_a_file_larger_than_a_split(spark, tmp_path, small_splits):
+    (tmp_path / "a.csv").write_text("n,note\n" + "".join(f'{n},"a ""b"",\n{n}"\n' for n in range(1000)))
+    expected = [(n, f'a "b",\n{n}') for n in range(1000)]
+    assert rows(read_csv(spark, str(tmp_path), "n int, note string")) == expected
+    assert rows(read_unknown_csv(spark, str(tmp_path))) == expected
+
+
+def test_all_values_of_all_files_decide_the_types_of_unknown_columns(spark, tmp_path, small_splits):
+    (tmp_path / "a.csv").write_text("id,size,day,none\n" + "+1,2,3,\n" * 2000 + '\n,,,\n-5,"4e0",2025-01-01,""')
+    (tmp_path / "b.csv").write_bytes("\ufeffsize,ID\r\n6,99999999999999999999\r\n".encode())
+    (tmp_path / "c.csv").write_text("unused\n")
+    assert rows(csv_profile(spark, str(tmp_path)).drop("std_value")) == [
+        ("ID", "double", 1, 2001, 1e20, 1e20, 1e20),
+        ("day", "string", 2001, 1, None, None, None),
+        ("id", "integer", 2001, 1, pytest.approx(1995 / 2001), -5, 1),
+        ("none", "empty", 0, 2002, None, None, None),
+        ("size", "double", 2002, 0, pytest.approx(4010 / 2002), 2, 6),
+        ("unused", "empty", 0, 2002, None, None, None),
+    ]
+    (tmp_path / "blank.csv").write_text("")
+    assert csv_profile(spark, str(tmp_path / "c.csv")).isEmpty() and csv_profile(spark, f"{tmp_path}/blank.csv").isEmpty()
+
+
+def test_commits_do_not_grow_with_a_stream_of_numbered_batches(spark, table, tmp_path):
+    for number in [*range(6), 3]:
+        stored = MergeTable(spark, str(tmp_path), "n int")
+        stored.merge(table("n int", [number]), lambda held, batch: held.union(batch), str(number))
+    assert rows(stored.read()) == [(n,) for n in range(6)] and stored.applied_batches() == list("012345")
+    assert json.loads((tmp_path / "commits/00000006.json").read_text())["batches"] == [[0, 5]]
+
+
 def test_each_csv_document_has_its_own_header(table):
     first = '\ufeffa,skipped,b\r\n1,x,"p, ""q"""\r\n\r\n,,\r\n2\r\n2\r\n3,x,y,surplus'
     documents = table("tag int, body string", [1, first], [2, '"b"\n"two\nlines"\n5" nail\n'], [3, "a,b"], [4, None])
@@ -147,7 +196,7 @@ def test_fetching_records_every_attempt(table, tmp_path):
 
 
 def test_fetching_retries_only_passing_failures_and_keeps_its_pace(table):
-    fetcher = Fetcher(requests_per_second=5, connections=2, backoff_seconds=0, get=lambda url, _: (int(url), ""))
+    fetcher = Fetcher(requests_per_second=5, connections=2, backoff_seconds=0, get=lambda request, _: (int(request["url"]), ""))
     responses = fetcher.fetch(table("url string", ["404"], ["429"]))
     started = time.monotonic()
     assert rows(responses, "http_status", "attempt") == [(404, 1), (429, 1), (429, 2), (429, 3)]
