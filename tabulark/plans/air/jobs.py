@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.operators.reshape import stack
-from tabulark.plans.air import archive, dashboard, scores
+from tabulark.plans.air import archive, dashboard, refresh, scores
 from tabulark.plans.air.enrichment import city_regions, enrich
 from tabulark.plans.air.readings import (
     POLLUTANTS,
@@ -29,7 +29,7 @@ from tabulark.plans.air.readings import (
 )
 from tabulark.plans.air.warehouse import CurrentReadings, SqlWarehouse, Warehouse
 from tabulark.sources.jdbc import Database, embedded_database
-from tabulark.sources.merge_table import publish
+from tabulark.sources.merge_table import MergeTable, publish
 from tabulark.sources.tables import read_table
 from tabulark.workspace import Run, checkpoint, fresh_folder
 
@@ -58,11 +58,24 @@ def archive_month_load(
     """Append one month of the CSV archive, for the catalog's stations, to the readings as the load of ``run_date``."""
     warehouse = Warehouse(spark, path or fresh_folder(spark, "air_warehouse"))
     catalog = station_catalog(spark, data_dir, path=catalog_path)
-    loaded = warehouse.append(archive.month_as_load(archive_dir, catalog, year, month, run_date))
+    loaded = warehouse.append(archive.Archive(spark, archive_dir).month_as_load(catalog, year, month, run_date))
     Run(spark, "archive_month_load", output).report("rows_loaded", loaded)
     return warehouse.history()
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, archive_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the dashboard's tables for every month of the archive that is not done yet; return the region scores."""
+    path = path or fresh_folder(spark, "air_dashboard")
+    catalog = station_catalog(spark, data_dir, path=f"{path}/catalog")
+    refresh.refresh_dashboard(archive.Archive(spark, archive_dir), catalog, _lookup(spark, data_dir), path)
+
+    def published(mode: str) -> DataFrame:
+        rows = MergeTable(spark, f"{path}/region_{mode.lower()}_scores", refresh.REGION_SCORE_SCHEMA).read()
+        return rows.select("load_date", F.lit(mode).alias("mode"), *rows.columns[1:])
+
+    return stack(map(published, scores.SCORE_MODES))
+
+
 def city_region_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the lookup that places cities in regions."""
     return publish(_lookup(spark, data_dir), path or fresh_folder(spark, "city_regions"))
@@ -110,9 +123,12 @@ def enriched_newest_load(spark: SparkSession, data_dir: str, path: str | None =
 
 def latest_per_sensor(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
     """Each sensor's newest enriched reading, over all loads and within the newest load."""
-    history, lookup = _history(spark, data_dir, history_path), _lookup(spark, data_dir)
-    modes = ("all_latest_datetime", "view_latest_datetime")
-    return stack(enrich(history, lookup, mode).select(F.lit(mode).alias("mode"), "*") for mode in modes)
+    newest = Warehouse.existing(spark, history_path).newest_load() if history_path else _newest_load(spark, data_dir)
+    loads = {"all_latest_datetime": _history(spark, data_dir, history_path), "view_latest_datetime": newest}
+    lookup = _lookup(spark, data_dir)
+    return stack(
+        enrich(rows, lookup, "all_latest_datetime").select(F.lit(mode).alias("mode"), "*") for mode, rows in loads.items()
+    )
 
 
 def region_scores(
@@ -169,11 +185,7 @@ def site_scores(
     spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, history_path: str | None = None
 ) -> DataFrame:
     """Mean and median pollution of every measuring site, for a point map."""
-    readings = _snapshot(spark, data_dir, history_path, start, end, read_twice=True)
-    return stack(
-        scores.pollution_scores(readings, scores.SITE, mode).select(F.lit(mode).alias("mode"), "*")
-        for mode in scores.SCORE_MODES
-    )
+    return scores.site_scores(_snapshot(spark, data_dir, history_path, start, end, read_twice=True))
 
 
 def city_standard_scores(

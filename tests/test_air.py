@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.plans.air import archive, jobs, scores, sql
+from tabulark.plans.air import archive, jobs, refresh, scores, sql
 from tabulark.plans.air.enrichment import enrich
 from tabulark.plans.air.readings import FETCHED_SCHEMA, POLLUTANTS, newest_fetch, stamp_loads, widen
 from tabulark.plans.air.warehouse import CurrentReadings, SqlWarehouse, Warehouse
 from tabulark.sources.jdbc import Database, embedded_database
+from tabulark.sources.merge_table import MergeTable
 from tabulark.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.helpers import report, rows, run_folder
@@ -145,6 +146,36 @@ def test_a_month_load_opens_only_its_own_files(spark, tiny_data, tmp_path):
     assert jobs.archive_month_load(*arguments, 3, "2025-04-03").isEmpty()
 
 
+def test_the_dashboard_resumes_after_a_stop_and_reads_no_month_twice(spark, tiny_data, tmp_path, monkeypatch):
+    station = jobs.station_catalog(spark, tiny_data).first().location_id
+    cities = jobs.city_region_table(spark, tiny_data).groupBy(F.lower(F.trim("city")).alias("city"))
+    city, region, _ = cities.agg(F.max(F.lower("region")).alias("region"), F.count("*").alias("n")).dropna().where("n = 1").first()
+
+    def deliver(year, month, *values):
+        lines = ["location_id,sensors_id,location,datetime,lat,lon,parameter,value"]
+        lines += [f'{station},7,"{city}, ul. X",{year}-{month:02d}-05T01:00:00Z,50,20,o3,{value}' for value in values]
+        file = tmp_path / f"archive/locationid={station}/year={year}/month={month:02d}/readings.csv.gz"
+        file.parent.mkdir(parents=True)
+        file.write_bytes(gzip.compress("\n".join(lines).encode()))
+        return file
+
+    def run():
+        return jobs.dashboard_refresh(spark, tiny_data, str(tmp_path / "archive"), str(tmp_path / "tables"))
+
+    december = deliver(2024, 12, 6, 10)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setitem(refresh.TABLES, "histograms", lambda _: 1 / 0)
+        run()
+    december.write_bytes(b"deliberately not gzip, so reading it again would fail")
+    deliver(2025, 1, 4)
+    assert rows(run(), "load_date", "mode", "region", "row_count", "o3", "score") == [
+        (load, mode, region, 1, o3, o3 / 4) for load, o3 in [(20250101, 8), (20250201, 4)] for mode in ("Mean", "Median")
+    ]
+    stored = {name: MergeTable(spark, f"{tmp_path}/tables/{name}") for name in ["readings", *refresh.TABLES]}
+    assert len(stored) == 10 and all(each.applied_batches() == ["20250101", "20250201"] for each in stored.values())
+    assert rows(stored["readings"].read(), "load_date") == [(20250101,), (20250201,)]
+
+
 def test_the_newest_load_view_follows_appends_and_outlives_the_catalog(spark, fetched, tmp_path):
     first, second = loads(fetched((1, 0, "o3", 1.0, 2))), loads(fetched((1, 0, "o3", 2.0, 3), (2, 0, "o3", 3.0, 3)))
     warehouse = Warehouse(spark, str(tmp_path))
