@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulark.plans.football import standings
 from tabulark.plans.football.seasons import SEASONS, fetched_season_files, matches, stored_season_files
 from tabulark.sources.tables import read_table
 
@@ -18,3 +19,13 @@ def season_matches(spark: SparkSession, data_dir: str, seasons: Sequence[str] =
 def manifest_matches(spark: SparkSession, manifest: Mapping[str, str]) -> DataFrame:
     """The matches in the CSV files that a manifest lists, as a path or glob pattern per season."""
     return matches(stored_season_files(spark, manifest))
+
+
+def league_tables(spark: SparkSession, data_dir: str, seasons: Sequence[str] = SEASONS) -> DataFrame:
+    """The table of every league in the listed seasons, from the CSV responses stored in ``data_dir``."""
+    return standings.league_tables(season_matches(spark, data_dir, seasons))
+
+
+def manifest_tables(spark: SparkSession, manifest: Mapping[str, str]) -> DataFrame:
+    """The league tables for the CSV files that a manifest lists."""
+    return standings.league_tables(manifest_matches(spark, manifest))
