@@ -16,7 +16,7 @@ from tabulark.functions.aggregates import pearson, population_deviation, varies
 from tabulark.functions.distributions import f_tail, t_two_sided
 from tabulark.functions.randomness import DEFAULT_SEED, hash_bucket
 from tabulark.operators.joins import broadcast_if_small, join_null_safe
-from tabulark.operators.reshape import melt
+from tabulark.operators.reshape import melt, stack
 from tabulark.session import ship_package
 from tabulark.workspace import checkpoint
 
@@ -106,22 +106,9 @@ def bootstrap_mean_interval(
     )
     summary = broadcast_if_small(summary)
 
-    def resample(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("value")
-        generator = np.random.default_rng(int(bucket["_seed"].iloc[0]) % 2**64)
-        draws = generator.poisson(bucket["count"].to_numpy(), (resamples, len(bucket)))
-        sums = {"total": draws @ bucket["value"].to_numpy(), "drawn": draws.sum(axis=1)}
-        return pd.DataFrame({group: bucket[group].iloc[0], "resample": np.arange(resamples), **sums})
-
-    schema = f"{group} {df.schema[group].dataType.simpleString()}, resample int, total double, drawn long"
-    bucket_seed = F.xxhash64(F.lit(seed), group, hash_bucket(F.col("_buckets"), "value")).alias("_seed")
+    sums = _resampled_sums(join_null_safe(counts, summary, [group]), group, ["value"], ["value"], resamples, seed)
     intervals = (
-        join_null_safe(counts, summary, [group])
-        .select(group, "value", "count", bucket_seed)
-        .groupBy(group, "_seed")
-        .applyInPandas(resample, schema)
-        .groupBy(group, "resample")
-        .agg(F.try_divide(F.sum("total"), F.sum("drawn")).alias("mean"))
+        sums.withColumn("mean", F.try_divide("value", "drawn"))
         .groupBy(group)
         .agg(F.percentile("mean", [(1 - level) / 2, (1 + level) / 2]).alias("_bounds"))
     )
@@ -131,6 +118,73 @@ def bootstrap_mean_interval(
     )
 
 
+def trend_bands(
+    df: DataFrame,
+    x_column: str,
+    y_columns: Sequence[str],
+    grid_points: int = 100,
+    resamples: int = 1000,
+    level: float = 0.95,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Each ``y_column``'s least-squares line on a grid over ``x``, as ``fitted``, with a Poisson bootstrap band.
+
+    Resamples that define no line are skipped, and a column with fewer than two distinct ``x`` has no rows.
+    """
+    x, y, count = F.col("x"), F.col("y"), F.col("count")
+    pairs = melt(df.select(F.col(x_column).cast("double").alias("x"), *y_columns), ["x"], y_columns, "y_column")
+    counts = checkpoint(pairs.na.drop().groupBy("y_column", "x", F.col("value").alias("y")).count())
+    summary = counts.groupBy("y_column").agg(
+        F.sum(count).alias("pair_count"),
+        F.min(x).alias("_least"),
+        F.max(x).alias("_greatest"),
+        (F.sum(x * count) / F.sum(count)).alias("_mean_x"),
+        (F.sum(y * count) / F.sum(count)).alias("_mean_y"),
+        F.ceil(F.count("*") / _BOOTSTRAP_BUCKET_VALUES).alias("_buckets"),
+    )
+    summary = broadcast_if_small(summary.where("_least < _greatest"))
+
+    dx, dy = x - F.col("_mean_x"), y - F.col("_mean_y")
+    terms = {"dx": dx, "dy": dy, "dxx": dx * dx, "dxy": dx * dy}
+    centred = counts.join(summary, "y_column").withColumns(terms)
+    whole = centred.groupBy("y_column").agg(F.sum(count).alias("drawn"), *[F.sum(count * F.col(t)).alias(t) for t in terms])
+    sums = stack([whole, _resampled_sums(centred, "y_column", ["x", "y"], list(terms), resamples, seed)])
+    mean = {name: F.try_divide(name, "drawn") for name in terms}
+    variance = mean["dxx"] - mean["dx"] * mean["dx"]
+    slope = F.when(variance > _DEPENDENCE_TOLERANCE * mean["dxx"], (mean["dxy"] - mean["dx"] * mean["dy"]) / variance)
+
+    grid = sums.join(summary, "y_column").withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))))
+    share = F.col("grid_index") / (grid_points - 1)
+    grid = grid.withColumn("x", F.col("_least") * (1 - share) + F.col("_greatest") * share)
+    height, is_resample = F.col("_mean_y") + mean["dy"] + slope * (dx - mean["dx"]), F.col("resample").isNotNull()
+    bounds = F.percentile(F.when(is_resample, height), [(1 - level) / 2, (1 + level) / 2])
+    return grid.groupBy("y_column", "grid_index", "pair_count", "x").agg(
+        F.max(F.when(~is_resample, height)).alias("fitted"), bounds[0].alias("ci_low"), bounds[1].alias("ci_high")
+    )
+
+
+def _resampled_sums(
+    counts: DataFrame, group: str, keys: Sequence[str], terms: Sequence[str], resamples: int, seed: int
+) -> DataFrame:
+    """The rows ``drawn`` and the sum of each term in every ``resample`` of every group.
+
+    ``counts`` has the ``count`` of each distinct value of ``keys``, and the number of ``_buckets`` to resample it in.
+    """
+
+    def resample(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values(list(keys))
+        generator = np.random.default_rng(int(bucket["_seed"].iloc[0]) % 2**64)
+        draws = generator.poisson(bucket["count"].to_numpy(), (resamples, len(bucket))).astype(float)
+        sums = {"drawn": draws.sum(axis=1), **{name: draws @ bucket[name].to_numpy() for name in terms}}
+        return pd.DataFrame({group: bucket[group].iloc[0], "resample": np.arange(resamples), **sums})
+
+    amounts = ["drawn", *terms]
+    schema = f"{counts.select(group).schema.toDDL()}, resample int, " + ", ".join(f"{name} double" for name in amounts)
+    bucket_seed = F.xxhash64(F.lit(seed), group, hash_bucket(F.col("_buckets"), *keys))
+    buckets = counts.withColumn("_seed", bucket_seed).groupBy(group, "_seed").applyInPandas(resample, schema)
+    return buckets.groupBy(group, "resample").agg(*[F.sum(name).alias(name) for name in amounts])
+
+
 class Estimate(NamedTuple):
     coefficient: float
     std_error: float

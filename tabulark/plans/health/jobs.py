@@ -7,17 +7,22 @@ folder. A regressor job trains its default setting, or first searches a ``grid``
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.randomness import DEFAULT_SEED
+from tabulark.functions.vectors import point
+from tabulark.ml.blocks import REMAINDERS, Block, fit_blocks
 from tabulark.ml.imputation import NeighborImputer
+from tabulark.ml.learner import Predictor
 from tabulark.ml.metrics import regression_metrics, rmse
 from tabulark.ml.outliers import IsolationForest
 from tabulark.ml.stage import Features
 from tabulark.ml.tuning import Grid, SearchResult, score_table
 from tabulark.operators import inference, profiling
+from tabulark.operators.neighbors import NEARBY
 from tabulark.operators.reshape import melt, numeric_columns, pivot_means, stack
 from tabulark.operators.splits import is_train
 from tabulark.plans.health import exploration, recipes, regressors
@@ -31,12 +36,18 @@ from tabulark.plans.health.panel import (
     WITH_GAPS,
     split_panel,
 )
-from tabulark.plans.health.regressors import FULL_GRIDS, LINEAR_FOLDS, QUICK_GRIDS, TREE_FOLDS, labelled, regressor
+from tabulark.plans.health.regressors import FULL_GRIDS, LINEAR_FOLDS, TREE_FOLDS, labelled, regressor
 from tabulark.plans.health.workflow import compare_regressors
+from tabulark.session import concurrently
 from tabulark.sources.csv_files import read_csv
 from tabulark.sources.tables import literal_table, read_table
 from tabulark.workspace import Run, checkpoint
 
+_NODE_SCHEMA = (
+    "tree_no int, node_no int, parent_no int, feature string, threshold double, "
+    "row_count long, value double, vote_weight double"
+)
+
 
 def csv_load(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Read the panel from CSV files with untidy headers, as typed snake-case columns."""
@@ -65,6 +76,11 @@ def density_curves(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     return profiling.kernel_density(melt(_panel(spark, data_dir), [], columns), ["column_name"])
 
 
+def density_histograms(spark: SparkSession, data_dir: str, columns: Sequence[str] = TWO_PEAKED) -> DataFrame:
+    """Histograms of the two-peaked measures as densities, with bins chosen from the data, to lay under their curves."""
+    return profiling.density_histogram(melt(_panel(spark, data_dir), [], columns), ["column_name"])
+
+
 def skew_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongly skewed measures, and how a logarithm or cube changes their skew and their bearing on the target."""
     return exploration.skew_transforms(_panel(spark, data_dir))
@@ -104,6 +120,12 @@ def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.trend_lines(_panel(spark, data_dir), exploration.TREND_PAIRS)
 
 
+def trend_bands(spark: SparkSession, data_dir: str, resamples: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The trend of each disease and immunisation measure over life expectancy, with a 95% bootstrap band."""
+    measures = [y for x, y in exploration.TREND_PAIRS if x == TARGET]
+    return inference.trend_bands(_panel(spark, data_dir), TARGET, measures, resamples=resamples, seed=seed)
+
+
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each development status, its alcohol use, and how that relates to life expectancy there."""
     return exploration.status_summary(_panel(spark, data_dir))
@@ -156,9 +178,9 @@ def knn_impute(
 
 
 def knn_impute_approx(
-    spark: SparkSession, data_dir: str, slack: float = 0.5, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession, data_dir: str, slack: float = NEARBY, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
-    """Fill the gaps from rows at most ``1 + slack`` times as far as the most similar, which shortens the search."""
+    """Fill the gaps from similar rows that need not be the most similar, at a cost in proportion to the rows."""
     return knn_impute(spark, data_dir, slack, seed, output).drop("donor_count")
 
 
@@ -171,6 +193,27 @@ def cluster_similarity(
     return similarities
 
 
+def column_blocks(
+    spark: SparkSession,
+    data_dir: str,
+    blocks: Sequence[Block] | None = None,
+    remainders: Sequence[str] = REMAINDERS,
+    output: str | None = None,
+) -> DataFrame:
+    """Every row's features under each choice for the columns that no block takes. The fitted recipes are saved."""
+    run, inputs = Run(spark, "column_blocks", output), _panel(spark, data_dir).drop("country", "year", TARGET)
+
+    def features(remainder: str) -> DataFrame:
+        model = fit_blocks(inputs, blocks or recipes.model_blocks(), remainder, carry=[ROW_ID])
+        model.save(run.path(remainder))
+        labels = model.stages[-1].labels
+        cells = model.transform(inputs).select(ROW_ID, F.posexplode(point(list(labels))).alias("place", "value"))
+        feature = F.lit(list(labels.values()))[F.col("place")].alias("feature")
+        return cells.select(F.lit(remainder).alias("remainder"), ROW_ID, feature, "place", "value")
+
+    return stack(concurrently(spark, [partial(features, remainder) for remainder in remainders]))
+
+
 def tree_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """Store the unscaled features for tree models, and the fitted recipe."""
     return _store(recipes.tree_features(_panel(spark, data_dir), seed), Run(spark, "tree_features", output))
@@ -274,6 +317,27 @@ def adaboost_regression(
     return _train_and_predict(spark, data_dir, "adaboost", grid, seed, output)
 
 
+def adaboost_trees(
+    spark: SparkSession,
+    data_dir: str,
+    max_leaves: int = 10,
+    min_split_rows: int = 15,
+    grid: Grid | None = None,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Boost small trees on all labelled rows and list their nodes. ``SMALL_TREE_GRID`` also tunes the two limits."""
+    run, features = Run(spark, "adaboost_trees", output), recipes.tree_inputs(_panel(spark, data_dir), seed)
+    rows = labelled(features.rows)
+    if rows.isEmpty():
+        return literal_table(spark, [], _NODE_SCHEMA)
+    setting = {"max_leaves": max_leaves, "min_split_rows": min_split_rows, "resample": False}
+    model = _fit_regressor(rows, features, "adaboost", setting, grid, seed, run)
+    run.report_table("metrics", regression_metrics(model.transform(rows), TARGET))
+    labels = dict(zip(features.names, features.labels))
+    return literal_table(spark, [node._replace(feature=labels.get(node.feature)) for node in model.nodes()], _NODE_SCHEMA)
+
+
 def gradient_boosting(
     spark: SparkSession, data_dir: str, grid: Grid | None = None, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
@@ -291,11 +355,11 @@ def regularized_boosting(
 def regression_workflow(
     spark: SparkSession,
     data_dir: str,
-    grids: Mapping[str, Grid] = QUICK_GRIDS,
+    grids: Mapping[str, Grid] = FULL_GRIDS,
     seed: int = DEFAULT_SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """From the raw panel to six tuned regressors, compared on train and test rows. ``FULL_GRIDS`` searches wider."""
+    """From the raw panel to six tuned regressors, compared on train and test rows."""
     return compare_regressors(_panel(spark, data_dir), grids, seed, Run(spark, "regression_workflow", output))
 
 
@@ -327,17 +391,25 @@ def _train_and_predict(
     spark: SparkSession, data_dir: str, name: str, grid: Grid | None, seed: int, output: str | None
 ) -> DataFrame:
     run = Run(spark, name, output)
-    features = recipes.tree_inputs(split_panel(_panel(spark, data_dir), seed), seed, is_train())
-    train = labelled(features.rows.where(is_train()))
+    features = recipes.tree_inputs(split_panel(_panel(spark, data_dir), seed), seed, is_train(), NEARBY)
+    model = _fit_regressor(labelled(features.rows.where(is_train())), features, name, {}, grid, seed, run)
+    predictions = run.write("predictions", model.transform(features.rows).select(ROW_ID, "split", TARGET, "prediction"))
+    run.report_table("metrics", regression_metrics(predictions, TARGET, "split"))
+    return predictions
+
+
+def _fit_regressor(
+    train: DataFrame, features: Features, name: str, setting: Mapping, grid: Grid | None, seed: int, run: Run
+) -> Predictor:
+    """Train ``setting``, or search ``grid`` around it and refit the best. Saves the model and reports its setting."""
     if grid:
-        results = regressors.tune(train, features.names, {name: grid}, TREE_FOLDS, seed)
-        run.write("fold_scores", score_table(spark, results))
+        around = {**{key: [value] for key, value in setting.items()}, **grid}
+        results = regressors.tune(train, features.names, {name: around}, TREE_FOLDS, seed)
+        run.write("fold_scores", score_table(run.spark, results))
         learner, model = results[name].best, results[name].model
     else:
-        learner = regressor(name, features.names, seed)
+        learner = regressor(name, features.names, seed, setting)
         model = learner.fit(train)
     features.followed_by(model).save(run.path("model"))
-    predictions = run.write("predictions", model.transform(features.rows).select(ROW_ID, "split", TARGET, "prediction"))
     run.report("setting", learner.settings() | {"trees_grown": model.tree_count()})
-    run.report_table("metrics", regression_metrics(predictions, TARGET, "split"))
-    return predictions
+    return model

@@ -8,11 +8,21 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabulark.ml.blocks import Block
 from tabulark.ml.clustering import ClusterSimilarity
 from tabulark.ml.imputation import NeighborImputer
-from tabulark.ml.preprocess import ColumnBlock, Cube, Fill, Logarithm, MeanImputer, OneHotEncoder, StandardScaler
+from tabulark.ml.preprocess import (
+    ColumnBlock,
+    Cube,
+    Fill,
+    Logarithm,
+    MeanImputer,
+    MedianImputer,
+    OneHotEncoder,
+    StandardScaler,
+)
 from tabulark.ml.stage import Features, fit_branches, fit_transform
-from tabulark.plans.health.panel import ROW_ID
+from tabulark.plans.health.panel import MEASURES, ROW_ID
 
 RIGHT_SKEWED = ("hiv_aids", "gdp", "measles", "under_five_deaths")
 LEFT_SKEWED = ("diphtheria", "hepatitis_b", "polio")
@@ -21,9 +31,9 @@ THINNESS = ("thinness_1_19_years", "thinness_5_9_years")
 CATEGORIES = ("year", "status")
 
 
-def tree_features(panel: DataFrame, seed: int, fit_on: Column | None = None) -> Features:
+def tree_features(panel: DataFrame, seed: int, fit_on: Column | None = None, slack: float = 0.0) -> Features:
     """Twelve measures filled from similar rows and left unscaled, as trees need nothing more."""
-    return _prepare(panel, [ColumnBlock("res", (*RIGHT_SKEWED, *LEFT_SKEWED, *UNSKEWED))], [], seed, fit_on)
+    return _prepare(panel, [ColumnBlock("res", (*RIGHT_SKEWED, *LEFT_SKEWED, *UNSKEWED))], [], seed, fit_on, slack)
 
 
 def linear_features(panel: DataFrame, seed: int, fit_on: Column | None = None) -> Features:
@@ -34,13 +44,20 @@ def linear_features(panel: DataFrame, seed: int, fit_on: Column | None = None) -
     return _prepare(panel, blocks, [Logarithm(logged.outputs), Cube(cubed.outputs), scaler], seed, fit_on)
 
 
-def tree_inputs(panel: DataFrame, seed: int, fit_on: Column | None = None) -> Features:
+def tree_inputs(panel: DataFrame, seed: int, fit_on: Column | None = None, slack: float = 0.0) -> Features:
     """The tree features as a model needs them: a measure without any value is 0 instead of null."""
-    features = tree_features(panel, seed, fit_on)
+    features = tree_features(panel, seed, fit_on, slack)
     zeros = Fill(dict.fromkeys(features.numbers, 0.0))
     return features._replace(model=features.followed_by(zeros), rows=zeros.transform(features.rows))
 
 
+def model_blocks() -> list[Block]:
+    """The thirteen measures that the models use, filled by their medians and standardised, and the status as flags."""
+    used = {*RIGHT_SKEWED, *LEFT_SKEWED, *UNSKEWED, THINNESS[0]}
+    measures = [name for name in MEASURES if name in used]
+    return [Block("num", measures, (MedianImputer, StandardScaler)), Block("cat", ["status"], (OneHotEncoder,))]
+
+
 def thinness_similarities(panel: DataFrame, weight: str | None, seed: int) -> tuple[PipelineModel, DataFrame]:
     """One row per panel row and cluster of the two thinness measures, with the centre and the row's similarity."""
     stages = [MeanImputer(THINNESS), ClusterSimilarity(THINNESS, weight=weight, seed=seed)]
@@ -59,11 +76,11 @@ def thinness_similarities(panel: DataFrame, weight: str | None, seed: int) -> tu
 
 
 def _prepare(
-    panel: DataFrame, blocks: Sequence[ColumnBlock], shaping: list, seed: int, fit_on: Column | None
+    panel: DataFrame, blocks: Sequence[ColumnBlock], shaping: list, seed: int, fit_on: Column | None, slack: float = 0.0
 ) -> Features:
     thinness = THINNESS[:1]
     branches = [
-        [*blocks, NeighborImputer(ROW_ID, [block.outputs for block in blocks], seed=seed), *shaping],
+        [*blocks, NeighborImputer(ROW_ID, [block.outputs for block in blocks], slack=slack, seed=seed), *shaping],
         [MeanImputer(thinness), ClusterSimilarity(thinness, seed=seed)],
         [OneHotEncoder(CATEGORIES)],
     ]

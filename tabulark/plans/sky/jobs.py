@@ -26,8 +26,8 @@ from tabulark.plans.sky import components, objects
 from tabulark.plans.sky.classifiers import (
     BASE_MODELS,
     BOOSTING_FOLDS,
+    DEFAULT_GRIDS,
     FULL_GRIDS,
-    QUICK_GRIDS,
     SEARCH_FOLDS,
     classifier,
     with_folds,
@@ -232,13 +232,13 @@ def stacking(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, outpu
 def classification_workflow(
     spark: SparkSession,
     data_dir: str,
-    grids: dict[str, Grid] = QUICK_GRIDS,
+    grids: dict[str, Grid] = DEFAULT_GRIDS,
     seed: int = DEFAULT_SEED,
     output: str | None = None,
 ) -> DataFrame:
     """From raw rows to six classifiers, compared on held-out rows. ``FULL_GRIDS`` searches wider."""
     run = Run(spark, "classification_workflow", output)
-    return compare_classifiers(_labelled(spark, data_dir), QUICK_GRIDS | grids, seed, run)
+    return compare_classifiers(_labelled(spark, data_dir), DEFAULT_GRIDS | grids, seed, run)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tabulark.plans.air import jobs as air
 from tabulark.plans.air import sql as air_sql
 from tabulark.plans.health import jobs as health
 from tabulark.plans.health import sql as health_sql
+from tabulark.plans.health.recipes import UNSKEWED
 from tabulark.plans.racing import jobs as racing
 from tabulark.plans.racing import sql as racing_sql
 from tabulark.plans.sky import jobs as sky
@@ -30,9 +31,10 @@ def spoil(name: str, row: dict, number: int, first: dict) -> dict:
     if name == "race_drivers":
         return row | {"team_name": TEXTS[row["driver_number"] % len(TEXTS)]}
     if name == "race_weather":
-        return row | {"humidity": None, "pressure": 0.1}
+        return row | {"humidity": None, "pressure": 1013.1, "wind_speed": 1 / 3, "air_temperature": 0.1}
     if name == "country_health":
-        return row | {"gdp": None, "alcohol": 0.1}
+        constants = {"gdp": None, "alcohol": 4.7, "schooling": 1 / 3, "total_expenditure": 0.1}
+        return row | constants | dict.fromkeys(UNSKEWED if number == 0 else ())
     if name == "sky_objects" and number % 3 == 0:
         return first | {"spec_obj_id": -row["spec_obj_id"]}
     return row
@@ -73,3 +75,23 @@ def odd_data(request, tiny_data, tmp_path_factory) -> str:
 )
 def test_job_equals_its_sql(spark, odd_data, job, statement):
     assert_matches_sql(job(spark, odd_data), statement, odd_data)
+
+
+@pytest.mark.parametrize("odd_data", ["spoiled"], indirect=True)
+@pytest.mark.parametrize(
+    ("job", "constants"),
+    [
+        (racing.feature_matrix, ["num__pressure_avg", "num__wind_speed_avg", "num__air_temperature_avg"]),
+        (health.linear_features, ["res__alcohol", "res__schooling", "res__total_expenditure"]),
+    ],
+)
+def test_constant_columns_scale_to_zero(spark, odd_data, job, constants):
+    assert job(spark, odd_data).select(constants).distinct().collect() == [(0, 0, 0)]
+
+
+@pytest.mark.parametrize("odd_data", ["empty"], indirect=True)
+@pytest.mark.parametrize(
+    "job", [racing.next_day_forecast, racing.forecast_backtest, health.trend_bands, health.density_histograms]
+)
+def test_empty_tables_give_no_rows(spark, odd_data, job):
+    assert job(spark, odd_data).collect() == []
