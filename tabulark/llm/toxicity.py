@@ -33,6 +33,8 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 # Zstandard stores a block as it is unless compression saves enough. A run of zeros on both sides always does.
 _MARGIN = bytes(32)
+# Brings even an empty dictionary to the least size that Zstandard accepts, and matches nothing.
+_FILLER = bytes(range(1, 9))
 
 
 @dataclass(frozen=True)
@@ -172,8 +174,8 @@ def _uses(batches):
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, min_match=4, window_log=20, hash_log=18, write_content_size=False
+        strategy=zstandard.STRATEGY_FAST, min_match=5, window_log=20, hash_log=18, write_content_size=False
     )
-    dictionary = zstandard.ZstdCompressionDict(content + _MARGIN, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
