@@ -38,9 +38,7 @@ BLOCK_ROWS = 1024
 _OWNER = np.dtype([("doc_id", np.int64)])
 
 
-def jaccard_duplicates(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, block_entries: int = 1 << 19
-) -> DataFrame:
+def jaccard_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, block_entries: int = 1 << 19) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, ``n_links`` and ``component_id``, the smallest id that links reach.
 
     Words are separated by ASCII white space, with A to Z in lower case. A document's set holds its distinct runs of
@@ -57,7 +55,8 @@ def jaccard_duplicates(
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     rows = store(with_copies(checkpoint(_describe_sets(spread(docs), n)), "doc_id"), "shingle-counts")
 
-    sets = checkpoint(_incidence_rows(docs.join(broadcast_if_small(_sharing_enough(docs, rows, n, share)), "doc_id"), n))
+    candidates = broadcast_if_small(_sharing_enough(docs, rows, n, share))
+    sets = checkpoint(_incidence_rows(docs.join(candidates, "doc_id"), n))
     tiles = sets.join(_block_pairs(sets, share, block_entries), "doc_id").groupBy("lower", "upper")
     summaries = tiles.applyInArrow(lambda key, tile: _link_blocks(key, tile, share), LINK_SUMMARY)
     return with_components(rows.withColumnRenamed("size", "n_shingles"), summaries)

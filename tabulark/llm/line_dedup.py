@@ -20,7 +20,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     the input, and may overlap each other and their earlier copy. The first occurrence of every line stays.
 
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Rows without an id are left
-    out, and of rows with the same id that with the greatest text stays. Columns named like the two new ones are replaced.
+    out, and of rows with the same id that with the greatest text stays. Columns with the two new names are replaced.
     """
     docs = one_row_per_id(docs)
     runs = _repeated_runs(spread(docs.select("doc_id", "text")))

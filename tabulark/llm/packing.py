@@ -41,7 +41,7 @@ class DeficitRoundRobin:
     packet: int
 
     def sent(self, queue: np.ndarray | int, rounds: np.ndarray) -> np.ndarray:
-        """Tokens sent in so many rounds: the whole packets earned, as long as they last. The fraction is the deficit."""
+        """Tokens sent in so many rounds: the whole packets earned, while they last. The fraction is the deficit."""
         return np.minimum(np.floor(rounds * self.quanta[queue]) * self.packet, self.totals[queue]).astype(np.int64)
 
     def round_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:

@@ -45,7 +45,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, bucket_byt
     load = segments.select("content", "length").distinct().agg(F.sum("length")).first()[0] or 0
     buckets = load // bucket_bytes + 1
     distinct = segments.groupBy("anchor", "content", "bytes").agg(F.count("*").alias("copies"))
-    dealt = distinct.withColumn("bucket", hash_bucket(buckets, "anchor")).repartition(task_count(docs, buckets), "bucket")
+    dealt = distinct.withColumn("bucket", hash_bucket(buckets, "anchor"))
+    dealt = dealt.repartition(task_count(docs, buckets), "bucket")
     repeats = dealt.groupBy("bucket").applyInArrow(
         lambda bucket: _repeated_intervals(bucket, min_bytes), "content binary, first long, end long"
     )
@@ -90,9 +91,10 @@ def _candidate_segments(docs: DataFrame, window: int) -> DataFrame:
 
 def _split_crowded(segments: DataFrame, window: int, max_bytes: int) -> DataFrame:
     """Where an anchor's distinct segments would overfill a bucket, make each window a segment with its own anchor."""
-    loads = segments.select("anchor", "content", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("load"))
+    distinct = segments.select("anchor", "content", "length").distinct()
+    loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
     crowded = broadcast_if_small(loads.where(F.col("load") > max_bytes).select("anchor"))
-    windows = F.transform(F.sequence(F.lit(1), F.col("length") - window + 1), lambda at: F.substring("bytes", at, window))
+    windows = F.transform(F.expr(f"sequence(1, length - {window - 1})"), lambda at: F.substring("bytes", at, window))
     single = segments.join(crowded, "anchor", "left_semi").select("doc_id", "start", F.posexplode(windows))
     single = single.select(
         "doc_id",
@@ -140,7 +142,8 @@ def _maximal_spans(intervals: DataFrame) -> DataFrame:
     """Join each document's intervals where they overlap or touch, and list them as ``removed``."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = intervals.withColumn("gap", F.col("start") > reached).withColumn("span", F.count_if("gap").over(in_order))
+    marked = intervals.withColumn("gap", F.col("start") > reached)
+    numbered = marked.withColumn("span", F.count_if("gap").over(in_order))
     spans = numbered.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 

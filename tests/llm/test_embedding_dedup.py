@@ -33,7 +33,8 @@ def test_pairs_near_the_threshold_are_recalled_and_none_below_it_links(embedding
     draw = np.random.default_rng(1)
     originals = draw.standard_normal((1500, 64))
     vectors = np.vstack([originals, 3 * (originals + 0.33 * draw.standard_normal(originals.shape))])
-    expected, found = all_pairs(range(3000), vectors), groups(embedding_duplicates(embeddings(enumerate(vectors.tolist()))))
+    expected = all_pairs(range(3000), vectors)
+    found = groups(embedding_duplicates(embeddings(enumerate(vectors.tolist()))))
     assert 1000 < sum(links for links, _ in expected.values()) < 2500
     assert all(found[i] in (expected[i], (0, i)) for i in expected)
     assert sum(links for links, _ in found.values()) >= 0.98 * sum(links for links, _ in expected.values())

@@ -59,4 +59,6 @@ def test_a_summary_keeps_link_counts_and_connections(links):
     left, right = np.array(sorted(links), np.int64).reshape(-1, 2).T
     summary = summarize_links(np.arange(15), np.full(15, 2), left, right).to_pylist()
     expected = link_counts_and_components(range(15), links)
-    assert {row["node"]: (row["links"] / 2, row["peer"]) for row in summary} == {n: v for n, v in expected.items() if v[0]}
+    assert {row["node"]: (row["links"] / 2, row["peer"]) for row in summary} == {
+        n: v for n, v in expected.items() if v[0]
+    }

@@ -21,10 +21,13 @@ def best(vectors, query_ids, k):
 
 
 @settings(deadline=None)
-@given(st.integers(0, 10**6), st.integers(1, 80), st.integers(0, 9), st.sampled_from([1, 3, 100, 10**8]), st.integers(1, 6))
+@given(
+    st.integers(0, 10**6), st.integers(1, 80), st.integers(0, 9), st.sampled_from([1, 3, 100, 10**8]), st.integers(1, 6)
+)
 def test_a_block_finds_what_comparing_all_pairs_finds(seed, count, width, scale, k):
     draw = np.random.default_rng(seed)
-    vectors, ids = draw.integers(-scale, scale + 1, (count, width)) >> draw.integers(0, 4, (count, 1)), draw.permutation(count)
+    vectors = draw.integers(-scale, scale + 1, (count, width)) >> draw.integers(0, 4, (count, 1))
+    ids = draw.permutation(count)
     hits, _ = IndexBlock.build(ids, vectors).search(ids[:5], vectors[:5], k)
     expected = best(dict(zip(ids.tolist(), vectors.tolist())), ids[:5].tolist(), k)
     assert sorted(zip(*hits.to_pydict().values())) == sorted((q, i, score) for q, _, i, score in expected)
@@ -42,7 +45,9 @@ def test_the_search_stops_long_before_the_low_impacts():
 def test_blocks_and_batches_agree_with_all_pairs_on_odd_rows(embeddings):
     draw = np.random.default_rng(1)
     rows = [(i, [0.5, -0.25, 1.0] if i % 3 == 0 else draw.standard_normal(3).tolist()) for i in range(-20, 280)]
-    rows += [(300, [0.0, 0.0, 0.0]), (310, [2.0]), (311, []), (320, [1.0] * 9), (5, [9.0, 9.0, 9.0]), rows[0], (None, [1.0])]
+    rows += [
+        (300, [0.0, 0.0, 0.0]), (310, [2.0]), (311, []), (320, [1.0] * 9), (5, [9.0, 9.0, 9.0]), rows[0], (None, [1.0])
+    ]
     unusable = [(400, None), (410, [1.0, None]), (420, [math.nan]), (421, [-math.inf, 1.0])]
     vectors = quantize(embeddings(rows + unusable), 64)
     found = search(build_index(vectors, block_size=70), vectors.where("vec_id % 10 = 0"), 7, batch_size=12)

@@ -26,7 +26,9 @@ def groups(df):
 
 def test_the_product_counts_overlaps_through_full_and_sparse_columns():
     draw = random.Random(0)
-    sides = [[{*draw.sample(range(5), 3), *draw.sample(range(900), i % 9)} for i in range(count)] for count in (150, 90)]
+    sides = [
+        [{*draw.sample(range(5), 3), *draw.sample(range(900), i % 9)} for i in range(count)] for count in (150, 90)
+    ]
     flat = [np.array(part) for sets in sides for part in ([key for each in sets for key in each], [*map(len, sets)])]
     assert overlaps(*flat).tolist() == [[len(left & right) for right in sides[1]] for left in sides[0]]
 
@@ -42,7 +44,9 @@ def test_links_and_groups_equal_comparing_all_pairs(documents, n, threshold, blo
         return " ".join(words)
 
     bases = [[f"w{draw.randrange(300)}" for _ in range(draw.randint(30, 90))] for _ in range(12)]
-    rows = [(i, edited(bases[0] if i % 3 == 0 else draw.choice(bases), draw.randint(0, 12 // n))) for i in range(-9, 240)]
+    rows = [
+        (i, edited(bases[0] if i % 3 == 0 else draw.choice(bases), draw.randint(0, 12 // n))) for i in range(-9, 240)
+    ]
     rows += [(300 + i, " ".join(f"chain{at}" for at in range(3 * i, 3 * i + 40))) for i in range(12)]
     rows += [(i, "Exact\tCOPY \n of a text") for i in range(400, 440)] + [(440, "exact copy of a text")]
     rows += enumerate([None, None, "", " \n", "one", "ONE", "É", "é", "a a a a a a a", "a a a a a a a a a"], 500)

@@ -9,13 +9,17 @@ from tabulark.llm.mixing import SlotPlan, capped_targets, mix, mixed_documents,
 from tests.llm.brute_force import stored_rows, words_of
 
 ROWS = [(i, " \n".join(f"w{i}.{n}" for n in range(i % 23)), ["hot", "hot", None, "é", "Z"][i % 5]) for i in range(200)]
-ROWS += [(200, None, "Z"), (201, "", "empty"), (None, "no id", "Z"), ROWS[7], (202, " ".join(map(str, range(30_000))), "hot")]
+ROWS += [
+    (200, None, "Z"), (201, "", "empty"), (None, "no id", "Z"), ROWS[7], (202, " ".join(map(str, range(30_000))), "hot")
+]
 TARGETS = {"hot": 5000.4, None: 700, "é": 0, "Z": 300, "empty": 0}
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000])
 def test_permutations_are_complete_and_depend_on_the_key(count):
-    orders = [permute(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)).tolist() for key in (1, 2)]
+    orders = [
+        permute(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)).tolist() for key in (1, 2)
+    ]
     assert sorted(orders[0]) == sorted(orders[1]) == list(range(count))
     assert count < 16 or list(range(count)) != orders[0] != orders[1]
 

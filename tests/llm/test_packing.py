@@ -41,7 +41,8 @@ def assert_full_and_gapless(pieces, length):
 @given(st.lists(st.tuples(st.integers(1, 90), st.integers(1, 200)), min_size=1, max_size=4), st.integers(1, 5))
 def test_any_stretch_of_the_schedule_equals_the_sequential_loop(queues, packet):
     totals, quanta = [total for total, _ in queues], [Fraction(earned, 64) for _, earned in queues]
-    schedule, stream = DeficitRoundRobin(np.array(totals), np.array(quanta, float), packet), served_in_turn(totals, quanta, packet)
+    schedule = DeficitRoundRobin(np.array(totals), np.array(quanta, float), packet)
+    stream = served_in_turn(totals, quanta, packet)
     for queue, total in enumerate(totals):
         _, positions, lengths = schedule.pieces(*np.array([[queue], [total // 3], [total - total // 3]]), window=16)
         assert (positions % 16 + lengths <= 16).all()
@@ -53,7 +54,9 @@ def test_any_stretch_of_the_schedule_equals_the_sequential_loop(queues, packet):
 def test_the_encoder_equals_the_tokenizer_even_as_its_tables_overflow(word_vocabulary, name):
     definition = Path(word_vocabulary).with_name(name).read_text()
     encoder, plain = Encoder(definition, slots=16, pool=32), Tokenizer.from_str(definition)
-    parts = ["the", "It's", " ", "  ", "\n", "\x0b", "\x1c", "\xa0", "é", "́", "ΟΔΟΣ", "İ", "12", "…!", "😀", "<|endoftext|>"]
+    parts = [
+        "the", "It's", " ", "  ", "\n", "\x0b", "\x1c", "\xa0", "é", "́", "ΟΔΟΣ", "İ", "12", "…!", "😀", "<|endoftext|>"
+    ]
 
     @settings(deadline=None)
     @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(parts)).map("".join), min_size=1))

@@ -58,7 +58,9 @@ def test_merging_gives_the_common_prefixes_between_shards(sets, depth):
     shards, rows = zip(*[transform(strings, depth) for strings in sets])
     for number, common in enumerate(merge(shards, depth)):
         others = [row[:depth] for other, its in enumerate(rows) if other != number for row in its]
-        assert common.tolist() == [max((len(commonprefix([row, x])) for x in others), default=0) for row in rows[number]]
+        assert common.tolist() == [
+            max((len(commonprefix([row, x])) for x in others), default=0) for row in rows[number]
+        ]
 
 
 @settings(deadline=None)
@@ -82,7 +84,9 @@ def test_removal_equals_counting_every_window(documents, window, bucket_bytes):
     def noise(length):
         return "".join(draw.choices("abcdefgé😀 ", k=length))
 
-    passage, exact, short = noise(300), "".join(draw.choices("xyzw", k=window)), "".join(draw.choices("XYZ", k=window - 1))
+    passage = noise(300)
+    exact = "".join(draw.choices("xyzw", k=window))
+    short = "".join(draw.choices("XYZ", k=window - 1))
     rows = [(i, noise(draw.randint(0, 200)) + passage[draw.randint(0, 9) :] + noise(150)) for i in range(60)]
     rows += [(i, "a popular copy " * 30) for i in range(60, 120)]
     rows += [(120, f"1{exact}2{short}3"), (121, f"4{short}5{exact}"), (122, "q" * (window + 1)), (123, "r" * window)]
