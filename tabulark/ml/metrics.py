@@ -38,7 +38,9 @@ def roc_auc(df: DataFrame, keys: Sequence[str], score: str, label: str) -> DataF
     """Each group's chance that a row labelled 1 scores above one labelled 0, ties counting half, from the rank sum."""
     rows = checkpoint(df.select(*keys, score, label, F.monotonically_increasing_id().alias("_tie")))
     tied = with_ordinal(rows, keys, [score, "_tie"]).groupBy(*keys, score)
-    tied = tied.agg(F.avg("ordinal").alias("rank"), F.sum(label).cast("double").alias("ones"), F.count("*").alias("rows"))
+    tied = tied.agg(
+        F.avg("ordinal").alias("rank"), F.sum(label).cast("double").alias("ones"), F.count("*").alias("rows")
+    )
     ones, zeros = F.sum("ones"), F.sum("rows") - F.sum("ones")
     wins = F.sum(F.col("rank") * F.col("ones")) - ones * (ones - 1) / 2
     return tied.groupBy(*keys).agg(F.try_divide(wins, ones * zeros).alias("roc_auc"))

@@ -38,7 +38,7 @@ def leaves_of(splits: Sequence[tuple[int, int, float]], columns: np.ndarray) ->
 
 
 def _walk_levels(splits: Sequence[tuple[int, int, float]], columns: np.ndarray) -> np.ndarray:
-    """Move all rows down one level at a time. Split ``i`` makes nodes ``2i + 1`` and ``2i + 2``; a leaf holds its rows."""
+    """Move rows down level by level. Split ``i`` makes nodes ``2i + 1`` and ``2i + 2``; a leaf is its own child."""
     nodes = 2 * len(splits) + 1
     features, thresholds, low_child = np.zeros(nodes, int), np.full(nodes, np.inf), np.arange(nodes)
     node_of_leaf, depths = [0], [0]

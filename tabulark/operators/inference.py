@@ -147,13 +147,14 @@ def trend_bands(
     dx, dy = x - F.col("_mean_x"), y - F.col("_mean_y")
     terms = {"dx": dx, "dy": dy, "dxx": dx * dx, "dxy": dx * dy}
     centred = counts.join(summary, "y_column").withColumns(terms)
-    whole = centred.groupBy("y_column").agg(F.sum(count).alias("drawn"), *[F.sum(count * F.col(t)).alias(t) for t in terms])
+    totals = [F.sum(count * F.col(name)).alias(name) for name in terms]
+    whole = centred.groupBy("y_column").agg(F.sum(count).alias("drawn"), *totals)
     sums = stack([whole, _resampled_sums(centred, "y_column", ["x", "y"], list(terms), resamples, seed)])
     mean = {name: F.try_divide(name, "drawn") for name in terms}
     variance = mean["dxx"] - mean["dx"] * mean["dx"]
     slope = F.when(variance > _DEPENDENCE_TOLERANCE * mean["dxx"], (mean["dxy"] - mean["dx"] * mean["dy"]) / variance)
 
-    grid = sums.join(summary, "y_column").withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))))
+    grid = sums.join(summary, "y_column").withColumn("grid_index", F.explode(F.lit(list(range(grid_points)))))
     share = F.col("grid_index") / (grid_points - 1)
     grid = grid.withColumn("x", F.col("_least") * (1 - share) + F.col("_greatest") * share)
     height, is_resample = F.col("_mean_y") + mean["dy"] + slope * (dx - mean["dx"]), F.col("resample").isNotNull()

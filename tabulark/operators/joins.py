@@ -43,7 +43,7 @@ def _bytes_in_memory(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))
     elif isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, F.lit(0).cast("long"), lambda n, item: n + _bytes_in_memory(item, kind.elementType))
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda n, x: n + _bytes_in_memory(x, kind.elementType))
     elif isinstance(kind, T.MapType):
         content = F.octet_length(F.to_json(value))
     elif isinstance(kind, T.StringType | T.BinaryType):

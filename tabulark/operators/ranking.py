@@ -67,7 +67,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, points: Mapp
 
 
 def equal_frequency_edges(df: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:
-    """The exact quantiles at ``step / bins`` for every ``step`` from 1 to ``bins - 1``, each as a row with its ``edge``.
+    """The exact quantiles at ``step / bins`` for every ``step`` from 1 to ``bins - 1``, as rows with an ``edge``.
 
     A distinct value is handed to the steps whose index lies less than one rank from its own ranks.
     """
@@ -82,7 +82,7 @@ def equal_frequency_edges(df: DataFrame, keys: Sequence[str], value: str, bins:
 
 
 def _ranked_values(df: DataFrame, keys: Sequence[str], value: str, is_wanted_range: Column) -> DataFrame:
-    """The distinct values of the wanted ranges, with their ``_count`` and the rows of the group up to their ``_end``."""
+    """The distinct values of the wanted ranges, with their ``_count`` and the rank at which they ``_end``."""
     values = df.select(*keys, F.col(value).cast("double").alias("_value")).where(F.col("_value").isNotNull())
     counts = values.groupBy(*keys, "_value").agg(F.count("*").alias("_count"))
     counts = checkpoint(counts.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id()))

@@ -127,7 +127,8 @@ def latest_per_sensor(spark: SparkSession, data_dir: str, history_path: str | No
     loads = {"all_latest_datetime": _history(spark, data_dir, history_path), "view_latest_datetime": newest}
     lookup = _lookup(spark, data_dir)
     return stack(
-        enrich(rows, lookup, "all_latest_datetime").select(F.lit(mode).alias("mode"), "*") for mode, rows in loads.items()
+        enrich(rows, lookup, "all_latest_datetime").select(F.lit(mode).alias("mode"), "*")
+        for mode, rows in loads.items()
     )
 
 

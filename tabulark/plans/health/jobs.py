@@ -335,7 +335,8 @@ def adaboost_trees(
     model = _fit_regressor(rows, features, "adaboost", setting, grid, seed, run)
     run.report_table("metrics", regression_metrics(model.transform(rows), TARGET))
     labels = dict(zip(features.names, features.labels))
-    return literal_table(spark, [node._replace(feature=labels.get(node.feature)) for node in model.nodes()], _NODE_SCHEMA)
+    nodes = [node._replace(feature=labels.get(node.feature)) for node in model.nodes()]
+    return literal_table(spark, nodes, _NODE_SCHEMA)
 
 
 def gradient_boosting(

@@ -64,7 +64,8 @@ def fetch_payloads(
     if not refresh and files.exists(spark, path):
         requests = requests.join(stored.parquet(path).where("record_count IS NOT NULL"), REQUEST, "left_anti")
     address = F.format_string("%s/%s?series_id=%d", F.lit(base_url.rstrip("/")), "endpoint", "series_id")
-    requests = checkpoint(requests.withColumn("url", F.concat_ws("&", address, F.nullif("request_key", F.lit(EVERYTHING)))))
+    url = F.concat_ws("&", address, F.nullif("request_key", F.lit(EVERYTHING)))
+    requests = checkpoint(requests.withColumn("url", url))
 
     slices = max(1, math.ceil(requests.count() / (fetcher.requests_per_second * commit_seconds)))
     for part in range(slices):
@@ -77,11 +78,11 @@ def fetch_payloads(
 def fetch_log(payloads: DataFrame) -> DataFrame:
     """One row per request: its ``attempts``, and the status, ``outcome`` and ``record_count`` of the last."""
     last = F.max(F.struct("fetched_at", "attempt", "http_status", "record_count"))
-    outcome = F.when(last.http_status != 200, "http_error").when(last.record_count.isNull(), "malformed").otherwise("ok")
+    failure = F.when(last.http_status != 200, "http_error").when(last.record_count.isNull(), "malformed")
     return payloads.groupBy(*REQUEST).agg(
         F.count("*").cast("int").alias("attempts"),
         last.http_status.alias("http_status"),
-        outcome.alias("outcome"),
+        failure.otherwise("ok").alias("outcome"),
         last.record_count.alias("record_count"),
     )
 

@@ -82,7 +82,8 @@ def _compare(held: DataFrame, fetched: DataFrame) -> DataFrame:
     both = stack([held.withColumn("is_new", F.lit(False)), fetched.withColumn("is_new", F.lit(True))])
     counts = both.groupBy(*held.columns).agg(F.count_if(~both.is_new).alias("old"), F.count_if("is_new").alias("new"))
     old, new, is_same = F.sum("old"), F.sum("new"), F.bool_and(F.col("old") == F.col("new"))
+    change = F.when(new == 0, "kept").when(old == 0, "added").when(is_same, "unchanged").otherwise("replaced")
     return counts.groupBy("session_key").agg(
         F.when(new > 0, new).otherwise(old).alias("row_count"),
-        F.when(new == 0, "kept").when(old == 0, "added").when(is_same, "unchanged").otherwise("replaced").alias("change"),
+        change.alias("change"),
     )

@@ -149,7 +149,8 @@ def test_a_month_load_opens_only_its_own_files(spark, tiny_data, tmp_path):
 def test_the_dashboard_resumes_after_a_stop_and_reads_no_month_twice(spark, tiny_data, tmp_path, monkeypatch):
     station = jobs.station_catalog(spark, tiny_data).first().location_id
     cities = jobs.city_region_table(spark, tiny_data).groupBy(F.lower(F.trim("city")).alias("city"))
-    city, region, _ = cities.agg(F.max(F.lower("region")).alias("region"), F.count("*").alias("n")).dropna().where("n = 1").first()
+    cities = cities.agg(F.max(F.lower("region")).alias("region"), F.count("*").alias("n"))
+    city, region, _ = cities.dropna().where("n = 1").first()
 
     def deliver(year, month, *values):
         lines = ["location_id,sensors_id,location,datetime,lat,lon,parameter,value"]
@@ -169,7 +170,9 @@ def test_the_dashboard_resumes_after_a_stop_and_reads_no_month_twice(spark, tiny
     december.write_bytes(b"deliberately not gzip, so reading it again would fail")
     deliver(2025, 1, 4)
     assert rows(run(), "load_date", "mode", "region", "row_count", "o3", "score") == [
-        (load, mode, region, 1, o3, o3 / 4) for load, o3 in [(20250101, 8), (20250201, 4)] for mode in ("Mean", "Median")
+        (load, mode, region, 1, o3, o3 / 4) for load, o3 in [
+            (20250101, 8), (20250201, 4)
+        ] for mode in ("Mean", "Median")
     ]
     stored = {name: MergeTable(spark, f"{tmp_path}/tables/{name}") for name in ["readings", *refresh.TABLES]}
     assert len(stored) == 10 and all(each.applied_batches() == ["20250101", "20250201"] for each in stored.values())

@@ -301,7 +301,8 @@ def test_resampling_counts_are_poisson(mean):
 
 def test_walking_down_the_levels_reaches_the_same_leaves_as_replaying_the_splits():
     draw = np.random.default_rng(2)
-    splits, columns = [(draw.integers(n + 1), draw.integers(4), draw.random()) for n in range(60)], draw.random((4, 500))
+    splits = [(draw.integers(n + 1), draw.integers(4), draw.random()) for n in range(60)]
+    columns = draw.random((4, 500))
     leaves = np.zeros(500, int)
     for new_leaf, (leaf, feature, threshold) in enumerate(splits, start=1):
         leaves[(leaves == leaf) & (columns[feature] > threshold)] = new_leaf
@@ -309,7 +310,9 @@ def test_walking_down_the_levels_reaches_the_same_leaves_as_replaying_the_splits
 
 
 def test_nodes_below_the_least_split_size_stay_leaves(df):
-    nodes = list(regressor(AdaBoostRegressor, rounds=1, max_depth=6, min_split_rows=300, resample=False).fit(df).nodes())
+    nodes = list(
+        regressor(AdaBoostRegressor, rounds=1, max_depth=6, min_split_rows=300, resample=False).fit(df).nodes()
+    )
     assert len(nodes) > 5 and all((node.row_count >= 300) == (node.feature is not None) for node in nodes)
 
 

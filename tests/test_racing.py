@@ -1,3 +1,4 @@
+import json
 import math
 from datetime import date, datetime, timedelta, timezone
 
@@ -225,14 +226,20 @@ def test_the_star_job_reads_json_files(spark, season, tmp_path):
         records = season.source(name).toArrow().to_pylist()
         (tmp_path / name / "records.json").write_text(json.dumps(records, default=datetime.isoformat))
     found = {name: counts for name, *counts in jobs.star_tables(spark, str(tmp_path)).collect()}
-    assert (found["dim_sessions"], found["fact_session_results"], found["fact_pit_stops"]) == ([8, 8, 0], [12, 4, 1], [4, 2, 0])
+    assert (found["dim_sessions"], found["fact_session_results"], found["fact_pit_stops"]) == (
+        [8, 8, 0], [12, 4, 1], [4, 2, 0]
+    )
 
 
 def test_an_event_with_most_sessions_is_tiled_and_labelled_without_pairs(spark, table):
     days = [datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(days=key // 3) for key in range(90)]
-    sessions = [(key, 1, "Hot", at, at, "Race" if key % 2 else "Qualifying", None, None, 2024) for key, at in enumerate(days)]
+    sessions = [
+        (key, 1, "Hot", at, at, "Race" if key % 2 else "Qualifying", None, None, 2024) for key, at in enumerate(days)
+    ]
     results = [(key, driver, 1 + (key + driver) % 3, 1.0) for key in range(1, 90, 2) for driver in range(3)]
-    tables = RacingTables(lambda name: table(SOURCE_SCHEMAS[name], *{"sessions": sessions, "results": results}.get(name, [])))
+    tables = RacingTables(
+        lambda name: table(SOURCE_SCHEMAS[name], *{"sessions": sessions, "results": results}.get(name, []))
+    )
 
     pairs = summaries.qualifying_to_race(tables, tile_rows=10).withColumn("task", F.spark_partition_id())
     expected = sorted((anchor, key, driver) for anchor in range(0, 90, 2) for key, driver, _, _ in results)
@@ -278,7 +285,8 @@ def test_a_constant_with_rounding_noise_does_not_move_the_segments(spark, tiny_d
 
 @pytest.mark.parametrize("job", [jobs.forecast_backtest])
 def test_the_backtest_can_be_recomputed_from_its_picks(outcome, small_data):
-    features, picks = run_sql(sql.FEATURE_TABLE, small_data).to_pandas(), pd.read_parquet(run_folder(outcome.output) / "picks")
+    features = run_sql(sql.FEATURE_TABLE, small_data).to_pandas()
+    picks = pd.read_parquet(run_folder(outcome.output) / "picks")
     judged = features[features.groupby("session_key").target.transform("max") == 1]
     found = to_pandas(outcome.rows, "year")
     assert found.year.tolist() == sorted(set(features.year))[1:]
@@ -289,7 +297,9 @@ def test_the_backtest_can_be_recomputed_from_its_picks(outcome, small_data):
         ahead = np.sign(own.proba[won].to_numpy()[:, None] - own.proba[~won].to_numpy())
         counts = [(features.year < season.year).sum(), len(own), own.session_key.nunique(), won.sum()]
         counts += [(picked & won).sum(), (picked & ~won).sum(), (~picked & won).sum(), (~picked & ~won).sum()]
-        ratios = [won[picked].mean(), picked[won].mean(), (ahead.mean() + 1) / 2, won[on_pole].mean(), on_pole[won].mean()]
+        ratios = [
+            won[picked].mean(), picked[won].mean(), (ahead.mean() + 1) / 2, won[on_pole].mean(), on_pole[won].mean()
+        ]
         assert list(season[2:]) == pytest.approx(counts + ratios) and len(own) == (judged.year == season.year).sum()
         assert season.roc_auc >= 0.8 and season.model_precision >= 0.2
 

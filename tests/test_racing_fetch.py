@@ -26,7 +26,9 @@ NOON = datetime(2025, 5, 4, 12, tzinfo=timezone.utc)
 
 @pytest.fixture
 def lap_requests(table):
-    return table("series_id long, endpoint string, request_key string", *[(1, "laps", f"driver_number={n}") for n in range(12)])
+    return table(
+        "series_id long, endpoint string, request_key string", *[(1, "laps", f"driver_number={n}") for n in range(12)]
+    )
 
 
 def records_in(body):
@@ -40,7 +42,9 @@ def records_in(body):
 def test_the_recorded_service_gives_records_of_all_eight_endpoints(spark, tiny_data):
     answers = {}
     for row in run_sql("FROM race_responses ORDER BY response_id", tiny_data).to_pylist():
-        answers.setdefault(tuple(row[name] for name in REQUEST), []).append((row["http_status"], records_in(row["body"])))
+        answers.setdefault(tuple(row[name] for name in REQUEST), []).append(
+            (row["http_status"], records_in(row["body"]))
+        )
     log = jobs.live_fetch(spark, tiny_data).collect()
     assert len({row.endpoint for row in log if row.record_count}) == 8
     assert {(row.attempts, row.outcome) for row in log} >= {(1, "ok"), (2, "ok"), (1, "http_error")}
@@ -75,7 +79,9 @@ def test_a_stopped_fetch_keeps_its_slices_and_a_rerun_asks_only_for_the_rest(lap
         fetch(crashing)
     assert fetch(lambda *_: (404, None)).count() == 12
     log = fetch_log(fetch(lambda *_: (200, "[{}]"))).collect()
-    assert {(row.request_key in last_slice, row.attempts, row.record_count) for row in log} == {(False, 1, 0), (True, 2, 1)}
+    assert {(row.request_key in last_slice, row.attempts, row.record_count) for row in log} == {
+        (False, 1, 0), (True, 2, 1)
+    }
 
 
 def test_fetched_sessions_replace_held_ones_and_a_rerun_changes_nothing(spark, table, tmp_path):
@@ -85,7 +91,9 @@ def test_fetched_sessions_replace_held_ones_and_a_rerun_changes_nothing(spark, t
     fresh = [*results[1:4], (4, 9, 1, 25.0), results[5], results[5], (1, None, 2, 18.0)]
     calendar = {"location": "A", "date_start": NOON.isoformat(), "date_end": NOON.isoformat(), "session_name": "Race"}
     bodies = {
-        "session_result": [dict(zip(["session_key", "driver_number", "position", "points"], row), gap={}) for row in fresh],
+        "session_result": [
+            dict(zip(["session_key", "driver_number", "position", "points"], row), gap={}) for row in fresh
+        ],
         "weather": [{"session_key": 1, "date": "2025-05-04T14:00:00.000+02:00", "rainfall": 0}],
         "sessions": [{"session_key": 4, "year": 2025, "series_id": 99, **calendar}],
         "pit": [],

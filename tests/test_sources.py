@@ -76,7 +76,9 @@ def test_all_values_of_all_files_decide_the_types_of_unknown_columns(spark, tmp_
         ("unused", "empty", 0, 2002, None, None, None),
     ]
     (tmp_path / "blank.csv").write_text("")
-    assert csv_profile(spark, str(tmp_path / "c.csv")).isEmpty() and csv_profile(spark, f"{tmp_path}/blank.csv").isEmpty()
+    assert csv_profile(spark, str(tmp_path / "c.csv")).isEmpty() and csv_profile(
+        spark, f"{tmp_path}/blank.csv"
+    ).isEmpty()
 
 
 def test_commits_do_not_grow_with_a_stream_of_numbered_batches(spark, table, tmp_path):
@@ -196,7 +198,9 @@ def test_fetching_records_every_attempt(table, tmp_path):
 
 
 def test_fetching_retries_only_passing_failures_and_keeps_its_pace(table):
-    fetcher = Fetcher(requests_per_second=5, connections=2, backoff_seconds=0, get=lambda request, _: (int(request["url"]), ""))
+    fetcher = Fetcher(
+        requests_per_second=5, connections=2, backoff_seconds=0, get=lambda request, _: (int(request["url"]), "")
+    )
     responses = fetcher.fetch(table("url string", ["404"], ["429"]))
     started = time.monotonic()
     assert rows(responses, "http_status", "attempt") == [(404, 1), (429, 1), (429, 2), (429, 3)]
