@@ -41,6 +41,8 @@ _ROW_COST = 0.05
 _MERGE_FAN_IN = 32
 _MAX_PENDING_UPDATES = 12
 _MAX_PENDING_ROW_UPDATES = 400_000
+# However few the rows, an update costs as much as this many of them.
+_UPDATE_OVERHEAD_ROWS = 8_000
 _GENERATIONS_PER_CHECKPOINT = 8
 
 
@@ -98,14 +100,14 @@ class _TrainingData:
         )
         blocks = laid_out.toDF(*Block._fields).mapInArrow(partial(_pack, len(learner.features)), "block binary").rdd
         self._tasks = blocks.getNumPartitions()
-        self._task_rows = rows / max(self._tasks, 1)
+        self._update_cost = rows / max(self._tasks, 1) + _UPDATE_OVERHEAD_ROWS
         self._generations = 0
         self._cached = [blocks.map(partial(kernels.unpack, prepare, folds)).persist(StorageLevel.MEMORY_AND_DISK)]
         self._checkpointed: list[RDD] = []
 
     def measure(self, fits: dict[int, _Fit]) -> dict[int, list]:
         pending = [len(fit.updates) for fit in fits.values()]
-        if max(pending) > _MAX_PENDING_UPDATES or sum(pending) * self._task_rows > _MAX_PENDING_ROW_UPDATES:
+        if max(pending) > _MAX_PENDING_UPDATES or sum(pending) * self._update_cost > _MAX_PENDING_ROW_UPDATES:
             self._apply_updates(fits)
         work = {number: (fit.held_out, fit.updates, fit.measures) for number, fit in fits.items()}
         answers = self._cached[-1].mapPartitions(partial(kernels.measure, work))
