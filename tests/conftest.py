@@ -1,6 +1,8 @@
 import inspect
+import multiprocessing
 import os
-from concurrent.futures import Future, ThreadPoolExecutor
+import traceback
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,12 +13,11 @@ from tabulark.session import build_session
 from tabulark.sources.tables import literal_table
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def start_session(warehouse: Path):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.warehouse.dir": str(warehouse),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -26,6 +27,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    return start_session(tmp_path_factory.mktemp("warehouse"))
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps small shuffles apart, so that a few rows cross partition borders as large data does."""
@@ -55,21 +61,61 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture
-def outcome(job, module_outcomes) -> Outcome:
+def outcome(request, job) -> Outcome:
     """What the test's ``job`` returns on the small tables, and the folder that it wrote to."""
-    return module_outcomes[job].result()
+    if is_slow(request.node):
+        found = request.getfixturevalue("slow_outcomes").get()[job]
+    else:
+        found = request.getfixturevalue("module_outcomes")[job]
+    assert isinstance(found, Outcome), found
+    return found
 
 
 @pytest.fixture(scope="module")
-def module_outcomes(request, spark, small_data, tmp_path_factory) -> dict[object, Future]:
-    """Jobs on small tables mostly wait, so those of a module's selected tests run side by side."""
+def module_outcomes(request, spark, small_data, tmp_path_factory) -> dict:
+    tests = [test for test in request.session.items if test.module is request.module and not is_slow(test)]
+    return run_side_by_side(spark, small_data, outputs_of(tests, tmp_path_factory))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def slow_outcomes(request, tmp_path_factory):
+    """Full-size models train in a process of their own while all other tests run."""
+    outputs = outputs_of([test for test in request.session.items if is_slow(test)], tmp_path_factory)
+    if not outputs:
+        yield None
+        return
+    arguments = (tmp_path_factory.mktemp("warehouse"), request.getfixturevalue("small_data"), outputs)
+    with multiprocessing.get_context("spawn").Pool(1) as process:
+        yield process.apply_async(run_in_new_session, arguments)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=is_slow)
+
+
+def is_slow(test) -> bool:
+    return test.get_closest_marker("slow") is not None
+
+
+def outputs_of(tests, tmp_path_factory) -> dict:
+    """A new folder for each job whose outcome a test needs. The longest come last in a module, and start first."""
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in reversed(tests) if "outcome" in test.fixturenames)
+    return {job: tmp_path_factory.mktemp("output") for job in jobs}
+
+
+def run_in_new_session(warehouse: Path, data_dir: str, outputs: dict) -> dict:
+    return run_side_by_side(start_session(warehouse), data_dir, outputs)
+
+
+def run_side_by_side(spark, data_dir: str, outputs: dict) -> dict:
+    """Each job's outcome, or its traceback. Jobs on small tables mostly wait, so several run at once."""
 
-    def run(job, output: Path) -> Outcome:
+    def run(job, output: Path) -> Outcome | str:
         arguments = {"output": str(output)} if "output" in inspect.signature(job).parameters else {}
-        return Outcome(job(spark, small_data, **arguments).toArrow(), output)
+        try:
+            return Outcome(job(spark, data_dir, **arguments).toArrow(), output)
+        except Exception:
+            return traceback.format_exc()
 
-    tests = [test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames]
-    # The longest jobs come last in a module, and start first.
-    jobs = dict.fromkeys(test.callspec.params["job"] for test in reversed(tests))
     with ThreadPoolExecutor(5) as pool:
-        return {job: pool.submit(run, job, tmp_path_factory.mktemp("output")) for job in jobs}
+        return dict(zip(outputs, pool.map(run, outputs, outputs.values())))
