@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import pytest
 
@@ -55,13 +56,12 @@ def test_calibration_pools_violations_and_interpolates_gaps():
 
 
 def test_held_out_documents_are_classified_well(spark, small_data):
-    data = small_data.replace("sf0.01", "sf0.1")
+    data = str(Path(small_data).with_name("sf0.1"))
     labels, rows = dict(stored_rows(data, "labels", "doc_id", "toxic")), jobs.toxicity_scores(spark, data).collect()
     assert len(rows) == len(stored_rows(data, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= TOXIC_FROM) for row in rows)
     judged = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
     hits = judged.count((1, 1))
-    print("recall", hits / (hits + judged.count((1, 0))), "precision", hits / (hits + judged.count((0, 1))))
     assert hits / (hits + judged.count((1, 0))) > 0.9
     assert hits / (hits + judged.count((0, 1))) > 0.9
