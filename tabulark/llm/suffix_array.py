@@ -6,20 +6,21 @@ symbols. The suffixes of one string have consecutive lines. Earlier means a smal
 
 from __future__ import annotations
 
-import functools
 import math
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tabulark.llm.frames import with_offset
+from tabulark.operators.ranking import with_ordinal
+from tabulark.operators.reshape import stack
 from tabulark.session import ship_package
 from tabulark.workspace import store
 
 BLOCK_SUFFIXES = 1 << 15
 BLOCKS_PER_MERGE = 64
+PROBES = 32
 
 
 class _Entry(NamedTuple):
@@ -31,56 +32,58 @@ class _Entry(NamedTuple):
     common: int
 
 
-def sort_suffixes(suffixes: DataFrame) -> DataFrame:
-    """Replace ``symbol`` by ``rank``, the number of smaller suffixes, found by prefix doubling.
+def rank_prefixes(suffixes: DataFrame) -> DataFrame:
+    """Replace ``symbol`` by ``ranks``, a list that orders the suffixes, found by prefix doubling.
 
-    Each round ranks twice as many symbols as the one before, from two of its ranks; ``ranks`` lists them all. A suffix
-    is settled once no longer prefix can tell it from another, and a document leaves once all its suffixes are.
+    Round ``r`` ranks the first ``2 ** r`` symbols by sorting the distinct pairs of ranks of their halves. A suffix is
+    settled, and its list ends, once no longer prefix can tell it from another. A document leaves once all its are.
     """
-    start = {"rank": F.lit(0).cast("long"), "ranks": F.array().cast("array<long>"), "settled": F.lit(False)}
+    start = {"ranks": F.array().cast("array<long>"), "settled": F.lit(False)}
     active, finished, width = suffixes.withColumnRenamed("symbol", "key").withColumns(start), [], 1
     document = Window.partitionBy("doc_id")
-    while not finished or not active.isEmpty():
-        classes = active.where(~F.col("settled")).groupBy("rank", "key")
-        classes = classes.agg(F.count("*").alias("size"), F.max("length").alias("longest"))
-        refined = active.join(with_offset(classes, ["rank"], ["key"], "size"), ["rank", "key"], "left")
-        rank = F.col("rank") + F.coalesce("offset", F.lit(0))
-        refined = refined.select(
+    while True:
+        is_final = (F.count("*") == 1) | (F.max("length") <= width)
+        keys = active.groupBy("key").agg(is_final.alias("is_final")).repartitionByRange("key")
+        keys = keys.sortWithinPartitions("key").withColumn("rank", F.monotonically_increasing_id())
+        following = F.when(F.col("length") > width, F.lead("rank", width).over(document.orderBy("line"))).otherwise(-1)
+        settled = F.col("settled") | F.col("is_final")
+        ranked = active.join(keys, "key").select(
             "doc_id",
             "line",
             "length",
-            rank.alias("rank"),
-            F.when(F.col("settled"), F.col("ranks")).otherwise(F.array_append("ranks", rank)).alias("ranks"),
-            (F.col("settled") | (F.col("size") == 1) | (F.col("longest") <= width)).alias("settled"),
+            F.when(F.col("settled"), F.col("ranks")).otherwise(F.array_append("ranks", F.col("rank"))).alias("ranks"),
+            F.struct("rank", following.alias("following")).alias("key"),
+            settled.alias("settled"),
+            F.min(settled).over(document).alias("done"),
         )
-        following = F.when(F.col("length") > width, F.lead("rank", width).over(document.orderBy("line"))).otherwise(-1)
-        refined = store(refined.withColumns({"key": following, "done": F.min("settled").over(document)}), "suffixes")
-        finished.append(refined.where("done").drop("key", "done", "settled"))
-        active, width = refined.where("NOT done"), 2 * width
-    return functools.reduce(DataFrame.unionByName, finished)
+        done, active = _store_and_split(ranked, "suffixes")
+        finished.append(done.drop("key", "settled"))
+        if active is None:
+            return stack(finished)
+        width *= 2
 
 
 def common_prefixes(pairs: DataFrame, ranked: DataFrame) -> DataFrame:
     """Give pairs of different suffixes, structs ``left`` and ``right`` of ``ranked``'s rows, their ``common`` length.
 
-    Equal ranks in the first ``r`` rounds mean ``2 ** (r - 1)`` equal symbols. A pair skips those and looks up the
-    suffixes that follow, once for each set bit of the result.
+    Equal ranks in just the first ``r`` rounds mean from ``2 ** (r - 1)`` to below ``2 ** r`` equal symbols. That
+    ``span`` is narrowed by looking up the ranks at up to ``PROBES`` places within it, until it is a single symbol.
     """
-    active, finished = pairs.withColumn("common", F.lit(0).cast("long")), []
+    known, finished = _known_common("left.ranks", "right.ranks"), []
+    active = pairs.withColumns({"common": known, "span": known})
     while True:
-        equal = F.zip_with("left.ranks", "right.ranks", lambda left, right: left == right)
-        rounds = F.coalesce(F.array_size(F.filter(equal, lambda same: same)), F.lit(0))
-        active = active.withColumn("step", F.floor(F.pow(2, rounds - 1)))
-        done = (F.col("step") <= 1) | (F.col("step") >= F.least("left.length", "right.length"))
-        active = store(active.withColumns({"common": F.col("common") + F.col("step"), "done": done}), "prefixes")
-        finished.append(active.where("done").drop("left", "right", "step", "done"))
-        active = active.where("NOT done")
-        if active.isEmpty():
-            return functools.reduce(DataFrame.unionByName, finished)
+        done, active = _store_and_split(active.withColumn("done", F.col("span") <= 1), "prefixes")
+        finished.append(done)
+        if active is None:
+            return stack(finished)
+        probes = active.withColumn("stride", F.ceil(F.col("span") / PROBES))
+        probes = probes.withColumn("at", F.explode(F.expr("sequence(common, common + span - 1, stride)")))
         for side in ("left", "right"):
-            further = F.expr(f"next.doc_id = {side}.doc_id AND next.line = {side}.line + step")
-            active = active.join(ranked.select(_suffix().alias("next")), further)
-            active = active.drop(side).withColumnRenamed("next", side)
+            further = ranked.selectExpr("doc_id AS its_doc", "line AS its_line", f"ranks AS {side}_ranks")
+            is_there = F.expr(f"its_doc = {side}.doc_id AND its_line = {side}.line + at AND at < {side}.length")
+            probes = probes.join(further, is_there, "left").drop("its_doc", "its_line")
+        differing = probes.where(_known_common("left_ranks", "right_ranks") < F.col("stride"))
+        active = differing.groupBy(*pairs.columns).agg(F.min("at").alias("common"), F.min("stride").alias("span"))
 
 
 def longest_earlier_copies(suffixes: DataFrame, block_suffixes: int = BLOCK_SUFFIXES) -> DataFrame:
@@ -91,21 +94,20 @@ def longest_earlier_copies(suffixes: DataFrame, block_suffixes: int = BLOCK_SUFF
     to ever larger blocks, so an interval of any size is split between tasks.
     """
     ship_package(suffixes.sparkSession)
-    ranked = sort_suffixes(suffixes)
-    rows = store(ranked.groupBy("rank").agg(F.min(_suffix()).alias("right"), F.count("*").alias("size")), "suffix-array")
-    earliest = rows.select("rank", F.struct("right.doc_id", "right.line").alias("earliest"))
-    later = ranked.join(earliest, "rank").where(F.struct("doc_id", "line") > F.col("earliest"))
+    ranked = rank_prefixes(suffixes)
+    earliest = ranked.groupBy("ranks").agg(F.min(F.struct("doc_id", "line", "length", "ranks")).alias("right"))
+    array = with_ordinal(earliest, [], ["ranks"])
+    later = ranked.join(array, "ranks").where("doc_id <> right.doc_id OR line <> right.line")
     copies = later.select("doc_id", "line", F.col("length").alias("copied"))
 
-    before = rows.select((F.col("rank") + F.col("size")).alias("rank"), F.col("right").alias("left"))
-    neighbours = rows.select("rank", "right.doc_id", "right.line", "right").join(before, "rank", "left")
-    entries = common_prefixes(neighbours, ranked)
-    last_rank, block, whole = rows.agg(F.max("rank")).first()[0] or 0, block_suffixes, False
+    before = array.selectExpr("ordinal + 1 AS rank", "right AS left")
+    neighbours = array.selectExpr("ordinal AS rank", "right.doc_id", "right.line", "right").join(before, "rank", "left")
+    entries, rows, block, whole = common_prefixes(neighbours, ranked), array.count(), block_suffixes, False
     while not whole:
-        whole = last_rank < block
-        resolved = store(_resolve_blocks(entries, block, whole), "intervals")
-        found = resolved.where("done AND common > 0").select("doc_id", "line", F.col("common").alias("copied"))
-        copies, entries, block = copies.unionByName(found), resolved.where("NOT done"), block * BLOCKS_PER_MERGE
+        whole = rows <= block
+        resolved, entries = _store_and_split(_resolve_blocks(entries, block, whole), "intervals")
+        found = resolved.where("common > 0").select("doc_id", "line", F.col("common").alias("copied"))
+        copies, block = copies.unionByName(found), block * BLOCKS_PER_MERGE
     return copies
 
 
@@ -137,5 +139,14 @@ def _resolve_blocks(entries: DataFrame, block: int, whole: bool) -> DataFrame:
     return blocks.applyInArrow(resolve, "rank long, doc_id long, line long, common long, done boolean")
 
 
-def _suffix() -> Column:
-    return F.struct("doc_id", "line", "length", "ranks")
+def _known_common(left_ranks: str, right_ranks: str) -> Column:
+    """The symbols that the ranks of two different suffixes prove equal: a power of two, or 0."""
+    rounds = F.array_size(F.filter(F.zip_with(left_ranks, right_ranks, lambda a, b: a == b), lambda equal: equal))
+    return F.floor(F.pow(2, F.coalesce(rounds, F.lit(0)) - 1))
+
+
+def _store_and_split(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame | None]:
+    """Store a round's rows, and return those that are ``done`` and the others, if there are any."""
+    observed = Observation()
+    df = store(df.observe(observed, F.count_if(~F.col("done")).alias("open")), name)
+    return df.where("done").drop("done"), df.where("NOT done").drop("done") if observed.get["open"] else None

@@ -4,7 +4,7 @@ from os.path import commonprefix
 
 from tabulark.llm import jobs
 from tabulark.llm.line_dedup import remove_repeated_lines
-from tabulark.llm.suffix_array import longest_earlier_copies, sort_suffixes
+from tabulark.llm.suffix_array import longest_earlier_copies, rank_prefixes
 from tests.llm.brute_force import by_id, stored_rows
 
 
@@ -35,17 +35,21 @@ def suffix_rows(table, strings):
     return table("doc_id long, line long, symbol string, length long", *rows)
 
 
-def test_ranks_are_places_in_the_sorted_suffixes(table):
+def test_ranks_order_the_suffixes_and_are_equal_only_for_equal_ones(table):
     strings = {0: "banana", 1: "ana", 2: "aaaaaaa", 3: "banana", 4: "n"}
-    ordered = sorted(each[line:] for each in strings.values() for line in range(len(each)))
-    found = sort_suffixes(suffix_rows(table, strings)).collect()
-    assert len(found) == len(ordered)
-    assert all(row.rank == ordered.index(strings[row.doc_id][row.line :]) for row in found)
+    found = sorted(
+        (tuple(row.ranks), strings[row.doc_id][row.line :])
+        for row in rank_prefixes(suffix_rows(table, strings)).collect()
+    )
+    assert [suffix for _, suffix in found] == sorted(each[at:] for each in strings.values() for at in range(len(each)))
+    assert len(set(found)) == len(dict(found)) == len({suffix for _, suffix in found})
 
 
 def test_intervals_that_cross_many_blocks_give_the_longest_earlier_copy(table):
     draw = random.Random(0)
     strings = {i: "".join(draw.choices("aaab", k=draw.randint(1, 16))) for i in range(-5, 70)}
+    long = "".join(draw.choices("ab", k=110))
+    strings |= {70: long + "a", 71: long[3:101] + "c" + long[:70], 72: "a" * 90}
     found = longest_earlier_copies(suffix_rows(table, strings), block_suffixes=8).collect()
     assert sorted(((row.doc_id, row.line), row.copied) for row in found) == sorted(earlier_copies(strings).items())
 
