@@ -36,7 +36,7 @@ from tabulark.plans.health.panel import (
     WITH_GAPS,
     split_panel,
 )
-from tabulark.plans.health.regressors import FULL_GRIDS, LINEAR_FOLDS, TREE_FOLDS, labelled, regressor
+from tabulark.plans.health.regressors import DEFAULT_GRIDS, FULL_GRIDS, LINEAR_FOLDS, TREE_FOLDS, labelled, regressor
 from tabulark.plans.health.workflow import compare_regressors
 from tabulark.session import concurrently
 from tabulark.sources.csv_files import read_csv
@@ -356,11 +356,11 @@ def regularized_boosting(
 def regression_workflow(
     spark: SparkSession,
     data_dir: str,
-    grids: Mapping[str, Grid] = FULL_GRIDS,
+    grids: Mapping[str, Grid] = DEFAULT_GRIDS,
     seed: int = DEFAULT_SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """From the raw panel to six tuned regressors, compared on train and test rows."""
+    """From the raw panel to six tuned regressors, compared on train and test rows. ``FULL_GRIDS`` searches wider."""
     return compare_regressors(_panel(spark, data_dir), grids, seed, Run(spark, "regression_workflow", output))
 
 

@@ -189,7 +189,8 @@ _OF_TRAIN = "FILTER (split = 'train') OVER ()"
 _FILL_NUMBER = f"coalesce({{0}}, quantile_cont({{0}}::DOUBLE, 0.5) {_OF_TRAIN}) AS {{0}}"
 _FILL_CATEGORY = """coalesce({0}::VARCHAR, (
     SELECT {0}::VARCHAR FROM train WHERE {0} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS {0}"""
-_SCALE = f"""coalesce(({{0}} - avg({{0}}) {_OF_TRAIN})
+_TRAIN_MEAN = f"least(greatest(avg({{0}}) {_OF_TRAIN}, min({{0}}) {_OF_TRAIN}), max({{0}}) {_OF_TRAIN})"
+_SCALE = f"""coalesce(({{0}} - {_TRAIN_MEAN})
     / if(stddev_pop({{0}}) {_OF_TRAIN} > 1e-12, stddev_pop({{0}}) {_OF_TRAIN}, 1), 0) AS num__{{0}}"""
 _SLOT = "(list_position((SELECT list_sort(list_distinct(list({0}::VARCHAR))) FROM train), {0}) - 1)::INT AS {0}_slot"
 
