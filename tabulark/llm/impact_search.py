@@ -24,7 +24,7 @@ from tabulark.session import ship_package
 from tabulark.workspace import checkpoint
 
 IMPACT_BITS = 4
-QUERIES_PER_PASS = 128
+QUERIES_PER_PASS = 256
 
 _INDEX = (
     "block int, ids array<long>, components array<long>, "
@@ -33,6 +33,7 @@ _INDEX = (
 _HITS = "query_id long, vec_id long, score long"
 # Scoring a vector exactly costs about as much as reading this many postings for each of its dimensions.
 _RESCORING_COST = 4
+_TRIAL_QUERIES = 8
 _PAIRS_AT_ONCE = 1 << 14
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -82,7 +83,7 @@ class IndexBlock:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[pa.Table, int]:
         """Each query's ``k`` best vectors of this block, its own aside, and the number of postings that were read."""
-        (rows, asked), read = self._possible_members(queries, k + 1)
+        (asked, rows), read = self._possible_members(queries, k + 1)
         others = self.ids[rows] != query_ids[asked]
         rows, asked = rows[others], asked[others]
         scores = self._exact_scores(rows, queries, asked)
@@ -92,35 +93,32 @@ class IndexBlock:
         return pa.table(hits), read
 
     def _possible_members(self, queries: np.ndarray, k: int) -> tuple[tuple[np.ndarray, ...], int]:
-        """The (row, query) pairs that no proof rules out of the top ``k``. One is tried whenever the impacts halve."""
+        """The (query, row) pairs that the proof does not rule out of the top ``k``, and the postings read for it.
+
+        Whenever the impacts have halved, the proof is tried on a few queries. Once it leaves so little that scoring it
+        is cheaper than reading on, it is made for all of them.
+        """
         unread = self.vectors.copy()
-        largest = np.abs(unread, dtype=float).max(initial=1) * np.abs(queries, dtype=float).sum(axis=1).max(initial=1)
-        if largest >= 2**62:
-            raise OverflowError("The components are too large for 64-bit scores")
-        weights = np.ascontiguousarray(queries.T, np.int32 if largest < 2**31 else np.int64)
-        partial = np.zeros((len(self.ids), len(queries)), weights.dtype)
-        possible, read = np.ones(partial.shape, bool), 0
-        asked_for = weights.any(axis=1)
+        weights = np.ascontiguousarray(queries.T, _score_type(unread, queries))
+        partial, read = np.zeros((len(self.ids), len(queries)), weights.dtype), 0
         octaves = np.flatnonzero(changes(_bit_lengths(self.impacts)))[1:]
         for segments in np.split(np.column_stack([self.impacts, self.dimensions, self.ends]), octaves):
             for impact, dimension, end in segments.tolist():
                 rows, read = self.postings[read:end], end
-                if asked_for[dimension]:
-                    partial[rows] += impact * weights[dimension]
-                    unread[rows, dimension] -= impact
-            possible = self._within_reach(partial, unread[:, asked_for], queries, k)
-            rescoring = np.count_nonzero(possible) * _RESCORING_COST * len(weights)
-            if rescoring <= (len(self.postings) - read) * len(queries):
+                partial[rows] += impact * weights[dimension]
+                unread[rows, dimension] -= impact
+            left = self._within_reach(partial[:, :_TRIAL_QUERIES], unread, queries[:_TRIAL_QUERIES], k).mean()
+            if left * unread.size * _RESCORING_COST <= len(self.postings) - read:
                 break
-        return np.nonzero(possible), read
+        return np.nonzero(self._within_reach(partial, unread, queries, k)), read
 
     def _within_reach(self, partial: np.ndarray, unread: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-        """Marks the scores that can still reach the least exact score of the ``k`` vectors that lead so far."""
-        k = min(k, len(partial))
-        leaders = np.argpartition(np.ascontiguousarray(partial.T), -k, axis=1)[:, -k:]
+        """For each query, marks the rows that can still reach the least exact score of the ``k`` that lead so far."""
+        k, partial = min(k, len(partial)), np.ascontiguousarray(partial.T, np.promote_types(partial.dtype, np.int32))
+        leaders = np.argpartition(partial, -k, axis=1)[:, -k:]
         exact = self._exact_scores(leaders.ravel(), queries, np.repeat(np.arange(len(queries)), k))
-        slack = np.outer(np.linalg.norm(unread, axis=1) * _ROUNDING_MARGIN, np.linalg.norm(queries, axis=1))
-        return exact.reshape(-1, k).min(axis=1) - partial <= slack
+        slack = np.outer(np.linalg.norm(queries, axis=1) * _ROUNDING_MARGIN, np.linalg.norm(unread, axis=1))
+        return exact.reshape(-1, k).min(axis=1, keepdims=True) - partial <= slack
 
     def _exact_scores(self, rows: np.ndarray, queries: np.ndarray, asked: np.ndarray) -> np.ndarray:
         scores = np.empty(len(rows), np.int64)
@@ -176,5 +174,13 @@ def search(index: DataFrame, queries: DataFrame, k: int, batch_size: int = 1024)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def _score_type(vectors: np.ndarray, queries: np.ndarray) -> np.dtype:
+    """The narrowest integers that hold every partial score and the difference of any two."""
+    largest = math.prod(np.linalg.norm(rows, axis=1).max(initial=1) for rows in (vectors, queries)) * _ROUNDING_MARGIN
+    if largest >= 2**62:
+        raise OverflowError("The components are too large for 64-bit scores")
+    return np.min_scalar_type(-2 * math.ceil(largest))
+
+
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
     return np.frexp(values)[1]
