@@ -21,7 +21,7 @@ from tabulark.llm.arrays import chunks, owners
 from tabulark.llm.frames import spread
 from tabulark.llm.words import Words
 from tabulark.operators.joins import broadcast_if_small
-from tabulark.operators.ranking import top_rows
+from tabulark.operators.reshape import stack
 from tabulark.session import ship_package
 from tabulark.workspace import checkpoint
 
@@ -94,8 +94,8 @@ def fit_toxicity(
     docs = spread(docs.select("doc_id", "text"))
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     labels = broadcast_if_small(labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-    sample = top_rows(labels, ["toxic"], [uniform("dictionaries", seed, "doc_id"), "doc_id"], max_examples)
-    dictionaries = train_dictionaries(docs.join(F.broadcast(sample), "doc_id"), max_entries, min_lift)
+    sample = F.broadcast(_sample_of_each_class(labels, max_examples, seed))
+    dictionaries = train_dictionaries(docs.join(sample, "doc_id"), max_entries, min_lift)
 
     by_gain = docs.join(labels, "doc_id").select(dictionaries.gain("text").alias("gain"), "toxic").groupBy("gain")
     levels = by_gain.agg(F.count("*"), F.count_if("toxic")).collect()
@@ -150,6 +150,15 @@ def calibrate(levels: list[tuple[int, int, int]]) -> tuple[float, ...]:
     return tuple(np.interp(np.arange(gains[-1] + 1), gains, shares).tolist())
 
 
+def _sample_of_each_class(labels: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` lowest draws of each class. Only about twice as many are sorted."""
+    counts, draw = dict(labels.groupBy("toxic").count().collect()), uniform("dictionaries", seed, "doc_id")
+    likely = [
+        labels.where((labels.toxic == toxic) & (draw < 2 * size / counts.get(toxic, 1))) for toxic in (False, True)
+    ]
+    return stack(rows.orderBy(draw, "doc_id").limit(size) for rows in likely)
+
+
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row for each word, in lower case, with the codes of its stem and of itself; and the texts' offsets."""
     words = Words.split(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
