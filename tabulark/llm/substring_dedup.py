@@ -3,8 +3,8 @@
 One transform of the whole corpus would be shuffled in every pass of its merge. Instead the texts are cut into segments
 whose anchors send all occurrences of a string to the same bucket; a segment whose anchor is unique cannot repeat and
 goes nowhere. A task transforms the shards of its bucket, merges them, and reads the repeats off the common prefixes.
-Equal segments enter once, with their number of copies. The transforms' symbols are up to eight bytes wide, and each
-segment is read from every alignment, which finds the same repeats in an eighth of the passes.
+Of equal segments only two enter, in different shards, as more would show no further repeat. The transforms' symbols are
+up to eight bytes wide, and each segment is read from every alignment, which finds the same in an eighth of the passes.
 """
 
 from __future__ import annotations
@@ -114,9 +114,11 @@ def _repeated_intervals(bucket: pa.Table, window: int) -> pa.Table:
     width = max(width for width in range(1, 9) if window % width == 0)
     symbols, depth = eight_bytes(data) << np.uint64(64 - 8 * width), window // width
 
+    first_shard = np.arange(len(lengths)) % SHARDS_PER_BUCKET
+    second_shard = (first_shard + (bucket["copies"].to_numpy() > 1)) % SHARDS_PER_BUCKET
     shards, positions = [], []
     for number in range(SHARDS_PER_BUCKET):
-        own = np.arange(number, len(lengths), SHARDS_PER_BUCKET)
+        own = np.flatnonzero((first_shard == number) | (second_shard == number))
         alignments = np.minimum(lengths[own] - window + 1, width)
         strings, skipped = np.repeat(own, alignments), ranges(0, alignments)
         counts = (lengths[strings] - skipped) // width
@@ -127,8 +129,6 @@ def _repeated_intervals(bucket: pa.Table, window: int) -> pa.Table:
     repeated = np.zeros(len(data), bool)
     for shard, places, common in zip(shards, positions, merge(shards, depth)):
         repeated[places[shard.repeated | (common == depth)]] = True
-    copied = bucket["copies"].to_numpy() > 1
-    repeated[ranges(offsets[:-1][copied], lengths[copied] - window + 1)] = True
 
     starts = np.flatnonzero(repeated)
     segments = owners(np.diff(np.searchsorted(starts, offsets)))
