@@ -8,11 +8,13 @@ The matrix times its transpose holds the overlap of every two documents. A set o
 3. With columns ordered from rare to frequent, two rows that link share a column among those that each has beyond that
    overlap, its prefix. Rows are cut into blocks, and a row meets only blocks that share a prefix column with it.
 
-Each pair of blocks is then multiplied by one task, which keeps the pairs that reach the bound of their two sizes.
+Each pair of blocks is then multiplied by one task, which keeps the pairs that reach the bound of their two sizes. Where
+only the groups matter, rows that are known to be connected need not meet, so near copies cost no more than other rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tabulark.functions.randomness import scramble
 from tabulark.llm.arrays import changes, chunks, flat_lists, offsets_of, owners, ranges
-from tabulark.llm.components import LINK_SUMMARY, summarize_links, with_components, with_copies
+from tabulark.llm.components import LINK_SUMMARY, connected_components, summarize_links, with_components, with_copies
 from tabulark.llm.frames import join_summary, one_row_per_id, spread, with_offset
 from tabulark.llm.repeats import repeated_entries
 from tabulark.llm.sparse_product import overlaps
@@ -34,32 +36,111 @@ from tabulark.session import ship_package
 from tabulark.workspace import checkpoint, store
 
 BLOCK_ROWS = 1024
+BLOCK_ENTRIES = 1 << 19
 
 _OWNER = np.dtype([("doc_id", np.int64)])
 
 
-def jaccard_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, block_entries: int = 1 << 19) -> DataFrame:
+def jaccard_duplicates(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, block_entries: int = BLOCK_ENTRIES
+) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, ``n_links`` and ``component_id``, the smallest id that links reach.
 
     Words are separated by ASCII white space, with A to Z in lower case. A document's set holds its distinct runs of
     ``n`` words, as 64-bit hashes, or all its words as one if it has fewer. Documents link if the intersection of their
     sets is at least ``threshold`` of the union. A task multiplies two blocks of about ``block_entries`` n-grams.
+    Counting links takes time in the square of a group of near copies, which ``jaccard_groups`` does not.
 
-    A text that is null or has no words links with nothing. Rows without an id are left out, and of rows with the same
-    id the greatest text counts.
+    A text that is null or has no words links with nothing, and one of any length is read whole. Rows without an id are
+    left out, and of rows with the same id the greatest text counts. Other columns are ignored; no rows give no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    ship_package(docs.sparkSession)
-    share = Fraction(threshold).limit_denominator(10**6)
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    rows = store(with_copies(checkpoint(_describe_sets(spread(docs), n)), "doc_id"), "shingle-counts")
+    matrix = IncidenceMatrix.build(docs, n, threshold, block_entries)
+    return with_components(matrix.documents, matrix.multiply(matrix.all_tiles()))
 
-    candidates = broadcast_if_small(_sharing_enough(docs, rows, n, share))
-    sets = checkpoint(_incidence_rows(docs.join(candidates, "doc_id"), n))
-    tiles = sets.join(_block_pairs(sets, share, block_entries), "doc_id").groupBy("lower", "upper")
-    summaries = tiles.applyInArrow(lambda key, tile: _link_blocks(key, tile, share), LINK_SUMMARY)
-    return with_components(rows.withColumnRenamed("size", "n_shingles"), summaries)
+
+def jaccard_groups(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, block_entries: int = BLOCK_ENTRIES
+) -> DataFrame:
+    """Exactly the result of ``jaccard_duplicates``, for odd rows too, but without ``n_links``.
+
+    A first product, of neighbouring blocks only, connects most of every group. A second one covers all the pairs that
+    could still join two groups.
+    """
+    matrix = IncidenceMatrix.build(docs, n, threshold, block_entries)
+    roots = store(connected_components(matrix.multiply(matrix.neighbouring_tiles())), "groups")
+    remaining = store(matrix.tiles_between(roots), "tiles")
+    if not remaining.isEmpty():
+        known = roots.withColumnRenamed("root", "peer")
+        roots = store(connected_components(known.unionByName(matrix.multiply(remaining).drop("links"))), "groups")
+    grouped = matrix.documents.join(roots, "node", "left")
+    return grouped.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
+
+
+@dataclass(frozen=True)
+class IncidenceMatrix:
+    """The rows that may link, as ``sets``, and the entries of their ``prefixes``, each with its row's ``block``.
+
+    ``documents`` names the ``node`` whose row stands for each document. A table of tiles says what to multiply: it has
+    a ``doc_id`` and its ``block`` once for each pair of blocks, ``lower`` and ``upper``, that needs the row.
+    """
+
+    documents: DataFrame
+    sets: DataFrame
+    prefixes: DataFrame
+    share: Fraction
+
+    @classmethod
+    def build(cls, docs: DataFrame, n: int, threshold: float, block_entries: int) -> IncidenceMatrix:
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1")
+        ship_package(docs.sparkSession)
+        share = Fraction(threshold).limit_denominator(10**6)
+        docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+        rows = store(with_copies(checkpoint(_describe_sets(spread(docs), n)), "doc_id"), "shingle-counts")
+        candidates = broadcast_if_small(_sharing_enough(docs, rows, n, share))
+        sets = checkpoint(_incidence_rows(docs.join(candidates, "doc_id"), n))
+        return cls(rows.withColumnRenamed("size", "n_shingles"), sets, _prefixes(sets, share, block_entries), share)
+
+    def all_tiles(self) -> DataFrame:
+        """Tiles in which every two rows that link meet exactly once."""
+        entries = self.prefixes.withColumn("group", F.col("doc_id"))
+        return self._tiles(_with_other_groups(entries, entries))
+
+    def neighbouring_tiles(self) -> DataFrame:
+        """For each of a row's prefix columns, its own block and the blocks before and after it that have the column."""
+        along, block = Window.partitionBy("gram").orderBy("other"), F.struct("other", "smallest", "largest")
+        near = F.array(F.lag(block).over(along), block, F.lead(block).over(along))
+        chains = _presence(self.prefixes).select("gram", F.col("other").alias("block"), near.alias("near"))
+        return self._tiles(self.prefixes.join(chains, ["gram", "block"]).select("*", F.inline("near")))
+
+    def tiles_between(self, roots: DataFrame) -> DataFrame:
+        """Tiles for the links that ``neighbouring_tiles`` misses between rows that have different ``roots``.
+
+        Of two such rows, one lies outside the commonest group of their column. That group thus meets only outsiders.
+        """
+        entries = self.prefixes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        entries = entries.withColumn("group", F.coalesce("root", "doc_id"))
+        counts = entries.groupBy("gram", "group").agg(
+            F.count("*").alias("count"), F.min("block").alias("first"), F.max("block").alias("last")
+        )
+        is_open = (F.count("*") > 1) & (F.max("last") - F.min("first") > 1)
+        columns = counts.groupBy("gram").agg(
+            F.max(F.struct("count", "group")).group.alias("commonest"), is_open.alias("is_open")
+        )
+        entries = store(join_summary(entries, columns.where("is_open"), "gram"), "open-columns")
+        inside, outside = entries.where("group = commonest"), entries.where("group <> commonest")
+        return self._tiles(_with_other_groups(outside, entries).unionByName(_with_other_groups(inside, outside)))
+
+    def multiply(self, tiles: DataFrame) -> DataFrame:
+        """Every tile's links, as ``summarize_links`` condenses them."""
+        share = self.share
+        rows = self.sets.join(tiles, "doc_id").groupBy("lower", "upper")
+        return rows.applyInArrow(lambda key, tile: _link_blocks(key, tile, share), LINK_SUMMARY)
+
+    def _tiles(self, meetings: DataFrame) -> DataFrame:
+        sizes_fit = _reaches("size", "smallest", self.share) & _reaches("largest", "size", self.share)
+        pair = [F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper")]
+        return meetings.where(sizes_fit).select("doc_id", "block", *pair).distinct()
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +200,8 @@ def _incidence_rows(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(rows, "doc_id long, copies long, size long, grams array<long>")
 
 
-def _block_pairs(sets: DataFrame, share: Fraction, block_entries: int) -> DataFrame:
-    """Each ``doc_id`` with its ``block``, once for each pair of blocks, ``lower`` and ``upper``, that needs its row."""
+def _prefixes(sets: DataFrame, share: Fraction, block_entries: int) -> DataFrame:
+    """Each ``gram`` of a row's prefix that other rows have too, with the row's ``doc_id``, ``size`` and ``block``."""
     entries = sets.select("doc_id", "size", F.explode("grams").alias("gram"))
     columns = entries.groupBy("gram").agg(F.count("*").alias("frequency")).where("frequency > 1")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("gram")))
@@ -131,14 +212,20 @@ def _block_pairs(sets: DataFrame, share: Fraction, block_entries: int) -> DataFr
     rows = prefixes.groupBy("doc_id", "size").agg(F.min_by("gram", "place").alias("lead"))
     rows = rows.withColumn("weight", F.greatest("size", F.lit(block_entries // BLOCK_ROWS)))
     blocks = with_offset(rows, [], ["lead", "size", "doc_id"], "weight")
-    prefixes = prefixes.join(blocks.selectExpr("doc_id", f"offset div {block_entries} AS block"), "doc_id")
-
-    present = prefixes.groupBy("gram", F.col("block").alias("other"))
-    present = present.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    sizes_fit = _reaches("size", "smallest", share) & _reaches("largest", "size", share)
-    met = join_summary(prefixes, present, "gram").where(sizes_fit)
-    pair = [F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper")]
-    return met.select("doc_id", "block", *pair).distinct()
+    blocks = blocks.selectExpr("doc_id", f"offset div {block_entries} AS block")
+    return store(prefixes.drop("place").join(blocks, "doc_id"), "blocked-prefixes")
+
+
+def _presence(entries: DataFrame, *more: Column) -> DataFrame:
+    """Each ``gram`` with every block that has it, as ``other``, and the range of sizes of its rows there."""
+    blocks = entries.groupBy("gram", F.col("block").alias("other"))
+    return blocks.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), *more)
+
+
+def _with_other_groups(entries: DataFrame, partners: DataFrame) -> DataFrame:
+    """Repeat each entry for every block in which a partner of another ``group`` has the same column."""
+    only_group = F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group")
+    return join_summary(entries, _presence(partners, only_group), "gram").where("NOT (group <=> only_group)")
 
 
 def _link_blocks(key: tuple[pa.Scalar, ...], tile: pa.Table, share: Fraction) -> pa.Table:

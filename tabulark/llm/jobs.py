@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabulark.llm import impact_search, mixing
 from tabulark.llm.embedding_dedup import embedding_duplicates
 from tabulark.llm.frames import digest, spread
-from tabulark.llm.jaccard_join import jaccard_duplicates
+from tabulark.llm.jaccard_join import jaccard_groups
 from tabulark.llm.line_dedup import remove_repeated_lines
 from tabulark.llm.packing import pack
 from tabulark.llm.secret_scan import RULES, find_secrets
@@ -118,8 +118,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
-    groups = jaccard_duplicates(read_table(spark, data_dir, "documents"), n=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_groups(read_table(spark, data_dir, "documents"), n=4, threshold=0.85)
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -12,7 +12,7 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores QUALIFY rank <= 20
 """
 
-SHINGLE_GROUPS = r"""
+SHINGLE_LINKS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
@@ -39,3 +39,5 @@ SELECT doc_id, n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+SHINGLE_GROUPS = f"SELECT doc_id, n_shingles, component_id FROM ({SHINGLE_LINKS})"

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from tabulark.llm import jobs, sql
-from tabulark.llm.jaccard_join import jaccard_duplicates
+from tabulark.llm.components import connected_components
+from tabulark.llm.jaccard_join import IncidenceMatrix, jaccard_duplicates, jaccard_groups
 from tabulark.llm.sparse_product import overlaps
+from tabulark.sources.tables import read_table
 from tests.compare import assert_matches_sql
 from tests.llm.brute_force import by_id, link_counts_and_components, words_of
 
@@ -24,6 +26,10 @@ def groups(df):
     return {row.doc_id: (row.n_shingles, row.n_links, row.component_id) for row in df.collect()}
 
 
+def without_links(expected):
+    return sorted((doc_id, size, group) for doc_id, (size, _, group) in expected.items())
+
+
 def test_the_product_counts_overlaps_through_full_and_sparse_columns():
     draw = random.Random(0)
     sides = [
@@ -52,12 +58,42 @@ def test_links_and_groups_equal_comparing_all_pairs(documents, n, threshold, blo
     rows += enumerate([None, None, "", " \n", "one", "ONE", "É", "é", "a a a a a a a", "a a a a a a a a a"], 500)
     rows += [(None, "one"), rows[0], (600, "a b c d e f g h"), (601, "a b c d e f g h i")]
     rows += [(700 + i, " ".join(map(str, range(i * 500, 40_000)))) for i in range(2)]
-    found = jaccard_duplicates(documents(rows), n, float(threshold), block_entries)
-    assert groups(found) == all_pairs(by_id(rows), n, Fraction(threshold))
-
-
-def test_an_empty_table_has_no_rows(documents):
-    assert groups(jaccard_duplicates(documents([]))) == {}
+    arguments = (documents(rows), n, float(threshold), block_entries)
+    expected = all_pairs(by_id(rows), n, Fraction(threshold))
+    assert groups(jaccard_duplicates(*arguments)) == expected
+    assert sorted(jaccard_groups(*arguments).collect()) == without_links(expected)
+
+
+def test_groups_include_links_between_distant_blocks(documents):
+    # Each row is a block, and with so few words many unlike rows lie between two that link.
+    draw = random.Random(1)
+    rows = [(i, " ".join(f"w{at}" for at in draw.sample(range(18), 10))) for i in range(120)]
+    docs, expected = documents(rows), without_links(all_pairs(by_id(rows), 1, Fraction("0.8")))
+    matrix = IncidenceMatrix.build(docs, 1, 0.8, 10)
+    joined_at_first = connected_components(matrix.multiply(matrix.neighbouring_tiles())).count()
+    assert joined_at_first < sum(doc_id != group for doc_id, _, group in expected)
+    assert sorted(jaccard_groups(docs, 1, 0.8, 10).collect()) == expected
+
+
+def test_a_large_group_of_near_copies_takes_few_tiles_a_row(documents):
+    words = [f"w{at}" for at in range(200)]
+    rows = [(i, " ".join([*words[: i % 200], f"edit{i}", *words[i % 200 + 1 :]])) for i in range(1000)]
+    matrix = IncidenceMatrix.build(documents(rows), 5, 0.8, 2000)
+    tiles = matrix.neighbouring_tiles()
+    roots = connected_components(matrix.multiply(tiles))
+    assert sorted(roots.select("node", "root").collect()) == [(i, 0) for i in range(1, 1000)]
+    assert tiles.count() <= 4 * len(rows) and matrix.tiles_between(roots).isEmpty()
+    assert matrix.all_tiles().count() > 90 * len(rows)
+
+
+@pytest.mark.parametrize("operator", [jaccard_duplicates, jaccard_groups])
+def test_an_empty_table_has_no_rows(documents, operator):
+    assert operator(documents([])).collect() == []
+
+
+def test_link_counts_match_sql(spark, small_data):
+    found = jaccard_duplicates(read_table(spark, small_data, "documents"), n=4, threshold=0.85)
+    assert_matches_sql(found.select("doc_id", "n_shingles", "component_id", "n_links"), sql.SHINGLE_LINKS, small_data)
 
 
 def test_the_job_matches_sql(spark, small_data):
