@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabulark.llm import jobs, mixing
 from tabulark.llm.frames import one_row_per_id
-from tabulark.llm.jaccard_join import jaccard_duplicates
+from tabulark.llm.jaccard_join import jaccard_groups
 from tabulark.llm.line_dedup import remove_repeated_lines
 from tabulark.llm.toxicity import TOXIC_FROM
 from tabulark.operators.joins import broadcast_if_small
@@ -37,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that five-word shingles link at 0.8. Texts without words all stay."""
-    groups = jaccard_duplicates(docs, n=5, threshold=0.8)
+    groups = jaccard_groups(docs, n=5, threshold=0.8)
     later = broadcast_if_small(groups.where("doc_id <> component_id").select("doc_id"))
     return _in_order_of(one_row_per_id(docs).join(later, "doc_id", "left_anti"), docs)
 
