@@ -42,7 +42,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, bucket_byt
     segments = store(_candidate_segments(docs, min_bytes).withColumn("content", digest("bytes")), "segments")
     segments = _split_crowded(segments, min_bytes, bucket_bytes)
 
-    load = segments.select("content", "length").distinct().agg(F.sum("length")).first()[0] or 0
+    load = _loads(segments).agg(F.sum("load")).first()[0] or 0
     buckets = load // bucket_bytes + 1
     distinct = segments.groupBy("anchor", "content", "bytes").agg(F.count("*").alias("copies"))
     dealt = distinct.withColumn("bucket", hash_bucket(buckets, "anchor"))
@@ -89,10 +89,15 @@ def _candidate_segments(docs: DataFrame, window: int) -> DataFrame:
     return docs.join(found, "doc_id").mapInArrow(with_bytes, f"{schema}, bytes binary")
 
 
+def _loads(segments: DataFrame) -> DataFrame:
+    """The bytes that each distinct segment brings to the merge, as ``load``."""
+    entered = F.col("length") * F.least(F.count("*"), F.lit(2))
+    return segments.groupBy("anchor", "content", "length").agg(entered.alias("load"))
+
+
 def _split_crowded(segments: DataFrame, window: int, max_bytes: int) -> DataFrame:
     """Where an anchor's distinct segments would overfill a bucket, make each window a segment with its own anchor."""
-    distinct = segments.select("anchor", "content", "length").distinct()
-    loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
+    loads = _loads(segments).groupBy("anchor").agg(F.sum("load").alias("load"))
     crowded = broadcast_if_small(loads.where(F.col("load") > max_bytes).select("anchor"))
     windows = F.transform(F.expr(f"sequence(1, length - {window - 1})"), lambda at: F.substring("bytes", at, window))
     single = segments.join(crowded, "anchor", "left_semi").select("doc_id", "start", F.posexplode(windows))
