@@ -134,7 +134,7 @@ class IncidenceMatrix:
     def multiply(self, tiles: DataFrame) -> DataFrame:
         """Every tile's links, as ``summarize_links`` condenses them."""
         share = self.share
-        rows = self.sets.join(tiles, "doc_id").groupBy("lower", "upper")
+        rows = self.sets.join(broadcast_if_small(tiles), "doc_id").groupBy("lower", "upper")
         return rows.applyInArrow(lambda key, tile: _link_blocks(key, tile, share), LINK_SUMMARY)
 
     def _tiles(self, meetings: DataFrame) -> DataFrame:
