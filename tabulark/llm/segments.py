@@ -20,18 +20,24 @@ def anchor_bytes(window: int) -> int:
 
 
 def cut_segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """For texts that lie end to end, each segment's text, start in it, number of windows and anchor."""
+    """For texts that lie end to end, each segment's text, start in it, number of windows and anchor.
+
+    A text is cut the same way whatever lies before or after it.
+    """
     places, values = _anchor_changes(data, window)
-    cuts = np.sort(np.append(places, offsets))
-    starts = cuts[:-1][cuts[:-1] < len(data)]
-    texts = np.searchsorted(offsets, starts, "right") - 1
-    ends = np.minimum(cuts[1 : len(starts) + 1], offsets[texts + 1] - window + 1)
+    cuts = np.sort(np.append(places, offsets[offsets <= len(data) - window]))
+    cuts = cuts[changes(cuts)]
+    texts, values = np.searchsorted(offsets, cuts, "right") - 1, values[np.searchsorted(places, cuts, "right") - 1]
+    # Two segments show that an anchor repeats. They are counted in each text, as a window across two texts makes none.
+    first = changes(texts, values)
+    first_two = first | np.roll(first, 1)
+    starts, texts, values = cuts[first_two], texts[first_two], values[first_two]
+    ends = np.minimum(np.append(starts, len(data))[1:], offsets[texts + 1] - window + 1)
     # Periodic text keeps its anchor for ever, so runs are also cut by length.
     parts = np.maximum(-((starts - ends) // window), 0)
     runs = owners(parts)
     starts, texts = starts[runs] + ranges(0, parts) * window, texts[runs]
-    anchors = scramble(values[np.searchsorted(places, starts, "right") - 1])
-    return texts, starts - offsets[texts], np.minimum(ends[runs] - starts, window), anchors
+    return texts, starts - offsets[texts], np.minimum(ends[runs] - starts, window), scramble(values[runs])
 
 
 def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +53,7 @@ def _anchor_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
         changed = np.flatnonzero(changes(anchors) | (anchors == hashes[-len(anchors) :]))[bool(start) :]
         places.append(start + changed)
         values.append(anchors[changed])
-    places, values = np.concatenate(places), np.concatenate(values)
-    first_two = changes(values) | np.roll(changes(values), 1)
-    return places[first_two], values[first_two]
+    return np.concatenate(places), np.concatenate(values)
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:

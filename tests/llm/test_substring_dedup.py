@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 from os.path import commonprefix
 
@@ -41,6 +42,19 @@ def without_repeats(texts, window):
     return results
 
 
+def periodic_openings():
+    """Made-up texts that open with 201 to 399 bytes of a pattern of their own, each after another text."""
+    draw, texts = random.Random(0), []
+
+    def noise(length):
+        return "".join(draw.choices(string.ascii_letters, k=length))
+
+    for length in range(201, 400):
+        pattern = noise(draw.randint(min(3, length - 200), min(60, length - 200))) * 400
+        texts += [noise(250) + draw.choice(["", "", pattern[-150:]]), pattern[:length] + noise(length % 90)]
+    return texts
+
+
 @settings(deadline=None)
 @given(string_sets, st.integers(1, 7))
 def test_a_shard_sorts_its_suffixes_and_can_be_read_backwards(strings, depth):
@@ -96,6 +110,21 @@ def test_removal_equals_counting_every_window(documents, window, bucket_bytes):
     assert {row[0]: row[1:] for row in found} == without_repeats(by_id(rows), window)
 
 
+def test_a_text_is_cut_the_same_way_alone_and_among_others():
+    def segments(texts):
+        return list(zip(*cut_segments(*flat_bytes(pa.array(texts)), 200)[1:]))
+
+    texts = periodic_openings()
+    assert segments(texts) == [segment for text in texts for segment in segments([text])]
+
+
+def test_periodic_openings_go_whatever_text_comes_before(documents):
+    rows = list(enumerate(periodic_openings()))
+    found = remove_repeated_substrings(documents(rows)).collect()
+    assert {row[0]: row[1:] for row in found} == without_repeats(dict(rows), 200)
+    assert all(row.removed[0].start == 0 for row in found if row.doc_id % 2)
+
+
 def test_an_empty_table_has_no_rows(documents):
     assert remove_repeated_substrings(documents([])).collect() == []
 
