@@ -10,13 +10,17 @@ from tabulark.llm.suffix_array import longest_earlier_copies
 from tabulark.operators.joins import broadcast_if_small
 from tabulark.workspace import store
 
+_WORD_CHARACTER = r"[^\s\p{Z}\p{Punct}\p{P}]"
+_LONG_RUN_CHARS = 50
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """``docs`` without later copies of line runs, with ``n_lines`` before and the ``repeats`` (``line``, ``n_lines``).
 
     Lines end at line feeds, count from 0 and compare exactly. A repeat is a maximal run of lines that also starts
-    earlier: in a document with a smaller id, or further up in the same one. It is deleted if it has ``min_lines`` lines
-    and ``min_chars`` characters, so a brace or a blank line goes only as part of something longer. Runs are judged on
+    earlier: in a document with a smaller id, or further up in the same one. It is deleted, however short, if it holds
+    a word: anything but white space and punctuation. Without one it needs 50 characters, so a brace or a blank line
+    goes only as part of something longer. ``min_lines`` and ``min_chars`` can spare further runs. Runs are judged on
     the input, and may overlap each other and their earlier copy. The first occurrence of every line stays.
 
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Rows without an id are left
@@ -24,6 +28,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     """
     docs = one_row_per_id(docs)
     runs = _repeated_runs(spread(docs.select("doc_id", "text")))
+    runs = runs.where(F.col("has_word") | (F.col("n_chars") >= _LONG_RUN_CHARS))
     runs = runs.where((F.col("n_lines") >= min_lines) & (F.col("n_chars") >= min_chars))
     runs = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line", "n_lines"))).alias("repeats"))
 
@@ -40,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
 
 def _repeated_runs(docs: DataFrame) -> DataFrame:
-    """Every maximal run with an earlier copy: ``doc_id``, its first ``line``, ``n_lines`` and ``n_chars``."""
+    """Every maximal run with an earlier copy: ``doc_id``, first ``line``, ``n_lines``, ``n_chars`` and ``has_word``."""
     lines = store(_repeating_lines(docs), "repeating-lines")
     copies = longest_earlier_copies(lines.select("doc_id", "line", "symbol", "length"))
     last = F.col("line") + F.col("copied") - 1
@@ -48,15 +53,20 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
     runs = copies.withColumns({"last": last, "inside_longer": inside_longer}).where("NOT inside_longer")
 
     starts = lines.select("doc_id", "line", (F.col("chars_so_far") - F.col("chars")).alias("chars_before"))
-    ends = lines.select("doc_id", F.col("line").alias("last"), "chars_so_far")
+    ends = lines.select("doc_id", F.col("line").alias("last"), "chars_so_far", "last_with_word")
     runs = runs.join(starts, ["doc_id", "line"]).join(ends, ["doc_id", "last"])
-    return runs.selectExpr("doc_id", "line", "copied AS n_lines", "chars_so_far - chars_before AS n_chars")
+    sizes = ["copied AS n_lines", "chars_so_far - chars_before AS n_chars"]
+    return runs.selectExpr("doc_id", "line", *sizes, "last_with_word >= line AS has_word")
 
 
 def _repeating_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur more than once, as suffixes. No repeat crosses any other line, so those end the strings."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n"))).select(
-        "doc_id", F.col("pos").cast("long").alias("line"), digest("col").alias("symbol"), F.length("col").alias("chars")
+        "doc_id",
+        F.col("pos").cast("long").alias("line"),
+        digest("col").alias("symbol"),
+        F.length("col").alias("chars"),
+        F.col("col").rlike(_WORD_CHARACTER).alias("has_word"),
     )
     lines = store(lines, "lines")
     lines = join_summary(lines, lines.groupBy("symbol").count().where("count > 1"), "symbol", "left_semi")
@@ -64,4 +74,5 @@ def _repeating_lines(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("line")
     string = F.col("line") - F.row_number().over(in_order)
     lines = lines.withColumns({"string": string, "chars_so_far": F.sum("chars").over(in_order)})
+    lines = lines.withColumn("last_with_word", F.max(F.expr("IF(has_word, line, -1)")).over(in_order))
     return lines.withColumn("length", F.max("line").over(Window.partitionBy("doc_id", "string")) - F.col("line") + 1)

@@ -1,4 +1,6 @@
 import random
+import string
+import unicodedata
 from collections import defaultdict
 from os.path import commonprefix
 
@@ -18,12 +20,18 @@ def earlier_copies(strings):
     return {place: count for place, count in copied.items() if count}
 
 
+def has_word(text):
+    layout = string.whitespace + string.punctuation
+    return any(each not in layout and unicodedata.category(each)[0] not in "PZ" for each in text)
+
+
 def cleaned(texts, min_lines, min_chars):
     lines = {doc_id: text.split("\n") for doc_id, text in texts.items() if text is not None}
     deleted = {
         (doc_id, first + step)
         for (doc_id, first), count in earlier_copies(lines).items()
-        if count >= min_lines and sum(map(len, lines[doc_id][first : first + count])) >= min_chars
+        if count >= min_lines and len(run := "".join(lines[doc_id][first : first + count])) >= min_chars
+        if has_word(run) or len(run) >= 50
         for step in range(count)
     }
     kept = {i: "\n".join(line for at, line in enumerate(each) if (i, at) not in deleted) for i, each in lines.items()}
@@ -69,6 +77,17 @@ def test_later_runs_go_and_odd_rows_survive(documents):
     assert (found[60].n_lines, found[60].repeats) == (0, [])
 
 
+def test_short_lines_with_a_word_go_and_lone_punctuation_stays(documents):
+    # The boilerplate is made up for the test.
+    going = ["All rights reserved.", "Sign up for our weekly letter to hear of offers.", "a", "7", "目次", "😀", "=" * 50]
+    staying = ["", " \t\r", "\u00a0", "}", "});", "« — »", "=" * 49]
+    lines = list(enumerate((going + staying) * 5))
+    rows = [(i, f"above {i}\n{line}\nbelow {i}") for i, line in lines] + [(100, "a\nbetween\n}")]
+    later = {i: f"above {i}\nbelow {i}" for i, line in lines[len(going) :] if line in going}
+    found = {row.doc_id: row.text for row in remove_repeated_lines(documents(rows)).collect()}
+    assert found == dict(rows) | later | {100: "between\n}"}
+
+
 def test_an_empty_table_has_no_rows(documents):
     assert remove_repeated_lines(documents([])).collect() == []
 
@@ -76,4 +95,6 @@ def test_an_empty_table_has_no_rows(documents):
 def test_the_job_equals_a_plain_search(spark, tiny_data):
     texts = dict(stored_rows(tiny_data, "documents", "doc_id", "text"))
     found = {row.doc_id: row.text for row in jobs.deduplicated_lines(spark, tiny_data).collect()}
-    assert found == cleaned(texts, 1, 50) != texts
+    assert found == cleaned(texts, 1, 0) != texts
+    worded = [line for text in found.values() for line in (text or "").split("\n") if has_word(line)]
+    assert len(worded) == len(set(worded))

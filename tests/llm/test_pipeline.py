@@ -55,6 +55,12 @@ def test_repeated_lines_go_and_with_them_emptied_documents(apply):
     assert all(row.n_chars == len(row.text) and row.repeats == 1 for row in rows if row.text is not None)
 
 
+def test_a_short_frequent_line_stays_only_where_it_comes_first(spark, documents, labelled):
+    rows = [(i, f"{prose(i)}\nAll rights reserved.") for i in range(30)] + [(30, "All rights reserved.")]
+    found = corpus_pipeline.drop_repeated_lines(spark, documents(rows), labelled).collect()
+    assert sorted(row[:2] for row in found) == [rows[0], *[(i, prose(i)) for i in range(1, 30)]]
+
+
 def test_one_document_of_each_group_stays(apply):
     rows = apply(corpus_pipeline.drop_near_duplicates)
     assert Counter(row[:3] for row in rows) == Counter([*CLEAN, *BLANK, *TOXIC, COPIES[2]])
