@@ -63,6 +63,32 @@ def test_quoted_line_breaks_survive_in_a_file_larger_than_a_split(spark, tmp_pat
     assert rows(read_unknown_csv(spark, str(tmp_path))) == expected
 
 
+def test_a_quoted_line_break_leaves_other_files_split(spark, tmp_path, small_splits):
+    (tmp_path / "plain.csv").write_text("n,note\n" + "".join(f"{n},plain\n" for n in range(5000)))
+    (tmp_path / "notes.csv").write_text('n,note\n5000,"two\nlines"\n')
+    pattern = f"{shared_folder(spark)}/csv-records-*/part-*"
+    earlier = files.glob(spark, pattern)
+    found = read_unknown_csv(spark, str(tmp_path))
+    assert rows(found) == [*[(n, "plain") for n in range(5000)], (5000, "two\nlines")]
+    # Every reading task stores one part.
+    assert len(files.glob(spark, pattern)) - len(earlier) >= 10
+
+
+def test_multi_line_files_keep_their_own_headers_and_line_ends(spark, tmp_path):
+    (tmp_path / "a [1] 5%.csv").write_bytes('\ufeffn,"x,\ny",\r\n1,"a\r\nb",7\n\r\n2,"c\rd",8\r3\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes(b'\nnote,n\n"e\n\n""f""",4\r\n #g ,5,surplus\n')
+    (tmp_path / "c.csv").write_bytes(b'n,note\n6,"never closed\n7,h\n')
+    assert rows(read_unknown_csv(spark, str(tmp_path)).toDF("n", "note", "xy", "unnamed")) == [
+        (1, None, "a\r\nb", 7),
+        (2, None, "c\rd", 8),
+        (3, None, None, None),
+        (4, 'e\n\n"f"', None, None),
+        (5, " #g ", None, None),
+        (6, '"never closed', None, None),
+        (7, "h", None, None),
+    ]
+
+
 def test_all_values_of_all_files_decide_the_types_of_unknown_columns(spark, tmp_path, small_splits):
     (tmp_path / "a.csv").write_text("id,size,day,none\n" + "+1,2,3,\n" * 2000 + '\n,,,\n-5,"4e0",2025-01-01,""')
     (tmp_path / "b.csv").write_bytes("\ufeffsize,ID\r\n6,99999999999999999999\r\n".encode())
