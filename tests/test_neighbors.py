@@ -1,6 +1,9 @@
 """The neighbour join and what is built on it, against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -161,3 +164,40 @@ def test_the_nearby_search_grows_in_proportion_to_the_rows(spark, monkeypatch):
         nearest_donors(asking, donors, 12, 7, NEARBY, limits=CellLimits(min_rows=128))
     # An exact search prunes almost nothing in twelve even dimensions, and compares nearly 100 times the pairs.
     assert sum(pairs[2:]) < 14 * sum(pairs[:2])
+
+
+def test_tied_donors_do_not_pile_up_in_memory():
+    donors = np.column_stack([np.zeros(8000), np.arange(8000.0)])
+    queries = np.column_stack([np.arange(400.0), np.append(0.0, np.full(399, np.nan))])
+    tracemalloc.start()
+    try:
+        _, donor, _ = nearest_in_tile(queries, np.ones(400, dtype=int), np.full(400, np.inf), donors, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert donor.tolist() == [0, 1, 2] * 400
+    assert peak < 32 << 20
+
+
+def test_queries_that_visit_every_cell_are_routed_in_bounded_pieces():
+    donors = np.arange(512.0)[:, None]
+    tree = CellTree(donors, np.ones(1, dtype=bool), 1)
+    tree.set_contents(tree.locate(donors), donors, donors, np.ones((512, 2), dtype=int))
+    query = {"point": [0.0], "need": NO_NEED, "radius": np.inf, "is_home": True, "cell": 0}
+    sizes = [len(piece) for piece in cell_index._route(1, 1.0, None, tree, pa.Table.from_pylist([query] * 1000))]
+    assert sum(sizes) == 512_000 and max(sizes) <= 1 << 17
+
+
+def test_the_queries_of_a_crowded_cell_are_searched_in_tiles(spark, monkeypatch):
+    search_tile = cell_index._search_tile
+
+    def bounded(width, k, visits, donors):
+        if len(visits) > 150:
+            raise MemoryError(len(visits))
+        return search_tile(width, k, visits, donors)
+
+    monkeypatch.setattr(cell_index, "_search_tile", bounded)
+    points = spark.range(600).withColumn("point", point(["id"]))
+    asking, donors = points.withColumn("need", F.lit(NO_NEED)), points.where("id < 5")
+    found = nearest_donors(asking, donors, 1, 1, limits=CellLimits(tile_queries=100))
+    assert rows(found.nearest, "query_id", "donor_id") == [(query, min(query, 4)) for query in range(600)]
