@@ -3,60 +3,96 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations, combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.functions.aggregates import pearson, population_deviation, varies
+from tabulark.functions.aggregates import population_deviation
 from tabulark.functions.distributions import f_tail, t_two_sided
 from tabulark.functions.randomness import DEFAULT_SEED, hash_bucket
 from tabulark.operators.joins import broadcast_if_small, join_null_safe
 from tabulark.operators.reshape import melt, stack
 from tabulark.session import ship_package
+from tabulark.sources.tables import literal_table
 from tabulark.workspace import checkpoint
 
 _BOOTSTRAP_BUCKET_VALUES = 5_000
 _DEPENDENCE_TOLERANCE = 1e-11
+_MOMENTS = ("x", "y", "x_min", "y_min", "x_max", "y_max", "xx", "yy", "xy")
 
 
 def correlated_pairs(df: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
     """The column pairs whose correlation, over the rows that have both, reaches ``threshold`` in absolute value."""
-    correlation = pearson(F.col("x"), F.col("y")).alias("correlation")
-    pairs = _per_column_pair(df, list(combinations(columns, 2)), [correlation])
+    pairs = _per_column_pair(df, list(combinations(columns, 2)), [_correlation().alias("correlation")])
     return pairs.where(F.abs("correlation") >= threshold)
 
 
 def trend_lines(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """The least-squares line for each (x, y) pair of columns, over the rows that have both."""
-    x, y = F.col("x"), F.col("y")
-    slope = F.when(varies(x), F.when(varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0))
-    intercept = F.avg(y) - slope * F.avg(x)
-    r2 = F.pow(pearson(x, y), 2)
+    slope = F.when(F.col("x_varies"), F.when(F.col("y_varies"), F.try_divide("xy", "xx")).otherwise(0.0))
+    intercept = F.col("y_mean") - slope * F.col("x_mean")
+    r2 = F.pow(_correlation(), 2)
     return _per_column_pair(df, pairs, [slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2")])
 
 
-def _per_column_pair(df: DataFrame, pairs: Sequence[tuple[str, str]], aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate ``x`` and ``y`` for each pair of columns in one scan; only the partial sums are shuffled."""
+def _correlation() -> Column:
+    ratio = F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy"))
+    return F.when(F.col("x_varies") & F.col("y_varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+
+
+def _per_column_pair(df: DataFrame, pairs: Sequence[tuple[str, str]], results: Sequence[Column]) -> DataFrame:
+    """``results`` for each pair of columns, from one scan that reduces every batch of rows to its moments.
+
+    They can use ``x_mean``, ``y_mean``, ``x_varies``, ``y_varies`` and the covariances ``xx``, ``yy`` and ``xy``.
+    """
+    ship_package(df.sparkSession)
     names = sorted({name for pair in pairs for name in pair})
-    codes = ", ".join(str(names.index(x) * len(names) + names.index(y)) for x, y in pairs)
-    first, second = F.expr(f"int(_pair div {max(len(names), 1)})"), F.col("_pair") % max(len(names), 1)
-    rows = df.select(F.array(*[F.col(name).cast("double") for name in names]).alias("_values"))
-    # A row without values gives every pair a group, even in an empty table.
-    rows = rows.union(df.sparkSession.range(1, numPartitions=1).select(F.lit(None)))
-    x, y = F.get("_values", first), F.get("_values", second)
-    return (
-        rows.withColumn("_pair", F.explode(F.expr(f"array({codes})").cast("array<int>")))
-        .select("_pair", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"))
-        .groupBy("_pair")
-        .agg(F.count("x").alias("pair_count"), *aggregates)
-        .select(F.get(F.lit(names), first).alias("x_column"), F.get(F.lit(names), second).alias("y_column"), "*")
-        .drop("_pair")
-    )
+    schema = ", ".join(["x_column string, y_column string, rows long", *[f"{name} double" for name in _MOMENTS]])
+    values = df.select(*[F.col(name).cast("double") for name in names])
+    # A batch without rows gives every pair a group, even in an empty table.
+    empty = literal_table(df.sparkSession, [(x, y, 0, *[None] * len(_MOMENTS)) for x, y in pairs], schema)
+    batches = values.mapInArrow(partial(_batch_moments, names, pairs), schema).union(empty) if pairs else empty
+
+    rows, pair = F.col("rows"), Window.partitionBy("x_column", "y_column")
+    aggregates = [F.sum(rows).alias("pair_count")]
+    for side in "xy":
+        mean = F.try_divide(F.sum(rows * F.col(side)).over(pair), F.sum(rows).over(pair))
+        batches = batches.withColumns({f"{side}_mean": mean, f"{side}_shift": F.col(side) - mean})
+        low, high = F.min(f"{side}_min"), F.max(f"{side}_max")
+        aggregates.append(F.first(f"{side}_mean").alias(f"{side}_mean"))
+        aggregates.append(((low < high) & (high < math.inf)).alias(f"{side}_varies"))
+    for a, b in ("xx", "yy", "xy"):
+        products = F.col(a + b) + rows * F.col(f"{a}_shift") * F.col(f"{b}_shift")
+        aggregates.append(F.try_divide(F.sum(products), F.sum(rows)).alias(a + b))
+    moments = batches.groupBy("x_column", "y_column").agg(*aggregates)
+    return moments.select("x_column", "y_column", "pair_count", *results)
+
+
+def _batch_moments(
+    names: Sequence[str], pairs: Sequence[tuple[str, str]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair: the rows that have both values, their means and bounds, and their centred products."""
+    for batch in batches:
+        values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, batch.columns)}
+        known = {name: column.is_valid().to_numpy(zero_copy_only=False) for name, column in zip(names, batch.columns)}
+        found = []
+        for first, second in pairs:
+            both = known[first] & known[second]
+            x, y = values[first][both], values[second][both]
+            if len(x):
+                dx, dy = x - x.mean(), y - y.mean()
+                products = (dx * dx).sum(), (dy * dy).sum(), (dx * dy).sum()
+                moments = x.mean(), y.mean(), x.min(), y.min(), x.max(), y.max(), *products
+                found.append({"x_column": first, "y_column": second, "rows": len(x), **dict(zip(_MOMENTS, moments))})
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
 
 
 def one_way_anova(df: DataFrame, factor: str, levels: Sequence[str], columns: Sequence[str]) -> DataFrame:

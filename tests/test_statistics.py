@@ -114,3 +114,18 @@ def test_least_squares_declines_dependent_terms_and_too_few_rows(spark):
     assert inference.least_squares(df, "y", ["a", "b"]) is None
     assert inference.least_squares(df, "y", ["a", "flat"]) is None
     assert inference.least_squares(df.where("a < 2"), "y", ["a"]) is None
+
+
+def test_correlations_merge_unlike_batches_without_a_row_for_each_pair(spark):
+    generator = np.random.default_rng(0)
+    points = generator.normal(size=(3000, 4)) + np.outer(np.arange(3000), [0.01, -0.002, 0, 1]) + [0, 1e7, 0, 0]
+    points[generator.random(points.shape) < 0.2] = np.nan
+    points[:1500, 2] = np.nan
+    df, names = from_matrix(spark, points)
+    found = inference.correlated_pairs(df.repartitionByRange(5, "id"), names, 0.0)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    frame, pairs = to_pandas(df, "id"), found.collect()
+    assert len(pairs) == 6
+    for x, y, count, correlation in pairs:
+        assert count == len(frame[[x, y]].dropna())
+        assert correlation == pytest.approx(frame[x].corr(frame[y]), abs=1e-8)
