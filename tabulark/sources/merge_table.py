@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulark.sources import files
-from tabulark.workspace import checkpoint
+from tabulark.workspace import checkpoint, store
 
 
 class MergeTable:
@@ -64,21 +64,28 @@ class MergeTable:
             self._write(rows, commit, set(), batch_id)
 
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: str | None = None
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: str | None = None,
+        bulk: bool = False,
     ) -> None:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``.
 
         Other partitions are neither read nor written. ``combine`` must pass on the held rows that the batch does
         not concern. A ``batch_id`` that was applied before is skipped.
+
+        ``bulk`` is for large batches whose ``combine`` leaves each task a bounded number of rows of few partitions.
+        The batch is then staged as Parquet, and the result is written without another shuffle.
         """
         commit = self._last_commit()
         if _is_applied(batch_id, commit["batches"]):
             return
-        batch = checkpoint(batch)
+        batch = store(batch, "batch") if bulk else checkpoint(batch)
         touched = self._partitions_of(batch, commit)
         if touched or batch_id is not None:
             held = self._scan(folder for part, folder in commit["folders"].items() if part in touched)
-            self._write(combine(held, batch), commit, touched, batch_id)
+            self._write(combine(held, batch), commit, touched, batch_id, rebalance=not bulk)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and unfinished writes, for a clean-up while no job is running."""
@@ -111,10 +118,14 @@ class MergeTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, previous: dict, replaced: set[str], batch_id: str | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, previous: dict, replaced: set[str], batch_id: str | None = None, rebalance: bool = True
+    ) -> None:
         version = previous["version"] + 1
         folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*self.schema.names, self._partition).hint("rebalance", "part")
+        rows = rows.select(*self.schema.names, self._partition)
+        if rebalance:
+            rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = [path.rpartition("=")[2] for path in files.glob(self.spark, f"{self.path}/{folder}/part=*")]
         kept = {part: path for part, path in previous["folders"].items() if part not in replaced}

@@ -15,7 +15,7 @@ from tabulark.functions.addresses import is_street_address
 from tabulark.functions.dates import period_number, utc_date
 from tabulark.functions.numeric import indicator
 from tabulark.functions.randomness import hash_bucket
-from tabulark.operators.ranking import top_rows
+from tabulark.operators.ranking import in_ranges, top_rows
 from tabulark.plans.air.enrichment import with_region
 from tabulark.plans.air.readings import (
     MEASUREMENT,
@@ -37,14 +37,23 @@ def maintain_loads(raw: DataFrame, path: str, days_per_partition: int = 28) -> D
     for name in POLLUTANTS:
         amounts[f"{name}_sum"] = F.when(F.col("parameter") == name, F.col("value"))
         amounts[f"{name}_count"] = indicator(F.col("parameter") == name)
-    readings = loadable(stamp_loads(raw))
+    readings = loadable(stamp_loads(raw)).select(*MEASUREMENT, "load_date", "parameter", "value")
 
     def reduce(rows: DataFrame) -> DataFrame:
         means = {name: F.coalesce(F.try_divide(f"{name}_sum", f"{name}_count"), F.lit(0.0)) for name in POLLUTANTS}
         return rows.groupBy(*MEASUREMENT, "load_date").agg(*_sums(*amounts)).withColumns(means)
 
     partition = F.concat_ws("-", "load_date", period_number("datetime", days_per_partition))
-    return _maintain(readings.withColumns(amounts), reduce, path, partition).select(*WIDE_COLUMNS)
+    table = MergeTable(raw.sparkSession, path, reduce(readings.withColumns(amounts)).schema, partition)
+
+    def combine(held: DataFrame, added: DataFrame) -> DataFrame:
+        # Nearly every reading makes a row of its own, so a batch is reduced only together with the held rows.
+        columns = [*MEASUREMENT, "load_date", *amounts]
+        rows = held.select(columns).union(added.withColumns(amounts).select(columns))
+        return reduce(in_ranges(rows, ["load_date", *SENSOR, "datetime"]))
+
+    drain_batches(readings, path, lambda batch, batch_id: table.merge(batch, combine, batch_id, bulk=True))
+    return table.read().select(*WIDE_COLUMNS)
 
 
 def maintain_latest_per_sensor(raw: DataFrame, path: str, buckets: int = 16) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabulark.session import build_session
 from tabulark.sources.tables import literal_table
@@ -40,6 +41,19 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that the test writes as Parquet."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
