@@ -14,11 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulark.operators.ranking import in_ranges
 from tabulark.operators.reshape import stack
 from tabulark.plans.air import archive, dashboard, refresh, scores
 from tabulark.plans.air.enrichment import city_regions, enrich
 from tabulark.plans.air.readings import (
     POLLUTANTS,
+    SENSOR,
     count_outcomes,
     fetch_days,
     fetched_on,
@@ -103,9 +105,10 @@ def database_round_trip(spark: SparkSession, data_dir: str, database: Database |
 def readings_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge the loads into a table of current readings, in which corrections replace what they correct."""
     current = CurrentReadings(spark, path or fresh_folder(spark, "current_readings"))
-    fetched = read_table(spark, data_dir, "air_readings")
+    fetched, completed = read_table(spark, data_dir, "air_readings"), current.completed_loads()
     for load_date, day in fetch_days(fetched).items():
-        current.apply(widen(stamp_loads(fetched_on(fetched, day))), load_date)
+        if load_date not in completed:
+            current.apply(widen(stamp_loads(in_ranges(fetched_on(fetched, day), [*SENSOR, "datetime"]))), load_date)
     return current.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabulark.functions.dates import period_number
-from tabulark.operators.ranking import top_rows
+from tabulark.operators.ranking import in_ranges, top_rows
 from tabulark.plans.air.readings import POLLUTANTS, SENSOR, WIDE_COLUMNS, WIDE_SCHEMA
 from tabulark.sources import files
 from tabulark.sources.jdbc import Database
@@ -116,11 +116,12 @@ class CurrentReadings:
     """
 
     def __init__(self, spark: SparkSession, path: str, days_per_partition: int = 7) -> None:
-        self._table = MergeTable(spark, path, WIDE_SCHEMA, period_number("datetime", days_per_partition))
+        self._period = period_number("datetime", days_per_partition)
+        self._table = MergeTable(spark, path, WIDE_SCHEMA, self._period)
 
     def apply(self, load: DataFrame, load_date: int) -> None:
         """Merge the wide rows of one load, unless that load is complete already."""
-        self._table.merge(load, _latest_versions, batch_id=str(load_date))
+        self._table.merge(load, self._latest_versions, batch_id=str(load_date), bulk=True)
 
     def completed_loads(self) -> list[int]:
         return sorted(map(int, self._table.applied_batches()))
@@ -128,9 +129,10 @@ class CurrentReadings:
     def read(self) -> DataFrame:
         return self._table.read()
 
-
-def _latest_versions(held: DataFrame, load: DataFrame) -> DataFrame:
-    return top_rows(held.unionByName(load), [*SENSOR, "datetime"], [F.desc("load_date")], ties=True)
+    def _latest_versions(self, held: DataFrame, load: DataFrame) -> DataFrame:
+        keys = ["period", *SENSOR, "datetime"]
+        rows = in_ranges(held.unionByName(load).withColumn("period", self._period), keys)
+        return top_rows(rows, keys, [F.desc("load_date")], ties=True)
 
 
 def _newest_load_query(table: str) -> str:

@@ -267,3 +267,12 @@ def test_the_map_layer_joins_shapes_to_scores(spark, small_data):
         for index, shape in enumerate(shapes)
         if shape["properties"]["nazwa"] in score
     ]
+
+
+def test_a_load_is_merged_into_the_current_readings_in_one_shuffle(spark, table, tmp_path, written_plans):
+    reading = 1, 7, "A", datetime(2025, 1, 1, tzinfo=timezone.utc), 50.0, 20.0, "o3", 4.0, date(2025, 1, 2)
+    load = widen(stamp_loads(table(FETCHED_SCHEMA, reading))).localCheckpoint()
+    current = CurrentReadings(spark, str(tmp_path))
+    for load_date in (1, 2):
+        current.apply(load, load_date)
+    assert sum(plan.count("Exchange") for plan in written_plans) == 2
