@@ -21,13 +21,15 @@ class Shard:
 
     ``suffixes`` tells where a row's suffix starts, and ``heads`` holds its first symbol. ``longer`` is the row of the
     suffix that starts one symbol earlier, or -1 for a whole string, so ``heads[longer]`` is the transform itself.
-    ``repeated`` marks the rows that share the given number of symbols with another row of the shard.
+    ``repeated`` marks the rows that share the given number of symbols with another row of the shard, and ``skipped``
+    counts the symbols of a row's string that lie before its suffix.
     """
 
     suffixes: np.ndarray
     heads: np.ndarray
     longer: np.ndarray
     repeated: np.ndarray
+    skipped: np.ndarray
 
     @classmethod
     def build(cls, symbols: np.ndarray, lengths: np.ndarray, depth: int) -> Shard:
@@ -47,11 +49,15 @@ class Shard:
             keys = rows_of[tied] * (2 * size) + following
             order = np.argsort(keys)
             suffixes[rows], first, sorted_by = tied[order], changes(keys[order]), sorted_by + step
-        return cls(suffixes, heads, np.where(places, np.roll(rows_of, 1), -1)[suffixes], repeated)
+        return cls(suffixes, heads, np.where(places, np.roll(rows_of, 1), -1)[suffixes], repeated, places[suffixes])
 
 
-def merge(shards: Sequence[Shard], depth: int) -> list[np.ndarray]:
-    """For each shard's rows, the longest prefix shared with a row of another shard, counted up to ``depth``."""
+def merge(shards: Sequence[Shard], depth: int, full_only: bool = False) -> list[np.ndarray]:
+    """For each shard's rows, the longest prefix shared with a row of another shard, counted up to ``depth``.
+
+    With ``full_only``, prefixes shorter than ``depth`` may be counted too low. Each pass extends a match backwards by
+    a symbol, so only rows with ``depth - 1`` symbols before them then have to enter the first.
+    """
     sizes = [len(shard.heads) for shard in shards]
     bases, shard_of = offsets_of(sizes), owners(sizes).astype(np.min_scalar_type(len(shards)))
     heads = np.concatenate([shard.heads for shard in shards])
@@ -63,6 +69,9 @@ def merge(shards: Sequence[Shard], depth: int) -> list[np.ndarray]:
     alphabet = np.empty(len(heads), np.int64)
     alphabet[interleave] = np.cumsum(first)
     transform = alphabet[longer]
+    if full_only:
+        interleave = interleave[np.concatenate([shard.skipped >= depth - 1 for shard in shards])[interleave]]
+        first = changes(alphabet[interleave])
 
     common = np.zeros(len(heads), np.int32)
     for agreed in range(1, depth + 1):
@@ -72,10 +81,11 @@ def merge(shards: Sequence[Shard], depth: int) -> list[np.ndarray]:
         rows, blocks = interleave[np.repeat(mixed, widths)], owners(widths[mixed])
         common[rows] = agreed
 
-        # Deal the rows out by the symbol before them, keeping their order, and step to the longer suffixes.
+        # Deal each block's rows out by the symbol before them, keeping their order, and step to the longer suffixes.
+        # The order among blocks does not matter. Left where they are, they make the keys all but sorted.
         extensible = longer[rows] >= 0
         rows, blocks = rows[extensible], blocks[extensible]
-        dealt = np.sort(transform[rows] << 32 | np.arange(len(rows)))
-        order = dealt & 0xFFFFFFFF
-        interleave, first = longer[rows[order]], changes(dealt >> 32, blocks[order])
+        keys = blocks << 32 | transform[rows]
+        order = np.argsort(keys, kind="stable")
+        interleave, first = longer[rows[order]], changes(keys[order])
     return np.split(common, bases[1:-1])

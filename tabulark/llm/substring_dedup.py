@@ -132,7 +132,7 @@ def _repeated_intervals(bucket: pa.Table, window: int) -> pa.Table:
         positions.append(places[shards[-1].suffixes])
 
     repeated = np.zeros(len(data), bool)
-    for shard, places, common in zip(shards, positions, merge(shards, depth)):
+    for shard, places, common in zip(shards, positions, merge(shards, depth, full_only=True)):
         repeated[places[shard.repeated | (common == depth)]] = True
 
     starts = np.flatnonzero(repeated)

@@ -135,3 +135,17 @@ def test_the_report_equals_counting_every_window(spark, tiny_data):
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in expected.items()
     }
+
+
+@settings(deadline=None)
+@given(st.lists(string_sets, min_size=1, max_size=4), st.integers(1, 7))
+def test_a_merge_for_full_matches_alone_finds_all_of_them(sets, depth):
+    shards = [transform(strings, depth)[0] for strings in sets]
+    for every, full in zip(merge(shards, depth), merge(shards, depth, full_only=True)):
+        assert (full == depth).tolist() == (every == depth).tolist()
+
+
+def test_a_merge_for_full_matches_spends_no_pass_on_strings_too_short_for_one():
+    shards = [transform(["abab"], 5)[0]] * 2
+    assert np.concatenate(merge(shards, 5)).all()
+    assert not np.concatenate(merge(shards, 5, full_only=True)).any()
