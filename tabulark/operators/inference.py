@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.functions.aggregates import population_deviation
+from tabulark.functions.aggregates import population_deviation, varies
 from tabulark.functions.distributions import f_tail, t_two_sided
 from tabulark.functions.randomness import DEFAULT_SEED, hash_bucket
 from tabulark.operators.joins import broadcast_if_small, join_null_safe
