@@ -22,3 +22,19 @@ def test_features_share_their_visits_of_the_rows_and_get_their_own_sums(monkeypa
     found = histograms(lambda *_: values, plans, 3, offsets, BinnedRows(codes, None, None, None), None)
     np.testing.assert_array_equal(found, expected)
     assert sum(visits) < 0.75 * one_by_one
+
+
+@pytest.mark.parametrize("classes", [3, 200])
+def test_all_classes_share_one_visit_of_the_rows(monkeypatch, classes):
+    generator, offsets = np.random.default_rng(0), np.array([0, 8, 16])
+    codes, labels = generator.integers(8, size=(2, 5_000), dtype=np.uint8), generator.integers(classes, size=5_000)
+    weights, splits = generator.integers(9, size=5_000).astype(float), [(0, 0, 3), (1, 1, 5)]
+    slot, expected = np.take([1, -1, 0], leaves_of(splits, codes)), np.zeros((classes, 2, 16))
+    for code, start in zip(codes, offsets):
+        np.add.at(expected, (labels, slot, code + start), weights * (slot >= 0))
+    visits, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: visits.append(len(given[0])) or bincount(*given))
+    rows, plans = BinnedRows(codes, labels, None, None), [(splits, [1, -1, 0])]
+    found = histograms(lambda *_: weights[None, None], plans, 2, offsets, rows, None, classes)
+    np.testing.assert_array_equal(found, expected)
+    assert visits == [np.count_nonzero(slot >= 0)]
